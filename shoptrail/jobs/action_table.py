@@ -1,0 +1,91 @@
+"""The stored action log: loading raw lines into it and merging late deliveries."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from shoptrail.plans.joins import skew_join
+from shoptrail.sources.schema import ACTION_COLUMNS, ACTION_SCHEMA
+from shoptrail.sources.textlog import is_well_formed, parse_lines, reporting_malformed_lines
+from shoptrail.storage.days import LOG_DAY, log_day, on_days
+from shoptrail.storage.tables import VERSION, VersionedTable
+
+_ACTIONS, _QUARANTINE = "actions", "quarantine"
+_REJECT_COLUMNS = ("line", "reason", "bad_field")
+
+
+def unseen(delivered: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``delivered`` that equal no ``stored`` row in all 13 action fields.
+
+    The stored log is first narrowed to the rows whose hash was delivered. A small delivery is
+    then broadcast, and the log is scanned but not shuffled.
+    """
+    row_hash = F.xxhash64(*ACTION_COLUMNS).alias("row_hash")
+    suspects = skew_join(
+        stored.select(*ACTION_COLUMNS, row_hash),
+        delivered.select(row_hash).distinct(),
+        ["row_hash"],
+        "semi",
+    )
+    return skew_join(delivered, suspects.distinct(), ACTION_COLUMNS, "anti")
+
+
+class ActionTable:
+    """Typed actions partitioned by day, with a quarantine for the lines that are none.
+
+    Loads and deliveries each have a number. Repeating one that has finished changes nothing, and
+    one that was stopped midway has left nothing behind that a reader can see.
+    """
+
+    def __init__(self, spark: SparkSession, location: str):
+        texts = ", ".join(f"{name} STRING" for name in ("log_file", *_REJECT_COLUMNS, "part"))
+        schema = f"{ACTION_SCHEMA}, {LOG_DAY} STRING"
+        self._loads = VersionedTable(
+            spark, f"{location}/loads", f"{schema}, {texts}", ["part", LOG_DAY]
+        )
+        self._deliveries = VersionedTable(spark, f"{location}/deliveries", schema, [LOG_DAY])
+
+    def load_lines(self, lines: DataFrame, load_no: int = 0, strict: bool = False) -> None:
+        """Add the actions in ``log_file`` and ``line`` rows, and quarantine the malformed lines.
+
+        Both are written in one pass, so the text is parsed once and they appear together. With
+        ``strict``, a malformed line raises ``MalformedLineError`` and nothing is added.
+        """
+        good = is_well_formed()
+        rows = parse_lines(lines, strict).select(
+            "log_file",
+            *[F.when(good, F.col(name)).alias(name) for name in ACTION_COLUMNS],
+            *[F.when(~good, F.col(name)).alias(name) for name in _REJECT_COLUMNS],
+            F.when(good, _ACTIONS).otherwise(_QUARANTINE).alias("part"),
+        )
+        with reporting_malformed_lines():
+            self._loads.publish(load_no, rows.select("*", log_day()))
+
+    def load_actions(self, actions: DataFrame, load_no: int = 0) -> None:
+        """Add actions that are already typed, repeats included."""
+        blanks = [F.lit(None).cast("string").alias(name) for name in ("log_file", *_REJECT_COLUMNS)]
+        rows = actions.select(*ACTION_COLUMNS, *blanks, F.lit(_ACTIONS).alias("part"), log_day())
+        self._loads.publish(load_no, rows)
+
+    def merge(self, delivered: DataFrame, delivery_no: int) -> None:
+        """Add each delivered action once, unless it is stored already. Only its days are read."""
+        if self._deliveries.has(delivery_no):
+            return
+        stored = self._stored().where(on_days(delivered.select(log_day())))
+        fresh = unseen(delivered.select(*ACTION_COLUMNS).distinct(), stored)
+        self._deliveries.publish(delivery_no, fresh.select("*", log_day()).hint("rebalance", LOG_DAY))
+
+    def actions(self) -> DataFrame:
+        """All actions, with the ``log_file`` or ``delivery_no`` that brought them, if any."""
+        return self._stored().select(*ACTION_COLUMNS, "log_file", "delivery_no")
+
+    def quarantine(self) -> DataFrame:
+        """The malformed lines, unchanged, with the load and file they came from and the reason."""
+        rejects = self._loads.history().where(F.col("part") == _QUARANTINE)
+        return rejects.select(F.col(VERSION).alias("load_no"), "log_file", *_REJECT_COLUMNS)
+
+    def _stored(self) -> DataFrame:
+        loaded = self._loads.history().where(F.col("part") == _ACTIONS)
+        merged = self._deliveries.history().withColumn("delivery_no", F.col(VERSION).cast("int"))
+        return loaded.unionByName(merged, allowMissingColumns=True)
