@@ -34,8 +34,8 @@ def unseen(delivered: DataFrame, stored: DataFrame) -> DataFrame:
 class ActionTable:
     """Typed actions partitioned by day, with a quarantine for the lines that are none.
 
-    Loads and deliveries each have a number. Repeating one that has finished changes nothing, and
-    one that was stopped midway has left nothing behind that a reader can see.
+    Loads and deliveries each have a number. Repeating one that has finished changes nothing and
+    returns False. One that was stopped midway has left nothing behind that a reader can see.
     """
 
     def __init__(self, spark: SparkSession, location: str):
@@ -46,7 +46,7 @@ class ActionTable:
         )
         self._deliveries = VersionedTable(spark, f"{location}/deliveries", schema, [LOG_DAY])
 
-    def load_lines(self, lines: DataFrame, load_no: int = 0, strict: bool = False) -> None:
+    def load_lines(self, lines: DataFrame, load_no: int = 0, strict: bool = False) -> bool:
         """Add the actions in ``log_file`` and ``line`` rows, and quarantine the malformed lines.
 
         Both are written in one pass, so the text is parsed once and they appear together. With
@@ -60,21 +60,21 @@ class ActionTable:
             F.when(good, _ACTIONS).otherwise(_QUARANTINE).alias("part"),
         )
         with reporting_malformed_lines():
-            self._loads.publish(load_no, rows.select("*", log_day()))
+            return self._loads.publish(load_no, rows.select("*", log_day()))
 
-    def load_actions(self, actions: DataFrame, load_no: int = 0) -> None:
+    def load_actions(self, actions: DataFrame, load_no: int = 0) -> bool:
         """Add actions that are already typed, repeats included."""
         blanks = [F.lit(None).cast("string").alias(name) for name in ("log_file", *_REJECT_COLUMNS)]
         rows = actions.select(*ACTION_COLUMNS, *blanks, F.lit(_ACTIONS).alias("part"), log_day())
-        self._loads.publish(load_no, rows)
+        return self._loads.publish(load_no, rows)
 
-    def merge(self, delivered: DataFrame, delivery_no: int) -> None:
+    def merge(self, delivered: DataFrame, delivery_no: int) -> bool:
         """Add each delivered action once, unless it is stored already. Only its days are read."""
         if self._deliveries.has(delivery_no):
-            return
+            return False
         stored = self._stored().where(on_days(delivered.select(log_day())))
-        fresh = unseen(delivered.select(*ACTION_COLUMNS).distinct(), stored)
-        self._deliveries.publish(delivery_no, fresh.select("*", log_day()).hint("rebalance", LOG_DAY))
+        fresh = unseen(delivered.select(*ACTION_COLUMNS).distinct(), stored).select("*", log_day())
+        return self._deliveries.publish(delivery_no, fresh.hint("rebalance", LOG_DAY))
 
     def actions(self) -> DataFrame:
         """All actions, with the ``log_file`` or ``delivery_no`` that brought them, if any."""

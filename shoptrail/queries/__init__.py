@@ -17,6 +17,7 @@ from shoptrail.queries import (
     live,
     pages,
     patterns,
+    predictions,
     products,
     raw_log,
     upkeep,
@@ -34,6 +35,7 @@ TOPICS = (
     visitors,
     patterns,
     estimates,
+    predictions,
     upkeep,
     live,
 )

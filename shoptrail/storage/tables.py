@@ -49,13 +49,14 @@ class VersionedTable:
     def has(self, version: int) -> bool:
         return self._version_folder(version).exists()
 
-    def publish(self, version: int, rows: DataFrame) -> None:
-        """Store ``rows`` as ``version``, unless that version is already there."""
+    def publish(self, version: int, rows: DataFrame) -> bool:
+        """Store ``rows`` as ``version``. Returns False, and does nothing, if it is there already."""
         if self.has(version):
-            return
+            return False
         staging = self._folder / f"_staging-{uuid.uuid4().hex}"
         rows.select(self.columns).write.partitionBy(self._partition_by).parquet(staging.location)
         staging.rename_to(self._version_folder(version))
+        return True
 
     def refresh(self, rows: DataFrame) -> None:
         """Make ``rows`` the newest version. Nothing is written if they already are."""
@@ -91,7 +92,8 @@ class KeyedTable:
     """A table that is updated by key without being rewritten.
 
     A version holds only the rows that changed, so an update costs as much as the change and not
-    as much as the table. Reading takes the newest row of each key.
+    as much as the table. Reading takes the newest row of each key. After every ``compact_every``
+    updates the table is stored whole, and the folders before that are no longer read.
     """
 
     def __init__(
@@ -101,7 +103,9 @@ class KeyedTable:
         schema: str,
         key: Sequence[str],
         partition_by: Sequence[str] = (),
+        compact_every: int = 200,
     ):
+        self._compact_every = compact_every
         stored = f"{schema}, {WITHDRAWN} BOOLEAN"
         self._changes = VersionedTable(spark, f"{location}/changes", stored, partition_by)
         self._compacted = VersionedTable(spark, f"{location}/compacted", stored, partition_by)
@@ -111,17 +115,16 @@ class KeyedTable:
 
     def update(self, version: int, changes: DataFrame) -> None:
         """Insert or replace the given rows. Those with a true ``withdrawn`` remove their key."""
-        if WITHDRAWN not in changes.columns:
-            changes = changes.withColumn(WITHDRAWN, F.lit(False))
-        self._changes.publish(version, changes.hint("rebalance", *self._partition_by))
+        self._publish(self._changes, version, changes)
+        if len(self._live_versions()[1]) >= self._compact_every:
+            self._publish(self._compacted, version, self.current(before=version + 1))
 
     def current(self, partitions: Column | None = None, before: int | None = None) -> DataFrame:
         """The table as it is now, or as it was before version ``before``.
 
         ``partitions`` is a condition on the partition columns; other folders are not read.
         """
-        base = self._compacted.versions(before)[-1:]
-        newer = [number for number in self._changes.versions(before) if [number] > base]
+        base, newer = self._live_versions(before)
         rows = self._compacted.read(base).unionByName(self._changes.read(newer))
         if partitions is not None:
             rows = rows.where(partitions)
@@ -133,8 +136,12 @@ class KeyedTable:
             .select(self.columns)
         )
 
-    def compact(self) -> None:
-        """Store the table as one version, after which older folders are no longer read."""
-        for newest in self._changes.versions()[-1:]:
-            rows = self.current(before=newest + 1).hint("rebalance", *self._partition_by)
-            self._compacted.publish(newest, rows.withColumn(WITHDRAWN, F.lit(False)))
+    def _live_versions(self, before: int | None = None) -> tuple[list[int], list[int]]:
+        """The last compacted version, if any, and the updates that came after it."""
+        base, updates = self._compacted.versions(before)[-1:], self._changes.versions(before)
+        return base, [number for number in updates if not base or number > base[0]]
+
+    def _publish(self, table: VersionedTable, version: int, rows: DataFrame) -> None:
+        if WITHDRAWN not in rows.columns:
+            rows = rows.withColumn(WITHDRAWN, F.lit(False))
+        table.publish(version, rows.hint("rebalance", *self._partition_by))
