@@ -78,15 +78,19 @@ def actions(seed=1, sessions=70):
     names += [f"s{seed}.{number}" for number in range(sessions)]
     rows = [row for name in names for row in _session(rng, name, rng.choice([1, 2, 8, 12, 25]))]
     rows += _session(rng, "crawler", 4 * sessions)
-    for number in range(6):
-        rows += walk(f"script{number}", [*range(1, 8), *range(20, 32)], 3590, user_id=100 + number)
-    rows += walk("at the limit", [2] * 30, 120, click_category_id=9)
-    rows += walk("over the limit", [2, 3] * 15 + [4], 120, click_category_id=9)
-    rows += walk("island", [40, 41, 40], 500)
     rng.shuffle(rows)
     return rows
 
 
+def _scripted_actions():
+    """Sessions with a long common path, two on either side of the speed limit, and an island."""
+    path = [*range(1, 8), 20, 21, 3]
+    rows = [row for n in range(6) for row in walk(f"script{n}", path, 3595, user_id=100 + n)]
+    rows += walk("at the limit", [2] * 30, 120, click_category_id=9)
+    rows += walk("over the limit", [2, 3] * 15 + [4], 120, click_category_id=9)
+    return rows + walk("island", [40, 41, 40], 500)
+
+
 def _lines(rng):
     lines = [log_line(row) for row in actions(seed=3, sessions=30)]
     good = action("by hand", 2, 5, click_category_id=3)
@@ -104,7 +108,8 @@ def write_tables(folder):
     """Write all of the shop's tables into ``folder`` and return its path."""
     rng = random.Random(2)
     rows = actions()
-    stored, missing = rows[150:], rows[:150] + list(_session(rng, "wholly late", 20))
+    stored = rows[150:] + _scripted_actions()
+    missing = rows[:150] + list(_session(rng, "wholly late", 20))
     late = [row | {"delivery_no": rng.choice([1, 2, 10])} for row in missing * 2 + stored[:30]]
     products = [(n, rng.choice([1, 2, 3, None]), rng.choice([" x", "y", None])) for n in range(13)]
     parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 7, 8: 9, 9: 10, 10: 8, 11: 10, 12: 77, 50: 1}
