@@ -21,9 +21,11 @@ def list_entries(text: Column) -> Column:
 def strict_integer(text: Column) -> Column:
     """Read an optional sign and ASCII digits as BIGINT; null for anything else, or on overflow.
 
-    A plain cast is not enough, because it accepts blanks around the number.
+    A plain cast is not enough, because it accepts blanks around the number. The pattern is
+    slow, so it is tried only on the rare text that is not the number's plain decimal form.
     """
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+    number = text.try_cast("bigint")
+    return F.when((number.cast("string") == text) | text.rlike(_INTEGER), number)
 
 
 def percent_text(rate: Column) -> Column:

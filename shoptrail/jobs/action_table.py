@@ -9,26 +9,24 @@ from shoptrail.plans.joins import skew_join
 from shoptrail.sources.schema import ACTION_COLUMNS, ACTION_SCHEMA
 from shoptrail.sources.textlog import is_well_formed, parse_lines, reporting_malformed_lines
 from shoptrail.storage.days import LOG_DAY, log_day, on_days
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import VERSION, VersionedTable
 
 _ACTIONS, _QUARANTINE = "actions", "quarantine"
 _REJECT_COLUMNS = ("line", "reason", "bad_field")
 
 
-def unseen(delivered: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows of ``delivered`` that equal no ``stored`` row in all 13 action fields.
+def new_actions(late: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each ``late`` action that is not ``stored``, once, with the first ``delivery_no`` that has it.
 
-    The stored log is first narrowed to the rows whose hash was delivered. A small delivery is
-    then broadcast, and the log is scanned but not shuffled.
+    Actions are compared in all 13 fields. The stored log is first narrowed to the rows whose hash
+    was delivered. A small delivery is then broadcast, and the log is scanned but not shuffled.
     """
     row_hash = F.xxhash64(*ACTION_COLUMNS).alias("row_hash")
-    suspects = skew_join(
-        stored.select(*ACTION_COLUMNS, row_hash),
-        delivered.select(row_hash).distinct(),
-        ["row_hash"],
-        "semi",
-    )
-    return skew_join(delivered, suspects.distinct(), ACTION_COLUMNS, "anti")
+    hashes = materialize(late.select(row_hash).distinct())
+    suspects = skew_join(stored.select(*ACTION_COLUMNS, row_hash), hashes, ["row_hash"], "semi")
+    first = late.groupBy(*ACTION_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
+    return first.join(suspects.drop("row_hash").distinct(), list(ACTION_COLUMNS), "anti")
 
 
 class ActionTable:
@@ -72,9 +70,17 @@ class ActionTable:
         """Add each delivered action once, unless it is stored already. Only its days are read."""
         if self._deliveries.has(delivery_no):
             return False
-        stored = self._stored().where(on_days(delivered.select(log_day())))
-        fresh = unseen(delivered.select(*ACTION_COLUMNS).distinct(), stored).select("*", log_day())
-        return self._deliveries.publish(delivery_no, fresh.hint("rebalance", LOG_DAY))
+        late = delivered.select(*ACTION_COLUMNS, F.lit(delivery_no).alias("delivery_no"))
+        return self._deliveries.publish(delivery_no, self._additions(late))
+
+    def merge_backlog(self, late: DataFrame) -> None:
+        """Merge several deliveries in the order of their ``delivery_no``.
+
+        The result is that of one :meth:`merge` for each, but the stored log is read only once.
+        """
+        pending = late.where(~F.col("delivery_no").isin(self._deliveries.versions()))
+        additions = self._additions(pending).withColumnRenamed("delivery_no", VERSION)
+        self._deliveries.publish_all(additions)
 
     def actions(self) -> DataFrame:
         """All actions, with the ``log_file`` or ``delivery_no`` that brought them, if any."""
@@ -85,6 +91,10 @@ class ActionTable:
         rejects = self._loads.history().where(F.col("part") == _QUARANTINE)
         return rejects.select(F.col(VERSION).alias("load_no"), "log_file", *_REJECT_COLUMNS)
 
+    def _additions(self, late: DataFrame) -> DataFrame:
+        stored = self._stored().where(on_days(late.select(log_day())))
+        return new_actions(late, stored).select("*", log_day()).hint("rebalance", LOG_DAY)
+
     def _stored(self) -> DataFrame:
         loaded = self._loads.history().where(F.col("part") == _ACTIONS)
         merged = self._deliveries.history().withColumn("delivery_no", F.col(VERSION).cast("int"))

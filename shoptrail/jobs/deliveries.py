@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import sum_kinds
-from shoptrail.jobs.action_table import unseen
 from shoptrail.operators.categories import CATEGORY_COUNTS_SCHEMA, category_counts
 from shoptrail.operators.conversion import (
     FLOW_COUNTS_SCHEMA,
@@ -17,21 +16,15 @@ from shoptrail.operators.conversion import (
     surrounding_actions,
     update_flow_counts,
 )
-from shoptrail.operators.moves import page_moves
+from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
 from shoptrail.operators.page_path import PagePath
-from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import VersionedTable
 
 
-def new_actions(late: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each late action that is not ``stored``, once, with the first ``delivery_no`` that has it."""
-    first = late.groupBy(*ACTION_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
-    return materialize(unseen(first, stored))
-
-
 def each_delivery(late: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The number and the rows of every delivery in ``late``, in ascending order."""
+    late = materialize(late)
     for (number,) in sorted(late.select("delivery_no").distinct().collect()):
         yield number, late.where(F.col("delivery_no") == number)
 
@@ -101,6 +94,7 @@ class ConversionTable(_DeliveredSnapshots):
         """
         if not self._is_due(delivery_no):
             return
+        added = materialize(added.select(*MOVE_COLUMNS))
         surrounding = surrounding_actions(counted, added)
         self._updated.publish(
             delivery_no, update_flow_counts(self.current(), surrounding, added, self._path)

@@ -7,10 +7,11 @@ cannot make itself normal by sheer volume.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import is_click
+from shoptrail.functions.actions import NO_ID, is_click
 from shoptrail.functions.times import epoch_seconds, is_valid_time
+from shoptrail.operators.moves import SESSION
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT, with_following
+from shoptrail.plans.ordered import with_following
 from shoptrail.storage.scratch import materialize, materialize_with
 
 # Each signal is a mean over a session's moves:
@@ -26,28 +27,30 @@ _PRIOR_MOVES = 10
 
 def _signal_sums(actions: DataFrame) -> DataFrame:
     """Per session: its ``action_count``, its ``moves``, and each signal summed over them."""
-    category = F.when(is_click(), F.col("click_category_id"))
-    value = F.struct("page_id", epoch_seconds().alias("second"), category.alias("category"))
-    steps = with_following(
-        actions.where(is_valid_time()), ["session_id"], ["page_id", "click_category_id"], value
-    )
-    moves = F.when(F.col("next_1").isNotNull(), F.col(WEIGHT)).otherwise(0)
+    order, pair = ["second", "page_id", "click_category_id"], ["page_id", "next_page_id"]
+    following = F.col("next_1")
+    next_category = following["click_category_id"]
+    switches = (next_category != NO_ID) & (next_category != F.col("click_category_id"))
+    pause = F.coalesce(following["second"] - F.col("second"), F.lit(0))
 
-    def total(signal: Column) -> Column:
-        return F.coalesce(F.sum(moves * signal.cast("double")), F.lit(0.0))
+    def sum_by_move(steps: DataFrame) -> DataFrame:
+        return steps.groupBy(*SESSION, "page_id", following["page_id"].alias("next_page_id")).agg(
+            F.count("*").alias("action_count"),
+            F.count(following).alias("moves"),
+            F.sum(F.log1p(pause)).alias("pace"),
+            F.count_if(is_click() & following.isNotNull()).alias("clicking"),
+            F.count_if(is_click() & switches).alias("switching"),
+        )
 
-    pair = ["page_id", "next_page_id"]
+    timed = actions.withColumn("second", epoch_seconds())
     by_move = materialize(
-        steps.groupBy("session_id", "page_id", F.col("next_1.page_id").alias("next_page_id")).agg(
-            F.sum(WEIGHT).alias("action_count"),
-            F.sum(moves).alias("moves"),
-            total(F.log1p(F.col("next_1.second") - epoch_seconds())).alias("pace"),
-            total(is_click()).alias("clicking"),
-            total(category != F.col("next_1.category")).alias("switching"),
+        with_following(
+            timed, SESSION, order, F.struct(*order), where=is_valid_time(), per_key=sum_by_move
         )
     )
+    sessions_per_move = by_move.where(F.col("moves") > 0).groupBy(pair).count()
     rarity = F.log(F.sum("count").over(Window.partitionBy("page_id")) / F.col("count"))
-    surprises = by_move.where(F.col("moves") > 0).groupBy(pair).count().select(*pair, rarity.alias("nats"))
+    surprises = sessions_per_move.select(*pair, rarity.alias("nats"))
     return (
         skew_join(by_move, materialize(surprises), pair, "left")
         .withColumn("route", F.coalesce(F.col("moves") * F.col("nats"), F.lit(0.0)))

@@ -11,7 +11,7 @@ from shoptrail.functions.actions import is_click, is_search
 from shoptrail.functions.times import is_valid_time
 from shoptrail.models.holdout import Cutoff
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT, as_of
+from shoptrail.plans.ordered import as_of
 from shoptrail.plans.ranking import best_of
 from shoptrail.storage.scratch import materialize
 
@@ -27,14 +27,14 @@ _DOUBT = 2
 
 def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
     """How often each keyword was followed by a first click on each category, ``past`` or not."""
-    timed = actions.where(is_valid_time())
-    searches = timed.where(is_search()).select("session_id", "action_time", "search_keyword")
-    clicks = timed.where(is_click()).select("session_id", "action_time", "click_category_id")
+    place = ["session_id", "action_time"]
+    searches = actions.where(is_search() & is_valid_time()).select(*place, "search_keyword")
+    clicks = actions.where(is_click() & is_valid_time()).select(*place, "click_category_id")
     return (
         as_of(searches, clicks, ["session_id"], forward=True, strict=True)
         .where(F.col("match").isNotNull())
         .groupBy("search_keyword", "match.click_category_id", cutoff.follows("match.action_time"))
-        .agg(F.sum(WEIGHT))
+        .count()
         .toDF("search_keyword", "category_id", "past", "examples")
     )
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.times import is_valid_time
 from shoptrail.models.holdout import Cutoff
+from shoptrail.operators.moves import SESSION, SESSION_ORDER
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT, with_following
+from shoptrail.plans.ordered import with_following
 from shoptrail.plans.ranking import best_of
 from shoptrail.storage.scratch import materialize
 
@@ -23,11 +24,11 @@ _PRIOR_CASES = 30
 def page_cases(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
     """The number of ``cases`` of every three consecutive pages, and whether they are ``past``."""
     value = F.struct("page_id", cutoff.follows().alias("past"))
-    steps = with_following(actions.where(is_valid_time()), ["session_id"], ["page_id"], value, 2)
+    steps = with_following(actions, SESSION, SESSION_ORDER, value, 2, where=is_valid_time())
     return (
         steps.where(F.col("next_2").isNotNull())
         .groupBy("page_id", "next_1.page_id", "next_2.page_id", "next_2.past")
-        .agg(F.sum(WEIGHT))
+        .count()
         .toDF(*_CONTEXT, "next_page_id", "past", "cases")
     )
 

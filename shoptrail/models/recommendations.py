@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import NO_ID, is_product_click
 from shoptrail.models.holdout import Cutoff
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import explode_range
+from shoptrail.plans.ranges import explode_range
 from shoptrail.plans.ranking import RANK, best_of, top_per_group, with_rank
 from shoptrail.storage.scratch import materialize
 

@@ -5,6 +5,8 @@ only offers random starts. This one gives the same segments on every run, number
 of their favourite, and can only improve on the obvious grouping.
 """
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,13 +35,17 @@ def interest_profiles(actions: DataFrame, categories: int = 20) -> tuple[DataFra
 
 
 def _distances(centres: dict[int, list[float]], columns: list[str], segments: int) -> Column:
-    """The squared distances from a profile to all segments' centres; null for an empty segment."""
+    """The squared distances from a profile to all segments' centres; null for an empty segment.
+
+    The centres enter as one array value, so every sweep reuses the code generated for the first.
+    """
+    means = json.dumps([centres.get(no) for no in range(segments)])
+    squares = " + ".join(f"pow({name} - mean[{i}], 2)" for i, name in enumerate(columns))
+    return F.expr(f"transform(from_json('{means}', 'array<array<double>>'), mean -> {squares})")
 
-    def distance(centre: list[float]) -> str:
-        return " + ".join(f"pow({name} - {mean!r}D, 2)" for name, mean in zip(columns, centre))
 
-    parts = [distance(centres[no]) if no in centres else "DOUBLE(NULL)" for no in range(segments)]
-    return F.expr(f"array({', '.join(parts)})")
+def _position(values: Column, value: Column) -> Column:
+    return (F.array_position(values, value) - 1).cast("int")
 
 
 def segment_users(actions: DataFrame, segments: int = 8, categories: int = 20) -> DataFrame:
@@ -47,21 +53,22 @@ def segment_users(actions: DataFrame, segments: int = 8, categories: int = 20) -
     profiles, columns = interest_profiles(actions, categories)
     profiles = materialize(profiles)
 
-    def position(values: Column, value: Column) -> Column:
-        return (F.array_position(values, value) - 1).cast("int")
-
     shares, distances = F.array(*columns), F.col("distances")
-    favourite = F.least(position(shares, F.array_max(shares)), F.lit(segments - 1))
-    nearest = position(distances, F.array_min(distances))
+    favourite = F.least(_position(shares, F.array_max(shares)), F.lit(segments - 1))
+    nearest = _position(distances, F.array_min(distances))
+    centre = F.array(*map(F.avg, columns)).alias("centre")
+    newcomers = F.count_if(F.col("nearest") != F.col("segment")).alias("newcomers")
 
     assigned = profiles.withColumn("segment", favourite)
+    centres = dict(assigned.groupBy("segment").agg(centre).collect())
     for _ in range(_MAX_SWEEPS):
-        centres = {no: means for no, *means in assigned.groupBy("segment").avg(*columns).collect()}
         to_centres = _distances(centres, columns, segments)
-        measured = assigned.withColumn("distances", to_centres)
-        misplaced, users = measured.agg(F.count_if(nearest != F.col("segment")), F.count("*")).first()
-        if misplaced <= _SETTLED * users:
+        measured = assigned.withColumn("distances", to_centres).withColumn("nearest", nearest)
+        groups = measured.groupBy("nearest").agg(centre, newcomers, F.count("*").alias("users"))
+        groups = groups.collect()
+        if sum(g.newcomers for g in groups) <= _SETTLED * sum(g.users for g in groups):
             distance = distances[F.col("segment")].alias("distance")
             return measured.select("user_id", "click_count", "segment", distance)
         assigned = profiles.withColumn("distances", to_centres).withColumn("segment", nearest)
+        centres = {group.nearest: group.centre for group in groups}
     raise RuntimeError(f"the segments have not settled after {_MAX_SWEEPS} sweeps")

@@ -13,7 +13,7 @@ from shoptrail.functions.actions import (
 )
 from shoptrail.functions.times import DAY, WEEK, epoch_seconds, is_valid_time
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT, as_of
+from shoptrail.plans.ordered import as_of
 from shoptrail.plans.ranking import best_of
 from shoptrail.storage.scratch import materialize
 
@@ -35,7 +35,7 @@ def keyword_clicks(actions: DataFrame) -> DataFrame:
     credited = (
         as_of(clicks, searches, ["session_id"])
         .groupBy("match.keyword", "click_category_id")
-        .agg(F.sum(WEIGHT).alias("clicks"))
+        .agg(F.count("*").alias("clicks"))
         .groupBy("keyword")
         .agg(
             F.sum("clicks").alias("click_count"),
@@ -53,13 +53,13 @@ def keyword_clicks(actions: DataFrame) -> DataFrame:
 def order_clicks(actions: DataFrame, limit: int = WEEK) -> DataFrame:
     """Each ordered product with the user's last click on it, at most ``limit`` seconds before."""
     key = ["user_id", "product_id"]
-    timed = actions.where(is_valid_time())
     ordered = materialize(
-        timed.where(is_order())
+        actions.where(is_order() & is_valid_time())
         .select("user_id", F.explode(product_entries()).alias("product_id"), "action_time")
         .where(F.col("product_id") != "")
+        .distinct()
     )
-    clicks = timed.where(is_product_click()).select(
+    clicks = actions.where(is_product_click()).select(
         "user_id",
         F.col("click_product_id").cast("string").alias("product_id"),
         "action_time",
@@ -68,7 +68,7 @@ def order_clicks(actions: DataFrame, limit: int = WEEK) -> DataFrame:
     )
     # Few clicks are on something that the user orders, and only those need to be put in order.
     relevant = materialize(skew_join(clicks, ordered.select(key).distinct(), key, "semi"))
-    return within(as_of(ordered, relevant, key), limit).select(
+    return within(as_of(ordered, relevant.where(is_valid_time()), key), limit).select(
         "user_id",
         F.col("action_time").alias("order_time"),
         "product_id",
@@ -79,16 +79,24 @@ def order_clicks(actions: DataFrame, limit: int = WEEK) -> DataFrame:
     )
 
 
+def purchase_steps(actions: DataFrame) -> DataFrame:
+    """The orders and payments with a valid time, with their ``product_ids`` and ``is_order``."""
+    products = F.when(is_order(), F.col("order_product_ids")).otherwise(F.col("pay_product_ids"))
+    return actions.where((is_order() | is_payment()) & is_valid_time()).select(
+        "session_id",
+        "user_id",
+        "action_time",
+        products.alias("product_ids"),
+        is_order().alias("is_order"),
+    )
+
+
 def payment_delays(actions: DataFrame, limit: int = DAY) -> DataFrame:
     """Each order with the user's first payment for the same products within ``limit`` seconds."""
-    timed = actions.where(is_valid_time())
-    orders = timed.where(is_order()).select(
-        "user_id", "action_time", F.col("order_product_ids").alias("product_ids")
-    )
-    payments = timed.where(is_payment()).select(
-        "user_id", "action_time", F.col("pay_product_ids").alias("product_ids")
-    )
-    return within(as_of(orders, payments, ["user_id", "product_ids"], forward=True), limit).select(
+    key = ["user_id", "product_ids"]
+    steps = materialize(purchase_steps(actions).drop("session_id").distinct())
+    orders, payments = (steps.where(steps.is_order == flag).drop("is_order") for flag in (True, False))
+    return within(as_of(orders, payments, key, forward=True), limit).select(
         "user_id",
         F.col("action_time").alias("order_time"),
         "product_ids",

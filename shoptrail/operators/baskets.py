@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import category_entries, is_order, product_entries
 from shoptrail.operators.support import Support
 from shoptrail.plans.joins import skew_join
+from shoptrail.plans.ranges import spread
 from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.storage.scratch import materialize, materialize_with
 
@@ -177,10 +178,9 @@ def _pairs(groups: DataFrame) -> DataFrame:
     The anchors of a long row are first dealt out to many tasks.
     """
     kept = [name for name in groups.columns if name not in ("anchors", "others")]
-    tasks = int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     starts = F.sequence(F.lit(1), F.size("anchors"), F.lit(_ANCHORS_PER_ROW))
     items = F.concat("anchors", "others")
-    return (
+    chunks = (
         groups.where(F.size("anchors") > 0)
         .withColumn("start", F.explode(starts))
         .select(
@@ -188,8 +188,12 @@ def _pairs(groups: DataFrame) -> DataFrame:
             F.slice("anchors", "start", _ANCHORS_PER_ROW).alias("anchors"),
             F.slice(items, "start", F.size(items)).alias("items"),
         )
-        .repartition(tasks)
+    )
+    partners = F.slice("items", F.col("at") + 2, F.size("items"))
+    pair = F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")
+    return (
+        spread(chunks)
         .select(*kept, "items", F.posexplode("anchors").alias("at", "a"))
-        .select(*kept, "a", F.explode(F.slice("items", F.col("at") + 2, F.size("items"))).alias("b"))
-        .select(*kept, F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b"))
+        .select(*kept, "a", F.explode(partners).alias("b"))
+        .select(*kept, *pair)
     )

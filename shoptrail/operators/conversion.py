@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.text import arrow_text, percent_text
 from shoptrail.functions.times import hour_text
 from shoptrail.operators.categories import category_counts, clicked, hot_category_clicks
-from shoptrail.operators.moves import MOVE_COLUMNS, move_counts, page_counts, page_moves
+from shoptrail.operators.moves import MOVE_COLUMNS, move_counts, page_moves, with_page_count
 from shoptrail.operators.page_path import PagePath
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT
 from shoptrail.plans.ranking import top_per_group
 from shoptrail.storage.scratch import materialize
 
@@ -47,10 +46,7 @@ def count_flows(moves: DataFrame, path: PagePath, by: Sequence[str] = ()) -> Dat
     return (
         moves.withColumn("expected", F.explode(expected_pages(path)))
         .groupBy(*by, "page_id", "expected")
-        .agg(
-            F.sum(F.when(followed, F.col(WEIGHT)).otherwise(0)).alias("flow_count"),
-            F.sum(WEIGHT).alias("page_count"),
-        )
+        .agg(F.count_if(followed).alias("flow_count"), F.count("*").alias("page_count"))
         .withColumn("flow", arrow_text(F.col("page_id"), F.col("expected")))
         .select(*by, "page_id", "flow", "flow_count", "page_count")
     )
@@ -74,7 +70,7 @@ def conversion_rates(actions: DataFrame, path: PagePath) -> DataFrame:
 
 def path_page_counts(actions: DataFrame, path: PagePath) -> DataFrame:
     """The actions on each page that starts a flow: the denominators, which need no ordering."""
-    return page_counts(actions.where(starts_flow(path)))
+    return actions.where(starts_flow(path)).groupBy("page_id").agg(F.count("*").alias("page_count"))
 
 
 def daily_conversion(actions: DataFrame, path: PagePath) -> DataFrame:
@@ -89,9 +85,9 @@ def audience_conversion(actions: DataFrame, path: PagePath, categories: int = 10
         .select(F.col("click_category_id").alias("category_id"), "session_id")
         .distinct()
     )
-    per_session = count_flows(page_moves(actions), path, by=["session_id"])
+    counts = page_moves(actions, per_session=lambda moves: count_flows(moves, path, ["session_id"]))
     return rates(
-        per_session.join(audiences, "session_id").groupBy("category_id", "flow").agg(*_sum_counts())
+        counts.join(audiences, "session_id").groupBy("category_id", "flow").agg(*_sum_counts())
     )
 
 
@@ -105,20 +101,15 @@ def saved_path_flows(page_paths: DataFrame) -> DataFrame:
 
 def saved_path_conversion(actions: DataFrame, page_paths: DataFrame) -> DataFrame:
     """Conversion along every saved path. Sessions are ordered once, however many paths there are."""
-    moves = move_counts(actions).select(
-        "page_id",
+    moves = with_page_count(move_counts(actions), "move_count").select(
         F.col("page_id").cast("string").alias("entry"),
         F.col("next_page_id").cast("string").alias("next_entry"),
         F.col("move_count").alias("flow_count"),
+        "page_count",
     )
     flow = arrow_text(F.col("entry"), F.col("next_entry")).alias("flow")
-    return formatted_rates(
-        skew_join(
-            saved_path_flows(page_paths),
-            moves.join(page_counts(actions), "page_id"),
-            ["entry", "next_entry"],
-        ).select("path_id", flow, "flow_count", "page_count")
-    )
+    counts = skew_join(saved_path_flows(page_paths), moves, ["entry", "next_entry"])
+    return formatted_rates(counts.select("path_id", flow, "flow_count", "page_count"))
 
 
 def dropoff_destinations(actions: DataFrame, path: PagePath, n: int = 5) -> DataFrame:
@@ -175,11 +166,11 @@ def update_flow_counts(
     of every added one. It is counted with and without the added actions, and the difference is
     applied. The false moves across its gaps are the same on both sides and cancel.
     """
-    surrounding, added = surrounding.select(*MOVE_COLUMNS), added.select(*MOVE_COLUMNS)
-    both_sides = surrounding.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-        added.withColumn("sign", F.lit(1))
+    old = materialize(surrounding.select(*MOVE_COLUMNS))
+    both_sides = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
+        added.select(*MOVE_COLUMNS, F.lit(1).alias("sign"))
     )
-    sides = count_flows(page_moves(both_sides, key=["sign", "session_id"]), path, by=["sign"])
+    sides = count_flows(page_moves(both_sides, key=["session_id", "sign"]), path, by=["sign"])
     return (
         sides.unionByName(counts.withColumn("sign", F.lit(1)))
         .groupBy("page_id", "flow")

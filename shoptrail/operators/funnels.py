@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, ORDER, is_click, is_order, is_payment
 from shoptrail.functions.text import arrow_text
-from shoptrail.functions.times import HOUR, epoch_seconds, floor_to, is_valid_time
+from shoptrail.functions.times import HOUR, epoch_seconds, is_valid_time
 from shoptrail.operators.categories import category_events
-from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
+from shoptrail.operators.moves import MOVE_COLUMNS, SESSION, SESSION_ORDER, page_moves
 from shoptrail.operators.page_path import PagePath
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import WEIGHT, as_of, with_following
-from shoptrail.plans.ranking import RANK, top, top_per_group
-from shoptrail.storage.scratch import materialize_with
+from shoptrail.plans.ordered import as_of, with_following
+from shoptrail.plans.ranges import overlapping_stretches
+from shoptrail.plans.ranking import top, top_per_group
+from shoptrail.storage.scratch import materialize, materialize_with
 
 
 def _step_rows(totals: DataFrame, path: PagePath, measures: list[list[Column]]) -> DataFrame:
@@ -27,20 +28,19 @@ def _step_rows(totals: DataFrame, path: PagePath, measures: list[list[Column]])
 def strict_funnel(actions: DataFrame, path: PagePath) -> DataFrame:
     """The runs and sessions that follow the path from its start to each step with no detour."""
     steps = range(len(path.pages))
-    ahead = with_following(actions, ["session_id"], ["page_id"], F.col("page_id"), max(steps[-1], 1))
-
     on_path, runs = F.lit(True), []
     for step in steps:
         on_path &= F.col(f"next_{step}" if step else "page_id") == F.lit(path.pages[step])
-        runs.append(F.sum(F.when(on_path, F.col(WEIGHT))).alias(f"runs_{step}"))
-    totals = (
-        ahead.where(F.col("page_id") == F.lit(path.pages[0]))
-        .groupBy("session_id")
-        .agg(*runs)
-        .agg(
-            F.array(*[F.coalesce(F.sum(f"runs_{step}"), F.lit(0)) for step in steps]).alias("runs"),
-            F.array(*[F.count(f"runs_{step}") for step in steps]).alias("sessions"),
-        )
+        runs.append(F.count_if(on_path).alias(f"runs_{step}"))
+
+    def count_runs(ahead: DataFrame) -> DataFrame:
+        return ahead.where(F.col("page_id") == F.lit(path.pages[0])).groupBy(*SESSION).agg(*runs)
+
+    totals = with_following(
+        actions, SESSION, SESSION_ORDER, F.col("page_id"), steps[-1], per_key=count_runs
+    ).agg(
+        F.array(*[F.coalesce(F.sum(f"runs_{step}"), F.lit(0)) for step in steps]).alias("runs"),
+        F.array(*[F.count_if(F.col(f"runs_{step}") > 0) for step in steps]).alias("sessions"),
     )
     sessions = F.col("sessions")
     measures = [
@@ -61,13 +61,13 @@ def timed_funnel(actions: DataFrame, path: PagePath, limit: int = HOUR) -> DataF
     time is cut into stretches that overlap by ``limit``, so every attempt lies wholly within one
     and a very active user is spread over many tasks.
     """
-    second, span = F.col("second"), 8 * max(limit, 1)
-    stretches = F.array_distinct(F.array(floor_to(second, span), floor_to(second - limit, span)))
+    second = F.col("second")
+    stretches, _ = overlapping_stretches(second, 8 * max(limit, 1), limit)
     visits = (
         actions.where(F.col("page_id").isin(list(path.pages)) & is_valid_time())
         .select("user_id", "page_id", epoch_seconds().alias("second"))
         .distinct()
-        .withColumn("stretch", F.explode(stretches))
+        .withColumn("stretch", stretches)
     )
 
     up_to_now = Window.partitionBy("user_id", "stretch").orderBy("second")
@@ -129,21 +129,25 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
 
 def routes_to_order(actions: DataFrame, length: int = 5, n: int = 100) -> DataFrame:
     """The ``n`` commonest routes, of up to ``length`` pages, that end in a session's first order."""
-    place = F.struct("action_time", "page_id")
+    place = F.struct(*SESSION_ORDER)
     first_orders, ordering_sessions = materialize_with(
         actions.where(is_order()).groupBy("session_id").agg(F.min(place).alias("first_order")),
         F.count("*"),
     )
-    lead_up = skew_join(actions.select(*MOVE_COLUMNS), first_orders, ["session_id"]).where(
-        place <= F.col("first_order")
-    )
-    page_changes = page_moves(lead_up).where(~F.col("next_page_id").eqNullSafe(F.col("page_id")))
-    latest_first = [F.desc("action_time"), F.desc("page_id")]
-    pages = F.sort_array(F.collect_list(F.struct(RANK, "page_id")), asc=False)["page_id"]
+    ordering = skew_join(actions.select(*MOVE_COLUMNS), first_orders, SESSION)
+    lead_up = materialize(ordering.where(place <= F.col("first_order")).drop("first_order"))
+
+    def last_pages(moves: DataFrame) -> DataFrame:
+        page_changes = moves.where(~F.col("next_page_id").eqNullSafe(F.col("page_id")))
+        pages = F.sort_array(F.collect_list(F.struct("step_no", "page_id")))["page_id"]
+        return (
+            top_per_group(page_changes, SESSION, [F.desc("step_no")], length)
+            .groupBy(*SESSION)
+            .agg(arrow_text(pages.cast("array<string>")).alias("route"))
+        )
+
     routes = (
-        top_per_group(page_changes, ["session_id"], latest_first, length)
-        .groupBy("session_id")
-        .agg(arrow_text(pages.cast("array<string>")).alias("route"))
+        page_moves(lead_up, per_session=last_pages)
         .groupBy("route")
         .agg(F.count("*").alias("session_count"))
     )

@@ -7,74 +7,70 @@ moves, never actions: leaving an action out would join its neighbours into a mov
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import arrow_text
-from shoptrail.functions.times import hour_text
-from shoptrail.plans.ordered import SUM, WEIGHT, explode_range, with_following, with_running
+from shoptrail.plans.hot_keys import Transform
+from shoptrail.plans.ordered import with_following
+from shoptrail.plans.ranking import RANK
+
+SESSION = ("session_id",)
+SESSION_ORDER = ("action_time", "page_id")
 
 # The columns of the log that moves depend on.
-MOVE_COLUMNS = ("session_id", "action_time", "page_id")
+MOVE_COLUMNS = (*SESSION, *SESSION_ORDER)
+
+_MOVE = ("page_id", "next_page_id")
 
 
 def page_moves(
-    actions: DataFrame, key: Sequence[str] = ("session_id",), ties: Sequence[str] = ()
+    actions: DataFrame,
+    key: Sequence[str] = SESSION,
+    ties: Sequence[str] = (),
+    per_session: Transform = lambda moves: moves,
 ) -> DataFrame:
-    """Every action with ``next_page_id``, which is null for the last of its session.
+    """Every action with its ``step_no`` from 1 and ``next_page_id``, null for a session's last.
 
-    Equal rows are merged, and ``weight`` says how many actions a row stands for. ``ties`` are
-    further columns to keep; they order the actions of one time and page.
+    ``ties`` are further columns to keep; they order the actions of one time and page.
+    ``per_session`` is applied to the moves while each session is still in one place.
     """
-    moves = with_following(actions, key, ["page_id", *ties], F.col("page_id"))
-    return moves.withColumnRenamed("next_1", "next_page_id")
+    names = {RANK: "step_no", "next_1": "next_page_id"}
+    return with_following(
+        actions,
+        key,
+        [*SESSION_ORDER, *ties],
+        F.col("page_id"),
+        per_key=lambda steps: per_session(steps.withColumnsRenamed(names)),
+    )
 
 
 def move_counts(actions: DataFrame) -> DataFrame:
     """``move_count`` per ``page_id`` and ``next_page_id``; a null next page counts the exits."""
-    moves = page_moves(actions)
-    return moves.groupBy("page_id", "next_page_id").agg(F.sum(WEIGHT).alias("move_count"))
+    return page_moves(actions).groupBy(*_MOVE).agg(F.count("*").alias("move_count"))
 
 
-def page_counts(actions: DataFrame) -> DataFrame:
-    """``page_count``, the number of actions of any kind, per page."""
-    return actions.groupBy("page_id").agg(F.count("*").alias("page_count"))
+def with_page_count(counts: DataFrame, name: str) -> DataFrame:
+    """Add ``page_count``, all actions on a page, from the counts ``name`` of its moves and exits."""
+    return counts.withColumn("page_count", F.sum(name).over(Window.partitionBy("page_id")))
 
 
 def numbered_moves(actions: DataFrame) -> DataFrame:
     """One row per move, with ``step_no``, its position from 1 in the session, and ``flow``."""
     moves = page_moves(actions).where(F.col("next_page_id").isNotNull())
-    leaves_page = F.col("next_page_id") != F.col("page_id")
-    counted = with_running(
-        moves,
-        "last_step",
-        SUM,
-        F.col(WEIGHT),
-        key=["session_id"],
-        block=hour_text(),
-        order=["action_time", "page_id", leaves_page],
-    )
-    last_step = F.col("last_step")
-    return explode_range(counted, "step_no", last_step - F.col(WEIGHT) + 1, last_step).select(
-        "session_id",
-        "step_no",
-        "page_id",
-        "next_page_id",
-        arrow_text(F.col("page_id"), F.col("next_page_id")).alias("flow"),
-    )
+    flow = arrow_text(*map(F.col, _MOVE))
+    return moves.select(*SESSION, "step_no", *_MOVE, flow.alias("flow"))
 
 
 def transition_matrix(actions: DataFrame) -> DataFrame:
     """For every move that occurs: how often, in how many sessions, and its rate from its page."""
-    pair = ["page_id", "next_page_id"]
+    counts = (
+        page_moves(actions, per_session=lambda moves: moves.groupBy(*SESSION, *_MOVE).count())
+        .groupBy(*_MOVE)
+        .agg(F.sum("count").alias("flow_count"), F.count("*").alias("session_count"))
+    )
     return (
-        page_moves(actions)
+        with_page_count(counts, "flow_count")
         .where(F.col("next_page_id").isNotNull())
-        .groupBy(pair)
-        .agg(
-            F.sum(WEIGHT).alias("flow_count"),
-            F.count_distinct("session_id").alias("session_count"),
-        )
-        .join(page_counts(actions), "page_id")
         .withColumn("rate", F.col("flow_count") / F.col("page_count"))
     )

@@ -4,12 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import epoch_seconds, is_valid_time
-from shoptrail.plans.ordered import WEIGHT, with_following
+from shoptrail.operators.moves import SESSION, SESSION_ORDER
+from shoptrail.plans.ordered import with_following
 
 
 def page_traffic(actions: DataFrame) -> DataFrame:
     """Actions, sessions, entries, exits and bounces per page."""
-    place = F.struct("action_time", "page_id")
+    place = F.struct(*SESSION_ORDER)
     sessions = actions.groupBy("session_id").agg(
         F.min(place)["page_id"].alias("entry"),
         F.max(place)["page_id"].alias("exit"),
@@ -37,12 +38,18 @@ def dwell_times(actions: DataFrame) -> DataFrame:
     The quantiles are exact. They are read off a histogram with one row per page and number of
     seconds, so its size is bound by the log's time span and not by a page's traffic.
     """
-    timed = with_following(actions.where(is_valid_time()), ["session_id"], ["page_id"], epoch_seconds())
+    timed = with_following(
+        actions.withColumn("second", epoch_seconds()),
+        SESSION,
+        ["second", "page_id"],
+        F.col("second"),
+        where=is_valid_time(),
+    )
     page = Window.partitionBy("page_id")
     histogram = (
         timed.where(F.col("next_1").isNotNull())
-        .groupBy("page_id", (F.col("next_1") - epoch_seconds()).alias("seconds"))
-        .agg(F.sum(WEIGHT).alias("dwells"))
+        .groupBy("page_id", (F.col("next_1") - F.col("second")).alias("seconds"))
+        .agg(F.count("*").alias("dwells"))
         .withColumn("up_to", F.sum("dwells").over(page.orderBy("seconds")))
         .withColumn("total", F.sum("dwells").over(page))
     )

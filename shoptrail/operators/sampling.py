@@ -7,7 +7,7 @@ from shoptrail.functions.text import arrow_text
 from shoptrail.operators.conversion import count_flows, expected_pages
 from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
 from shoptrail.operators.page_path import PagePath
-from shoptrail.storage.scratch import materialize_with
+from shoptrail.storage.scratch import materialize, materialize_with
 
 # The share of the sample that goes to the largest sessions, and the most there may be of them.
 _CERTAIN_SHARE = 0.2
@@ -54,7 +54,8 @@ def sampled_conversion(actions: DataFrame, path: PagePath, fraction: float = 0.1
             .where(draw < F.col("chance"))
         )
 
-    moves = page_moves(sample(actions.select(*MOVE_COLUMNS)), key=["chance", "session_id"])
+    sampled = materialize(sample(actions).select(*MOVE_COLUMNS, "chance"))
+    moves = page_moves(sampled, key=["session_id", "chance"])
     flows, seen = (F.sum(F.col(name) / F.col("chance")) for name in ("flow_count", "page_count"))
     estimates = count_flows(moves, path, by=["chance"]).groupBy("flow").agg((flows / seen).alias("rate"))
 

@@ -6,18 +6,20 @@ as MLlib's PrefixSpan would require, so a session may be of any length.
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
 from shoptrail.functions.text import arrow_text
-from shoptrail.functions.times import floor_to
-from shoptrail.operators.moves import numbered_moves
+from shoptrail.operators.moves import SESSION, SESSION_ORDER
 from shoptrail.operators.support import Support
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import as_of
+from shoptrail.plans.ordered import as_of, with_following
+from shoptrail.plans.ranges import overlapping_stretches
+from shoptrail.plans.ranking import RANK
 from shoptrail.storage.scratch import materialize, materialize_with
 
+_FIRST_PASS_LENGTH = 4
 _STEPS_PER_STRETCH = 1024
 
 
@@ -27,35 +29,40 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
     Each pass doubles the length covered, and keeps only the places in the sessions where a
     frequent path of that full length starts.
     """
-    reach = actions.rollup("page_id").agg(F.count_distinct("session_id").alias("session_count"))
-    reach, sessions = materialize_with(reach, F.coalesce(F.max("session_count"), F.lit(0)))
-    min_count = support.min_count(sessions)
-
-    levels = [reach.dropna().select(F.array("page_id").alias("pages"), "session_count")]
-    starts = numbered_moves(actions).select(
-        "session_id", "step_no", F.array("page_id", "next_page_id").alias("pages")
+    counted, length = 0, _FIRST_PASS_LENGTH
+    pages = ["page_id", *[f"next_{n}" for n in range(1, length)]]
+    places, sessions = materialize_with(
+        with_following(actions, SESSION, SESSION_ORDER, F.col("page_id"), length - 1).select(
+            *SESSION, F.col(RANK).alias("step_no"), F.concat_ws(",", *pages).alias("path")
+        ),
+        F.count_if(F.col("step_no") == 1),
     )
-    counted, length, open_ended = 1, 2, True
-    while open_ended:
-        longest = materialize(_extend_paths(starts, length).where(F.size("pages") > counted))
-        lengths = F.explode(F.sequence(F.lit(counted + 1), F.size("pages")))
+    path_length = F.length("path") - F.length(F.replace("path", F.lit(","))) + 1
+
+    def first_pages(count: Column) -> Column:
+        return F.call_function("substring_index", F.col("path"), F.lit(","), count)
+
+    levels = []
+    while True:
         counts = (
-            longest.withColumn("length", lengths)
-            .groupBy(F.slice("pages", 1, "length").alias("pages"))
-            .agg(F.count_distinct("session_id").alias("session_count"))
-            .where(F.col("session_count") >= min_count)
+            places.withColumn("length", F.explode(F.sequence(F.lit(counted + 1), path_length)))
+            .groupBy(first_pages(F.col("length")).alias("path"))
+            .agg(F.count_distinct(*SESSION).alias("session_count"))
+            .where(F.col("session_count") >= support.min_count(sessions))
         )
-        counted = length = 2 * length
-        frequent, open_ended = materialize_with(counts, F.count_if(F.size("pages") == length))
+        frequent, open_ended = materialize_with(counts, F.count_if(path_length == length))
         levels.append(frequent)
-        starts = skew_join(longest.where(F.size("pages") == length), frequent, ["pages"], "semi")
+        if not open_ended:
+            break
+        starts = skew_join(places, frequent.where(path_length == length), ["path"], "semi")
+        places = materialize(_extend_paths(starts, length))
+        counted, length = length, 2 * length
 
     paths = reduce(DataFrame.union, levels)
-    stems = paths.toDF("stem", "stem_count")
-    with_stems = paths.withColumn("stem", F.slice("pages", 1, F.size("pages") - 1))
-    return with_stems.join(stems, "stem").select(
-        F.array_join(F.col("pages").cast("array<string>"), ",").alias("path"),
-        F.size("pages").alias("path_length"),
+    with_stems = paths.withColumn("stem", first_pages(path_length - 1))
+    return with_stems.join(paths.toDF("stem", "stem_count"), "stem").select(
+        "path",
+        path_length.alias("path_length"),
         "session_count",
         (F.col("session_count") / F.col("stem_count")).alias("continue_rate"),
     )
@@ -64,18 +71,19 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
 def _extend_paths(starts: DataFrame, extra: int) -> DataFrame:
     """Lengthen each path by the last page of up to ``extra`` paths that start right after it.
 
-    A session is cut into stretches that overlap by ``extra`` steps, so a long one is spread out.
+    A path that none follows is left out. A session is cut into stretches that overlap by ``extra``
+    steps, so a long one is spread out.
     """
-    step, span = F.col("step_no"), max(_STEPS_PER_STRETCH, extra)
-    own, earlier = floor_to(step, span), floor_to(F.greatest(step - extra, F.lit(0)), span)
-    ahead = Window.partitionBy("session_id", "stretch").orderBy(step).rangeBetween(1, extra)
-    endings = F.collect_list(F.struct(step, F.element_at("pages", -1).alias("page"))).over(ahead)
-    unbroken = F.filter("endings", lambda ending, i: ending.step_no == step + i + 1)
+    step = F.col("step_no")
+    stretches, own = overlapping_stretches(step, max(_STEPS_PER_STRETCH, extra), extra)
+    ahead = Window.partitionBy(*SESSION, "stretch").orderBy(step).rangeBetween(1, extra)
+    ending = F.struct(step, F.substring_index("path", ",", -1).alias("page"))
+    unbroken = F.filter("endings", lambda later, i: later.step_no == step + i + 1)
     return (
-        starts.withColumn("stretch", F.explode(F.array_distinct(F.array(own, earlier))))
-        .withColumn("endings", endings)
-        .where(F.col("stretch") == own)
-        .select("session_id", step, F.concat("pages", unbroken["page"]).alias("pages"))
+        starts.withColumn("stretch", stretches)
+        .withColumn("endings", F.collect_list(ending).over(ahead))
+        .where((F.col("stretch") == own) & (F.get("endings", 0).step_no == step + 1))
+        .select(*SESSION, step, F.concat_ws(",", "path", unbroken["page"]).alias("path"))
     )
 
 

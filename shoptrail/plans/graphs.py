@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ranking import best_of
 from shoptrail.storage.scratch import materialize_with
 
 
@@ -44,14 +43,16 @@ def hop_depths(links: DataFrame, starts: DataFrame) -> DataFrame:
     reached = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
     for depth in count(1):
         frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("source"))
-        found = (
-            skew_join(links, frontier, ["source"], "semi")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(depth).alias("depth"), best_of("source", F.col("weight")).alias("via"))
-            .join(reached, "node", "anti")
+        arrivals = skew_join(links, frontier, ["source"], "semi").select(
+            F.col("target").alias("node"),
+            F.lit(depth).alias("depth"),
+            F.col("source").alias("via"),
+            "weight",
         )
+        best = F.min(F.struct("depth", -F.col("weight"), "via")).alias("best")
+        routes = reached.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(best)
         reached, new_nodes = materialize_with(
-            reached.unionByName(found), F.count_if(F.col("depth") == depth)
+            routes.select("node", "best.depth", "best.via"), F.count_if(F.col("depth") == depth)
         )
         if not new_nodes:
             return reached

@@ -1,119 +1,71 @@
-"""Order-dependent work within a key that is too large for one task.
+"""Order-dependent work within a key: the rows that follow, and the nearest event in time.
 
 A plain window puts all rows of a key into one task, and one crawler session can hold a third of
-the log. The functions here cut each key into blocks that follow one another in its order (for
-actions, the hours of ``action_time``). They work inside the blocks in parallel, and only a few
-rows per block meet in a second, small window that connects the blocks.
-
-Equal rows are counted rather than shuffled, so a flood of copies cannot fill a block either: an
-hour of one session holds at most one row per second and page.
+the log. So only keys of ordinary size take a plain window, which costs them a single shuffle.
+The rows of hot keys are sorted across the cluster and worked on in ranges.
 """
 
-from collections.abc import Callable, Sequence
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import hour_text
+from shoptrail.plans.hot_keys import Transform, by_key_size
+from shoptrail.plans.ranges import (
+    SERIAL,
+    overlapping_stretches,
+    sort_into_ranges,
+    with_running_max,
+)
+from shoptrail.plans.ranking import RANK, with_rank
 
 TIME = "action_time"
-WEIGHT = "weight"
-
-_RANGE_CHUNK = 50_000
-
-
-class Fold(NamedTuple):
-    """An associative aggregate, and how to merge two of its results when either may be null."""
-
-    aggregate: Callable[[Column], Column]
-    merge: Callable[[Column, Column], Column]
 
-
-SUM = Fold(F.sum, lambda a, b: F.coalesce(a + b, a, b))
-MIN = Fold(F.min, F.least)
-MAX = Fold(F.max, F.greatest)
+_ROWS_PER_STRETCH = 1024
 
 
 def with_following(
-    rows: DataFrame, key: Sequence[str], ties: Sequence[str], value: Column, reach: int = 1
-) -> DataFrame:
-    """Give each row the ``value`` of the ``reach`` rows after it, like ``lead``.
-
-    Rows are ordered within ``key`` by ``action_time`` as text, then by the ``ties`` columns.
-    The result has those columns, ``next_1`` to ``next_<reach>`` (null past the key's end) and
-    ``weight``, the number of input rows that the row stands for. If ``rows`` has a ``weight``
-    column, each of its rows counts that many times. ``value`` may use only the key and order
-    columns and must not be null.
-    """
-    count = F.sum(WEIGHT) if WEIGHT in rows.columns else F.count("*")
-    distinct = rows.groupBy(*key, TIME, *ties).agg(count.alias(WEIGHT))
-
-    # Only the last `reach` copies of a row see anything but itself; one row covers all the others.
-    copies_after = F.sequence(F.lit(0), F.least(F.col(WEIGHT) - 1, F.lit(reach)).cast("int"))
-    steps = distinct.withColumn("_copies_after", F.explode(copies_after)).withColumns(
-        {
-            WEIGHT: F.when(F.col("_copies_after") == reach, F.col(WEIGHT) - reach).otherwise(1),
-            "_value": value,
-        }
-    )
-
-    order = [TIME, *ties, F.desc("_copies_after")]
-    in_block = Window.partitionBy(*key, hour_text()).orderBy(order)
-    in_key = Window.partitionBy(*key).orderBy(order)
-
-    def leads(window: Window) -> dict[str, Column]:
-        return {f"next_{n}": F.lead("_value", n).over(window) for n in range(1, reach + 1)}
-
-    blocks = steps.withColumns({**leads(in_block), "_before": F.lag(WEIGHT, reach).over(in_block)})
-    near_start, near_end = F.col("_before").isNull(), F.col(f"next_{reach}").isNull()
-    borders = (
-        blocks.where(near_start | near_end)
-        .select(*steps.columns, near_end.alias("_near_end"))
-        .withColumns(leads(in_key))
-        .where("_near_end")
-    )
-    columns = [*key, TIME, *ties, WEIGHT, *leads(in_key)]
-    return blocks.where(~near_end).select(columns).unionByName(borders.select(columns))
-
-
-def with_running(
     rows: DataFrame,
-    name: str,
-    fold: Fold,
+    key: Sequence[str],
+    order: Sequence[str],
     value: Column,
+    reach: int = 1,
     *,
-    key: Sequence[str],
-    block: Column,
-    order: Sequence[Column | str],
-    descending: bool = False,
+    where: Column | None = None,
+    per_key: Transform = lambda rows: rows,
 ) -> DataFrame:
-    """Add the column ``name``: ``value`` folded over the key's rows up to and including each row.
+    """Give each row the ``value`` of the ``reach`` rows after it in its key, like ``lead``.
+
+    The result has the ``key`` and ``order`` columns, which are all that ``value`` may use, the
+    position from 1 in ``rk``, and ``next_1`` to ``next_<reach>``, null past the key's end.
 
-    ``block`` must never decrease along ``order``, or never increase if ``descending``.
+    ``where`` picks the rows that take part. Unlike a filter on ``rows`` it is evaluated only once
+    per row. ``per_key`` is further work on the result that stays within each key, such as an
+    aggregate by key; for the ordinary keys it needs no further shuffle.
     """
-    blocked = rows.withColumn("_block", block)
-    earlier_blocks = (
-        Window.partitionBy(*key)
-        .orderBy(F.desc("_block") if descending else F.asc("_block"))
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    carried = (
-        blocked.groupBy(*key, "_block")
-        .agg(fold.aggregate(value).alias("_total"))
-        .select(*key, "_block", fold.aggregate("_total").over(earlier_blocks).alias("_carried"))
-        .where(F.col("_carried").isNotNull())
-    )
-    so_far = (
-        Window.partitionBy(*key, "_block")
-        .orderBy(*order)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        blocked.withColumn(name, fold.aggregate(value).over(so_far))
-        .join(carried, [*key, "_block"], "left")
-        .select(*rows.columns, fold.merge(F.col(name), F.col("_carried")).alias(name))
-    )
+
+    def chosen(part: DataFrame) -> DataFrame:
+        return (part if where is None else part.where(where)).select(*key, *order)
+
+    def leads(window: WindowSpec) -> dict[str, Column]:
+        return {f"next_{n}": F.lead(value, n).over(window) for n in range(1, reach + 1)}
+
+    def whole(part: DataFrame) -> DataFrame:
+        window = Window.partitionBy(*key).orderBy(*order)
+        position = F.row_number().over(window).cast("bigint")
+        return per_key(chosen(part).withColumns({RANK: position, **leads(window)}))
+
+    def in_stretches(part: DataFrame) -> DataFrame:
+        stretches, own = overlapping_stretches(F.col(RANK), _ROWS_PER_STRETCH, reach)
+        return per_key(
+            with_rank(chosen(part), key, order)
+            .withColumn("_stretch", stretches)
+            .withColumns(leads(Window.partitionBy("_stretch", *key).orderBy(RANK)))
+            .where(F.col("_stretch") == own)
+            .drop("_stretch")
+        )
+
+    return by_key_size(rows, key, whole, in_stretches)
 
 
 def as_of(
@@ -130,48 +82,28 @@ def as_of(
     it. ``strict`` passes over events at the probe's own time. Of several events at one time, the
     one with the smallest values in its other columns is taken.
 
-    The result has one row per distinct probe, with ``weight``, the number of its copies, and
-    ``match``, a struct of the event's columns outside the key, or null. Probes and events are
-    sorted together rather than joined, so no probe is compared with more than one event.
+    Each probe gains ``match``, a struct of the event's columns outside the key, or null. Probes
+    and events are sorted together rather than joined, so no probe meets more than one event.
     """
     details = [name for name in events.columns if name not in (*key, TIME)]
-    if details:
-        events = events.groupBy(*key, TIME).agg(F.min(F.struct(TIME, *details)).alias("_event"))
-    else:
-        events = events.distinct().withColumn("_event", F.struct(TIME))
-    probes = probes.groupBy(probes.columns).agg(F.count("*").alias(WEIGHT))
-
-    is_probe = F.col(WEIGHT).isNotNull()
-    matched = with_running(
-        probes.unionByName(events, allowMissingColumns=True),
-        "match",
-        MIN if forward else MAX,
-        F.col("_event"),
-        key=key,
-        block=hour_text(),
-        order=[F.desc(TIME) if forward else F.asc(TIME), ~is_probe if strict else is_probe],
-        descending=forward,
-    )
-    return matched.where(is_probe).drop("_event")
-
-
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
-    """Repeat each row once per number from ``first`` to ``last``; not at all if there is none.
-
-    Long ranges are cut into chunks and spread over all tasks. Short ones are not shuffled.
-    """
-    ranges = rows.withColumns({"_first": first, "_last": last})
-    first, last = F.col("_first"), F.col("_last")
-    is_long = last - first >= _RANGE_CHUNK
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    chunks = (
-        ranges.where(is_long)
-        .withColumn("_first", F.explode(F.sequence(first, last, F.lit(_RANGE_CHUNK))))
-        .withColumn("_last", F.least(last, first + _RANGE_CHUNK - 1))
-        .repartition(tasks)
-    )
-    return (
-        ranges.where(~is_long & (first <= last))
-        .unionByName(chunks)
-        .select(*rows.columns, F.explode(F.sequence(first, last)).alias(name))
-    )
+    events = events.select(*key, TIME, F.struct(TIME, *details).alias("_event"))
+    event = F.col("_event")
+    order = [
+        F.desc(TIME) if forward else F.asc(TIME),
+        event.desc_nulls_first() if strict else event.desc_nulls_last(),
+    ]
+
+    def matched(timeline: DataFrame, match: Column) -> DataFrame:
+        answered = timeline.withColumn("match", match).where(event.isNull())
+        return answered.select(*probes.columns, "match")
+
+    def whole(part: DataFrame) -> DataFrame:
+        so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return matched(part, F.last(event, ignorenulls=True).over(so_far))
+
+    def in_ranges(part: DataFrame) -> DataFrame:
+        placed = F.when(event.isNotNull(), F.struct(SERIAL, event))
+        ranged = sort_into_ranges(part, [*key, *order])
+        return matched(with_running_max(ranged, key, "_last", placed), F.col("_last._event"))
+
+    return by_key_size(probes.unionByName(events, allowMissingColumns=True), key, whole, in_ranges)

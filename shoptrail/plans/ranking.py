@@ -8,8 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.plans.ordered import SUM, with_running
-from shoptrail.storage.scratch import materialize
+from shoptrail.plans.ranges import number_rows, sort_into_ranges
 
 RANK = "rk"
 
@@ -44,13 +43,10 @@ def top_per_group(
 def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Add ``rk``, the position from 1 within the group, to every row.
 
-    The rows are sorted into ranges across the cluster and stored, which fixes the ranges. A
-    row's rank is its position in its range plus the sizes of the ranges before it.
+    The rows are sorted into ranges across the cluster. A row's rank is its position in its range
+    plus the sizes of the ranges before it.
     """
-    ranged = rows.repartitionByRange(*group, *order).withColumn("_range", F.spark_partition_id())
-    return with_running(
-        materialize(ranged), RANK, SUM, F.lit(1), key=group, block=F.col("_range"), order=order
-    ).drop("_range")
+    return number_rows(sort_into_ranges(rows, [*group, *order]), group, RANK)
 
 
 def best_of(name: str, score: Column) -> Column:

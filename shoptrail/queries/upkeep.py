@@ -2,13 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.action_table import ActionTable
-from shoptrail.jobs.deliveries import (
-    CategoryCountsTable,
-    ConversionTable,
-    each_delivery,
-    new_actions,
-)
+from shoptrail.jobs.action_table import ActionTable, new_actions
+from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable, each_delivery
 from shoptrail.operators import quality
 from shoptrail.operators.page_path import CHECKOUT_PATH
 from shoptrail.queries import shared_sql as sql
@@ -65,8 +60,7 @@ def late_actions_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, then merge each late delivery into it without storing any row again."""
     table = ActionTable(spark, scratch_location(spark))
     table.load_actions(read_actions(spark, data_dir))
-    for number, delivered in each_delivery(read_table(spark, data_dir, "late_actions")):
-        table.merge(delivered, number)
+    table.merge_backlog(read_table(spark, data_dir, "late_actions"))
     return table.actions().drop("log_file")
 
 

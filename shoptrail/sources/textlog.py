@@ -12,13 +12,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from shoptrail.functions.text import strict_integer
-from shoptrail.plans.joins import skew_join
+from shoptrail.plans.ranges import RANGE, SERIAL, number_rows
 from shoptrail.sources.schema import ACTION_COLUMNS, FIELD_SEPARATOR, NUMBER_COLUMNS
 from shoptrail.storage.scratch import materialize
 
@@ -63,20 +63,12 @@ def read_numbered_lines(spark: SparkSession, location: str) -> DataFrame:
     lines = materialize(
         spark.read.text(location).select(
             F.col("_metadata.file_path").alias("log_file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
+            F.col("_metadata.file_block_start").alias(RANGE),
+            F.monotonically_increasing_id().alias(SERIAL),
             F.col("value").alias("line"),
         )
     )
-    lines_before = F.sum("size").over(Window.partitionBy("log_file").orderBy("split")) - F.col("size")
-    splits = (
-        lines.groupBy("log_file", "split")
-        .agg(F.count("*").alias("size"), F.min("serial").alias("first_serial"))
-        .select("log_file", "split", (lines_before - F.col("first_serial") + 1).alias("shift"))
-    )
-    return skew_join(lines, materialize(splits), ["log_file", "split"]).select(
-        "log_file", (F.col("serial") + F.col("shift")).alias("line_no"), "line"
-    )
+    return number_rows(lines, ["log_file"], "line_no").select("log_file", "line_no", "line")
 
 
 def restore_files(lines: DataFrame, location: str, named_by_folder: bool = False) -> None:

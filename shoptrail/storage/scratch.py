@@ -8,12 +8,17 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from shoptrail.storage.folder import Folder
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+_open_folder: ContextVar[ScratchFolder | None] = ContextVar("open_folder", default=None)
+
 
 def shared_location(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may do without one."""
@@ -28,7 +33,11 @@ def shared_location(spark: SparkSession) -> str:
 
 
 class ScratchFolder(Folder):
-    """A new, empty folder that lasts until the application ends or its ``with`` block does."""
+    """A new, empty folder that lasts until the application ends or its ``with`` block does.
+
+    Within the block, :func:`materialize` stores its results here. A long-running application
+    wraps each unit of work in one, so that intermediate results do not pile up.
+    """
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_location(spark)}/shoptrail-{uuid.uuid4().hex}")
@@ -36,16 +45,18 @@ class ScratchFolder(Folder):
         self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> ScratchFolder:
+        self._token = _open_folder.set(self)
         return self
 
     def __exit__(self, *error: object) -> None:
+        _open_folder.reset(self._token)
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, store them in this folder and return the stored copy."""
         location = f"{self.location}/{uuid.uuid4().hex}"
-        rows.write.parquet(location)
+        rows.write.option(_WRITE_SUCCESS_MARKER, False).parquet(location)
         return self._spark.read.schema(rows.schema).parquet(location)
 
 
@@ -60,7 +71,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     The result is a Parquet table. Unlike a checkpoint it can be read column by column, and the
     planner sees its real size, so it is broadcast exactly when it is small enough.
     """
-    return ScratchFolder(rows.sparkSession).keep(rows)
+    return (_open_folder.get() or ScratchFolder(rows.sparkSession)).keep(rows)
 
 
 def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:

@@ -27,6 +27,11 @@ def save(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def _version_numbers(folder: Folder) -> list[int]:
+    prefix = f"{VERSION}="
+    return sorted(int(n.removeprefix(prefix)) for n in folder.names() if n.startswith(prefix))
+
+
 class VersionedTable:
     """Folders ``version=<n>``: either snapshots (:meth:`latest`) or additions (:meth:`history`)."""
 
@@ -41,10 +46,7 @@ class VersionedTable:
 
     def versions(self, before: int | None = None) -> list[int]:
         """The published version numbers in ascending order."""
-        prefix = f"{VERSION}="
-        names = [name for name in self._folder.names() if name.startswith(prefix)]
-        numbers = sorted(int(name.removeprefix(prefix)) for name in names)
-        return [number for number in numbers if before is None or number < before]
+        return [n for n in _version_numbers(self._folder) if before is None or n < before]
 
     def has(self, version: int) -> bool:
         return self._version_folder(version).exists()
@@ -53,11 +55,18 @@ class VersionedTable:
         """Store ``rows`` as ``version``. Returns False, and does nothing, if it is there already."""
         if self.has(version):
             return False
-        staging = self._folder / f"_staging-{uuid.uuid4().hex}"
-        rows.select(self.columns).write.partitionBy(self._partition_by).parquet(staging.location)
-        staging.rename_to(self._version_folder(version))
+        self._stage(rows).rename_to(self._version_folder(version))
         return True
 
+    def publish_all(self, rows: DataFrame) -> None:
+        """Store each row under the new number in its column ``version``, in a single pass.
+
+        The versions appear one by one in ascending order, so a stop leaves no gap.
+        """
+        staging = self._stage(rows, VERSION)
+        for version in _version_numbers(staging):
+            (staging / f"{VERSION}={version}").rename_to(self._version_folder(version))
+
     def refresh(self, rows: DataFrame) -> None:
         """Make ``rows`` the newest version. Nothing is written if they already are."""
         versions = self.versions()
@@ -84,6 +93,13 @@ class VersionedTable:
         """The newest version, or the newest below ``before``; no rows if there is none."""
         return self.read(self.versions(before)[-1:]).drop(VERSION)
 
+    def _stage(self, rows: DataFrame, *outer: str) -> Folder:
+        """Write the rows to a hidden folder, partitioned first by the ``outer`` columns."""
+        staging = self._folder / f"_staging-{uuid.uuid4().hex}"
+        writer = rows.select(*self.columns, *outer).write
+        writer.partitionBy([*outer, *self._partition_by]).parquet(staging.location)
+        return staging
+
     def _version_folder(self, version: int) -> Folder:
         return self._folder / f"{VERSION}={version}"
 

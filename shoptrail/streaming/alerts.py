@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import is_click, is_order, is_payment
-from shoptrail.functions.times import MINUTE, epoch_seconds, is_valid_time
-from shoptrail.operators.attribution import within
+from shoptrail.functions.actions import is_click
+from shoptrail.functions.times import MINUTE, epoch_seconds
+from shoptrail.operators.attribution import purchase_steps, within
 from shoptrail.operators.robots import HUMAN_ACTIONS_PER_MINUTE, busy_minutes
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ordered import as_of
 from shoptrail.storage.days import LOG_DAY, days_between, log_day, on_days
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import WITHDRAWN, KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob
 
@@ -66,15 +67,7 @@ class UnpaidOrders(StreamJob):
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        products = F.when(is_order(), F.col("order_product_ids")).otherwise(F.col("pay_product_ids"))
-        return stream.where((is_order() | is_payment()) & is_valid_time()).select(
-            "session_id",
-            products.alias("product_ids"),
-            "action_time",
-            log_day(),
-            "user_id",
-            is_order().alias("is_order"),
-        )
+        return purchase_steps(stream).select("*", log_day())
 
     def store(self, changes: DataFrame, batch_no: int) -> None:
         new_payments = changes.where(~F.col("is_order")).select(self._payments.columns)
@@ -85,12 +78,13 @@ class UnpaidOrders(StreamJob):
         touched = changes.select(*self._KEY).distinct()
         payments = skew_join(self._payments.history().where(days), touched, self._KEY, "semi")
         listed = skew_join(self.table.current(days, before=batch_no), touched, self._KEY, "semi")
-        arrived = changes.where("is_order").select(self.table.columns)
+        arrived = changes.where("is_order").select(self.table.columns).distinct()
         orders = listed.withColumn("listed", F.lit(True)).unionByName(
             arrived.withColumn("listed", F.lit(False))
         )
 
-        matched = as_of(orders, payments.select(*self._KEY, "action_time"), self._KEY, forward=True)
+        pay_times = payments.select(*self._KEY, "action_time")
+        matched = as_of(materialize(orders), materialize(pay_times), self._KEY, forward=True)
         settled = within(matched, self._limit).withColumn(WITHDRAWN, F.col("match").isNotNull())
         # The list changes for a listed order that is now paid, and for a new one that is not.
         self.table.update(batch_no, settled.where(F.col("listed") == F.col(WITHDRAWN)))

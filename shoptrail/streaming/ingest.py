@@ -7,25 +7,29 @@ from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.streaming.job import StreamJob
 
 
-class LogIngest(StreamJob):
-    """Loads a stream of raw lines: actions into the table, malformed lines into its quarantine."""
+class _ActionTableFeed(StreamJob):
+    """A stream that ends in the action table and keeps no state of its own."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.table = ActionTable(spark, location)
 
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """The batch as it is: reading its files again is cheaper than writing it out."""
+        return changes
+
+
+class LogIngest(_ActionTableFeed):
+    """Loads a stream of raw lines: actions into the table, malformed lines into its quarantine."""
+
     def store(self, changes: DataFrame, batch_no: int) -> None:
         self.table.load_lines(changes, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.actions().select("log_file", *ACTION_COLUMNS)
 
-    def _take_batch(self, changes: DataFrame, batch_no: int) -> None:
-        # There is no state and the lines are read once, so they need not be written out first.
-        self.store(changes, batch_no)
 
-
-class DistinctActions(StreamJob):
+class DistinctActions(_ActionTableFeed):
     """Appends each action when it is first seen, however long after it its copies arrive.
 
     The output itself is the memory of what has been seen, and a batch is checked only against the
@@ -33,10 +37,6 @@ class DistinctActions(StreamJob):
     and would send all copies of an action to one task.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.table = ActionTable(spark, location)
-
     def store(self, changes: DataFrame, batch_no: int) -> None:
         self.table.merge(changes, batch_no)
 

@@ -9,7 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoptrail.storage.scratch import ScratchFolder
+from shoptrail.storage.scratch import ScratchFolder, materialize
 
 # Lateness has no bound, so there is no watermark and state is never dropped. It belongs on disk.
 _STATE_SETTINGS = {
@@ -33,9 +33,17 @@ class StreamJob(ABC):
         self._location = location
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job. The rows that it updates are passed to :meth:`store`."""
+        """The streaming part of the job. The rows that it updates make up a micro-batch."""
         return stream
 
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """Make a micro-batch ready for :meth:`store`.
+
+        Writing it out runs its stateful part exactly once, however often ``store`` reads it, and
+        lets ``store`` run with real size estimates and adaptive execution.
+        """
+        return materialize(changes)
+
     @abstractmethod
     def store(self, changes: DataFrame, batch_no: int) -> None:
         """Bring the stored tables up to date with one micro-batch."""
@@ -62,10 +70,8 @@ class StreamJob(ABC):
         return self.result()
 
     def _take_batch(self, changes: DataFrame, batch_no: int) -> None:
-        # Writing the batch out runs its stateful part exactly once, however often `store` reads
-        # it, and lets `store` run with real size estimates and adaptive execution.
-        with ScratchFolder(self._spark) as scratch:
-            self.store(scratch.keep(changes), batch_no)
+        with ScratchFolder(self._spark):
+            self.store(self.stage(changes), batch_no)
 
 
 @contextmanager

@@ -14,6 +14,7 @@ from shoptrail.functions.times import (
 )
 from shoptrail.plans.joins import skew_join
 from shoptrail.storage.days import any_day, days_between
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import WITHDRAWN, KeyedTable
 from shoptrail.streaming.job import StreamJob
 
@@ -46,25 +47,31 @@ class UserVisits(StreamJob):
             "user_id", epoch_seconds().alias("second"), is_click().alias("is_click")
         )
 
-    def store(self, changes: DataFrame, batch_no: int) -> None:
-        # Actions in one slot of `gap` seconds are always of one visit, so they are counted first
-        # and even the busiest user is left with one row per slot.
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """The batch as pieces of visits.
+
+        Actions in one slot of ``gap`` seconds are always of one visit, so they are counted first
+        and even the busiest user is left with one row per slot.
+        """
         second = F.col("second")
-        fragments = changes.groupBy("user_id", floor_to(second, max(self._gap, 1))).agg(
+        pieces = changes.groupBy("user_id", floor_to(second, max(self._gap, 1))).agg(
             F.min(second).alias("start"),
             F.max(second).alias("end"),
             F.count("*").alias("action_count"),
             F.count_if("is_click").alias("click_count"),
         )
+        return materialize(pieces.select(*_VISIT_COLUMNS))
+
+    def store(self, changes: DataFrame, batch_no: int) -> None:
         nearby = any_day(
-            changes.select(days_between(second - self._gap, second + self._gap)),
+            changes.select(days_between(F.col("start") - self._gap, F.col("end") + self._gap)),
             lambda day: day.between(F.col("start_day"), F.col("end_day")),
         )
         users = changes.select("user_id").distinct()
         stored = skew_join(self.table.current(nearby, before=batch_no), users, ["user_id"], "semi")
         pieces = self._number_visits(
             stored.select(*_VISIT_COLUMNS, F.lit(False).alias("is_new")).union(
-                fragments.select(*_VISIT_COLUMNS, F.lit(True))
+                changes.select(*_VISIT_COLUMNS, F.lit(True))
             )
         )
 

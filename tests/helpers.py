@@ -103,11 +103,14 @@ def area_under_roc(outcomes, scores):
 @contextmanager
 def settings(spark, values):
     """Change session settings for the time of the block."""
-    previous = {key: spark.conf.get(key) for key in values}
+    previous = {key: spark.conf.get(key, None) for key in values}
     for key, value in values.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in previous.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

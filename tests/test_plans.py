@@ -1,15 +1,14 @@
 """The skew-safe plan shapes against brute force."""
 
 import random
-from collections import Counter
-from itertools import accumulate
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shoptrail.plans import ordered
+from shoptrail.plans import ordered, ranges
 from shoptrail.plans.graphs import connected_components
+from shoptrail.plans.hot_keys import HOT_KEY_ROWS, by_key_size
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.linear import solve
 from shoptrail.plans.ranking import top_per_group, with_rank
@@ -28,50 +27,62 @@ def some_events(seed, count=300):
     return [*events, *[events[0]] * 20, (f"only {seed}", at(5), 1)]
 
 
-@pytest.mark.parametrize("reach", [1, 3])
+@pytest.fixture
+def small_tasks(spark):
+    """Keys with over 60 rows count as hot, and small ranges are not merged."""
+    with settings(spark, {HOT_KEY_ROWS: 60, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+        yield
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_only_keys_over_the_limit_take_the_hot_route(spark):
+    rows = frame(spark, [("a",)] * 61 + [("b",)] * 60 + [(None,)], "key STRING")
+
+    def route(name):
+        return lambda part: part.withColumn("route", F.lit(name))
+
+    routed = by_key_size(rows, ["key"], route("usual"), route("hot")).groupBy("key", "route").count()
+    assert_rows(routed, [("a", "hot", 61), ("b", "usual", 60), (None, "usual", 1)])
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("reach", [0, 1, 3])
 def test_following_values_are_those_of_a_plain_sort(spark, reach):
-    events = some_events(1)
-    expected = Counter()
+    events, expected = some_events(1, count=4000), []
     for rows in grouped((event[0], event) for event in sorted(events)).values():
         values = [value for _, _, value in rows] + [None] * reach
-        expected.update((*row, *values[i + 1 : i + 1 + reach]) for i, row in enumerate(rows))
-
-    result = ordered.with_following(frame(spark, events, EVENTS), ["key"], ["value"], F.col("value"), reach)
-    actual = Counter()
-    for key, time, value, weight, *following in result.collect():
-        actual[(key, time, value, *following)] += weight
-    assert actual == expected
+        expected += [(*row, no, *values[no : no + reach]) for no, row in enumerate(rows, start=1)]
+    rows, order = frame(spark, events, EVENTS), ["action_time", "value"]
+    assert_rows(ordered.with_following(rows, ["key"], order, F.col("value"), reach), expected)
 
 
-def test_running_totals_carry_over_blocks_and_nulls(spark):
-    values = [None, None, None, 4, None, 1, None, None, None, 2]
-    rows = frame(spark, list(enumerate(values)), "position BIGINT, value BIGINT")
-    block = F.floor(F.col("position") / 3)
-    result = ordered.with_running(
-        rows, "total", ordered.SUM, F.col("value"), key=[], block=block, order=["position"]
-    )
-    totals = [total or None for total in accumulate(value or 0 for value in values)]
-    assert_rows(result, zip(range(10), values, totals))
+def test_a_running_maximum_carries_over_ranges_and_nulls(spark):
+    values = [None, None, None, 4, None, 1, None, None, None, 2, 7]
+    rows = [(at // 3, at, value) for at, value in enumerate(values)]
+    ranged = frame(spark, rows, f"{ranges.RANGE} INT, {ranges.SERIAL} BIGINT, value BIGINT")
+    result = ranges.with_running_max(ranged, [], "greatest", F.col("value"))
+    assert_rows(result.select(ranges.SERIAL, "greatest"), enumerate([None] * 3 + [4] * 7 + [7]))
 
 
+@pytest.mark.usefixtures("small_tasks")
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("forward", [False, True])
 def test_as_of_finds_the_nearest_event(spark, forward, strict):
     probes, events = some_events(2), some_events(3, count=40)
     expected = []
-    for (key, time, value), copies in Counter(probes).items():
+    for key, time, value in probes:
         own = [event[1:] for event in events if event[0] == key]
         allowed = [t for t, _ in own if (not strict if t == time else (t > time) == forward)]
         nearest = (min if forward else max)(allowed, default=None)
         match = min((event for event in own if event[0] == nearest), default=None)
-        expected.append((key, time, value, copies, match))
+        expected.append((key, time, value, match))
     sides = frame(spark, probes, EVENTS), frame(spark, events, EVENTS)
     assert_rows(ordered.as_of(*sides, ["key"], forward=forward, strict=strict), expected)
 
 
 def test_a_long_range_is_complete_and_spread_over_tasks(spark):
-    ranges = frame(spark, [(1, 300_001), (7, 7), (5, 4)], "low BIGINT, high BIGINT")
-    numbers = ordered.explode_range(ranges, "n", F.col("low"), F.col("high"))
+    spans = frame(spark, [(1, 300_001), (7, 7), (5, 4)], "low BIGINT, high BIGINT")
+    numbers = ranges.explode_range(spans, "n", F.col("low"), F.col("high"))
     summary = (
         numbers.withColumn("task", F.spark_partition_id())
         .groupBy("low")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.moves import page_moves
 from shoptrail.plans.joins import skew_join
+from shoptrail.plans.ranges import RANGE, sort_into_ranges
 from shoptrail.queries import QUERIES
 from shoptrail.storage.days import LOG_DAY, log_day, on_days
 from shoptrail.storage.tables import VersionedTable
@@ -44,25 +45,30 @@ def test_the_log_is_not_shuffled_to_pick_hot_clicks(query_plan):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
-def test_conversion_scans_the_log_once(spark, small_tables):
-    result = QUERIES["target_flow_counts"](spark, small_tables)
-    result.collect()
-    final_plan = plan_of(result).split("== Initial Plan ==")[0]
-    assert final_plan.count("FileScan") == 1 and "Python" not in final_plan
+def test_conversion_shuffles_ordinary_sessions_once(query_plan):
+    plan = query_plan("target_flow_counts")
+    assert plan.count("FileScan") == 1 and "Python" not in plan
+    assert plan.count("Exchange hashpartitioning(session_id") == 1 and plan.count("Exchange") == 2
 
 
-def test_one_session_is_ordered_by_many_tasks_and_its_copies_are_merged(spark):
-    second = F.least(F.col("id") * 60, F.lit(20_000 * 60))
-    crawler = spark.range(60_000).select(
+def test_counting_sessions_per_move_reuses_the_shuffle_by_session(query_plan):
+    assert query_plan("page_transition_matrix").count("Exchange hashpartitioning(session_id") == 1
+
+
+@pytest.mark.parametrize("last_second", [20_000, 0], ids=["running clock", "stuck clock"])
+def test_one_session_is_ordered_by_many_tasks_even_among_copies(spark, last_second):
+    second = F.least(F.col("id"), F.lit(last_second))
+    crawler = spark.range(0, 120_000, 1, 16).select(
         F.lit("crawler").alias("session_id"),
         F.timestamp_seconds(second).cast("string").alias("action_time"),
         F.lit(1).alias("page_id"),
     )
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        moves = page_moves(crawler).groupBy(F.spark_partition_id())
-        tasks = moves.agg(F.count("*").alias("rows"), F.sum("weight").alias("actions")).toPandas()
-    assert tasks.actions.sum() == 60_000
-    assert tasks.rows.sum() == 20_002 and tasks.rows.max() < 7_000
+        sorting = sort_into_ranges(crawler, crawler.columns).groupBy(RANGE)
+        pairing = page_moves(crawler).groupBy(F.spark_partition_id())
+        for tasks in (sorting, pairing):
+            rows = [row["count"] for row in tasks.count().collect()]
+            assert sum(rows) == 120_000 and max(rows) < 0.35 * sum(rows)
 
 
 def test_a_hot_join_key_is_split_even_between_aggregates_on_that_key(spark):

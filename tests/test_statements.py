@@ -2,8 +2,9 @@
 
 import pytest
 
+from shoptrail.plans.hot_keys import HOT_KEY_ROWS
 from shoptrail.queries import QUERIES, statement
-from tests.helpers import assert_rows, run_sql
+from tests.helpers import assert_rows, run_sql, settings
 
 STATED = [name for name in QUERIES if statement(name)]
 
@@ -12,7 +13,9 @@ STATED = [name for name in QUERIES if statement(name)]
 def test_query_matches_its_statement_on_odd_rows(spark, odd_tables, name):
     expected = run_sql(odd_tables, statement(name))
     assert expected
-    assert_rows(QUERIES[name](spark, odd_tables), expected)
+    # At this limit the odd shop's long sessions are hot and its short ones are not.
+    with settings(spark, {HOT_KEY_ROWS: 20}):
+        assert_rows(QUERIES[name](spark, odd_tables), expected)
 
 
 @pytest.mark.parametrize("name", ["visit_log_load", "clickstream_report", "multi_path_conversion"])
