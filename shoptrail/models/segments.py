@@ -5,8 +5,6 @@ only offers random starts. This one gives the same segments on every run, number
 of their favourite, and can only improve on the obvious grouping.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,9 +37,10 @@ def _distances(centres: dict[int, list[float]], columns: list[str], segments: in
 
     The centres enter as one array value, so every sweep reuses the code generated for the first.
     """
-    means = json.dumps([centres.get(no) for no in range(segments)])
+    arrays = {no: ", ".join(f"{mean!r}D" for mean in centre) for no, centre in centres.items()}
+    means = ", ".join(f"array({arrays[no]})" if no in arrays else "NULL" for no in range(segments))
     squares = " + ".join(f"pow({name} - mean[{i}], 2)" for i, name in enumerate(columns))
-    return F.expr(f"transform(from_json('{means}', 'array<array<double>>'), mean -> {squares})")
+    return F.expr(f"transform(array({means})::array<array<double>>, mean -> {squares})")
 
 
 def _position(values: Column, value: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import NO_ID, NO_TEXT, is_click, is_lost_session
 from shoptrail.functions.times import HOUR, MINUTE, day_text, epoch_seconds, is_valid_time
 from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ranges import RANGE, SERIAL, with_running_max
+from shoptrail.plans.ranges import with_running_max
 from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.sources.textlog import is_well_formed, parse_lines
 from shoptrail.storage.scratch import materialize
@@ -17,8 +17,6 @@ _CATEGORY_LISTS = ("order_category_ids", "pay_category_ids")
 # for a flaw needs no backtracking, whereas matching a whole long list overflows the regex stack.
 _LIST_FLAW = r"[^0-9,]|(?:\A|,)(?:[0,]|\z)"
 
-_LINES_PER_RANGE = 16_384
-
 
 def daily_quality(actions: DataFrame) -> DataFrame:
     """Per logged ``date``: its rows, its repeats, and the rows with each kind of flaw."""
@@ -112,10 +110,9 @@ def lateness_profile(lines: DataFrame) -> DataFrame:
     timed = materialize(
         parse_lines(lines)
         .where(is_well_formed() & is_valid_time())
-        .select("log_file", F.col("line_no").alias(SERIAL), epoch_seconds().alias("second"))
+        .select("log_file", "line_no", epoch_seconds().alias("second"))
     )
-    ranged = timed.withColumn(RANGE, F.floor(F.col(SERIAL) / _LINES_PER_RANGE))
-    marked = with_running_max(ranged, ["log_file"], "latest", F.col("second"))
+    marked = with_running_max(timed, ["log_file"], "line_no", "latest", F.col("second"))
     lateness = F.col("latest") - F.col("second")
     return marked.groupBy("log_file").agg(
         F.count("*").alias("line_count"),

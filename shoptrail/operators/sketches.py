@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_product_click
 from shoptrail.functions.times import day_number, day_text, format_day, is_valid_time
 from shoptrail.operators.sessions import summarize_sessions
+from shoptrail.plans.ranges import spread
 from shoptrail.plans.ranking import RANK, with_rank
 
 # HyperLogLog with 2^14 registers: 16 KB at most, with a standard error of 0.8%.
@@ -52,10 +53,8 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
     first, second = (
         numbered.toDF(f"category_{side}", f"sketch_{side}", f"users_{side}", RANK) for side in "ab"
     )
-    tasks = int(actions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pairs = (
-        second.where(F.col(RANK) > 1)
-        .repartition(tasks, "category_b")
+        spread(second.where(F.col(RANK) > 1))
         .withColumn(RANK, F.explode(F.sequence(F.lit(1), F.col(RANK) - 1)))
         .join(first, RANK)
     )

@@ -1,5 +1,6 @@
 """Setting apart the few keys that are too large for one task, such as a crawler's session."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -15,18 +16,31 @@ _DEFAULT_HOT_KEY_ROWS = "50000"
 _LARGEST_KEYS = 10_000
 
 
-def by_key_size(rows: DataFrame, key: Sequence[str], usual: Transform, hot: Transform) -> DataFrame:
+def by_key_size(
+    rows: DataFrame,
+    key: Sequence[str],
+    usual: Transform,
+    hot: Callable[[DataFrame, int], DataFrame],
+) -> DataFrame:
     """Apply ``hot`` to the rows of the hot keys and ``usual`` to all others.
 
-    Both must compute the same thing, so the choice changes the speed and never the result. The
-    keys are counted right away, in a pass that reads only their columns. As ``rows`` is read more
-    than once, it should be a scan or a materialized result.
+    Both must compute the same thing, so the choice changes the speed and never the result. ``hot``
+    is also told how many tasks its rows call for.
+
+    The keys are counted right away, in a pass that reads only their columns. As ``rows`` is read
+    more than once, it should be a scan or a materialized result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
     key_hash = F.xxhash64(*key)
     oversized = rows.groupBy(key_hash).count().where(F.col("count") > limit)
-    hot_hashes = [row[0] for row in oversized.orderBy(F.desc("count")).take(_LARGEST_KEYS)]
-    if not hot_hashes:
+    sizes = dict(oversized.orderBy(F.desc("count")).take(_LARGEST_KEYS))
+    if not sizes:
         return usual(rows)
-    is_hot = key_hash.isin(hot_hashes)
-    return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot)))
+    is_hot = key_hash.isin(list(sizes))
+    tasks = min(math.ceil(sum(sizes.values()) / limit), shuffle_tasks(rows))
+    return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot), tasks))
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -55,10 +55,10 @@ def with_following(
         position = F.row_number().over(window).cast("bigint")
         return per_key(chosen(part).withColumns({RANK: position, **leads(window)}))
 
-    def in_stretches(part: DataFrame) -> DataFrame:
+    def in_stretches(part: DataFrame, tasks: int) -> DataFrame:
         stretches, own = overlapping_stretches(F.col(RANK), _ROWS_PER_STRETCH, reach)
         return per_key(
-            with_rank(chosen(part), key, order)
+            with_rank(chosen(part), key, order, tasks)
             .withColumn("_stretch", stretches)
             .withColumns(leads(Window.partitionBy("_stretch", *key).orderBy(RANK)))
             .where(F.col("_stretch") == own)
@@ -101,9 +101,10 @@ def as_of(
         so_far = Window.partitionBy(*key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
         return matched(part, F.last(event, ignorenulls=True).over(so_far))
 
-    def in_ranges(part: DataFrame) -> DataFrame:
+    def in_ranges(part: DataFrame, tasks: int) -> DataFrame:
         placed = F.when(event.isNotNull(), F.struct(SERIAL, event))
-        ranged = sort_into_ranges(part, [*key, *order])
-        return matched(with_running_max(ranged, key, "_last", placed), F.col("_last._event"))
+        ranged = sort_into_ranges(part, [*key, *order], tasks)
+        timeline = with_running_max(ranged, key, SERIAL, "_last", placed)
+        return matched(timeline, F.col("_last._event"))
 
     return by_key_size(probes.unionByName(events, allowMissingColumns=True), key, whole, in_ranges)

@@ -9,24 +9,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.plans.hot_keys import shuffle_tasks
 from shoptrail.plans.joins import skew_join
 from shoptrail.storage.scratch import materialize
 
 # A row's range, and a number that rises along the rows of that range.
 RANGE, SERIAL = "_range", "_serial"
 
+_POSITIONS_PER_RANGE = 16_384
 _NUMBERS_PER_CHUNK = 50_000
 
 
-def sort_into_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+def sort_into_ranges(
+    rows: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Sort the rows across the cluster and store them with their ``RANGE`` and ``SERIAL``.
 
-    Ties are broken by the input task, so a flood of equal rows stays as spread out as it came.
     Storing the result fixes the ranges, which Spark would draw anew for every reader.
+
+    Ties are broken by the input task, so a flood of equal rows stays as spread out as it came.
+    Where there may be one, say how many ``tasks`` to use: equal rows compress to almost nothing,
+    and Spark, which sizes tasks by bytes, would merge their ranges again.
     """
+    partitioning = [*order, RANGE] if tasks is None else [tasks, *order, RANGE]
     return materialize(
         rows.withColumn(RANGE, F.spark_partition_id())
-        .repartitionByRange(*order, RANGE)
+        .repartitionByRange(*partitioning)
         .sortWithinPartitions(*order)
         .withColumns({RANGE: F.spark_partition_id(), SERIAL: F.monotonically_increasing_id()})
     )
@@ -46,19 +54,22 @@ def number_rows(ranged: DataFrame, key: Sequence[str], name: str) -> DataFrame:
     )
 
 
-def with_running_max(ranged: DataFrame, key: Sequence[str], name: str, value: Column) -> DataFrame:
-    """Add ``name``: the greatest ``value`` among the key's rows up to and including each row."""
+def with_running_max(
+    rows: DataFrame, key: Sequence[str], position: str, name: str, value: Column
+) -> DataFrame:
+    """Add ``name``: the greatest ``value`` in the key up to and including each row's ``position``."""
+    ranged = rows.withColumn(RANGE, F.floor(F.col(position) / _POSITIONS_PER_RANGE))
     earlier = Window.partitionBy(*key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (
-        ranged.groupBy(*key, RANGE)
+        ranged.groupBy(RANGE, *key)
         .agg(F.max(value).alias("_carried"))
         .withColumn("_carried", F.max("_carried").over(earlier))
     )
-    so_far = Window.partitionBy(RANGE, *key).orderBy(SERIAL)
+    so_far = Window.partitionBy(RANGE, *key).orderBy(position)
     return (
         ranged.withColumn(name, F.max(value).over(so_far))
         .join(carried, [RANGE, *key])
-        .select(*ranged.columns, F.greatest(name, "_carried").alias(name))
+        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
     )
 
 
@@ -74,7 +85,7 @@ def overlapping_stretches(position: Column, span: int, overlap: int) -> tuple[Co
 
 def spread(rows: DataFrame) -> DataFrame:
     """Deal rows out evenly to all tasks, because each of them is about to turn into many."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(shuffle_tasks(rows))
 
 
 def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:

@@ -40,13 +40,15 @@ def top_per_group(
     )
 
 
-def with_rank(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def with_rank(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Add ``rk``, the position from 1 within the group, to every row.
 
     The rows are sorted into ranges across the cluster. A row's rank is its position in its range
     plus the sizes of the ranges before it.
     """
-    return number_rows(sort_into_ranges(rows, [*group, *order]), group, RANK)
+    return number_rows(sort_into_ranges(rows, [*group, *order], tasks), group, RANK)
 
 
 def best_of(name: str, score: Column) -> Column:

@@ -58,10 +58,10 @@ def test_following_values_are_those_of_a_plain_sort(spark, reach):
 
 def test_a_running_maximum_carries_over_ranges_and_nulls(spark):
     values = [None, None, None, 4, None, 1, None, None, None, 2, 7]
-    rows = [(at // 3, at, value) for at, value in enumerate(values)]
-    ranged = frame(spark, rows, f"{ranges.RANGE} INT, {ranges.SERIAL} BIGINT, value BIGINT")
-    result = ranges.with_running_max(ranged, [], "greatest", F.col("value"))
-    assert_rows(result.select(ranges.SERIAL, "greatest"), enumerate([None] * 3 + [4] * 7 + [7]))
+    rows = frame(spark, list(enumerate(values)), "no BIGINT, value BIGINT")
+    spaced = rows.withColumn("position", F.col("no") * 6000)
+    result = ranges.with_running_max(spaced, [], "position", "greatest", F.col("value"))
+    assert_rows(result.select("no", "greatest"), enumerate([None] * 3 + [4] * 7 + [7]))
 
 
 @pytest.mark.usefixtures("small_tasks")

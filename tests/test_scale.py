@@ -63,8 +63,8 @@ def test_one_session_is_ordered_by_many_tasks_even_among_copies(spark, last_seco
         F.timestamp_seconds(second).cast("string").alias("action_time"),
         F.lit(1).alias("page_id"),
     )
+    sorting = sort_into_ranges(crawler, crawler.columns, tasks=4).groupBy(RANGE)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        sorting = sort_into_ranges(crawler, crawler.columns).groupBy(RANGE)
         pairing = page_moves(crawler).groupBy(F.spark_partition_id())
         for tasks in (sorting, pairing):
             rows = [row["count"] for row in tasks.count().collect()]
