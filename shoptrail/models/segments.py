@@ -5,11 +5,13 @@ only offers random starts. This one gives the same segments on every run, number
 of their favourite, and can only improve on the obvious grouping.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_ID, is_click
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize_with
 
 # The segments have settled when no more than this share of the users would still change.
 _SETTLED = 0.005
@@ -32,42 +34,48 @@ def interest_profiles(actions: DataFrame, categories: int = 20) -> tuple[DataFra
     return profiles, list(shares)
 
 
-def _distances(centres: dict[int, list[float]], columns: list[str], segments: int) -> Column:
-    """The squared distances from a profile to all segments' centres; null for an empty segment.
+def _nearest(centres: dict[int, list[float]], columns: list[str]) -> Column:
+    """The segment whose centre is nearest to a profile."""
+    numbers = np.array(sorted(centres))
+    means = np.array([centres[number] for number in numbers])
 
-    The centres enter as one array value, so every sweep reuses the code generated for the first.
-    """
-    arrays = {no: ", ".join(f"{mean!r}D" for mean in centre) for no, centre in centres.items()}
-    means = ", ".join(f"array({arrays[no]})" if no in arrays else "NULL" for no in range(segments))
-    squares = " + ".join(f"pow({name} - mean[{i}], 2)" for i, name in enumerate(columns))
-    return F.expr(f"transform(array({means})::array<array<double>>, mean -> {squares})")
+    @F.pandas_udf("int")
+    def nearest(profiles: pd.DataFrame) -> pd.Series:
+        distances = np.square(profiles.to_numpy()[:, None] - means).sum(axis=2)
+        return pd.Series(numbers[distances.argmin(axis=1)])
 
+    return nearest(F.struct(*columns))
 
-def _position(values: Column, value: Column) -> Column:
-    return (F.array_position(values, value) - 1).cast("int")
+
+def _with_distance(
+    assigned: DataFrame, centres: dict[int, list[float]], columns: list[str]
+) -> DataFrame:
+    """Each user's segment with the squared distance to its centre."""
+    entries = [F.lit(part) for entry in centres.items() for part in entry]
+    centre = F.create_map(*entries).cast("map<int, array<double>>")[F.col("segment")]
+    distance = sum((F.col(name) - F.col("centre")[i]) ** 2 for i, name in enumerate(columns))
+    return assigned.withColumn("centre", centre).select(
+        "user_id", "click_count", "segment", distance.alias("distance")
+    )
 
 
 def segment_users(actions: DataFrame, segments: int = 8, categories: int = 20) -> DataFrame:
     """Every clicking user's ``segment`` and squared ``distance`` from its mean profile."""
     profiles, columns = interest_profiles(actions, categories)
-    profiles = materialize(profiles)
+    profiles, users = materialize_with(profiles, F.count("*"))
 
-    shares, distances = F.array(*columns), F.col("distances")
-    favourite = F.least(_position(shares, F.array_max(shares)), F.lit(segments - 1))
-    nearest = _position(distances, F.array_min(distances))
+    favourite = F.array_position(F.array(*columns), F.array_max(F.array(*columns)))
     centre = F.array(*map(F.avg, columns)).alias("centre")
     newcomers = F.count_if(F.col("nearest") != F.col("segment")).alias("newcomers")
 
-    assigned = profiles.withColumn("segment", favourite)
+    assigned = profiles.withColumn("segment", F.least(favourite, F.lit(segments)).cast("int") - 1)
     centres = dict(assigned.groupBy("segment").agg(centre).collect())
     for _ in range(_MAX_SWEEPS):
-        to_centres = _distances(centres, columns, segments)
-        measured = assigned.withColumn("distances", to_centres).withColumn("nearest", nearest)
-        groups = measured.groupBy("nearest").agg(centre, newcomers, F.count("*").alias("users"))
-        groups = groups.collect()
-        if sum(g.newcomers for g in groups) <= _SETTLED * sum(g.users for g in groups):
-            distance = distances[F.col("segment")].alias("distance")
-            return measured.select("user_id", "click_count", "segment", distance)
-        assigned = profiles.withColumn("distances", to_centres).withColumn("segment", nearest)
+        nearest = _nearest(centres, columns)
+        regrouped = assigned.withColumn("nearest", nearest).groupBy("nearest")
+        groups = regrouped.agg(centre, newcomers).collect()
+        if sum(group.newcomers for group in groups) <= _SETTLED * users:
+            return _with_distance(assigned, centres, columns)
+        assigned = profiles.withColumn("segment", nearest)
         centres = {group.nearest: group.centre for group in groups}
     raise RuntimeError(f"the segments have not settled after {_MAX_SWEEPS} sweeps")

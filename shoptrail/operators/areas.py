@@ -42,19 +42,28 @@ def top_products_by_area(
 def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Actions, sessions and users for every subset of date, area and kind of action.
 
-    A null dimension means "all". The log is first reduced to one row per cell, session and user,
-    because the cube multiplies its input by eight for each distinct count.
+    A null dimension means "all". ``cube`` would shuffle every visitor once per total that it counts
+    in. Here the few cells of a session, or of a user, are brought together first, and its totals
+    are formed and made distinct on the spot.
     """
-    dimensions = ["date", "area", "action"]
-    return (
+    dimensions, visitor = ["date", "area", "action"], ["session_id", "user_id"]
+    cells = (
         with_area(actions, cities)
         .withColumn("action", F.coalesce(action_kind(), F.lit("other")))
-        .groupBy(*dimensions, "session_id", "user_id")
+        .groupBy(*dimensions, *visitor)
         .count()
-        .cube(dimensions)
+    )
+    session_or_user = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), "user_id")
+    cells = cells.select(*dimensions, "count", session_or_user.alias(*visitor)).repartition(*visitor)
+    for name in dimensions:
+        cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
+    return (
+        cells.groupBy(*visitor, *dimensions)
+        .agg(F.sum("count").alias("count"))
+        .groupBy(dimensions)
         .agg(
-            F.sum("count").alias("action_count"),
-            F.count_distinct("session_id").alias("session_count"),
-            F.count_distinct("user_id").alias("user_count"),
+            F.sum(F.when(F.col("user_id").isNull(), F.col("count"))).alias("action_count"),
+            F.count("session_id").alias("session_count"),
+            F.count("user_id").alias("user_count"),
         )
     )

@@ -1,20 +1,12 @@
-"""Linking an action to the one that led to it: search to click, click to order, order to payment."""
+"""Linking an action to the one that led to it: a click to an order, an order to a payment."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import (
-    is_click,
-    is_order,
-    is_payment,
-    is_product_click,
-    is_search,
-    product_entries,
-)
+from shoptrail.functions.actions import is_order, is_payment, is_product_click, product_entries
 from shoptrail.functions.times import DAY, WEEK, epoch_seconds, is_valid_time
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ordered import as_of
-from shoptrail.plans.ranking import best_of
 from shoptrail.storage.scratch import materialize
 
 
@@ -27,29 +19,6 @@ def within(matched: DataFrame, limit: int) -> DataFrame:
     )
 
 
-def keyword_clicks(actions: DataFrame) -> DataFrame:
-    """Per search keyword: its use, the clicks that follow it, and the category most of them go to."""
-    keyword = F.lower(F.trim("search_keyword")).alias("keyword")
-    searches = actions.where(is_search()).select("session_id", "action_time", keyword)
-    clicks = actions.where(is_click()).select("session_id", "action_time", "click_category_id")
-    credited = (
-        as_of(clicks, searches, ["session_id"])
-        .groupBy("match.keyword", "click_category_id")
-        .agg(F.count("*").alias("clicks"))
-        .groupBy("keyword")
-        .agg(
-            F.sum("clicks").alias("click_count"),
-            best_of("click_category_id", F.col("clicks")).alias("top_category_id"),
-        )
-    )
-    return (
-        searches.groupBy("keyword")
-        .agg(F.count("*").alias("search_count"), F.count_distinct("session_id").alias("session_count"))
-        .join(credited, "keyword", "left")
-        .fillna(0, ["click_count"])
-    )
-
-
 def order_clicks(actions: DataFrame, limit: int = WEEK) -> DataFrame:
     """Each ordered product with the user's last click on it, at most ``limit`` seconds before."""
     key = ["user_id", "product_id"]
@@ -95,7 +64,7 @@ def payment_delays(actions: DataFrame, limit: int = DAY) -> DataFrame:
     """Each order with the user's first payment for the same products within ``limit`` seconds."""
     key = ["user_id", "product_ids"]
     steps = materialize(purchase_steps(actions).drop("session_id").distinct())
-    orders, payments = (steps.where(steps.is_order == flag).drop("is_order") for flag in (True, False))
+    orders, payments = steps.where(steps.is_order), steps.where(~steps.is_order)
     return within(as_of(orders, payments, key, forward=True), limit).select(
         "user_id",
         F.col("action_time").alias("order_time"),

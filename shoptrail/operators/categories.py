@@ -19,9 +19,8 @@ from shoptrail.functions.actions import (
 )
 from shoptrail.functions.text import strict_integer
 from shoptrail.functions.times import day_number, day_text, format_day, is_valid_time
-from shoptrail.operators.robots import robot_sessions
+from shoptrail.operators.robots import with_robot_flag
 from shoptrail.plans.graphs import ancestors
-from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranking import RANK, top, top_per_group, with_rank
 from shoptrail.storage.scratch import materialize
 
@@ -117,11 +116,9 @@ def city_top_categories(actions: DataFrame, cities: DataFrame, n: int = 10) -> D
 
 def top_categories_without_robots(actions: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` hottest categories among people, with ``unfiltered_rk``, their rank with robots."""
-    robots = materialize(robot_sessions(actions).withColumn("is_robot", F.lit(True)))
-    flagged = skew_join(actions, robots, ["session_id"], "left")
-    counts = materialize(category_counts(flagged, ["is_robot"]))
+    counts = materialize(category_counts(with_robot_flag(actions, actions), ["is_robot"]))
     return (
-        top(counts.where(F.col("is_robot").isNull()), hottest_first(), n)
+        top(counts.where(~F.col("is_robot")), hottest_first(), n)
         .join(_overall_ranks(counts, "unfiltered_rk"), "category_id")
         .select(RANK, "category_id", *KIND_COUNTS, "unfiltered_rk")
     )

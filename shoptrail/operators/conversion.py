@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import arrow_text, percent_text
 from shoptrail.functions.times import hour_text
-from shoptrail.operators.categories import category_counts, clicked, hot_category_clicks
 from shoptrail.operators.moves import MOVE_COLUMNS, move_counts, page_moves, with_page_count
 from shoptrail.operators.page_path import PagePath
 from shoptrail.plans.joins import skew_join
@@ -33,7 +32,8 @@ def expected_pages(path: PagePath) -> Column:
     return F.create_map(*entries).cast("map<bigint, array<bigint>>")[F.col("page_id")]
 
 
-def _sum_counts(factor: Column | int = 1) -> list[Column]:
+def sum_flow_counts(factor: Column | int = 1) -> list[Column]:
+    """Aggregates that add up the counts of :func:`count_flows`, each times ``factor``."""
     return [F.sum(F.col(name) * factor).alias(name) for name in ("flow_count", "page_count")]
 
 
@@ -73,24 +73,6 @@ def path_page_counts(actions: DataFrame, path: PagePath) -> DataFrame:
     return actions.where(starts_flow(path)).groupBy("page_id").agg(F.count("*").alias("page_count"))
 
 
-def daily_conversion(actions: DataFrame, path: PagePath) -> DataFrame:
-    """Conversion per logged ``date``. A move across midnight belongs to the day it starts on."""
-    return rates(count_flows(page_moves(actions, ties=["date"]), path, by=["date"]))
-
-
-def audience_conversion(actions: DataFrame, path: PagePath, categories: int = 10) -> DataFrame:
-    """Conversion among the sessions that clicked each of the hottest ``categories``."""
-    audiences = (
-        hot_category_clicks(actions, clicked(category_counts(actions)), categories)
-        .select(F.col("click_category_id").alias("category_id"), "session_id")
-        .distinct()
-    )
-    counts = page_moves(actions, per_session=lambda moves: count_flows(moves, path, ["session_id"]))
-    return rates(
-        counts.join(audiences, "session_id").groupBy("category_id", "flow").agg(*_sum_counts())
-    )
-
-
 def saved_path_flows(page_paths: DataFrame) -> DataFrame:
     """The distinct pairs of neighbouring entries of every saved path, as text."""
     entries = F.split("page_list", ",")
@@ -174,7 +156,7 @@ def update_flow_counts(
     return (
         sides.unionByName(counts.withColumn("sign", F.lit(1)))
         .groupBy("page_id", "flow")
-        .agg(*_sum_counts(F.col("sign")))
+        .agg(*sum_flow_counts(F.col("sign")))
     )
 
 

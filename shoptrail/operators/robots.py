@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import is_valid_time, minute_text
+from shoptrail.plans.joins import skew_join
+from shoptrail.storage.scratch import materialize
 
 # The most actions that a person is believed to make within one clock minute.
 HUMAN_ACTIONS_PER_MINUTE = 30
@@ -28,3 +30,9 @@ def busy_minutes(
 def robot_sessions(actions: DataFrame, limit: int = HUMAN_ACTIONS_PER_MINUTE) -> DataFrame:
     """The ids of the sessions with at least one busy minute."""
     return busy_minutes(actions, limit=limit).select("session_id").distinct()
+
+
+def with_robot_flag(rows: DataFrame, actions: DataFrame) -> DataFrame:
+    """Add ``is_robot``: whether a row's session has a busy minute in ``actions``."""
+    robots = materialize(robot_sessions(actions).withColumn("is_robot", F.lit(True)))
+    return skew_join(rows, robots, ["session_id"], "left").fillna(False, ["is_robot"])

@@ -121,21 +121,23 @@ def heavy_products(actions: DataFrame, one_in: int = 1000) -> DataFrame:
     missed, and none with under half that share is listed. Every task fills one sketch, and these
     are merged in two levels so that no task receives them all.
     """
-    counters = F.lit(8 * one_in)
-    partial = (
+
+    def top_k(step: str, name: str, size: int) -> Column:
+        return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(size))
+
+    counters = 8 * one_in
+    merged = (
         actions.where(is_product_click())
-        .select("click_product_id", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(
-            F.call_function("approx_top_k_accumulate", F.col("click_product_id"), counters).alias("sketch"),
-            F.count("*").alias("clicks"),
+            top_k("accumulate", "click_product_id", counters).alias("sketch"),
+            F.count("*").alias("n"),
         )
+        # Unlike a global aggregate, a constant group gives no row when there are no clicks.
+        .groupBy(F.lit("all"))
+        .agg(top_k("combine", "sketch", counters).alias("sketch"), F.sum("n").alias("total_clicks"))
     )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), counters).alias("sketch"),
-        F.sum("clicks").alias("total_clicks"),
-    )
-    leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return merged.select(F.inline(leaders).alias("product_id", "approx_clicks"), "total_clicks").where(
-        F.col("approx_clicks") * one_in >= F.col("total_clicks")
-    )
+    leaders = F.inline(top_k("estimate", "sketch", 2 * one_in)).alias("product_id", "approx_clicks")
+    is_heavy = F.col("approx_clicks") * one_in >= F.col("total_clicks")
+    return merged.select(leaders, "total_clicks").where(is_heavy)

@@ -17,6 +17,7 @@ TOP_SESSIONS_SCHEMA = f"category_id BIGINT, {RANK} BIGINT, session_id STRING, cn
 
 
 def most_active_first() -> list[Column]:
+    """Most clicks, then the smallest session id."""
     return [F.desc("cnt"), F.asc("session_id")]
 
 
@@ -55,3 +56,22 @@ def session_click_shares(actions: DataFrame) -> DataFrame:
     return skew_join(session_counts(clicks), materialize(totals), ["category_id"]).select(
         "category_id", "session_id", "cnt", (F.col("cnt") / F.col("count")).alias("click_share")
     )
+
+
+def click_concentration(actions: DataFrame, n: int = 10) -> DataFrame:
+    """How far each category's clicks come from a few sessions, as when a script pushes it.
+
+    ``top_share`` is the share of its ``n`` most active sessions. ``effective_sessions`` is the
+    number of equally active sessions that would be just as concentrated.
+    """
+    counts = materialize(session_counts(actions.where(is_click())))
+    leaders = top_per_group(counts, ["category_id"], most_active_first(), n)
+    totals = counts.groupBy("category_id").agg(
+        F.sum("cnt").alias("click_count"),
+        F.count("*").alias("session_count"),
+        (F.sum("cnt") ** 2 / F.sum(F.col("cnt") ** 2)).alias("effective_sessions"),
+    )
+    top_clicks = leaders.groupBy("category_id").agg(F.sum("cnt").alias("top_clicks"))
+    return totals.join(top_clicks, "category_id").select(
+        *totals.columns, (F.col("top_clicks") / F.col("click_count")).alias("top_share")
+    )

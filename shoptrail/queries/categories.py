@@ -70,6 +70,30 @@ SELECT category_id, list(struct_pack(rk, session_id, cnt) ORDER BY rk) AS sessio
 FROM {sql.top_sessions("visit_actions", sql.IS_CLICK)} GROUP BY category_id"""
 
 
+def category_session_top10_nested(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten hottest categories, each with its ten most active sessions as one ordered list."""
+    ranked = top_sessions.hot_category_top_sessions(read_actions(spark, data_dir))
+    return top_sessions.nest_sessions(ranked)
+
+
+CATEGORY_SESSION_TOP10_NESTED_SQL = f"""
+WITH hot AS {sql.hot_ids("visit_actions")}
+SELECT category_id, list(struct_pack(rk, session_id, cnt) ORDER BY rk) AS sessions
+FROM {sql.top_sessions("visit_actions", "click_category_id IN (FROM hot)")} GROUP BY category_id"""
+
+
+def category_click_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's heat comes from a few sessions, to spot pushed categories."""
+    return top_sessions.click_concentration(read_actions(spark, data_dir))
+
+
+CATEGORY_CLICK_CONCENTRATION_SQL = f"""
+SELECT category_id, CAST(sum(cnt) AS BIGINT) AS click_count, count(*) AS session_count,
+       1 / sum(click_share * click_share) AS effective_sessions,
+       list_sum(list(cnt ORDER BY cnt DESC)[:10]) / sum(cnt) AS top_share
+FROM ({CATEGORY_SESSION_COUNTS_SQL}) GROUP BY category_id"""
+
+
 def single_category_top_sessions(
     spark: SparkSession, data_dir: str, category_id: int = 3
 ) -> DataFrame:
@@ -115,12 +139,8 @@ def hot_categories_without_robots(spark: SparkSession, data_dir: str) -> DataFra
 
 
 HOT_CATEGORIES_WITHOUT_ROBOTS_SQL = f"""
-WITH people AS (
-    SELECT * FROM visit_actions WHERE session_id NOT IN (
-        SELECT session_id FROM {sql.TIMED}
-        GROUP BY session_id, date_trunc('minute', ts) HAVING count(*) > 30))
 SELECT p.rk, category_id, p.click_count, p.order_count, p.pay_count, everyone.rk AS unfiltered_rk
-FROM {sql.ranked_categories("people")} p
+FROM {sql.ranked_categories(sql.PEOPLE)} p
 JOIN {sql.ranked_categories("visit_actions")} everyone USING (category_id)
 WHERE p.rk <= 10"""
 

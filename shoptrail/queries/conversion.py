@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import conversion, funnels
+from shoptrail.operators import breakdowns, conversion, funnels
 from shoptrail.operators.page_path import CHECKOUT_PATH
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import read_actions, read_table
@@ -43,16 +43,56 @@ JOIN page_paths ON contains(',' || page_list || ',', ',' || page_id || ',' || ne
 
 def daily_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion day by day, with sessions that cross midnight kept whole."""
-    return conversion.daily_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.daily_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
 
 
 DAILY_PAGE_CONVERSION_SQL = f"""
 SELECT * FROM {sql.flow_counts(sql.MOVES, "date")} WHERE flow_count > 0"""
 
 
+def area_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion in each sales area, to find where a step of the path works badly."""
+    cities = read_table(spark, data_dir, "cities")
+    return breakdowns.area_conversion(read_actions(spark, data_dir), cities, CHECKOUT_PATH)
+
+
+AREA_PAGE_CONVERSION_SQL = f"""
+WITH located AS (
+    SELECT coalesce(area, 'unknown') AS area, page_id, next_page_id
+    FROM {sql.moves("visit_actions", tie="city_id")} LEFT JOIN cities USING (city_id))
+SELECT * FROM {sql.flow_counts("located", "area")} WHERE flow_count > 0"""
+
+
+def page_conversion_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Conversion once robot sessions are removed, beside the unfiltered rates."""
+    return breakdowns.conversion_without_robots(read_actions(spark, data_dir), CHECKOUT_PATH)
+
+
+PAGE_CONVERSION_WITHOUT_ROBOTS_SQL = f"""
+SELECT people.*, everyone.rate AS unfiltered_rate
+FROM {sql.flow_counts(sql.moves(sql.PEOPLE))} people
+JOIN {sql.flow_counts(sql.MOVES)} everyone USING (flow)
+WHERE people.flow_count > 0"""
+
+
+def page_conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversion rate with the margin of its 95% confidence interval over sessions."""
+    return breakdowns.conversion_intervals(read_actions(spark, data_dir), CHECKOUT_PATH)
+
+
+PAGE_CONVERSION_INTERVALS_SQL = f"""
+SELECT flow, count(*) AS session_count, shop.rate,
+       1.959963984540054 / shop.page_count * sqrt(
+           sum(pow(s.flow_count - shop.rate * s.page_count, 2))
+           * session_count / nullif(session_count - 1, 0)) AS margin
+FROM {sql.flow_counts(sql.MOVES, "session_id")} s
+JOIN {sql.flow_counts(sql.MOVES)} shop USING (flow)
+WHERE shop.flow_count > 0 GROUP BY flow, shop.rate, shop.page_count"""
+
+
 def top_category_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Conversion compared between the audiences of the ten hottest categories."""
-    return conversion.audience_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.audience_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
 
 
 TOP_CATEGORY_PAGE_CONVERSION_SQL = f"""

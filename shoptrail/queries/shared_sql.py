@@ -27,6 +27,12 @@ TIMED = """(
     FROM (SELECT *, TRY_CAST(action_time AS TIMESTAMP) AS ts FROM visit_actions)
     WHERE length(action_time) = 19 AND CAST(ts AS VARCHAR) = action_time)"""
 
+# The actions of the sessions that never act faster than a person can.
+PEOPLE = f"""(
+    SELECT * FROM visit_actions WHERE session_id NOT IN (
+        SELECT session_id FROM {TIMED}
+        GROUP BY session_id, date_trunc('minute', ts) HAVING count(*) > 30))"""
+
 # The late actions that the stored log lacks, each with the first delivery that brought it.
 NEW_ACTIONS = f"""(
     SELECT {ACTION_LIST}, min(delivery_no) AS delivery_no
@@ -93,12 +99,12 @@ def top_sessions(actions: str, condition: str) -> str:
         QUALIFY rk <= 10)"""
 
 
-def moves(actions: str) -> str:
+def moves(actions: str, tie: str = "date") -> str:
     """The actions with their position in the session and the next action's page."""
     return f"""(
         SELECT *, row_number() OVER visit AS step_no, lead(page_id) OVER visit AS next_page_id
         FROM {actions}
-        WINDOW visit AS (PARTITION BY session_id ORDER BY action_time, page_id, date))"""
+        WINDOW visit AS (PARTITION BY session_id ORDER BY action_time, page_id, {tie}))"""
 
 
 MOVES = moves("visit_actions")

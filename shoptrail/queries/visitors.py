@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import areas, attribution, sessions, users
+from shoptrail.operators import areas, searches, sessions, users
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import scratch_location
@@ -98,7 +98,7 @@ SELECT user_id, min(member) AS group_id, count(*) AS group_size FROM reach GROUP
 
 def search_keyword_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each keyword is searched, the clicks that follow, and where most of them go."""
-    return attribution.keyword_clicks(read_actions(spark, data_dir))
+    return searches.keyword_clicks(read_actions(spark, data_dir))
 
 
 SEARCH_KEYWORD_CLICKS_SQL = f"""
@@ -115,3 +115,22 @@ SELECT keyword, search_count, session_count, CAST(coalesce(sum(n), 0) AS BIGINT)
 FROM (SELECT keyword, count(*) AS search_count, count(DISTINCT session_id) AS session_count
       FROM searches GROUP BY keyword)
 LEFT JOIN credited USING (keyword) GROUP BY ALL"""
+
+
+def search_keyword_refinements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every keyword, the three that visitors most often try instead when it draws no click."""
+    return searches.keyword_refinements(read_actions(spark, data_dir))
+
+
+SEARCH_KEYWORD_REFINEMENTS_SQL = f"""
+WITH steps AS (
+    SELECT session_id, if({sql.IS_CLICK}, NULL, lower(trim(search_keyword, ' '))) AS keyword,
+           lead(keyword) OVER (
+               PARTITION BY session_id ORDER BY action_time, keyword NULLS LAST) AS next_keyword
+    FROM visit_actions WHERE {sql.IS_CLICK} OR search_keyword <> 'null')
+SELECT keyword,
+       row_number() OVER (PARTITION BY keyword ORDER BY session_count DESC, next_keyword) AS rk,
+       next_keyword, session_count
+FROM (SELECT keyword, next_keyword, count(DISTINCT session_id) AS session_count
+      FROM steps WHERE keyword <> next_keyword GROUP BY ALL)
+QUALIFY rk <= 3"""

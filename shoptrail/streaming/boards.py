@@ -116,10 +116,10 @@ class SlidingCategoryBoard(StreamJob):
         self._board = VersionedTable(spark, f"{location}/board", schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        window = F.window(F.col("action_time").try_cast("timestamp_ntz"), self._length, self._slide)
         return (
             stream.where(is_click() & is_valid_time())
-            .groupBy(window, "click_category_id")
+            .withColumn("time", F.col("action_time").try_cast("timestamp_ntz"))
+            .groupBy(F.window("time", self._length, self._slide), "click_category_id")
             .count()
             .select(F.col("window.start").cast("string"), "click_category_id", "count")
             .toDF("window_start", "category_id", "click_count")

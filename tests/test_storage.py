@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 from shoptrail.jobs.action_table import ActionTable
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable
 from shoptrail.operators.page_path import CHECKOUT_PATH
+from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.textlog import MalformedLineError
-from shoptrail.storage.scratch import ScratchFolder, shared_location
+from shoptrail.storage.folder import Folder
+from shoptrail.storage.scratch import ScratchFolder, materialize, shared_location
 from shoptrail.storage.tables import KeyedTable, VersionedTable
 from tests.helpers import action, assert_rows, frame, log_line, walk
 
@@ -19,8 +21,10 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     shared = Path(shared_location(spark).removeprefix("file:"))
     with ScratchFolder(spark) as scratch:
         folder = Path(scratch.location.removeprefix("file:"))
-        assert scratch.keep(spark.range(3)).count() == 3
+        stored = materialize(spark.range(3))
+        assert stored.count() == 3 and all(folder.name in name for name in stored.inputFiles())
         assert folder.parent == shared
+    assert materialize(spark.range(3)).count() == 3
     assert shared.exists() and not folder.exists()
 
 
@@ -70,6 +74,28 @@ def test_a_delivery_sent_again_under_any_number_adds_nothing(spark, tmp_path):
     assert_rows(stored, [(1, None), (1, None), (2, 4), (3, 4)])
 
 
+def test_a_backlog_that_was_stopped_midway_can_be_merged_again(spark, tmp_path, monkeypatch):
+    table = ActionTable(spark, str(tmp_path))
+    table.load_actions(frame(spark, [action(page=1)]))
+    sent = [(10, 2), (10, 3), (2, 1), (2, 2), (11, 3), (12, 4)]
+    rows = [action(page=page, delivery_no=number) for number, page in sent]
+    late = frame(spark, rows, f"{ACTION_SCHEMA}, delivery_no INT")
+    rename = Folder.rename_to
+
+    def rename_and_fail(*args):
+        rename(*args)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "rename_to", rename_and_fail)
+        table.merge_backlog(late)
+    assert_rows(table.actions().select("page_id", "delivery_no"), [(1, None), (2, 2)])
+    for _ in range(2):
+        table.merge_backlog(late)
+    stored = table.actions().select("page_id", "delivery_no")
+    assert_rows(stored, [(1, None), (2, 2), (3, 10), (4, 12)])
+
+
 def test_a_repeated_delivery_is_counted_once_and_an_older_one_is_refused(spark, tmp_path):
     table = CategoryCountsTable(spark, str(tmp_path))
     table.initialize(frame(spark, [action(order_category_ids="1,2")]))
