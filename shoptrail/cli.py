@@ -8,11 +8,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.action_table import ActionTable
 from shoptrail.jobs.report import ANALYSES, Report, analyse_log, run_report
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.operators.quality import rejected_lines
 from shoptrail.queries import QUERIES
+from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.streams import watch_actions, watch_log_files
 from shoptrail.sources.textlog import MalformedLineError, read_numbered_lines, scan_lines
@@ -85,7 +85,8 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current with the files that arrive in a folder."""
     job_type, watch = _STREAM_JOBS[args.job]
-    job = job_type(spark, args.output)
+    parameters = {"path": args.path} if job_type is LiveConversion else {}
+    job = job_type(spark, args.output, **parameters)
     job.start(watch(spark, args.input), args.every).awaitTermination()
     _show(job.result())
 
@@ -113,12 +114,12 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, log=log, table=table)
     command("rejects", _rejects, log=log, output="new folder for the rejected lines")
     merge = command("merge", _merge, delivery="Parquet files of the delivery", table=table)
-    stream = command("stream", _stream, input="folder to watch", output="folder for the job's state")
-    query = command("query", _query, tables="folder with visit_actions.parquet and the others")
+    stream = command("stream", _stream, input="folder to watch", output="the job's own folder")
+    query = command("query", _query, tables="folder with the shop's tables")
 
     for sub in (report, conversion, load):
         sub.add_argument("--strict", action="store_true", help="fail on the first malformed line")
-    for sub in (report, conversion):
+    for sub in (report, conversion, stream):
         sub.add_argument(
             "--path", type=PagePath.parse, default=CHECKOUT_PATH, help="page ids, as in 1,2,3"
         )
@@ -127,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     report.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES)
     report.add_argument("--top", type=int, default=10, help="length of the top lists")
     stream.add_argument("job", choices=_STREAM_JOBS)
-    stream.add_argument("--every", help="an interval such as '5 minutes'; without it, catch up once")
+    stream.add_argument("--every", help="an interval such as '5 minutes'; else catch up once")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", metavar="LOCATION", help="new folder for the whole result")
     return parser

@@ -20,6 +20,7 @@ KIND_COUNTS = tuple(f"{kind}_count" for kind in KINDS)
 
 
 def is_click() -> Column:
+    """A row that names a clicked category."""
     return F.col("click_category_id") != NO_ID
 
 
@@ -29,10 +30,12 @@ def is_product_click() -> Column:
 
 
 def is_order() -> Column:
+    """A row that lists ordered categories and is no click."""
     return ~is_click() & (F.col("order_category_ids") != NO_TEXT)
 
 
 def is_payment() -> Column:
+    """A row that lists paid categories and is neither a click nor an order."""
     return (
         ~is_click()
         & (F.col("order_category_ids") == NO_TEXT)

@@ -21,14 +21,17 @@ def _column(time: Column | str) -> Column:
 
 
 def day_text(time: Column | str = "action_time") -> Column:
+    """The time cut off after its day, unchecked."""
     return F.substring(time, 1, len("yyyy-MM-dd"))
 
 
 def hour_text(time: Column | str = "action_time") -> Column:
+    """The time cut off after its hour, unchecked."""
     return F.substring(time, 1, len("yyyy-MM-dd HH"))
 
 
 def minute_text(time: Column | str = "action_time") -> Column:
+    """The time cut off after its minute, unchecked."""
     return F.substring(time, 1, len("yyyy-MM-dd HH:mm"))
 
 

@@ -19,7 +19,7 @@ from shoptrail.operators.conversion import (
 from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
 from shoptrail.operators.page_path import PagePath
 from shoptrail.storage.scratch import materialize
-from shoptrail.storage.tables import VersionedTable
+from shoptrail.storage.tables import VersionedTable, pin_parameters
 
 
 def each_delivery(late: DataFrame) -> Iterator[tuple[int, DataFrame]]:
@@ -73,7 +73,8 @@ class CategoryCountsTable(_DeliveredSnapshots):
 
     @staticmethod
     def _count(actions: DataFrame, delivery_no: int | None) -> DataFrame:
-        return category_counts(actions).withColumn("last_delivery_no", F.lit(delivery_no).cast("int"))
+        number = F.lit(delivery_no).cast("int")
+        return category_counts(actions).withColumn("last_delivery_no", number)
 
 
 class ConversionTable(_DeliveredSnapshots):
@@ -81,6 +82,7 @@ class ConversionTable(_DeliveredSnapshots):
 
     def __init__(self, spark: SparkSession, location: str, path: PagePath):
         super().__init__(spark, location, FLOW_COUNTS_SCHEMA)
+        pin_parameters(spark, location, pages=path.pages)
         self._path = path
 
     def initialize(self, actions: DataFrame) -> None:

@@ -4,7 +4,7 @@ What is usual is learned from the log itself, with every session counting once,
 cannot make itself normal by sheer volume.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_ID, is_click
@@ -78,7 +78,10 @@ def score_sessions(actions: DataFrame) -> DataFrame:
         for name, spread in zip(SIGNALS, spreads)
     }
     strongest = F.greatest(
-        *[F.struct(F.abs(z).alias("size"), F.lit(name).alias("name")) for name, z in z_scores.items()]
+        *[
+            F.struct(F.abs(z).alias("size"), F.lit(name).alias("name"))
+            for name, z in z_scores.items()
+        ]
     )
     return offsets.select(
         "session_id",

@@ -40,15 +40,16 @@ class ClickForecast:
 
     @classmethod
     def fit(cls, clicks: DataFrame, today: int) -> ClickForecast:
-        """Learn from the ``click_count`` per ``category_id`` and numbered ``day`` before ``today``."""
+        """Learn from each category's ``click_count`` on each numbered ``day`` before ``today``."""
         past = clicks.where(F.col("day") < today)
         recent = past.where(F.col("day") >= today - _HISTORY_DAYS)
         totals = dict(recent.groupBy("day").agg(F.sum("click_count")).collect())
         typical = median(totals.values() or [1])
-        weekday_clicks = [
-            float(median([n for day, n in totals.items() if day % _WEEK_DAYS == weekday] or [typical]))
+        weekdays = [
+            [n for day, n in totals.items() if day % _WEEK_DAYS == weekday]
             for weekday in range(_WEEK_DAYS)
         ]
+        weekday_clicks = [float(median(counts or [typical])) for counts in weekdays]
         # Days on which the whole shop logged nothing are outages and say nothing about a category.
         days = sorted(totals) or [today - 1]
         share = F.col("click_count") / _weekday_value(weekday_clicks)

@@ -19,10 +19,12 @@ class Cutoff:
 
     @property
     def day_number(self) -> int:
+        """Days from 1970-01-01 to the cutoff."""
         return (self.day - date(1970, 1, 1)).days
 
     @property
     def second(self) -> int:
+        """Seconds from 1970-01-01 00:00:00 to the cutoff."""
         return self.day_number * DAY
 
     def follows(self, time: str = "action_time") -> Column:
@@ -30,7 +32,9 @@ class Cutoff:
         return F.col(time) < str(datetime.combine(self.day, datetime.min.time()))
 
     def before(self, actions: DataFrame) -> DataFrame:
+        """The actions with a valid time before the cutoff."""
         return actions.where(self.follows() & is_valid_time())
 
     def after(self, actions: DataFrame) -> DataFrame:
+        """The actions with a valid time at or after the cutoff."""
         return actions.where(~self.follows() & is_valid_time())

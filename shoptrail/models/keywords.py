@@ -40,11 +40,12 @@ def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
 
 
 def _with_clues(keywords: DataFrame) -> DataFrame:
-    """One row per clue in a keyword: its whole phrase, each word, and each run of five characters."""
+    """One row per clue in a keyword: the whole phrase, each word, each run of five characters."""
 
     def clues(texts: Column, vote: float) -> Column:
         return F.transform(
-            F.array_distinct(texts), lambda text: F.struct(text.alias("clue"), F.lit(vote).alias("vote"))
+            F.array_distinct(texts),
+            lambda text: F.struct(text.alias("clue"), F.lit(vote).alias("vote")),
         )
 
     words = F.regexp_extract_all(F.lower("search_keyword"), F.lit(_WORD))
@@ -58,13 +59,14 @@ def _with_clues(keywords: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class KeywordModel:
-    """Every clue votes for its commonest category, the more strongly the more reliably it led there."""
+    """Every clue votes for its commonest category, weighted by how reliably it led there."""
 
     rules: DataFrame
     commonest_category: int | None
 
     @classmethod
     def fit(cls, examples: DataFrame) -> KeywordModel:
+        """Learn from rows of :func:`keyword_examples`."""
         count = F.col("examples")
         reliability = F.max(count) / (F.sum(count) + _DOUBT)
         rules = (
@@ -94,7 +96,7 @@ class KeywordModel:
 
 
 def backtest(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """Learn from the searches clicked on before the cutoff, and count the hits on the later ones."""
+    """Learn from the searches clicked on before the cutoff, and count the hits on later ones."""
     examples = materialize(keyword_examples(actions, cutoff))
     predicted = KeywordModel.fit(examples.where("past")).predict(examples.where(~F.col("past")))
     is_hit = F.col("category_id") == F.col("predicted_category_id")

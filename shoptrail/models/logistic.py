@@ -25,7 +25,7 @@ class LogisticModel:
 
     @classmethod
     def fit(cls, examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
-        """Learn the boolean ``label``. Without examples of both outcomes, the model is a constant."""
+        """Learn the boolean ``label``. Unless both outcomes occur, the model is a constant."""
         training, (total, positives) = materialize_with(
             examples.select(label, *features), F.struct(F.count("*"), F.count_if(label))
         )
@@ -40,5 +40,6 @@ class LogisticModel:
         return cls(intercept, dict(zip(features, weights)))
 
     def probability(self) -> Column:
+        """The predicted chance of the label, from the feature columns."""
         terms = (weight * F.col(name) for name, weight in self.weights.items())
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))

@@ -42,6 +42,7 @@ class NextPageModel:
 
     @classmethod
     def fit(cls, cases: DataFrame) -> NextPageModel:
+        """Learn from rows of :func:`page_cases`."""
         chance = F.col("cases") / F.sum("cases").over(Window.partitionBy("page_id"))
         first_order = (
             cases.groupBy("page_id", "next_page_id")
@@ -52,15 +53,19 @@ class NextPageModel:
         by_context = (
             skew_join(cases, first_order, ["page_id", "next_page_id"])
             .groupBy(_CONTEXT)
-            .agg(best_of("next_page_id", evidence).alias("seen_next"), F.max(evidence).alias("evidence"))
+            .agg(
+                best_of("next_page_id", evidence).alias("seen_next"),
+                F.max(evidence).alias("evidence"),
+            )
         )
         by_page = first_order.groupBy("page_id").agg(
-            best_of("next_page_id", F.col("prior")).alias("usual_next"), F.max("prior").alias("prior")
+            best_of("next_page_id", F.col("prior")).alias("usual_next"),
+            F.max("prior").alias("prior"),
         )
         return cls(by_context, by_page)
 
     def predict(self, contexts: DataFrame) -> DataFrame:
-        """Add ``predicted_page_id``. From a page never seen before, visitors are taken to go back."""
+        """Add ``predicted_page_id``. From an unknown page, visitors are taken to go back."""
         convincing = F.when(F.col("evidence") >= F.col("prior"), F.col("seen_next"))
         prediction = F.coalesce(convincing, "usual_next", "previous_page_id")
         known = contexts.join(self.by_context, _CONTEXT, "left")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_order, is_payment, is_search
@@ -71,6 +71,7 @@ class PaymentModel:
 
     @classmethod
     def fit(cls, openings: DataFrame) -> PaymentModel:
+        """Learn from rows of :func:`session_openings`."""
         records = (
             openings.unpivot("paid", _TRAITS, "trait", "value")
             .groupBy("trait", "value")
@@ -78,20 +79,23 @@ class PaymentModel:
         )
         payers, seen = (F.coalesce(F.sum(name), F.lit(0)) for name in ("payers", "seen"))
         records, shop_rate = materialize_with(records, (payers + 1) / (seen + 2))
-        # A training session must not see its own outcome in the records of its traits.
-        examples = _with_rates(openings, records, shop_rate, 1, F.col("paid").cast("int"))
+        examples = _with_rates(openings, records, shop_rate, recorded=True)
         return cls(records, shop_rate, LogisticModel.fit(examples, _TRAITS + _COUNTS, "paid"))
 
     def score(self, openings: DataFrame) -> DataFrame:
         """Each session with ``score``, its predicted chance of a payment."""
-        examples = _with_rates(openings, self.records, self.shop_rate, 0, F.lit(0))
+        examples = _with_rates(openings, self.records, self.shop_rate, recorded=False)
         return examples.select("session_id", "paid", self.regression.probability().alias("score"))
 
 
 def _with_rates(
-    openings: DataFrame, records: DataFrame, shop_rate: float, own_sessions: int, own_payments: Column
+    openings: DataFrame, records: DataFrame, shop_rate: float, recorded: bool
 ) -> DataFrame:
-    """Replace each trait by the log odds of a payment among the other sessions that have it."""
+    """Replace each trait by the log odds of a payment among the other sessions that have it.
+
+    A session that is ``recorded`` itself is first taken out, so that it cannot see its outcome.
+    """
+    own_sessions, own_payments = (1, F.col("paid").cast("int")) if recorded else (0, 0)
     payers = F.coalesce(F.col("payers") - own_payments, F.lit(0)) + _PRIOR_SESSIONS * shop_rate
     seen = F.coalesce(F.col("seen") - own_sessions, F.lit(0)) + _PRIOR_SESSIONS
     for trait in _TRAITS:

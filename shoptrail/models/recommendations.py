@@ -27,8 +27,8 @@ _PRIOR_PRODUCTS = 5
 
 
 def _product_clicks(actions: DataFrame) -> DataFrame:
-    clicks = actions.where(is_product_click())
-    return clicks.select("user_id", F.col("click_product_id").alias("product_id"), "click_category_id")
+    product = F.col("click_product_id").alias("product_id")
+    return actions.where(is_product_click()).select("user_id", product, "click_category_id")
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Recommender:
 
     @classmethod
     def fit(cls, actions: DataFrame) -> Recommender:
+        """Learn from the product clicks among ``actions``."""
         seen = materialize(
             _product_clicks(actions)
             .groupBy("user_id", "product_id")
@@ -49,8 +50,10 @@ class Recommender:
             seen.groupBy("product_id", "category_id")
             .count()
             .groupBy("product_id")
-            .agg(best_of("category_id", F.col("count")).alias("home"), F.sum("count").alias("users"))
-            .select("product_id", "users", F.explode(F.array("home", F.lit(_WHOLE_SHOP))).alias("shelf"))
+            .agg(
+                best_of("category_id", F.col("count")).alias("shelf"), F.sum("count").alias("users")
+            )
+            .withColumn("shelf", F.explode(F.array("shelf", F.lit(_WHOLE_SHOP))))
         )
         ranked = with_rank(products, ["shelf"], [F.desc("users"), "product_id"])
         totals = ranked.groupBy("shelf").agg(F.sum("users").alias("shelf_users"))
@@ -84,7 +87,7 @@ class Recommender:
 
 
 def backtest(actions: DataFrame, cutoff: Cutoff, n: int = 10) -> DataFrame:
-    """Recommend from the clicks before the cutoff; ``hit`` says whether the user clicked it later."""
+    """Recommend from the clicks before the cutoff; a ``hit`` is a product clicked after it."""
     key = ["user_id", "product_id"]
     later = _product_clicks(cutoff.after(actions)).select(*key, F.lit(True).alias("hit")).distinct()
     return (

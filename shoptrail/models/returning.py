@@ -24,7 +24,7 @@ def active_days(actions: DataFrame) -> DataFrame:
 
 
 def _snapshot(days: DataFrame, today: int) -> DataFrame:
-    """The users known before ``today``: their activity until then, and whether they ``returned``."""
+    """The users known before ``today``: their activity so far, and whether they ``returned``."""
     age = today - F.col("day")
     idle_seconds = today * DAY - F.max(F.when(age > 0, F.col("last_second")))
     return (
@@ -41,7 +41,7 @@ def _snapshot(days: DataFrame, today: int) -> DataFrame:
 
 
 def fit(days: DataFrame, cutoff: Cutoff) -> LogisticModel:
-    """Learn from the last week whose outcome is known: who came back in the week before the cutoff."""
+    """Learn from the last week whose outcome is known, the one just before the cutoff."""
     examples = _snapshot(days, cutoff.day_number - HORIZON_DAYS)
     return LogisticModel.fit(examples, _FEATURES, "returned")
 

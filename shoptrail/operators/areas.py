@@ -54,7 +54,8 @@ def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
         .count()
     )
     session_or_user = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), "user_id")
-    cells = cells.select(*dimensions, "count", session_or_user.alias(*visitor)).repartition(*visitor)
+    cells = cells.select(*dimensions, "count", session_or_user.alias(*visitor))
+    cells = cells.repartition(*visitor)
     for name in dimensions:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     return (

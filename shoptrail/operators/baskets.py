@@ -77,8 +77,12 @@ def frequent_category_sets(
     levels = []
     for _ in range(2, max_size + 1):
         candidates = grow(materialize(sets.where(F.size("rest") > 0)))
-        counts = candidates.groupBy("members").agg(F.sum("orders").alias("basket_count"))
-        frequent, found = materialize_with(counts.where(counts.basket_count >= min_count), F.count("*"))
+        counts = (
+            candidates.groupBy("members")
+            .agg(F.sum("orders").alias("basket_count"))
+            .where(F.col("basket_count") >= min_count)
+        )
+        frequent, found = materialize_with(counts, F.count("*"))
         levels.append(frequent)
         if not found:
             break
@@ -110,7 +114,8 @@ def product_pairs(actions: DataFrame, short_basket: int = SHORT_BASKET) -> DataF
         places.groupBy("basket", "orders")
         .agg(F.sort_array(F.collect_list(F.struct("item", "item_baskets"))).alias("entries"))
         .withColumn("anchors", anchors)
-        .select("basket", "orders", "anchors", F.array_except("entries.item", "anchors").alias("rare"))
+        .withColumn("rare", F.array_except("entries.item", "anchors"))
+        .drop("entries")
     )
     direct = _pairs(split.select("orders", "anchors", F.col("rare").alias("others")))
     overlapping = _pairs(_rare_overlaps(split)).distinct().drop("basket")
@@ -126,7 +131,9 @@ def product_pairs(actions: DataFrame, short_basket: int = SHORT_BASKET) -> DataF
     )
     for side in "ab":
         pairs = skew_join(pairs, order_counts(side), [f"product_{side}"])
-    both, count_a, count_b = (F.col(name).cast("double") for name in ("pair_count", "count_a", "count_b"))
+    both, count_a, count_b = (
+        F.col(name).cast("double") for name in ("pair_count", "count_a", "count_b")
+    )
     return pairs.select(
         "product_a",
         "product_b",

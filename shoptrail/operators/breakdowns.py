@@ -67,12 +67,12 @@ def conversion_intervals(actions: DataFrame, path: PagePath, level: float = 0.95
             *sum_flow_counts(),
             F.count("*").alias("session_count"),
             F.sum(flows * flows).alias("flow_squares"),
-            F.sum(flows * views).alias("products"),
+            F.sum(flows * views).alias("mixed"),
             F.sum(views * views).alias("view_squares"),
         )
     )
     rate, sessions = F.col("rate"), F.col("session_count")
-    residuals = F.col("flow_squares") - rate * (2 * F.col("products") - rate * F.col("view_squares"))
+    residuals = F.col("flow_squares") - rate * (2 * F.col("mixed") - rate * F.col("view_squares"))
     variance = F.greatest(residuals, F.lit(0.0)) * F.try_divide(sessions, sessions - 1)
     margin = NormalDist().inv_cdf((1 + level) / 2) * F.sqrt(variance) / F.col("page_count")
     return rates(totals).select("flow", "session_count", "rate", margin.alias("margin"))

@@ -82,9 +82,8 @@ def hot_category_clicks(actions: DataFrame, counts: DataFrame, n: int = 10) -> D
 
     Should the list entry ``-1`` be among them, every action that is not a click matches it.
     """
-    return actions.join(F.broadcast(hot_category_ids(counts, n)), "click_category_id", "semi").select(
-        actions.columns
-    )
+    hot_ids = F.broadcast(hot_category_ids(counts, n))
+    return actions.join(hot_ids, "click_category_id", "semi").select(actions.columns)
 
 
 def daily_top_categories(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -153,7 +152,7 @@ def click_trend(actions: DataFrame) -> DataFrame:
 
 def tree_rollup(actions: DataFrame, categories: DataFrame) -> DataFrame:
     """The counts of every category in the tree, summed over itself and all that lie below it."""
-    links = categories.select(F.col("category_id").alias("node"), F.col("parent_id").alias("parent"))
+    links = categories.select("category_id", "parent_id").toDF("node", "parent")
     members = ancestors(links).select("ancestor", F.col("node").cast("string").alias("category_id"))
     return (
         members.join(category_counts(actions), "category_id", "left")

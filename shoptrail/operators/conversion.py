@@ -78,11 +78,12 @@ def saved_path_flows(page_paths: DataFrame) -> DataFrame:
     entries = F.split("page_list", ",")
     pairs = F.size(entries) - 1
     neighbours = F.arrays_zip(F.slice(entries, 1, pairs), F.slice(entries, 2, pairs))
-    return page_paths.select("path_id", F.inline(neighbours).alias("entry", "next_entry")).distinct()
+    flows = page_paths.select("path_id", F.inline(neighbours).alias("entry", "next_entry"))
+    return flows.distinct()
 
 
 def saved_path_conversion(actions: DataFrame, page_paths: DataFrame) -> DataFrame:
-    """Conversion along every saved path. Sessions are ordered once, however many paths there are."""
+    """Conversion along every saved path. The sessions are put in order once for all of them."""
     moves = with_page_count(move_counts(actions), "move_count").select(
         F.col("page_id").cast("string").alias("entry"),
         F.col("next_page_id").cast("string").alias("next_entry"),

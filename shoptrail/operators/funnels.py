@@ -100,7 +100,8 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     def time_of(action: str) -> Column:
         return F.when(F.col("action") == action, F.col("action_time"))
 
-    orders, payments = (events(kind).select(*key, "action_time") for kind in (is_order(), is_payment()))
+    orders = events(is_order()).select(*key, "action_time")
+    payments = events(is_payment()).select(*key, "action_time")
     paid_orders = as_of(payments, orders, key).select(
         *key, "match.action_time", F.lit("paid order").alias("action")
     )
@@ -128,7 +129,7 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
 
 
 def routes_to_order(actions: DataFrame, length: int = 5, n: int = 100) -> DataFrame:
-    """The ``n`` commonest routes, of up to ``length`` pages, that end in a session's first order."""
+    """The ``n`` commonest routes of up to ``length`` pages that end in a session's first order."""
     place = F.struct(*SESSION_ORDER)
     first_orders, ordering_sessions = materialize_with(
         actions.where(is_order()).groupBy("session_id").agg(F.min(place).alias("first_order")),

@@ -51,7 +51,7 @@ def move_counts(actions: DataFrame) -> DataFrame:
 
 
 def with_page_count(counts: DataFrame, name: str) -> DataFrame:
-    """Add ``page_count``, all actions on a page, from the counts ``name`` of its moves and exits."""
+    """Add ``page_count``: the sum of the column ``name`` over a page's moves and its exits."""
     return counts.withColumn("page_count", F.sum(name).over(Window.partitionBy("page_id")))
 
 

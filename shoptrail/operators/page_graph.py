@@ -25,6 +25,7 @@ class PageGraph:
 
     @classmethod
     def of(cls, actions: DataFrame, block_size: int = BLOCK_SIZE) -> PageGraph:
+        """Count the moves in ``actions``. A task solves for about ``block_size`` pages at most."""
         counts = materialize(move_counts(actions))
         moves = counts.where(F.col("next_page_id").isNotNull())
         leaving = counts.select(
@@ -49,7 +50,7 @@ class PageGraph:
             F.col("page_id").alias("source"),
             (damping * F.col("move_count") / F.col("outgoing_moves")).alias("weight"),
         )
-        mass = self._solve(links, self.pages.select("page_id", F.lit(0).alias("system")))
+        mass = self._solve(links, self.pages.withColumn("system", F.lit(0)))
         score = F.col("value") / mass.select(F.sum("value")).scalar()
         return self.pages.join(mass, "page_id").select(
             "page_id", score.alias("score"), "incoming_moves"
@@ -57,7 +58,7 @@ class PageGraph:
 
     def goal_probability(self, goal: int) -> DataFrame:
         """For every page, the chance that a visitor on it ever reaches the ``goal`` page."""
-        goals = self.pages.where(F.col("page_id") == goal).select("page_id", F.lit(0).alias("system"))
+        goals = self.pages.where(F.col("page_id") == goal).withColumn("system", F.lit(0))
         chances = self._solve(self._steps_until(goal), goals)
         chance = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
         return self.pages.join(chances, "page_id", "left").select(
@@ -78,8 +79,9 @@ class PageGraph:
         entries = F.col("page_count") - F.col("incoming_moves")
         sessions = self.pages.select(F.sum(entries)).scalar()
         returns = F.max(F.when(F.col("page_id") == F.col("system"), F.col("value")))
+        starts = self.pages.select("page_id", (entries / sessions).alias("start"))
         meeting = materialize(
-            visits.join(self.pages.select("page_id", (entries / sessions).alias("start")), "page_id")
+            visits.join(starts, "page_id")
             .groupBy("system")
             .agg(F.sum(F.col("start") * F.col("value")) / returns)
             .toDF("page_id", "met")
@@ -118,7 +120,9 @@ class PageGraph:
     def _solve(self, links: DataFrame, ones: DataFrame, systems: int = 1) -> DataFrame:
         """Solve with a constant of 1 at each ``page_id`` and ``system`` in ``ones``."""
         constants = ones.select(
-            F.col("page_id").alias("node"), F.col("system").cast("bigint"), F.lit(1.0).alias("value")
+            F.col("page_id").alias("node"),
+            F.col("system").cast("bigint"),
+            F.lit(1.0).alias("value"),
         )
         solution = solve(links, constants, self.size, systems, self.block_size)
         return solution.withColumnRenamed("node", "page_id")

@@ -24,7 +24,7 @@ def page_traffic(actions: DataFrame) -> DataFrame:
     )
     return (
         actions.groupBy("page_id")
-        .agg(F.count("*").alias("page_count"), F.count_distinct("session_id").alias("session_count"))
+        .agg(F.count("*").alias("page_count"), F.count_distinct(*SESSION).alias("session_count"))
         .join(role_counts, "page_id", "left")
         .fillna(0)
         .withColumn("exit_rate", F.col("exit_count") / F.col("page_count"))

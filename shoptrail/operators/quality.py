@@ -13,15 +13,15 @@ from shoptrail.storage.scratch import materialize
 
 _CATEGORY_LISTS = ("order_category_ids", "pay_category_ids")
 
-# What spoils a list: a foreign character, or an entry that is empty or starts with a zero. Searching
-# for a flaw needs no backtracking, whereas matching a whole long list overflows the regex stack.
+# What spoils a list: a foreign character, or an entry that is empty or starts with a zero.
+# Searching for a flaw needs no backtracking; matching a whole long list overflows the regex stack.
 _LIST_FLAW = r"[^0-9,]|(?:\A|,)(?:[0,]|\z)"
 
 
 def daily_quality(actions: DataFrame) -> DataFrame:
     """Per logged ``date``: its rows, its repeats, and the rows with each kind of flaw."""
     order_list, pay_list = (F.col(name) for name in _CATEGORY_LISTS)
-    kinds = sum(kind.cast("int") for kind in (is_click(), order_list != NO_TEXT, pay_list != NO_TEXT))
+    kinds = is_click(), order_list != NO_TEXT, pay_list != NO_TEXT
 
     def is_odd(id_list: Column) -> Column:
         return (id_list != NO_TEXT) & id_list.rlike(_LIST_FLAW)
@@ -30,7 +30,7 @@ def daily_quality(actions: DataFrame) -> DataFrame:
         "bad_time_count": ~is_valid_time(),
         "wrong_date_count": (day_text() != F.col("date")) & is_valid_time(),
         "lost_session_count": is_lost_session(),
-        "mixed_kind_count": kinds > 1,
+        "mixed_kind_count": sum(kind.cast("int") for kind in kinds) > 1,
         "odd_list_count": is_odd(order_list) | is_odd(pay_list),
     }
     copies = F.col("count")
@@ -57,7 +57,9 @@ def audit_ids(
 
     def mention(lookup: str, logged_id: str, category: Column) -> Column:
         return F.struct(
-            F.lit(lookup).alias("lookup"), F.col(logged_id).alias("id"), category.alias("logged_under")
+            F.lit(lookup).alias("lookup"),
+            F.col(logged_id).alias("id"),
+            category.alias("logged_under"),
         )
 
     def known(table: DataFrame, lookup: str, filed_under: Column) -> DataFrame:

@@ -57,7 +57,8 @@ def sampled_conversion(actions: DataFrame, path: PagePath, fraction: float = 0.1
     sampled = materialize(sample(actions).select(*MOVE_COLUMNS, "chance"))
     moves = page_moves(sampled, key=["session_id", "chance"])
     flows, seen = (F.sum(F.col(name) / F.col("chance")) for name in ("flow_count", "page_count"))
-    estimates = count_flows(moves, path, by=["chance"]).groupBy("flow").agg((flows / seen).alias("rate"))
+    strata = count_flows(moves, path, by=["chance"])
+    estimates = strata.groupBy("flow").agg((flows / seen).alias("rate"))
 
     exact = F.create_map(*[F.lit(n).cast("bigint") for entry in page_totals.items() for n in entry])
     return (

@@ -118,7 +118,8 @@ def frequent_category_sequences(
             skew_join(matches, spans.select(*key, "last_click"), ["session_id"])
             .where(F.col("last_click") > F.col("action_time"))
             .where(~F.array_contains("sequence", F.col("category")))
-            .select(*key, "action_time", F.array_append("sequence", F.col("category")).alias("sequence"))
+            .withColumn("sequence", F.array_append("sequence", F.col("category")))
+            .drop("last_click")
         )
         # A sequence can only be frequent if it still is without its first category.
         candidates = skew_join(

@@ -79,15 +79,15 @@ def daily_sketches(actions: DataFrame) -> DataFrame:
 
 
 def rolling_active_users(sketches: DataFrame) -> DataFrame:
-    """The users of the 1, 7 and 28 days up to each active day, from :func:`daily_sketches` alone."""
-    age = F.col("age")
+    """The users of the 1, 7 and 28 days up to each active day, from :func:`daily_sketches`."""
+    age, ages = F.col("age"), F.sequence(F.lit(0), F.lit(max(ACTIVITY_WINDOWS) - 1))
 
     def users_within(days: int) -> Column:
         merged = F.hll_union_agg(F.when(age < days, F.col("users")))
         return F.hll_sketch_estimate(merged).alias(f"users_{days}d")
 
     return (
-        sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(max(ACTIVITY_WINDOWS) - 1))))
+        sketches.withColumn("age", F.explode(ages))
         .groupBy(format_day(day_number("day") + age).alias("day"))
         .agg(
             F.sum(F.when(age == 0, F.col("action_count"))).alias("action_count"),

@@ -22,7 +22,11 @@ _MAX_SWEEPS = 10_000
 
 
 def solve(
-    links: DataFrame, constants: DataFrame, nodes: int, systems: int = 1, block_size: int = BLOCK_SIZE
+    links: DataFrame,
+    constants: DataFrame,
+    nodes: int,
+    systems: int = 1,
+    block_size: int = BLOCK_SIZE,
 ) -> DataFrame:
     """Solve ``x[node] = b[node] + sum(weight * x[source])`` for one or more right-hand sides.
 
@@ -75,8 +79,7 @@ def solve(
         carried = skew_join(
             links.where(~within_block), solution.withColumnRenamed("node", "source"), ["source"]
         )
-        inflow = constants.unionByName(
-            carried.groupBy("node", "system").agg(F.sum(carried.weight * carried.value).alias("value"))
-        )
+        arriving = F.sum(F.col("weight") * F.col("value")).alias("value")
+        inflow = constants.unionByName(carried.groupBy("node", "system").agg(arriving))
         previous_total = total
     raise RuntimeError(f"the values have not settled after {_MAX_SWEEPS} sweeps")

@@ -57,7 +57,7 @@ def number_rows(ranged: DataFrame, key: Sequence[str], name: str) -> DataFrame:
 def with_running_max(
     rows: DataFrame, key: Sequence[str], position: str, name: str, value: Column
 ) -> DataFrame:
-    """Add ``name``: the greatest ``value`` in the key up to and including each row's ``position``."""
+    """Add ``name``: the key's greatest ``value`` up to and including each row's ``position``."""
     ranged = rows.withColumn(RANGE, F.floor(F.col(position) / _POSITIONS_PER_RANGE))
     earlier = Window.partitionBy(*key).orderBy(RANGE).rowsBetween(Window.unboundedPreceding, -1)
     carried = (

@@ -1,4 +1,4 @@
-"""Queries about conversion along page paths. The path is the checkout path unless said otherwise."""
+"""Queries about conversion along a page path: the checkout path, unless said otherwise."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,7 +38,8 @@ SELECT path_id, concat(page_id, '->', next_page_id) AS flow, flow_count, page_co
 FROM (SELECT page_id, next_page_id, count(*) AS flow_count,
              CAST(sum(flow_count) OVER (PARTITION BY page_id) AS BIGINT) AS page_count
       FROM {sql.MOVES} GROUP BY page_id, next_page_id)
-JOIN page_paths ON contains(',' || page_list || ',', ',' || page_id || ',' || next_page_id || ',')"""
+JOIN page_paths
+  ON contains(',' || page_list || ',', ',' || page_id || ',' || next_page_id || ',')"""
 
 
 def daily_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:

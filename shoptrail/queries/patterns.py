@@ -88,7 +88,8 @@ matches(session_id, ids, completed) AS (
     UNION ALL
     SELECT session_id, list_append(ids, category), list_min([t FOR t IN times IF t > completed])
     FROM (SELECT session_id, ids, category, completed
-          FROM matches JOIN (SELECT *, list_max(times) AS latest FROM clicks) USING (session_id), total
+          FROM matches
+          JOIN (SELECT *, list_max(times) AS latest FROM clicks) USING (session_id), total
           WHERE len(ids) < 4 AND latest > completed AND NOT list_contains(ids, category)
           QUALIFY count(*) OVER (PARTITION BY ids, category) * 2000 >= greatest(n, 5 * 2000))
     JOIN clicks USING (session_id, category))

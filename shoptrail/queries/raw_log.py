@@ -6,12 +6,12 @@ archive is first written back out as text and the job is run on that, as it woul
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.action_table import ActionTable
 from shoptrail.jobs.report import analyse_log, run_report
 from shoptrail.operators import quality
 from shoptrail.operators.categories import CATEGORY_COLUMNS
 from shoptrail.operators.top_sessions import hot_category_top_sessions
 from shoptrail.queries import shared_sql as sql
+from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_COLUMNS, NUMBER_COLUMNS
 from shoptrail.sources.tables import read_table
 from shoptrail.sources.textlog import read_log, restore_files, scan_lines

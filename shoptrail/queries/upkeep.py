@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.action_table import ActionTable, new_actions
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable, each_delivery
 from shoptrail.operators import quality
 from shoptrail.operators.page_path import CHECKOUT_PATH
 from shoptrail.queries import shared_sql as sql
+from shoptrail.sources.action_table import ActionTable, new_actions
 from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import scratch_location
 
@@ -92,6 +92,7 @@ def page_conversion_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     table = ConversionTable(spark, scratch_location(spark), CHECKOUT_PATH)
     table.initialize(actions)
     late = read_table(spark, data_dir, "late_actions")
+    # The whole backlog is applied as one delivery, so the log is searched for neighbours once.
     table.restate(actions, new_actions(late, actions), delivery_no=1)
     return table.corrections()
 

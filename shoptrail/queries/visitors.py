@@ -88,7 +88,8 @@ def linked_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 LINKED_USER_GROUPS_SQL = """
 WITH RECURSIVE logins AS (
     SELECT DISTINCT session_id, user_id FROM visit_actions WHERE session_id NOT IN ('', 'null')),
-links AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM logins a JOIN logins b USING (session_id)),
+links AS (
+    SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM logins a JOIN logins b USING (session_id)),
 reach(user_id, member) AS (
     SELECT DISTINCT user_id, user_id FROM visit_actions
     UNION

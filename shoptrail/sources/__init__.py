@@ -1 +1 @@
-"""Readers for the raw text log, the stored tables and their streams."""
+"""Where actions come from: the raw text log, the action table, Parquet tables and streams."""

@@ -17,7 +17,7 @@ _REJECT_COLUMNS = ("line", "reason", "bad_field")
 
 
 def new_actions(late: DataFrame, stored: DataFrame) -> DataFrame:
-    """Each ``late`` action that is not ``stored``, once, with the first ``delivery_no`` that has it.
+    """Each ``late`` action that is not ``stored``, once, with its first ``delivery_no``.
 
     Actions are compared in all 13 fields. The stored log is first narrowed to the rows whose hash
     was delivered. A small delivery is then broadcast, and the log is scanned but not shuffled.

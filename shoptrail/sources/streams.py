@@ -10,6 +10,9 @@ from shoptrail.storage.folder import Folder
 # A backlog is worked off in micro-batches of about this much input.
 BATCH_BYTES = 256 * 2**30
 
+# By default Spark passes over a new file that is dated a week before the newest one it has seen.
+_ANY_FILE_AGE = "36500d"
+
 
 def watch_actions(spark: SparkSession, location: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The actions in a Parquet folder, or in one Parquet file, as a stream."""
@@ -35,4 +38,4 @@ def watch_log_files(
 
 
 def _reader(spark: SparkSession, batch_bytes: int) -> DataStreamReader:
-    return spark.readStream.option("maxBytesPerTrigger", batch_bytes)
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge=_ANY_FILE_AGE)

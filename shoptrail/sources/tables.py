@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.schema import ACTION_SCHEMA
+from shoptrail.sources.action_table import ActionTable
+from shoptrail.sources.schema import ACTION_COLUMNS, ACTION_SCHEMA
+from shoptrail.storage.folder import Folder
 
 _SCHEMAS = {
     "visit_actions": ACTION_SCHEMA,
@@ -16,6 +18,7 @@ _SCHEMAS = {
 
 
 def table_location(data_dir: str, name: str) -> str:
+    """Where a table lies; it may be a single file or a folder of files."""
     return f"{data_dir}/{name}.parquet"
 
 
@@ -25,5 +28,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_actions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored action log."""
+    """The stored log: the action table in the folder ``actions``, or else ``visit_actions``."""
+    managed = Folder(spark, f"{data_dir}/actions")
+    if managed.exists():
+        return ActionTable(spark, managed.location).actions().select(*ACTION_COLUMNS)
     return read_table(spark, data_dir, "visit_actions")

@@ -104,12 +104,13 @@ def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     )
     is_short = F.col("field_count") < len(ACTION_COLUMNS)
     bad_number = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in NUMBER_COLUMNS])
+    fields = [n if n in NUMBER_COLUMNS else field(n).alias(n) for n in ACTION_COLUMNS]
     parsed = (
         lines.withColumn("_fields", F.split("line", FIELD_SEPARATOR))
         .select("*", checked)
         .select(
             *lines.columns,
-            *[name if name in NUMBER_COLUMNS else field(name).alias(name) for name in ACTION_COLUMNS],
+            *fields,
             "field_count",
             F.when(is_short, "short").when(bad_number.isNotNull(), "number").alias("reason"),
             F.when(~is_short, bad_number).alias("bad_field"),

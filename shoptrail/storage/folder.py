@@ -18,8 +18,13 @@ class Folder:
         return Folder(self._spark, f"{self.location}/{name}")
 
     def exists(self) -> bool:
+        """Whether a folder, not a file, lies at this location."""
         return self._fs.isDirectory(self._path)
 
+    def make(self) -> None:
+        """Create the folder and those above it, unless they exist."""
+        self._fs.mkdirs(self._path)
+
     def names(self) -> list[str]:
         """The names of the entries in this folder; none if it does not exist."""
         if not self.exists():
@@ -27,5 +32,6 @@ class Folder:
         return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
 
     def rename_to(self, target: Folder) -> None:
+        """Move the folder to ``target``, which must not exist yet."""
         if target.exists() or not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.location} to {target.location}")

@@ -41,7 +41,7 @@ class ScratchFolder(Folder):
 
     def __init__(self, spark: SparkSession):
         super().__init__(spark, f"{shared_location(spark)}/shoptrail-{uuid.uuid4().hex}")
-        self._fs.mkdirs(self._path)
+        self.make()
         self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> ScratchFolder:

@@ -7,6 +7,8 @@ delivery or a micro-batch after a stop. A table has one writer at a time.
 
 from __future__ import annotations
 
+import hashlib
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -27,6 +29,18 @@ def save(rows: DataFrame, location: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(location)
 
 
+def pin_parameters(spark: SparkSession, location: str, **parameters: object) -> None:
+    """Note what the results under ``location`` are computed with, and refuse anything else later.
+
+    Results that are updated step by step would silently go wrong if a parameter changed midway.
+    """
+    folder = Folder(spark, f"{location}/_parameters")
+    digest = hashlib.sha256(json.dumps(parameters, sort_keys=True).encode()).hexdigest()
+    if folder.names() not in ([], [digest]):
+        raise ValueError(f"{location} was not started with {parameters}; use a new folder")
+    (folder / digest).make()
+
+
 def _version_numbers(folder: Folder) -> list[int]:
     prefix = f"{VERSION}="
     return sorted(int(n.removeprefix(prefix)) for n in folder.names() if n.startswith(prefix))
@@ -49,10 +63,11 @@ class VersionedTable:
         return [n for n in _version_numbers(self._folder) if before is None or n < before]
 
     def has(self, version: int) -> bool:
+        """Whether the version has been published."""
         return self._version_folder(version).exists()
 
     def publish(self, version: int, rows: DataFrame) -> bool:
-        """Store ``rows`` as ``version``. Returns False, and does nothing, if it is there already."""
+        """Store ``rows`` as ``version``. If it is there already, do nothing and return False."""
         if self.has(version):
             return False
         self._stage(rows).rename_to(self._version_folder(version))

@@ -19,7 +19,7 @@ class RobotAlerts(StreamJob):
     """An alert for each session and clock minute with over ``limit`` actions, kept current."""
 
     def __init__(self, spark: SparkSession, location: str, limit: int = HUMAN_ACTIONS_PER_MINUTE):
-        super().__init__(spark, location)
+        super().__init__(spark, location, limit=limit)
         self._limit = limit
         self.table = KeyedTable(
             spark,
@@ -54,7 +54,7 @@ class UnpaidOrders(StreamJob):
     _KEY = ("session_id", "product_ids")
 
     def __init__(self, spark: SparkSession, location: str, limit: int = 30 * MINUTE):
-        super().__init__(spark, location)
+        super().__init__(spark, location, limit=limit)
         self._limit = limit
         schema = f"session_id STRING, product_ids STRING, action_time STRING, {LOG_DAY} STRING"
         self._payments = VersionedTable(spark, f"{location}/payments", schema, [LOG_DAY])

@@ -38,7 +38,7 @@ class CategoryBoard(StreamJob):
     """The ``n`` hottest categories so far."""
 
     def __init__(self, spark: SparkSession, location: str, n: int = 10):
-        super().__init__(spark, location)
+        super().__init__(spark, location, n=n)
         self._n = n
         self._board = VersionedTable(spark, f"{location}/board", TOP_CATEGORIES_SCHEMA)
 
@@ -60,7 +60,7 @@ class SessionBoard(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, n: int = 10):
-        super().__init__(spark, location)
+        super().__init__(spark, location, n=n)
         self._n = n
         self._hot = VersionedTable(spark, f"{location}/categories", TOP_CATEGORIES_SCHEMA)
         self._leaders = VersionedTable(spark, f"{location}/leaders", TOP_SESSIONS_SCHEMA)
@@ -100,7 +100,7 @@ class SessionBoard(StreamJob):
 
 
 class SlidingCategoryBoard(StreamJob):
-    """The ``n`` most clicked categories of every window of ``length``, one starting each ``slide``."""
+    """The ``n`` most clicked categories in windows of ``length`` that start every ``slide``."""
 
     def __init__(
         self,
@@ -110,7 +110,7 @@ class SlidingCategoryBoard(StreamJob):
         length: str = "60 minutes",
         slide: str = "15 minutes",
     ):
-        super().__init__(spark, location)
+        super().__init__(spark, location, n=n, length=length, slide=slide)
         self._n, self._length, self._slide = n, length, slide
         schema = f"window_start STRING, {RANK} BIGINT, category_id BIGINT, click_count BIGINT"
         self._board = VersionedTable(spark, f"{location}/board", schema)

@@ -23,7 +23,7 @@ class LiveConversion(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, path: PagePath = CHECKOUT_PATH):
-        super().__init__(spark, location)
+        super().__init__(spark, location, pages=path.pages)
         self._path = path
         steps = f"session_id STRING, action_time STRING, page_id BIGINT, {LOG_DAY} STRING"
         self._steps = VersionedTable(spark, f"{location}/steps", steps, [LOG_DAY])
@@ -50,7 +50,7 @@ class LiveConversion(StreamJob):
 
 
 def _neighbouring_days(added: DataFrame, active: DataFrame) -> DataFrame:
-    """Per session: the days that gain a step, the active days next to them, and the undated steps."""
+    """Per session: the days that gain a step, the active days next to them, and ``undated``."""
     own, dated = F.col("own"), F.array_remove("days", UNDATED)
     nearby = F.array(
         own,

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs.action_table import ActionTable
+from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.streaming.job import StreamJob
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.storage.scratch import ScratchFolder, materialize
+from shoptrail.storage.tables import pin_parameters
 
 # Lateness has no bound, so there is no watermark and state is never dropped. It belongs on disk.
 _STATE_SETTINGS = {
@@ -26,10 +27,11 @@ class StreamJob(ABC):
 
     After a stop, Spark repeats the unfinished micro-batch with the same number and rows. Every
     table takes a batch number once and is read as it was before that batch, so each row counts
-    exactly once.
+    exactly once. A folder can be resumed only by the same job with the same ``parameters``.
     """
 
-    def __init__(self, spark: SparkSession, location: str):
+    def __init__(self, spark: SparkSession, location: str, **parameters: object):
+        pin_parameters(spark, location, job=type(self).__name__, **parameters)
         self._spark = spark
         self._location = location
 
@@ -61,9 +63,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self._location}/checkpoint")
             .foreachBatch(self._take_batch)
         )
-        writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+        trigger = {"processingTime": every} if every else {"availableNow": True}
         with _default_settings(self._spark, _STATE_SETTINGS):
-            return writer.start()
+            return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Take in everything that has arrived since the last run and return the result."""

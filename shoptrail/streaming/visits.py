@@ -30,7 +30,7 @@ class UserVisits(StreamJob):
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: int = 30 * MINUTE):
-        super().__init__(spark, location)
+        super().__init__(spark, location, gap=gap)
         self._gap = gap
         numbers = ", ".join(f"{name} BIGINT" for name in _VISIT_COLUMNS)
         # A visit that changes gains actions, so it never has the key of one that it replaces.
@@ -78,7 +78,7 @@ class UserVisits(StreamJob):
         visit = ["user_id", "visit_no"]
         grown = F.bool_or("is_new").over(Window.partitionBy(visit))
         touched = pieces.withColumn("grown", grown).where("grown")
-        replaced = touched.where(~F.col("is_new")).select(*_VISIT_COLUMNS, F.lit(True).alias(WITHDRAWN))
+        replaced = touched.where("NOT is_new").select(*_VISIT_COLUMNS, F.lit(True).alias(WITHDRAWN))
         merged = touched.groupBy(visit).agg(
             F.min("start"), F.max("end"), F.sum("action_count"), F.sum("click_count"), F.lit(False)
         )

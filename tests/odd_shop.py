@@ -34,6 +34,7 @@ ODD_TIMES = (
 )
 CLEAN_LISTS = ("1", "2", "3", "1,2", "2,1", "1,2,3", "3,2,1,4", "1,2,3,4,5", "11,12")
 ODD_LISTS = ("", ",", "1,,2,", ",3", "2,2", " 2", "02,1", "-1", "n/a", "NULL", "1,0")
+ODD_NUMBERS = ("+5", "007", "-0001", HUGE, HUGE + 1, -HUGE - 1, " 5", "5 ", "5.0", "", "-", "٥")
 KEYWORDS = ("lamp", " Lamp ", "LAMP", "\tlamp", "", "Null", "café", "Café", "茶", '"a\\b"', "🙂")
 
 
@@ -96,7 +97,7 @@ def _lines(rng):
     good = action("by hand", 2, 5, click_category_id=3)
     lines += ["", "_" * 12, "only_three_fields", log_line(good) + "_extra_", log_line(good) * 2]
     lines += [log_line(good).replace("_", "\t"), log_line(good | {"search_keyword": "a_b"})]
-    for number in ("+5", "007", "-0001", HUGE, HUGE + 1, -HUGE - 1, " 5", "5 ", "5.0", "", "-", "٥"):
+    for number in ODD_NUMBERS:
         for name in ("user_id", "page_id", "click_category_id", "click_product_id", "city_id"):
             lines.append(log_line(good | {name: number}))
     rng.shuffle(lines)
@@ -112,7 +113,8 @@ def write_tables(folder):
     missing = rows[:150] + list(_session(rng, "wholly late", 20))
     late = [row | {"delivery_no": rng.choice([1, 2, 10])} for row in missing * 2 + stored[:30]]
     products = [(n, rng.choice([1, 2, 3, None]), rng.choice([" x", "y", None])) for n in range(13)]
-    parents = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5, 7: 7, 8: 9, 9: 10, 10: 8, 11: 10, 12: 77, 50: 1}
+    chain, cycles = {1: None, 2: 1, 3: 2, 4: 3, 5: 4, 6: 5}, {7: 7, 8: 9, 9: 10, 10: 8}
+    parents = chain | cycles | {11: 10, 12: 77, 50: 1}
     paths = ["1,2,3", "1,2,3", "3,3,4,3,4", "", None, "1", "01,2,3", "1, 2", ",1,,2,3,,", "x,-5,-5"]
     tables = {
         "visit_actions": (stored, ACTION_SCHEMA),

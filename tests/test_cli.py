@@ -3,8 +3,8 @@
 import pytest
 
 from shoptrail.cli import main
-from shoptrail.jobs.action_table import ActionTable
 from shoptrail.jobs.report import read_result
+from shoptrail.sources.action_table import ActionTable
 from tests.helpers import action, assert_rows, log_line, walk, write_table
 
 ROWS = walk("s", [1, 2, 1], click_category_id=5)
@@ -59,14 +59,16 @@ def test_rejects_name_the_file_and_line(spark, log, tmp_path):
     assert row.log_file.endswith("/actions.log") and row[1:] == (2, "cut_off", 2, "short", None)
 
 
-def test_load_then_merge(spark, log, tmp_path, capsys):
-    table, delivery = tmp_path / "table", tmp_path / "delivery"
+def test_load_then_merge_then_query(spark, log, tmp_path, capsys):
+    table, delivery = tmp_path / "actions", tmp_path / "delivery"
     write_table(delivery, "late", [ROWS[0], action(page=9)])
     for _ in range(2):
         assert run("load", "--log", log, "--table", table, "--number", 1) == 0
     assert "was already done, 1 lines quarantined" in capsys.readouterr().out
     assert run("merge", "--delivery", delivery, "--table", table, "--number", 1) == 0
     assert_rows(ActionTable(spark, table).actions().select("page_id"), [(1,), (2,), (1,), (9,)])
+    assert run("query", "page_view_counts", "--tables", tmp_path, "--output", tmp_path / "out") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 2), (2, 1)])
 
 
 def test_stream_and_query(spark, tmp_path, capsys):

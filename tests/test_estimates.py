@@ -33,12 +33,14 @@ def test_category_reach(spark, tables):
             FROM visit_actions WHERE {sql.IS_CLICK} GROUP BY 1""",
     )
     assert by_first(estimates.category_reach_approx(spark, tables).collect()) == {
-        category: [clicks, near(users), near(sessions)] for category, clicks, users, sessions in exact
+        category: [clicks, near(users), near(sessions)]
+        for category, clicks, users, sessions in exact
     }
 
 
 def test_audience_overlap(spark, tables):
-    lists = f"SELECT click_category_id, list(user_id) FROM visit_actions WHERE {sql.IS_CLICK} GROUP BY 1"
+    lists = f"""SELECT click_category_id, list(user_id)
+                FROM visit_actions WHERE {sql.IS_CLICK} GROUP BY 1"""
     users = {category: set(ids) for category, ids in run_sql(tables, lists)}
     result = estimates.category_audience_overlap_approx(spark, tables).collect()
     assert sorted(row[:2] for row in result) == list(combinations(sorted(users), 2))

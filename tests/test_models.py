@@ -28,8 +28,9 @@ def commonest(values):
 
 @pytest.fixture(scope="module")
 def product_categories(medium_tables):
-    filed = f"SELECT click_product_id, mode(click_category_id) FROM visit_actions WHERE {sql.IS_CLICK}"
-    return dict(run_sql(medium_tables, f"{filed} GROUP BY 1"))
+    filed = f"""SELECT click_product_id, mode(click_category_id)
+                FROM visit_actions WHERE {sql.IS_CLICK} GROUP BY 1"""
+    return dict(run_sql(medium_tables, filed))
 
 
 def test_payment_scores_rank_paying_sessions_higher(spark, large_tables):
@@ -37,7 +38,8 @@ def test_payment_scores_rank_paying_sessions_higher(spark, large_tables):
     outcomes = f"""
         SELECT session_id, count(pays) > 0
         FROM (SELECT *, CASE WHEN {sql.KIND} = 'pay' THEN sec END AS pays FROM {sql.TIMED})
-        GROUP BY 1 HAVING min(action_time) >= {CUTOFF} AND coalesce(min(pays) > min(sec) + 60, true)"""
+        GROUP BY 1
+        HAVING min(action_time) >= {CUTOFF} AND coalesce(min(pays) > min(sec) + 60, true)"""
     assert_rows(zip(result.session_id, result.paid), run_sql(large_tables, outcomes))
     assert result.score.between(0, 1).all()
     assert area_under_roc(result.paid, result.score) > 0.65
@@ -167,11 +169,13 @@ def test_forecast_beats_repeating_last_week(spark, medium_tables):
 )
 def test_later_actions_change_no_prediction(spark, model, key, prediction):
     rows = odd_shop.actions()
-    ends = {row["session_id"]: row["user_id"] for row in rows if row["action_time"].startswith("2025-06")}
+    in_june = [row for row in rows if row["action_time"].startswith("2025-06")]
+    ends = {row["session_id"]: row["user_id"] for row in in_june}
     extra = []
     for session, user in ends.items():
         start, click = 15 * 86400, dict(click_category_id=13, click_product_id=15)
-        extra += walk(session, [1], start, user_id=user, search_keyword="lamp", pay_category_ids="1")
+        search_and_pay = dict(search_keyword="lamp", pay_category_ids="1")
+        extra += walk(session, [1], start, user_id=user, **search_and_pay)
         extra += walk(session, [2, 11, 1] * 5, start + 1, user_id=user, **click)
 
     def predict(actions):
@@ -186,13 +190,17 @@ def test_later_actions_change_no_prediction(spark, model, key, prediction):
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_segments_are_settled_and_no_worse_than_favourite_categories(spark, request, tables):
     tables = request.getfixturevalue(tables)
-    clicks = run_sql(tables, f"SELECT user_id, click_category_id FROM visit_actions WHERE {sql.IS_CLICK}")
+    clicks = run_sql(
+        tables, f"SELECT user_id, click_category_id FROM visit_actions WHERE {sql.IS_CLICK}"
+    )
     totals, by_user = Counter(category for _, category in clicks), grouped(clicks)
     leaders = sorted(totals, key=lambda category: (-totals[category], category))[:20]
 
     result = predictions.user_segments(spark, tables).toPandas()
     assert dict(zip(result.user_id, result.click_count)) == {u: len(c) for u, c in by_user.items()}
-    profiles = np.array([[by_user[u].count(c) / len(by_user[u]) for c in leaders] for u in result.user_id])
+    profiles = np.array(
+        [[by_user[u].count(c) / len(by_user[u]) for c in leaders] for u in result.user_id]
+    )
 
     def distances(labels):
         names, own = np.unique(labels, return_inverse=True)
@@ -210,7 +218,8 @@ def test_segments_are_settled_and_no_worse_than_favourite_categories(spark, requ
 def test_anomaly_scores_find_robots_and_a_script_under_the_speed_limit(spark, medium_tables):
     # A made-up click script that takes a person's time over each page.
     script = walk("script", [3, 27] * 20, step=20, click_category_id=9, click_product_id=9)
-    result = score_sessions(read_actions(spark, medium_tables).union(frame(spark, script))).toPandas()
+    actions = read_actions(spark, medium_tables).union(frame(spark, script))
+    result = score_sessions(actions).toPandas()
     robots = {row[0] for row in run_sql(medium_tables, STREAM_ROBOT_ALERTS_SQL)}
     assert result.session_id.is_unique and np.isfinite(result.score).all()
     assert area_under_roc(result.session_id.isin(robots), result.score) > 0.98
@@ -224,7 +233,9 @@ def test_communities_recover_the_categories_that_they_were_not_told(
     members = grouped((row.community_id, row.product_id) for row in result)
     assert all(row.community_size == len(members[row.community_id]) for row in result)
     assert all(name in products for name, products in members.items())
-    majorities = [max(Counter(map(product_categories.get, ids)).values()) for ids in members.values()]
+    majorities = [
+        max(Counter(map(product_categories.get, ids)).values()) for ids in members.values()
+    ]
     assert sum(majorities) > 0.6 * len(result)
     assert len(members) < len(result) / 3
 
@@ -235,5 +246,6 @@ def test_similar_products_share_a_category_more_often_than_lower_ranks(
     result = predictions.similar_products_model(spark, medium_tables).toPandas()
     assert (result.product_id != result.similar_product_id).all()
     assert result.rk.between(1, 10).all() and result.similarity.between(-1, 1).all()
-    same = result.product_id.map(product_categories) == result.similar_product_id.map(product_categories)
+    categories = result[["product_id", "similar_product_id"]].map(product_categories.get)
+    same = categories.product_id == categories.similar_product_id
     assert same[result.rk == 1].mean() > max(0.5, same[result.rk == 10].mean())

@@ -29,7 +29,8 @@ def counts():
     """The moves between pages, the actions on each page, and the sessions that start on each."""
     size = len(PAGES)
     moves, views, starts = np.zeros((size, size)), np.zeros(size), np.zeros(size)
-    for steps in grouped((r["session_id"], (r["action_time"], r["page_id"])) for r in ROWS).values():
+    sessions = grouped((r["session_id"], (r["action_time"], r["page_id"])) for r in ROWS)
+    for steps in sessions.values():
         route = [PAGES.index(page) for _, page in sorted(steps)]
         np.add.at(moves, (route[:-1], route[1:]), 1)
         np.add.at(views, route, 1)

@@ -13,8 +13,10 @@ from tests.helpers import action, assert_rows, frame, walk
 
 
 def orders(baskets):
-    lists = [",".join(map(str, basket)) for basket in baskets]
-    return [action(time=i, order_category_ids="1", order_product_ids=x) for i, x in enumerate(lists)]
+    return [
+        action(time=no, order_category_ids="1", order_product_ids=",".join(map(str, basket)))
+        for no, basket in enumerate(baskets)
+    ]
 
 
 def test_support_thresholds_are_exact():
@@ -27,7 +29,7 @@ def test_pairs_of_long_baskets_equal_brute_force(spark):
     long = [[*range(3), *rng.sample(range(3, 150), 25)] for _ in range(10)]
     alike = [rng.sample(range(200, 230), 28) for _ in range(4)]
     baskets = [*short, *long, *alike, long[0], [20, 21], [21, 40, 205]]
-    pairs = Counter(pair for basket in baskets for pair in combinations(sorted(map(str, basket)), 2))
+    pairs = Counter(pair for ids in baskets for pair in combinations(sorted(map(str, ids)), 2))
     result = product_pairs(frame(spark, orders(baskets)), short_basket=4)
     assert_rows(
         result.select("product_a", "product_b", "pair_count"),

@@ -30,7 +30,8 @@ def some_events(seed, count=300):
 @pytest.fixture
 def small_tasks(spark):
     """Keys with over 60 rows count as hot, and small ranges are not merged."""
-    with settings(spark, {HOT_KEY_ROWS: 60, "spark.sql.adaptive.coalescePartitions.enabled": False}):
+    tight = {HOT_KEY_ROWS: "60", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, tight):
         yield
 
 
@@ -38,11 +39,11 @@ def small_tasks(spark):
 def test_only_keys_over_the_limit_take_the_hot_route(spark):
     rows = frame(spark, [("a",)] * 61 + [("b",)] * 60 + [(None,)], "key STRING")
 
-    def route(name):
-        return lambda part: part.withColumn("route", F.lit(name))
+    def with_tasks(part, tasks=None):
+        return part.withColumn("tasks", F.lit(tasks))
 
-    routed = by_key_size(rows, ["key"], route("usual"), route("hot")).groupBy("key", "route").count()
-    assert_rows(routed, [("a", "hot", 61), ("b", "usual", 60), (None, "usual", 1)])
+    counts = by_key_size(rows, ["key"], with_tasks, with_tasks).groupBy("key", "tasks").count()
+    assert_rows(counts, [("a", 2, 61), ("b", None, 60), (None, None, 1)])
 
 
 @pytest.mark.usefixtures("small_tasks")

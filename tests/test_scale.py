@@ -18,6 +18,11 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def assert_even_shares(rows_per_task, total):
+    shares = dict(rows_per_task.collect()).values()
+    assert sum(shares) == total and max(shares) < 0.35 * total
+
+
 @pytest.fixture
 def query_plan(spark, small_tables):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
@@ -63,16 +68,15 @@ def test_one_session_is_ordered_by_many_tasks_even_among_copies(spark, last_seco
         F.timestamp_seconds(second).cast("string").alias("action_time"),
         F.lit(1).alias("page_id"),
     )
-    sorting = sort_into_ranges(crawler, crawler.columns, tasks=4).groupBy(RANGE)
+    sorting = sort_into_ranges(crawler, crawler.columns, tasks=4).groupBy(RANGE).count()
+    assert_even_shares(sorting, 120_000)
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        pairing = page_moves(crawler).groupBy(F.spark_partition_id())
-        for tasks in (sorting, pairing):
-            rows = [row["count"] for row in tasks.count().collect()]
-            assert sum(rows) == 120_000 and max(rows) < 0.35 * sum(rows)
+        pairing = page_moves(crawler).groupBy(F.spark_partition_id()).agg(F.count("next_page_id"))
+        assert_even_shares(pairing, 119_999)
 
 
 def test_a_hot_join_key_is_split_even_between_aggregates_on_that_key(spark):
-    rows = spark.range(0, 60_000, 1, 8).select(F.greatest(F.col("id"), F.lit(58_000)).alias("key"), "id")
+    rows = spark.range(0, 60_000, 1, 8).withColumn("key", F.greatest("id", F.lit(58_000)))
     totals = skew_join(rows, rows.groupBy("key").count(), ["key"]).groupBy("key").sum("id", "count")
     no_broadcast_and_small_tasks = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",

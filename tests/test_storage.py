@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from shoptrail.jobs.action_table import ActionTable
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable
 from shoptrail.operators.page_path import CHECKOUT_PATH
+from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.textlog import MalformedLineError
 from shoptrail.storage.folder import Folder
@@ -55,7 +55,9 @@ def test_keyed_rows_are_replaced_and_withdrawn_across_a_compaction(spark, tmp_pa
 
 def test_a_strict_load_adds_nothing_if_one_line_is_malformed(spark, tmp_path):
     table = ActionTable(spark, str(tmp_path))
-    lines = frame(spark, [("f", log_line(action())), ("f", "cut_off")], "log_file STRING, line STRING")
+    # The second line is made up to be malformed.
+    rows = [("f", log_line(action())), ("f", "cut_off")]
+    lines = frame(spark, rows, "log_file STRING, line STRING")
     with pytest.raises(MalformedLineError):
         table.load_lines(lines, strict=True)
     assert table.actions().isEmpty()
@@ -113,4 +115,6 @@ def test_restating_can_lower_a_flow_count(spark, tmp_path):
     table.initialize(old)
     for _ in range(2):
         table.restate(old, frame(spark, walk("s", [3, 4], start=7 * 3600, step=3600)), 1)
-    assert_rows(table.corrections(), [("1->2", 0, 1, 0.0, 1, 1, 1.0), ("3->4", 1, 1, 1.0, 0, 0, None)])
+    assert_rows(
+        table.corrections(), [("1->2", 0, 1, 0.0, 1, 1, 1.0), ("3->4", 1, 1, 1.0, 0, 0, None)]
+    )

@@ -1,5 +1,6 @@
 """Streams must reach the batch result whatever the batching, and across a crash."""
 
+import os
 import random
 
 import pyarrow.parquet as pq
@@ -76,6 +77,7 @@ def test_shuffled_arrival_and_a_crash_change_nothing(
 def test_each_log_line_is_stored_once_across_a_crash(spark, tmp_path, monkeypatch):
     inbox, row = tmp_path / "inbox", action()
     inbox.mkdir()
+    # The middle line of each file is made up to be malformed.
     for name in ("a.log", "b.log"):
         (inbox / name).write_text(f"{log_line(row)}\nbroken\n{log_line(row)}\n")
     job = LogIngest(spark, str(tmp_path / "job"))
@@ -89,6 +91,22 @@ def test_each_log_line_is_stored_once_across_a_crash(spark, tmp_path, monkeypatc
     assert_rows(rejects, [("a.log", "broken"), ("b.log", "broken")])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path, deliver):
+    job = CategoryBoard(spark, str(tmp_path / "job"))
+    job.catch_up(deliver([action(click_category_id=1)]))
+    stream = deliver([action(click_category_id=1)])
+    os.utime(tmp_path / "inbox" / "part1.parquet", (DAY, DAY))
+    assert_rows(job.catch_up(stream), [(1, "1", 2, 0, 0)])
+
+
+def test_a_folder_is_resumed_only_by_the_same_job_with_the_same_parameters(spark, tmp_path):
+    for _ in range(2):
+        CategoryBoard(spark, str(tmp_path), n=3)
+    for job_type, n in [(CategoryBoard, 10), (SessionBoard, 3)]:
+        with pytest.raises(ValueError, match="use a new folder"):
+            job_type(spark, str(tmp_path), n)
+
+
 def test_a_late_action_undoes_a_flow_that_spans_days(spark, tmp_path, deliver):
     job = LiveConversion(spark, str(tmp_path / "job"))
     early = walk("a", [9, 1, 2, 9], step=5 * DAY) + [action("b", 1, ""), action("b", 3, 9 * DAY)]

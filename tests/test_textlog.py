@@ -19,7 +19,8 @@ def test_text_fields_come_through_unchanged(spark, tmp_path):
 def test_malformed_lines_are_skipped_and_counted_in_any_kind_of_file(spark, tmp_path, caplog):
     rows = walk("s", [1, 2])
     (tmp_path / "windows.log").write_bytes(f"{log_line(rows[0])}\r\n\r\n".encode())
-    (tmp_path / "packed.log.gz").write_bytes(gzip.compress(f"cut_off\n{log_line(rows[1])}_x".encode()))
+    packed = gzip.compress(f"cut_off\n{log_line(rows[1])}_x".encode())
+    (tmp_path / "packed.log.gz").write_bytes(packed)
     log = read_log(spark, str(tmp_path), ["page_id"])
     assert_rows(log.actions, [(1,), (2,)])
     assert (log.line_count, log.skipped_count) == (4, 2)
