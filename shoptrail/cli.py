@@ -99,6 +99,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="shoptrail", description=__doc__)
+    parser.add_argument("--ui", action="store_true", help="serve Spark's web page while running")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[..., None], **folders: str) -> argparse.ArgumentParser:
@@ -135,10 +136,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The Spark session takes its settings from ``spark-submit``."""
+    """Run one command. The Spark session takes its other settings from ``spark-submit``."""
     args = _parser().parse_args(argv)
+    session = SparkSession.builder.appName("shoptrail").config("spark.ui.enabled", args.ui)
     try:
-        args.run(SparkSession.builder.appName("shoptrail").getOrCreate(), args)
+        args.run(session.getOrCreate(), args)
     except MalformedLineError as error:
         print(error, file=sys.stderr)
         return 1

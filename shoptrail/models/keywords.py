@@ -21,12 +21,16 @@ _FRAGMENT = "(?=(.{5}))"
 # A word has many fragments, so each gets a small vote. They decide when no word is known.
 _FRAGMENT_VOTE = 0.1
 
-# Added to a clue's number of examples, so that one seen once is not trusted like one seen often.
-_DOUBT = 2
+# Each clue starts with this many sessions that behave like the whole shop's, so that one seen once
+# is not trusted like one seen often.
+_PRIOR_SESSIONS = 5
 
 
 def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
-    """How often each keyword was followed by a first click on each category, ``past`` or not."""
+    """How often, and in how many sessions, each keyword led to a first click on each category.
+
+    ``past`` says whether the click came before the cutoff.
+    """
     place = ["session_id", "action_time"]
     searches = actions.where(is_search() & is_valid_time()).select(*place, "search_keyword")
     clicks = actions.where(is_click() & is_valid_time()).select(*place, "click_category_id")
@@ -34,8 +38,8 @@ def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
         as_of(searches, clicks, ["session_id"], forward=True, strict=True)
         .where(F.col("match").isNotNull())
         .groupBy("search_keyword", "match.click_category_id", cutoff.follows("match.action_time"))
-        .count()
-        .toDF("search_keyword", "category_id", "past", "examples")
+        .agg(F.count("*"), F.count_distinct("session_id"))
+        .toDF("search_keyword", "category_id", "past", "examples", "sessions")
     )
 
 
@@ -66,18 +70,25 @@ class KeywordModel:
 
     @classmethod
     def fit(cls, examples: DataFrame) -> KeywordModel:
-        """Learn from rows of :func:`keyword_examples`."""
-        count = F.col("examples")
-        reliability = F.max(count) / (F.sum(count) + _DOUBT)
+        """Learn from :func:`keyword_examples` by sessions, so that no crawler outvotes the rest."""
+        count = F.col("sessions")
+        totals = examples.groupBy("category_id").agg(F.sum(count).alias("sessions"))
+        commonest, share = totals.select(
+            best_of("category_id", count), F.max(count) / F.sum(count)
+        ).first()
+
+        own_sessions = F.sum(F.when(F.col("category_id") == commonest, count).otherwise(0))
+        for_commonest = own_sessions + _PRIOR_SESSIONS * (share or 0.0)
+        rival = F.when(F.max(count) > for_commonest, best_of("category_id", count))
+        reliability = F.greatest(F.max(count), for_commonest) / (F.sum(count) + _PRIOR_SESSIONS)
         rules = (
             _with_clues(examples)
             .groupBy("clue", "vote", "category_id")
-            .agg(F.sum(count).alias("examples"))
+            .agg(F.sum(count).alias("sessions"))
             .groupBy("clue", "vote")
-            .agg(best_of("category_id", count).alias("choice"), (reliability**2).alias("strength"))
+            .agg(rival.otherwise(commonest).alias("choice"), (reliability**2).alias("strength"))
         )
-        totals = examples.groupBy("category_id").agg(F.sum(count).alias("examples"))
-        return cls(rules, totals.select(best_of("category_id", count)).first()[0])
+        return cls(rules, commonest)
 
     def predict(self, searches: DataFrame) -> DataFrame:
         """Add ``predicted_category_id``, chosen from ``search_keyword`` alone."""

@@ -42,10 +42,10 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
     def first_pages(count: Column) -> Column:
         return F.call_function("substring_index", F.col("path"), F.lit(","), count)
 
-    levels = []
+    levels, followed = [], places
     while True:
         counts = (
-            places.withColumn("length", F.explode(F.sequence(F.lit(counted + 1), path_length)))
+            followed.withColumn("length", F.explode(F.sequence(F.lit(counted + 1), path_length)))
             .groupBy(first_pages(F.col("length")).alias("path"))
             .agg(F.count_distinct(*SESSION).alias("session_count"))
             .where(F.col("session_count") >= support.min_count(sessions))
@@ -56,6 +56,8 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
             break
         starts = skew_join(places, frequent.where(path_length == length), ["path"], "semi")
         places = materialize(_extend_paths(starts, length))
+        # Long paths come mostly from sessions that go in circles, and one lap is enough to count.
+        followed = places.select(*SESSION, "path").distinct()
         counted, length = length, 2 * length
 
     paths = reduce(DataFrame.union, levels)

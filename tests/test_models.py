@@ -105,6 +105,16 @@ def test_a_misspelt_keyword_is_recognised_by_its_fragments(spark):
     assert_rows(result, [(" TEAPOTS!", 1, 1, 1), ("???", 1, 2, 0)])
 
 
+def test_one_session_cannot_teach_a_keyword_by_repeating_it(spark):
+    def search(session, category, time):
+        typed = action(session, 1, time, search_keyword="teapot")
+        return [typed, action(session, 1, time + 1, click_category_id=category)]
+
+    rows = search("a", 1, 0) + search("b", 1, 0) + search("script", 2, 0) * 50
+    result = keywords.backtest(frame(spark, rows + search("c", 1, LATER)), ODD_CUTOFF)
+    assert_rows(result, [("teapot", 1, 1, 1)])
+
+
 def check_recommendations(result, tables, cutoff):
     """Check the lists' form, and return their hits and those of the most popular products."""
     clicks = run_sql(
