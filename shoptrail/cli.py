@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.report import ANALYSES, Report, analyse_log, run_report
+from shoptrail.models.holdout import Cutoff
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.operators.quality import rejected_lines
 from shoptrail.queries import QUERIES
@@ -35,6 +37,8 @@ _STREAM_JOBS = {
     "robots": (RobotAlerts, watch_actions),
 }
 
+_QUERY_OPTIONS = ("path", "cutoff", "category_id", "strict")
+
 _SHOWN_ROWS = 100
 
 
@@ -93,7 +97,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a folder of the shop's tables."""
-    result = QUERIES[args.name](spark, args.tables)
+    query = QUERIES[args.name]
+    options = {name: value for name in _QUERY_OPTIONS if (value := vars(args)[name]) is not None}
+    if unknown := options.keys() - inspect.signature(query).parameters.keys():
+        raise SystemExit(f"{args.name} takes no {' or '.join(sorted(unknown))}")
+    result = query(spark, args.tables, **options)
     _show(save(result, args.output) if args.output else result)
 
 
@@ -118,9 +126,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command("stream", _stream, input="folder to watch", output="the job's own folder")
     query = command("query", _query, tables="folder with the shop's tables")
 
-    for sub in (report, conversion, load):
+    for sub in (report, conversion, load, query):
         sub.add_argument("--strict", action="store_true", help="fail on the first malformed line")
-    for sub in (report, conversion, stream):
+    for sub in (report, conversion, stream, query):
         sub.add_argument(
             "--path", type=PagePath.parse, default=CHECKOUT_PATH, help="page ids, as in 1,2,3"
         )
@@ -132,6 +140,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="an interval such as '5 minutes'; else catch up once")
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", metavar="LOCATION", help="new folder for the whole result")
+    query.add_argument("--cutoff", type=Cutoff.parse, help="the first day that a model predicts")
+    query.add_argument("--category-id", type=int, help="the category to look at")
+    query.set_defaults(**dict.fromkeys(_QUERY_OPTIONS))
     return parser
 
 

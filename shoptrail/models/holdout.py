@@ -17,6 +17,11 @@ class Cutoff:
 
     day: date
 
+    @classmethod
+    def parse(cls, text: str) -> Cutoff:
+        """Read a day such as ``2025-06-09``."""
+        return cls(date.fromisoformat(text))
+
     @property
     def day_number(self) -> int:
         """Days from 1970-01-01 to the cutoff."""

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, ORDER, is_click, is_order, is_payment
+from shoptrail.functions.actions import CLICK, ORDER, PAY, is_click, is_order, is_payment
 from shoptrail.functions.text import arrow_text
 from shoptrail.functions.times import HOUR, epoch_seconds, is_valid_time
 from shoptrail.operators.categories import category_events
@@ -95,20 +95,21 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     key = ["session_id", "category_id"]
 
     def events(condition: Column) -> DataFrame:
-        return category_events(actions.where(condition), ["session_id", "action_time"])
+        found = category_events(actions.where(condition), ["session_id", "action_time"])
+        return found.drop("entry_no")
 
     def time_of(action: str) -> Column:
         return F.when(F.col("action") == action, F.col("action_time"))
 
-    orders = events(is_order()).select(*key, "action_time")
-    payments = events(is_payment()).select(*key, "action_time")
+    purchases = materialize(events(is_order() | is_payment()))
+    orders, payments = (purchases.where(F.col("action") == kind) for kind in (ORDER, PAY))
     paid_orders = as_of(payments, orders, key).select(
         *key, "match.action_time", F.lit("paid order").alias("action")
     )
     first_click = F.col("first_click")
     return (
-        events(is_click() | is_order())
-        .select(paid_orders.columns)
+        events(is_click())
+        .unionByName(orders)
         .unionByName(paid_orders)
         .groupBy(key)
         .agg(

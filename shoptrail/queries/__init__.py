@@ -1,8 +1,9 @@
 """Named queries over a folder of the shop's tables.
 
-Each is a function of ``(spark, data_dir)`` that reads its tables and calls the library with the
-shop's usual parameters. Where plain SQL can state a query's result, that statement stands beside
-it as ``<NAME>_SQL``, in DuckDB's dialect. Queries that store something do so in scratch space.
+Each is a function of ``(spark, data_dir)`` that reads its tables and calls the library. Further
+parameters default to the shop's usual values. Where plain SQL can state the result for those, the
+statement stands beside the query as ``<NAME>_SQL``, in DuckDB's dialect. Queries that store
+something do so in scratch space.
 """
 
 import inspect

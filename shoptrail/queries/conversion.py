@@ -1,25 +1,29 @@
-"""Queries about conversion along a page path: the checkout path, unless said otherwise."""
+"""Queries about conversion along a page path, by default the checkout path."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import breakdowns, conversion, funnels
-from shoptrail.operators.page_path import CHECKOUT_PATH
+from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import read_actions, read_table
 
 
-def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_view_counts(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """The actions on each page that a step of the path starts from."""
-    return conversion.path_page_counts(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return conversion.path_page_counts(read_actions(spark, data_dir), path)
 
 
 PAGE_VIEW_COUNTS_SQL = f"""
 SELECT page_id, count(*) AS page_count FROM visit_actions WHERE {sql.ON_PATH} GROUP BY page_id"""
 
 
-def target_flow_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def target_flow_counts(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """How often each step of the path is taken in the stored log."""
-    rates = conversion.conversion_rates(read_actions(spark, data_dir), CHECKOUT_PATH)
+    rates = conversion.conversion_rates(read_actions(spark, data_dir), path)
     return rates.select("flow", "flow_count")
 
 
@@ -42,19 +46,23 @@ JOIN page_paths
   ON contains(',' || page_list || ',', ',' || page_id || ',' || next_page_id || ',')"""
 
 
-def daily_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_page_conversion(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Conversion day by day, with sessions that cross midnight kept whole."""
-    return breakdowns.daily_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.daily_conversion(read_actions(spark, data_dir), path)
 
 
 DAILY_PAGE_CONVERSION_SQL = f"""
 SELECT * FROM {sql.flow_counts(sql.MOVES, "date")} WHERE flow_count > 0"""
 
 
-def area_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_page_conversion(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Conversion in each sales area, to find where a step of the path works badly."""
     cities = read_table(spark, data_dir, "cities")
-    return breakdowns.area_conversion(read_actions(spark, data_dir), cities, CHECKOUT_PATH)
+    return breakdowns.area_conversion(read_actions(spark, data_dir), cities, path)
 
 
 AREA_PAGE_CONVERSION_SQL = f"""
@@ -64,9 +72,11 @@ WITH located AS (
 SELECT * FROM {sql.flow_counts("located", "area")} WHERE flow_count > 0"""
 
 
-def page_conversion_without_robots(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_conversion_without_robots(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Conversion once robot sessions are removed, beside the unfiltered rates."""
-    return breakdowns.conversion_without_robots(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.conversion_without_robots(read_actions(spark, data_dir), path)
 
 
 PAGE_CONVERSION_WITHOUT_ROBOTS_SQL = f"""
@@ -76,9 +86,11 @@ JOIN {sql.flow_counts(sql.MOVES)} everyone USING (flow)
 WHERE people.flow_count > 0"""
 
 
-def page_conversion_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_conversion_intervals(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Each conversion rate with the margin of its 95% confidence interval over sessions."""
-    return breakdowns.conversion_intervals(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.conversion_intervals(read_actions(spark, data_dir), path)
 
 
 PAGE_CONVERSION_INTERVALS_SQL = f"""
@@ -91,9 +103,11 @@ JOIN {sql.flow_counts(sql.MOVES)} shop USING (flow)
 WHERE shop.flow_count > 0 GROUP BY flow, shop.rate, shop.page_count"""
 
 
-def top_category_page_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_category_page_conversion(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Conversion compared between the audiences of the ten hottest categories."""
-    return breakdowns.audience_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return breakdowns.audience_conversion(read_actions(spark, data_dir), path)
 
 
 TOP_CATEGORY_PAGE_CONVERSION_SQL = f"""
@@ -105,9 +119,11 @@ WITH audience_moves AS (
 SELECT * FROM {sql.flow_counts("audience_moves", "category_id")} WHERE flow_count > 0"""
 
 
-def strict_path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_path_funnel(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """How many sessions follow the path from its start to each step without a detour."""
-    return funnels.strict_funnel(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return funnels.strict_funnel(read_actions(spark, data_dir), path)
 
 
 STRICT_PATH_FUNNEL_SQL = f"""
@@ -122,9 +138,11 @@ FROM range(1, 8) steps(k) LEFT JOIN ahead ON pages[:k] = range(1, k + 1)
 GROUP BY k"""
 
 
-def timed_path_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_path_funnel(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """How many users get to each step within an hour, with detours and across sessions."""
-    return funnels.timed_funnel(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return funnels.timed_funnel(read_actions(spark, data_dir), path)
 
 
 TIMED_PATH_FUNNEL_SQL = f"""
@@ -141,9 +159,11 @@ FROM range(1, 8) steps(k) LEFT JOIN attempts USING (k)
 GROUP BY k"""
 
 
-def path_dropoff_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_dropoff_destinations(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Where visitors go instead when they leave the path, step by step."""
-    return conversion.dropoff_destinations(read_actions(spark, data_dir), CHECKOUT_PATH)
+    return conversion.dropoff_destinations(read_actions(spark, data_dir), path)
 
 
 PATH_DROPOFF_DESTINATIONS_SQL = f"""

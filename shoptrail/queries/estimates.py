@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.operators import sampling, sketches
-from shoptrail.operators.page_path import CHECKOUT_PATH
+from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.sources.tables import read_actions
 from shoptrail.storage.scratch import scratch_location
 from shoptrail.storage.tables import VersionedTable
@@ -36,6 +36,8 @@ def heavy_products_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_products(read_actions(spark, data_dir))
 
 
-def page_conversion_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The checkout path's conversion rates, estimated from about a tenth of the sessions."""
-    return sampling.sampled_conversion(read_actions(spark, data_dir), CHECKOUT_PATH)
+def page_conversion_sampled(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
+    """A path's conversion rates, estimated from about a tenth of the sessions."""
+    return sampling.sampled_conversion(read_actions(spark, data_dir), path)

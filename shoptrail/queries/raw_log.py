@@ -2,6 +2,7 @@
 
 The table ``log_lines`` is an archive of the log's files. Where a job reads plain text files, the
 archive is first written back out as text and the job is run on that, as it would be in production.
+Malformed lines are counted and skipped; with ``strict``, the first one fails the job.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoptrail.jobs.report import analyse_log, run_report
 from shoptrail.operators import quality
 from shoptrail.operators.categories import CATEGORY_COLUMNS
+from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.operators.top_sessions import hot_category_top_sessions
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.action_table import ActionTable
@@ -25,10 +27,10 @@ def _text_files(spark: SparkSession, data_dir: str) -> str:
     return location
 
 
-def visit_log_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_log_load(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load the text log into the typed action table, setting malformed lines aside."""
     table = ActionTable(spark, scratch_location(spark))
-    table.load_lines(scan_lines(spark.read, _text_files(spark, data_dir)))
+    table.load_lines(scan_lines(spark.read, _text_files(spark, data_dir)), strict=strict)
     return table.actions().select(*ACTION_COLUMNS)
 
 
@@ -65,19 +67,21 @@ FROM (SELECT log_file, max(sec) OVER (PARTITION BY log_file ORDER BY line_no) -
 GROUP BY log_file"""
 
 
-def page_conversion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From the text log to the conversion rate of each step of the checkout path."""
-    report = analyse_log(spark, _text_files(spark, data_dir), analyses=["conversion"])
+def page_conversion_rate(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH, strict: bool = False
+) -> DataFrame:
+    """From the text log to the conversion rate of each step of a page path."""
+    report = analyse_log(spark, _text_files(spark, data_dir), path, ["conversion"], strict)
     return report.results["conversion"]
 
 
 PAGE_CONVERSION_RATE_SQL = f"SELECT * FROM {sql.conversion(sql.PARSED)}"
 
 
-def category_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_top10(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """From the text log to the ten hottest categories: by clicks, then orders, then payments."""
-    report = analyse_log(spark, _text_files(spark, data_dir), analyses=["categories"])
-    return report.results["categories"]
+    files = _text_files(spark, data_dir)
+    return analyse_log(spark, files, analyses=["categories"], strict=strict).results["categories"]
 
 
 CATEGORY_TOP10_SQL = f"""
@@ -85,9 +89,9 @@ SELECT rk, category_id, click_count, order_count, pay_count
 FROM {sql.ranked_categories(sql.PARSED)} WHERE rk <= 10"""
 
 
-def category_session_top10(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_session_top10(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """From the text log to the ten most active sessions in each of the ten hottest categories."""
-    log = read_log(spark, _text_files(spark, data_dir), [*CATEGORY_COLUMNS, "session_id"])
+    log = read_log(spark, _text_files(spark, data_dir), [*CATEGORY_COLUMNS, "session_id"], strict)
     return hot_category_top_sessions(log.actions)
 
 
@@ -96,9 +100,12 @@ WITH parsed AS {sql.PARSED}
 SELECT * FROM {sql.top_sessions("parsed", f"click_category_id IN {sql.hot_ids('parsed')}")}"""
 
 
-def clickstream_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def clickstream_report(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH, strict: bool = False
+) -> DataFrame:
     """Run and store the whole report, and return its three results as one long table."""
-    return run_report(spark, _text_files(spark, data_dir), scratch_location(spark)).combined()
+    files, output = _text_files(spark, data_dir), scratch_location(spark)
+    return run_report(spark, files, output, path, strict=strict).combined()
 
 
 CLICKSTREAM_REPORT_SQL = f"""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable, each_delivery
 from shoptrail.operators import quality
-from shoptrail.operators.page_path import CHECKOUT_PATH
+from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.action_table import ActionTable, new_actions
 from shoptrail.sources.tables import read_actions, read_table
@@ -86,10 +86,12 @@ SELECT category_id, {sql.COUNT_KINDS}, max(delivery_no) AS last_delivery_no
 FROM {sql.events("merged")} GROUP BY category_id"""
 
 
-def page_conversion_restate(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_conversion_restate(
+    spark: SparkSession, data_dir: str, path: PagePath = CHECKOUT_PATH
+) -> DataFrame:
     """Store the conversion counts, correct them for the late actions, and show old beside new."""
     actions = read_actions(spark, data_dir)
-    table = ConversionTable(spark, scratch_location(spark), CHECKOUT_PATH)
+    table = ConversionTable(spark, scratch_location(spark), path)
     table.initialize(actions)
     late = read_table(spark, data_dir, "late_actions")
     # The whole backlog is applied as one delivery, so the log is searched for neighbours once.

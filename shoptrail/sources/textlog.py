@@ -48,7 +48,7 @@ def scan_lines(
     """
     if named_by_folder:
         files = reader.schema("value STRING, log_file STRING").text(location)
-        name = F.coalesce("log_file", F.lit(""))
+        name = F.coalesce(F.url_decode("log_file"), F.lit(""))
     else:
         files, name = reader.text(location), F.col("_metadata.file_name")
     return files.select(name.alias("log_file"), F.col("value").alias("line"))
@@ -75,9 +75,13 @@ def restore_files(lines: DataFrame, location: str, named_by_folder: bool = False
     """Write an archive of log lines back out as plain text, in a folder that must be new.
 
     With ``named_by_folder``, the lines of each ``log_file`` go to a folder ``log_file=<name>``.
+    The name is URL-encoded, because not every file system takes every character.
     """
-    names = ["log_file"] if named_by_folder else []
-    lines.select(*names, "line").write.partitionBy(names).text(location)
+    if named_by_folder:
+        named = lines.select(F.url_encode("log_file").alias("log_file"), "line")
+        named.write.partitionBy("log_file").text(location)
+    else:
+        lines.select("line").write.text(location)
 
 
 def parse_lines(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -101,7 +101,7 @@ def _lines(rng):
         for name in ("user_id", "page_id", "click_category_id", "click_product_id", "city_id"):
             lines.append(log_line(good | {name: number}))
     rng.shuffle(lines)
-    files = ("a.log", "b c=%20/.log", "007")
+    files = ("a.log", "b c=%20/*é.log", "007")
     return [(files[i % 3], 1 + 400 * i, line) for i, line in enumerate(lines)]
 
 

@@ -71,6 +71,15 @@ def test_load_then_merge_then_query(spark, log, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 2), (2, 1)])
 
 
+def test_a_query_takes_its_own_options_and_no_others(spark, tmp_path):
+    write_table(tmp_path, "visit_actions", ROWS)
+    query = ("query", "target_flow_counts", "--tables", tmp_path)
+    assert run(*query, "--path", "2,1", "--output", tmp_path / "out") == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "out")), [("2->1", 1)])
+    with pytest.raises(SystemExit, match="takes no cutoff"):
+        run(*query, "--cutoff", "2025-06-01")
+
+
 def test_stream_and_query(spark, tmp_path, capsys):
     tables = tmp_path / "tables"
     write_table(tables, "visit_actions", ROWS)
