@@ -9,15 +9,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import sum_kinds
 from shoptrail.operators.categories import CATEGORY_COUNTS_SCHEMA, category_counts
-from shoptrail.operators.conversion import (
-    FLOW_COUNTS_SCHEMA,
+from shoptrail.operators.conversion import FLOW_COUNTS_SCHEMA, count_flows
+from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
+from shoptrail.operators.page_path import PagePath
+from shoptrail.operators.restatement import (
     compare_flow_counts,
-    count_flows,
     surrounding_actions,
     update_flow_counts,
 )
-from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
-from shoptrail.operators.page_path import PagePath
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import VersionedTable, pin_parameters
 
@@ -90,10 +89,7 @@ class ConversionTable(_DeliveredSnapshots):
         self._initial.publish(0, count_flows(page_moves(actions), self._path))
 
     def restate(self, counted: DataFrame, added: DataFrame, delivery_no: int) -> None:
-        """Correct the counts for actions ``added`` to the log ``counted`` so far.
-
-        Only the hours around the added actions are put in order again, not the whole log.
-        """
+        """Correct the counts for actions ``added`` to the log ``counted`` so far."""
         if not self._is_due(delivery_no):
             return
         added = materialize(added.select(*MOVE_COLUMNS))

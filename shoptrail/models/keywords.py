@@ -21,9 +21,11 @@ _FRAGMENT = "(?=(.{5}))"
 # A word has many fragments, so each gets a small vote. They decide when no word is known.
 _FRAGMENT_VOTE = 0.1
 
-# Each clue starts with this many sessions that behave like the whole shop's, so that one seen once
-# is not trusted like one seen often.
-_PRIOR_SESSIONS = 5
+# A whole phrase gains a vote for this many sessions, until its own record outweighs its words.
+_SESSIONS_PER_PHRASE_VOTE = 20
+
+# Added to a clue's number of sessions, so that one seen once is not trusted like one seen often.
+_DOUBT = 2
 
 
 def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
@@ -46,19 +48,20 @@ def keyword_examples(actions: DataFrame, cutoff: Cutoff) -> DataFrame:
 def _with_clues(keywords: DataFrame) -> DataFrame:
     """One row per clue in a keyword: the whole phrase, each word, each run of five characters."""
 
-    def clues(texts: Column, vote: float) -> Column:
+    def clues(texts: Column, kind: str) -> Column:
         return F.transform(
             F.array_distinct(texts),
-            lambda text: F.struct(text.alias("clue"), F.lit(vote).alias("vote")),
+            lambda text: F.struct(text.alias("clue"), F.lit(kind).alias("kind")),
         )
 
     words = F.regexp_extract_all(F.lower("search_keyword"), F.lit(_WORD))
     phrase = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
-    whole = clues(F.array_append("words", phrase), 1.0)
-    fragments = clues(F.regexp_extract_all(phrase, F.lit(_FRAGMENT)), _FRAGMENT_VOTE)
-    return keywords.withColumn("words", words).select(
-        *keywords.columns, F.inline(F.concat(whole, fragments))
+    all_clues = F.concat(
+        clues(F.array(phrase), "phrase"),
+        clues(F.col("words"), "word"),
+        clues(F.regexp_extract_all(phrase, F.lit(_FRAGMENT)), "fragment"),
     )
+    return keywords.withColumn("words", words).select(*keywords.columns, F.inline(all_clues))
 
 
 @dataclass(frozen=True)
@@ -77,16 +80,24 @@ class KeywordModel:
             best_of("category_id", count), F.max(count) / F.sum(count)
         ).first()
 
+        # The shop's commonest category has a head start of under one session, which decides ties.
         own_sessions = F.sum(F.when(F.col("category_id") == commonest, count).otherwise(0))
-        for_commonest = own_sessions + _PRIOR_SESSIONS * (share or 0.0)
+        for_commonest = own_sessions + (share or 0.0)
         rival = F.when(F.max(count) > for_commonest, best_of("category_id", count))
-        reliability = F.greatest(F.max(count), for_commonest) / (F.sum(count) + _PRIOR_SESSIONS)
+        reliability = F.greatest(F.max(count), for_commonest) / (F.sum(count) + _DOUBT)
+        votes = (
+            F.when(F.col("kind") == "phrase", 1 + F.sum(count) / _SESSIONS_PER_PHRASE_VOTE)
+            .when(F.col("kind") == "fragment", _FRAGMENT_VOTE)
+            .otherwise(1)
+        )
+        # Decimals add up to the same in any order, so close votes go the same way on every run.
+        strength = (votes * reliability**2).cast("decimal(18,7)")
         rules = (
             _with_clues(examples)
-            .groupBy("clue", "vote", "category_id")
+            .groupBy("clue", "kind", "category_id")
             .agg(F.sum(count).alias("sessions"))
-            .groupBy("clue", "vote")
-            .agg(rival.otherwise(commonest).alias("choice"), (reliability**2).alias("strength"))
+            .groupBy("clue", "kind")
+            .agg(rival.otherwise(commonest).alias("choice"), strength.alias("strength"))
         )
         return cls(rules, commonest)
 
@@ -94,9 +105,9 @@ class KeywordModel:
         """Add ``predicted_category_id``, chosen from ``search_keyword`` alone."""
         clues = _with_clues(searches.select("search_keyword").distinct())
         winners = (
-            skew_join(clues, self.rules, ["clue", "vote"])
+            skew_join(clues, self.rules, ["clue", "kind"])
             .groupBy("search_keyword", "choice")
-            .agg(F.sum((F.col("vote") * F.col("strength")).cast("decimal(8,7)")).alias("votes"))
+            .agg(F.sum("strength").alias("votes"))
             .groupBy("search_keyword")
             .agg(best_of("choice", F.col("votes")).alias("choice"))
         )

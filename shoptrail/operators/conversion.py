@@ -10,12 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import arrow_text, percent_text
-from shoptrail.functions.times import hour_text
-from shoptrail.operators.moves import MOVE_COLUMNS, move_counts, page_moves, with_page_count
+from shoptrail.operators.moves import move_counts, page_moves, with_page_count
 from shoptrail.operators.page_path import PagePath
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranking import top_per_group
-from shoptrail.storage.scratch import materialize
 
 FLOW_COUNTS_SCHEMA = "page_id BIGINT, flow STRING, flow_count BIGINT, page_count BIGINT"
 RATES_SCHEMA = "flow STRING, flow_count BIGINT, page_count BIGINT, rate DOUBLE, rate_text STRING"
@@ -110,75 +108,3 @@ def dropoff_destinations(actions: DataFrame, path: PagePath, n: int = 5) -> Data
         )
     )
     return top_per_group(dropoffs, ["page_id"], [F.desc("dropoff_count"), "destination"], n)
-
-
-def surrounding_actions(actions: DataFrame, added: DataFrame) -> DataFrame:
-    """The actions that ``added`` ones can land next to.
-
-    They lie in the same session, in an hour that gains an action or in the session's nearest
-    active hour on either side of it.
-    """
-    hour = hour_text().alias("hour")
-    touched = materialize(added.select("session_id", hour).distinct())
-    active = skew_join(
-        actions.select("session_id", hour),
-        touched.select("session_id").distinct(),
-        ["session_id"],
-        "semi",
-    )
-    neighbours = Window.partitionBy("session_id").orderBy("hour").rowsBetween(-1, 1)
-    needed = (
-        active.withColumn("touched", F.lit(False))
-        .unionByName(touched.withColumn("touched", F.lit(True)))
-        .groupBy("session_id", "hour")
-        .agg(F.bool_or("touched").alias("touched"))
-        .withColumn("needed", F.bool_or("touched").over(neighbours))
-        .where("needed")
-        .select("session_id", "hour")
-    )
-    steps = actions.select(*MOVE_COLUMNS, hour)
-    return skew_join(steps, materialize(needed), ["session_id", "hour"], "semi").drop("hour")
-
-
-def update_flow_counts(
-    counts: DataFrame, surrounding: DataFrame, added: DataFrame, path: PagePath
-) -> DataFrame:
-    """Stored flow ``counts`` after the ``added`` actions have joined their sessions.
-
-    ``surrounding`` is any part of the actions counted so far that includes the direct neighbours
-    of every added one. It is counted with and without the added actions, and the difference is
-    applied. The false moves across its gaps are the same on both sides and cancel.
-    """
-    old = materialize(surrounding.select(*MOVE_COLUMNS))
-    both_sides = old.withColumn("sign", F.explode(F.lit([-1, 1]))).unionByName(
-        added.select(*MOVE_COLUMNS, F.lit(1).alias("sign"))
-    )
-    sides = count_flows(page_moves(both_sides, key=["session_id", "sign"]), path, by=["sign"])
-    return (
-        sides.unionByName(counts.withColumn("sign", F.lit(1)))
-        .groupBy("page_id", "flow")
-        .agg(*sum_flow_counts(F.col("sign")))
-    )
-
-
-def compare_flow_counts(old: DataFrame, new: DataFrame) -> DataFrame:
-    """The new counts and rate beside the old ones, for every flow that occurs in either."""
-    old = old.select(
-        "flow",
-        F.col("flow_count").alias("old_flow_count"),
-        F.col("page_count").alias("old_page_count"),
-    )
-    return (
-        new.join(old, "flow", "full")
-        .fillna(0)
-        .where(F.col("flow_count") + F.col("old_flow_count") > 0)
-        .select(
-            "flow",
-            "flow_count",
-            "page_count",
-            F.try_divide("flow_count", "page_count").alias("rate"),
-            "old_flow_count",
-            "old_page_count",
-            F.try_divide("old_flow_count", "old_page_count").alias("old_rate"),
-        )
-    )

@@ -94,54 +94,65 @@ def frequent_category_sequences(
 ) -> DataFrame:
     """The sequences of two to ``max_length`` different categories that enough sessions click.
 
-    A session keeps one row per frequent sequence that it contains, with the earliest time at which
-    the sequence is complete. Any frequent category whose last click comes later extends it. So the
-    work for a session is bound by the number of frequent patterns, not by its number of clicks.
+    A session keeps one row per frequent sequence that it contains, as a ``stem`` and a last
+    ``category``, with the earliest time at which it is complete. So the work for a session is
+    bound by the number of frequent patterns, not by its number of clicks.
     """
-    key = ["session_id", "category"]
+    key, pattern = [*SESSION, "category"], ["stem", "category"]
     clicks = actions.where(is_click()).select(
-        "session_id", F.col("click_category_id").alias("category"), "action_time"
+        *SESSION, F.col("click_category_id").alias("category"), "action_time"
     )
     spans = materialize(
         clicks.groupBy(key).agg(
-            F.min("action_time").alias("action_time"), F.max("action_time").alias("last_click")
+            F.array().cast("array<bigint>").alias("stem"),
+            F.min("action_time").alias("action_time"),
+            F.max("action_time").alias("last_click"),
         )
     )
-    reach = spans.rollup("category").agg(F.count_distinct("session_id").alias("session_count"))
-    reach, sessions = materialize_with(reach, F.coalesce(F.max("session_count"), F.lit(0)))
-    is_frequent = F.col("session_count") >= support.min_count(sessions)
-
-    frequent = reach.dropna().where(is_frequent).withColumn("sequence", F.array("category"))
-    spans = skew_join(spans, frequent.select("category", "sequence"), ["category"])
-    matches = spans.select("session_id", "sequence", "action_time")
-    levels = []
+    sessions = spans.select(*SESSION).distinct().count()
+
+    def frequent_among(candidates: DataFrame) -> tuple[DataFrame, int]:
+        counts = candidates.groupBy(pattern).agg(F.count("*").alias("session_count"))
+        is_frequent = F.col("session_count") >= support.min_count(sessions)
+        return materialize_with(counts.where(is_frequent), F.count("*"))
+
+    frequent, _ = frequent_among(spans)
+    matches, levels = skew_join(spans, frequent, pattern, "semi"), []
     for length in range(2, max_length + 1):
-        extended = (
-            skew_join(matches, spans.select(*key, "last_click"), ["session_id"])
-            .where(F.col("last_click") > F.col("action_time"))
-            .where(~F.array_contains("sequence", F.col("category")))
-            .withColumn("sequence", F.array_append("sequence", F.col("category")))
-            .drop("last_click")
-        )
-        # A sequence can only be frequent if it still is without its first category.
-        candidates = skew_join(
-            extended.withColumn("tail", F.slice("sequence", 2, length)),
-            frequent.select(F.col("sequence").alias("tail")),
-            ["tail"],
-            "semi",
-        ).drop("tail")
-        counts = candidates.groupBy("sequence").agg(F.count("*").alias("session_count"))
-        frequent, found = materialize_with(counts.where(is_frequent), F.count("*"))
+        candidates = _extend_sequences(matches)
+        frequent, found = frequent_among(candidates)
         levels.append(frequent)
         if not found or length == max_length:
             break
-        kept = materialize(skew_join(extended, frequent, ["sequence"], "semi"))
+        kept = materialize(skew_join(candidates, frequent, pattern, "semi"))
         completed = as_of(kept, clicks, key, forward=True, strict=True)
-        matches = materialize(completed.select("session_id", "sequence", "match.action_time"))
+        matches = materialize(completed.select(*key, "stem", "match.action_time", "last_click"))
 
+    sequence = F.array_append("stem", F.col("category"))
     return reduce(DataFrame.union, levels).select(
-        arrow_text(F.col("sequence").cast("array<string>")).alias("category_sequence"),
-        F.size("sequence").alias("sequence_length"),
+        arrow_text(sequence.cast("array<string>")).alias("category_sequence"),
+        F.size(sequence).alias("sequence_length"),
         "session_count",
         (F.col("session_count") / sessions).alias("support"),
     )
+
+
+def _extend_sequences(matches: DataFrame) -> DataFrame:
+    """Lengthen a session's sequences by the categories that it still clicks after them.
+
+    If ``stem, a, b`` is frequent then so is ``stem, b``. So a sequence need only meet the frequent
+    ones with the same stem (Zaki, "SPADE", 2001), which also spreads a wide session over tasks.
+    """
+    endings = matches.select(*SESSION, "stem", F.col("category").alias("ending"), "last_click")
+    return (
+        skew_join(matches.drop("last_click"), endings, [*SESSION, "stem"])
+        .where(F.col("ending") != F.col("category"))
+        .where(F.col("last_click") > F.col("action_time"))
+        .select(
+            *SESSION,
+            F.array_append("stem", F.col("category")).alias("stem"),
+            F.col("ending").alias("category"),
+            "action_time",
+            "last_click",
+        )
+    )

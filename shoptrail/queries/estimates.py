@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.jobs.active_users import ActiveUsersTable
 from shoptrail.operators import sampling, sketches
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.sources.tables import read_actions
 from shoptrail.storage.scratch import scratch_location
-from shoptrail.storage.tables import VersionedTable
 
 
 def category_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,9 +21,9 @@ def category_audience_overlap_approx(spark: SparkSession, data_dir: str) -> Data
 
 def rolling_active_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a small summary per day, and estimate 1, 7 and 28-day active users from those alone."""
-    summaries = VersionedTable(spark, scratch_location(spark), sketches.DAILY_SKETCH_SCHEMA)
-    summaries.publish(0, sketches.daily_sketches(read_actions(spark, data_dir)))
-    return sketches.rolling_active_users(summaries.history())
+    table = ActiveUsersTable(spark, scratch_location(spark))
+    table.add(read_actions(spark, data_dir), batch_no=0)
+    return table.estimates()
 
 
 def session_duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import day_text
-from shoptrail.operators.conversion import FLOW_COUNTS_SCHEMA, formatted_rates, update_flow_counts
+from shoptrail.operators.conversion import FLOW_COUNTS_SCHEMA, formatted_rates
 from shoptrail.operators.moves import MOVE_COLUMNS
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
+from shoptrail.operators.restatement import update_flow_counts
 from shoptrail.plans.joins import skew_join
 from shoptrail.storage.days import LOG_DAY, UNDATED, log_day, on_days
 from shoptrail.storage.tables import VersionedTable

@@ -5,12 +5,13 @@ from itertools import combinations
 
 import pytest
 
+from shoptrail.jobs.active_users import ActiveUsersTable
 from shoptrail.operators.page_path import PagePath
 from shoptrail.operators.sampling import sampled_conversion
 from shoptrail.queries import estimates
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.visitors import SESSION_SUMMARY_SQL
-from tests.helpers import frame, run_sql, walk
+from tests.helpers import action, assert_rows, frame, run_sql, walk
 
 
 @pytest.fixture(params=["odd_tables", "large_tables"])
@@ -66,6 +67,14 @@ def test_rolling_active_users(spark, tables):
     }
 
 
+def test_a_late_batch_adds_its_actions_once_and_only_its_new_users(spark, tmp_path):
+    table = ActiveUsersTable(spark, str(tmp_path))
+    table.add(frame(spark, [action(user_id=1), action(user_id=2, time=7 * 86400)]), 0)
+    for _ in range(2):
+        table.add(frame(spark, [action(user_id=1), action(user_id=3)]), 1)
+    assert_rows(table.estimates(), [("2025-06-01", 3, 2, 2, 2), ("2025-06-08", 1, 1, 1, 3)])
+
+
 def test_duration_quantiles(spark, tables):
     durations = dict(
         run_sql(

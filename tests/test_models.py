@@ -9,12 +9,23 @@ import pytest
 from shoptrail.models import forecast, keywords, next_page, payment, recommendations, returning
 from shoptrail.models.anomalies import score_sessions
 from shoptrail.models.holdout import Cutoff
+from shoptrail.models.store import load_model, save_model
+from shoptrail.plans.hot_keys import HOT_KEY_ROWS
 from shoptrail.queries import predictions
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.live import STREAM_ROBOT_ALERTS_SQL
 from shoptrail.sources.tables import read_actions
 from tests import odd_shop
-from tests.helpers import action, area_under_roc, assert_rows, frame, grouped, run_sql, walk
+from tests.helpers import (
+    action,
+    area_under_roc,
+    assert_rows,
+    frame,
+    grouped,
+    run_sql,
+    settings,
+    walk,
+)
 
 CUTOFF = f"'{predictions.CUTOFF.day} 00:00:00'"
 ODD_CUTOFF = Cutoff(date(2025, 6, 10))
@@ -105,11 +116,19 @@ def test_a_misspelt_keyword_is_recognised_by_its_fragments(spark):
     assert_rows(result, [(" TEAPOTS!", 1, 1, 1), ("???", 1, 2, 0)])
 
 
-def test_one_session_cannot_teach_a_keyword_by_repeating_it(spark):
-    def search(session, category, time):
-        typed = action(session, 1, time, search_keyword="teapot")
-        return [typed, action(session, 1, time + 1, click_category_id=category)]
+def search(session, category, time, keyword="teapot"):
+    typed = action(session, 1, time, search_keyword=keyword)
+    return [typed, action(session, 1, time + 1, click_category_id=category)]
+
 
+def test_a_well_known_phrase_outweighs_its_words(spark):
+    rows = search("later", 3, LATER, "tea towel")
+    for keyword, category, sessions in [("tea", 1, 400), ("towel", 1, 400), ("tea towel", 3, 40)]:
+        rows += [r for n in range(sessions) for r in search(f"{keyword}{n}", category, 0, keyword)]
+    assert_rows(keywords.backtest(frame(spark, rows), ODD_CUTOFF), [("tea towel", 1, 3, 1)])
+
+
+def test_one_session_cannot_teach_a_keyword_by_repeating_it(spark):
     rows = search("a", 1, 0) + search("b", 1, 0) + search("script", 2, 0) * 50
     result = keywords.backtest(frame(spark, rows + search("c", 1, LATER)), ODD_CUTOFF)
     assert_rows(result, [("teapot", 1, 1, 1)])
@@ -197,6 +216,28 @@ def test_later_actions_change_no_prediction(spark, model, key, prediction):
     assert {name: after[name] for name in before} == before
 
 
+@pytest.mark.parametrize(
+    ("model_type", "examples_of", "apply"),
+    [
+        (payment.PaymentModel, payment.session_openings, payment.PaymentModel.score),
+        (next_page.NextPageModel, next_page.page_cases, next_page.NextPageModel.predict),
+    ],
+)
+def test_a_stored_model_predicts_the_same(spark, tmp_path, model_type, examples_of, apply):
+    examples = examples_of(frame(spark, odd_shop.actions()), ODD_CUTOFF)
+    model = model_type.fit(examples)
+    save_model(spark, model, str(tmp_path))
+    stored = load_model(spark, model_type, str(tmp_path))
+    assert_rows(apply(stored, examples), apply(model, examples))
+
+
+def test_anomaly_scores_do_not_depend_on_which_sessions_are_hot(spark):
+    actions = frame(spark, odd_shop.actions())
+    expected = score_sessions(actions).collect()
+    with settings(spark, {HOT_KEY_ROWS: 20}):
+        assert_rows(score_sessions(actions), expected)
+
+
 @pytest.mark.parametrize("tables", ["odd_tables", "medium_tables"])
 def test_segments_are_settled_and_no_worse_than_favourite_categories(spark, request, tables):
     tables = request.getfixturevalue(tables)

@@ -7,7 +7,7 @@ from itertools import combinations
 from shoptrail.operators.baskets import product_pairs
 from shoptrail.operators.funnels import strict_funnel, timed_funnel
 from shoptrail.operators.page_path import PagePath
-from shoptrail.operators.sequences import frequent_page_paths
+from shoptrail.operators.sequences import frequent_category_sequences, frequent_page_paths
 from shoptrail.operators.support import Support
 from tests.helpers import action, assert_rows, frame, walk
 
@@ -53,6 +53,27 @@ def test_a_path_is_found_wherever_it_lies_in_a_long_session(spark):
     assert_rows(result.select("path", "session_count"), [(part, 3) for part in parts])
 
 
+def test_sessions_that_go_in_circles_count_once_for_every_length(spark):
+    rows = walk("a", [3] * 21) + walk("b", [3] * 19) + [action("copies", 3)] * 1500
+    result = frequent_page_paths(frame(spark, rows), Support(0.0, at_least=2))
+    expected = [(length, 3 if length <= 19 else 2) for length in range(2, 22)]
+    assert_rows(result.select("path_length", "session_count"), expected)
+
+
+def test_a_session_that_clicks_everything_adds_one_to_the_sequences_of_the_others(spark):
+    def browse(session, categories):
+        return [action(session, time=no, click_category_id=c) for no, c in enumerate(categories)]
+
+    tours = [range(first, first + 4) for first in range(0, 200, 4)]
+    rows = [row for no, tour in enumerate(tours) for row in browse(str(no), tour)]
+    rows += browse("crawler", [*reversed(range(200))] * 4)
+    result = frequent_category_sequences(frame(spark, rows), Support(0.0, at_least=2))
+    parts = [part for tour in tours for n in (2, 3, 4) for part in combinations(map(str, tour), n)]
+    assert_rows(
+        result.select("category_sequence", "session_count"), [("->".join(p), 2) for p in parts]
+    )
+
+
 def test_strict_funnel_counts_every_start_among_copies(spark):
     rows = [action("a", 3, 3599)] * 5 + [action("a", 4, 3600)] + walk("b", [3, 4])
     assert_rows(
