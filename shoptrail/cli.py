@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.jobs.refresh import refresh_results
 from shoptrail.jobs.report import ANALYSES, Report, analyse_log, run_report
 from shoptrail.models.holdout import Cutoff
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
@@ -46,13 +47,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _show_report(report: Report) -> None:
-    print(f"read {report.line_count} lines, skipped {report.skipped_count} malformed")
-    for name, result in report.results.items():
+def _show_all(results: dict[str, DataFrame]) -> None:
+    for name, result in results.items():
         print(name)
         _show(result.orderBy(result.columns[:2]))
 
 
+def _show_report(report: Report) -> None:
+    print(f"read {report.line_count} lines, skipped {report.skipped_count} malformed")
+    _show_all(report.results)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write hot categories, their top sessions and page conversion for a text log."""
     _show_report(
@@ -86,6 +91,11 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"delivery {args.number} {'is' if merged else 'was already'} merged")
 
 
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Update stored category counts, conversion and active users from the action table."""
+    _show_all(refresh_results(spark, ActionTable(spark, args.table), args.output, args.path))
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a stored result current with the files that arrive in a folder."""
     job_type, watch = _STREAM_JOBS[args.job]
@@ -123,12 +133,13 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, log=log, table=table)
     command("rejects", _rejects, log=log, output="new folder for the rejected lines")
     merge = command("merge", _merge, delivery="Parquet files of the delivery", table=table)
+    refresh = command("refresh", _refresh, table=table, output="folder for the results")
     stream = command("stream", _stream, input="folder to watch", output="the job's own folder")
     query = command("query", _query, tables="folder with the shop's tables")
 
     for sub in (report, conversion, load, query):
         sub.add_argument("--strict", action="store_true", help="fail on the first malformed line")
-    for sub in (report, conversion, stream, query):
+    for sub in (report, conversion, refresh, stream, query):
         sub.add_argument(
             "--path", type=PagePath.parse, default=CHECKOUT_PATH, help="page ids, as in 1,2,3"
         )

@@ -109,8 +109,9 @@ def analyse_log(
 
     results = {}
     if "categories" in analyses or "sessions" in analyses:
-        results["categories"] = materialize(top_categories(log.actions, n))
+        results["categories"] = top_categories(log.actions, n)
     if "sessions" in analyses:
+        results["categories"] = materialize(results["categories"])
         clicks = hot_category_clicks(log.actions, clicked(results["categories"]), n)
         results["sessions"] = top_sessions(clicks, n)
     if "conversion" in analyses:

@@ -86,6 +86,14 @@ class ActionTable:
         """All actions, with the ``log_file`` or ``delivery_no`` that brought them, if any."""
         return self._stored().select(*ACTION_COLUMNS, "log_file", "delivery_no")
 
+    def numbers(self) -> list[int]:
+        """The numbers of all finished loads and deliveries, in ascending order."""
+        return sorted(self._loads.versions() + self._deliveries.versions())
+
+    def numbered_actions(self) -> DataFrame:
+        """All actions, with the ``number`` of the load or delivery that brought them."""
+        return self._stored().select(*ACTION_COLUMNS, F.col(VERSION).alias("number"))
+
     def quarantine(self) -> DataFrame:
         """The malformed lines, unchanged, with the load and file they came from and the reason."""
         rejects = self._loads.history().where(F.col("part") == _QUARANTINE)

@@ -71,6 +71,13 @@ def test_load_then_merge_then_query(spark, log, tmp_path, capsys):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(1, 2), (2, 1)])
 
 
+def test_refresh_prints_the_results_of_what_was_loaded(log, tmp_path, capsys):
+    table = tmp_path / "actions"
+    assert run("load", "--log", log, "--table", table, "--number", 1) == 0
+    assert run("refresh", "--table", table, "--output", tmp_path / "results", "--path", "1,2") == 0
+    assert "50.00%" in capsys.readouterr().out
+
+
 def test_a_query_takes_its_own_options_and_no_others(spark, tmp_path):
     write_table(tmp_path, "visit_actions", ROWS)
     query = ("query", "target_flow_counts", "--tables", tmp_path)
