@@ -51,52 +51,34 @@ def audit_ids(
 ) -> DataFrame:
     """Logged ids that a lookup lacks, and products clicked under a category that is not theirs.
 
-    The distinct ids are checked first. The log is then joined only with the bad ones, which are
-    few, rather than with the whole catalog.
+    The catalog is large, so the distinct product ids are checked first. The log is then joined
+    only with the bad ones, which are few.
     """
 
-    def mention(lookup: str, logged_id: str, category: Column) -> Column:
-        return F.struct(
-            F.lit(lookup).alias("lookup"),
-            F.col(logged_id).alias("id"),
-            category.alias("logged_under"),
-        )
-
-    def known(table: DataFrame, lookup: str, filed_under: Column) -> DataFrame:
-        return table.select(F.lit(lookup), f"{lookup}_id", filed_under.cast("bigint")).toDF(
-            "lookup", "id", "filed_under"
-        )
-
-    anywhere = F.lit(NO_ID).cast("bigint")
-    mentioned = F.array(
-        mention("city", "city_id", anywhere),
-        mention("category", "click_category_id", anywhere),
-        mention("product", "click_product_id", F.col("click_category_id")),
-    )
-    mentions = actions.select("session_id", F.inline(mentioned)).where(F.col("id") != NO_ID)
-    catalog = (
-        known(cities, "city", anywhere)
-        .union(known(categories, "category", anywhere))
-        .union(known(products, "product", F.col("category_id")))
-        .distinct()
-        .withColumn("found", F.lit(True))
-    )
+    def unknown(problem: str, column: str, known: DataFrame) -> DataFrame:
+        logged = actions.where(F.col(column) != NO_ID).select("session_id", column)
+        missing = skew_join(logged, known.toDF(column), [column], "anti")
+        return missing.select(F.lit(problem), column, "session_id")
 
-    key = ["lookup", "id", "logged_under"]
-    misfiled = (F.col("logged_under") != NO_ID) & (F.col("logged_under") != F.col("filed_under"))
-    problem = F.when(F.col("found").isNull(), F.concat(F.lit("unknown_"), "lookup")).when(
-        misfiled, "category_mismatch"
+    product, category = F.col("click_product_id"), F.col("click_category_id")
+    problem = F.when(F.col("product_id").isNull(), "unknown_product").when(
+        is_click() & (category != F.col("category_id")), "category_mismatch"
     )
-    faults = (
-        mentions.select(key)
+    catalog = products.select("product_id", "category_id").distinct()
+    with_product = actions.where(product != NO_ID)
+    faults = materialize(
+        with_product.select(product, category)
         .distinct()
-        .join(catalog, ["lookup", "id"], "left")
-        .select(*key, problem.alias("problem"))
+        .join(catalog, product == F.col("product_id"), "left")
+        .select(product, category, problem.alias("problem"))
         .where(F.col("problem").isNotNull())
     )
     return (
-        skew_join(mentions, materialize(faults), key)
-        .groupBy("problem", F.col("id").alias("bad_id"))
+        skew_join(with_product, faults, ["click_product_id", "click_category_id"])
+        .select("problem", product.alias("bad_id"), "session_id")
+        .union(unknown("unknown_city", "city_id", cities.select("city_id")))
+        .union(unknown("unknown_category", "click_category_id", categories.select("category_id")))
+        .groupBy("problem", "bad_id")
         .agg(F.count("*").alias("row_count"), F.count_distinct("session_id").alias("session_count"))
     )
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shoptrail.plans.hot_keys import Transform, by_key_size
+from shoptrail.plans.hot_keys import Transform, by_key_size, shuffle_tasks
 from shoptrail.plans.ranges import (
     SERIAL,
     overlapping_stretches,
@@ -60,6 +60,7 @@ def with_following(
         return per_key(
             with_rank(chosen(part), key, order, tasks)
             .withColumn("_stretch", stretches)
+            .repartition(shuffle_tasks(part), "_stretch", *key)
             .withColumns(leads(Window.partitionBy("_stretch", *key).orderBy(RANK)))
             .where(F.col("_stretch") == own)
             .drop("_stretch")
