@@ -1,4 +1,4 @@
-"""Splitting the log in time, so that a model is judged on days that it has not seen."""
+"""Splitting the log in time, so that a model is checked on days that it has not seen."""
 
 from __future__ import annotations
 
