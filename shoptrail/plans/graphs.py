@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins. Every sweep is stored, which cuts its lineage."""
+"""Graph algorithms as repeated joins. Each sweep is stored in place of the one before it."""
 
 from itertools import count
 
@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import skew_join
-from shoptrail.storage.scratch import materialize_with
+from shoptrail.storage.scratch import Sweeps
 
 
 def ancestors(links: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def ancestors(links: DataFrame) -> DataFrame:
     nodes = links.select("node", F.col("node").alias("ancestor"), F.lit(0).alias("distance"))
     parents = links.select("node", F.col("parent").alias("ancestor"), F.lit(1).alias("distance"))
     routes = nodes.unionByName(parents.join(nodes, "ancestor", "semi"))
-    span = 1
+    sweeps, span = Sweeps(), 1
     while True:
         shortest = routes.groupBy("node", "ancestor").agg(F.min("distance").alias("distance"))
         at_limit = F.col("distance") == span
-        known, unfinished = materialize_with(shortest, F.count_if(at_limit))
+        known, unfinished = sweeps.keep_with(shortest, F.count_if(at_limit))
         if not unfinished:
             return known.drop("distance")
         farthest = known.where(at_limit).select("node", F.col("ancestor").alias("via"))
@@ -41,6 +41,7 @@ def hop_depths(links: DataFrame, starts: DataFrame) -> DataFrame:
     """
     no_node = F.lit(None).cast(links.schema["source"].dataType)
     reached = starts.select("node", F.lit(0).alias("depth"), no_node.alias("via"))
+    sweeps = Sweeps()
     for depth in count(1):
         frontier = reached.where(F.col("depth") == depth - 1).select(F.col("node").alias("source"))
         arrivals = skew_join(links, frontier, ["source"], "semi").select(
@@ -51,7 +52,7 @@ def hop_depths(links: DataFrame, starts: DataFrame) -> DataFrame:
         )
         best = F.min(F.struct("depth", -F.col("weight"), "via")).alias("best")
         routes = reached.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(best)
-        reached, new_nodes = materialize_with(
+        reached, new_nodes = sweeps.keep_with(
             routes.select("node", "best.depth", "best.via"), F.count_if(F.col("depth") == depth)
         )
         if not new_nodes:
@@ -68,9 +69,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.where(F.col("a") != F.col("b")).select(
         F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low")
     )
-    edges, moved = materialize_with(edges.distinct(), F.count("*"))
+    sweeps = Sweeps()
+    edges, moved = sweeps.keep_with(edges.distinct(), F.count("*"))
     while moved:
-        edges, moved = materialize_with(_small_star(_large_star(edges)), F.count_if("moved"))
+        edges, moved = sweeps.keep_with(_small_star(_large_star(edges)), F.count_if("moved"))
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

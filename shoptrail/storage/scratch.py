@@ -6,8 +6,10 @@ newly made subfolder, and only those subfolders are ever removed.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
+from collections.abc import Callable
 from contextvars import ContextVar
 from typing import Any
 
@@ -28,21 +30,30 @@ def shared_location(spark: SparkSession) -> str:
         return location
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="shoptrail-"))
-    return context.getCheckpointDir()
+    return _local_folder().name
+
+
+@functools.cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """The stand-in for a shared folder on one machine. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="shoptrail-", ignore_cleanup_errors=True)
 
 
 class ScratchFolder(Folder):
     """A new, empty folder that lasts until the application ends or its ``with`` block does.
 
-    Within the block, :func:`materialize` stores its results here. A long-running application
-    wraps each unit of work in one, so that intermediate results do not pile up.
+    Within the block, :func:`materialize` stores its results here, and further scratch folders are
+    made inside this one. A long-running application wraps each unit of work in a block, so that
+    intermediate results do not pile up.
     """
 
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_location(spark)}/shoptrail-{uuid.uuid4().hex}")
+        outer = _open_folder.get()
+        parent = outer.location if outer else shared_location(spark)
+        super().__init__(spark, f"{parent}/shoptrail-{uuid.uuid4().hex}")
         self.make()
-        self._fs.deleteOnExit(self._path)
+        if not outer:
+            self._fs.deleteOnExit(self._path)
 
     def __enter__(self) -> ScratchFolder:
         self._token = _open_folder.set(self)
@@ -50,6 +61,10 @@ class ScratchFolder(Folder):
 
     def __exit__(self, *error: object) -> None:
         _open_folder.reset(self._token)
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove this folder with all that was stored in it."""
         self._fs.cancelDeleteOnExit(self._path)
         self._fs.delete(self._path, True)
 
@@ -74,8 +89,42 @@ def materialize(rows: DataFrame) -> DataFrame:
     return (_open_folder.get() or ScratchFolder(rows.sparkSession)).keep(rows)
 
 
-def materialize_with(rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+def materialize_with(
+    rows: DataFrame, aggregate: Column, keep: Callable[[DataFrame], DataFrame] = materialize
+) -> tuple[DataFrame, Any]:
     """:func:`materialize` the rows and work out one aggregate over them in the same pass."""
     observation = Observation()
-    stored = materialize(rows.observe(observation, aggregate.alias("value")))
+    stored = keep(rows.observe(observation, aggregate.alias("value")))
     return stored, observation.get["value"]
+
+
+def result_only(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the result of ``compute`` and free everything that it stored on the way."""
+    home = _open_folder.get() or ScratchFolder(spark)
+    with ScratchFolder(spark):
+        return home.keep(compute())
+
+
+class Sweeps:
+    """The state of an iteration. Storing a sweep frees the one before it."""
+
+    def __init__(self) -> None:
+        self._folder: ScratchFolder | None = None
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Store the next sweep, which may read the last one."""
+        return self.keep_only(rows.sparkSession, lambda: rows)
+
+    def keep_only(self, spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+        """:meth:`keep` the result of ``compute`` and free everything that it stored on the way."""
+        folder = ScratchFolder(spark)
+        with ScratchFolder(spark):
+            stored = folder.keep(compute())
+        if self._folder:
+            self._folder.remove()
+        self._folder = folder
+        return stored
+
+    def keep_with(self, rows: DataFrame, aggregate: Column) -> tuple[DataFrame, Any]:
+        """:meth:`keep` the sweep and work out one aggregate over it in the same pass."""
+        return materialize_with(rows, aggregate, self.keep)
