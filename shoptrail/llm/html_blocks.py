@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from html.parser import HTMLParser
+from itertools import pairwise
 from typing import NamedTuple
 
 # Elements of HTML by their part in a page's text.
@@ -16,7 +17,7 @@ _UNSEEN = frozenset(
     "textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PARTS_OF_TEXT = _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+_WITHIN_CONTAINER = _INLINE | _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
 _CLOSED_BY_THEIR_LIKE = frozenset("a dd dt li p td th tr".split())
 _PERIPHERAL = frozenset("aside dialog footer form menu nav".split())
 
@@ -39,6 +40,7 @@ class Block(NamedTuple):
     text: str
     words: int
     link_density: float
+    # The level of the heading that it is, or 0.
     heading: int
     # Whether it lies in an element that is marked as the article, or as something around it.
     in_content: int
@@ -47,6 +49,8 @@ class Block(NamedTuple):
     page_has_content: int
     # The unlinked words beside it in its container, against those of the page's best container.
     container_share: float
+    # Whether its container has a top-level heading, or the first text after one.
+    under_title: int
 
 
 class _Place(NamedTuple):
@@ -54,11 +58,13 @@ class _Place(NamedTuple):
 
     tag: str = ""
     container: int = 0
+    # The container's own container and its name, which tell siblings of one kind.
+    kind: tuple = ()
     unseen: bool = False
     link: bool = False
-    heading: bool = False
+    heading: int = 0
     content: bool = False
-    periphery: bool = False
+    periphery: int = 0
 
 
 def text_blocks(html: str) -> list[Block]:
@@ -73,24 +79,40 @@ def text_blocks(html: str) -> list[Block]:
     reader.feed(html[:opened] if cut_off else html)
     reader.close()
 
-    weights = Counter()
-    for text, linked, place in reader.runs:
-        if not place.periphery:
-            weights[place.container] += len(text) * (1 - linked)
+    runs, containers = reader.runs, _containers([place for _, _, place in reader.runs])
+    # Some sites wrap the whole page in a form or the like. What is around the article too is moot.
+    wrappers = min((place.periphery for _, _, place in runs if place.content), default=0)
+    outside = [place.periphery > wrappers for _, _, place in runs]
+    marked = any(place.content for _, _, place in runs)
+    weights, titled = Counter(), set()
+    for n, (words, linked, place) in enumerate(runs):
+        if not outside[n]:
+            weights[containers[n]] += len(words) * (1 - linked)
+            titled.update(containers[n : n + 2] if place.heading == 1 else ())
     best = max(weights.values(), default=0) or 1
-    marked = any(place.content and not place.periphery for _, _, place in reader.runs)
     return [
         Block(
             " ".join(words),
             len(words),
             linked,
-            *map(int, (place.heading, place.content, place.periphery, marked)),
-            weights[place.container] / best,
+            *map(int, (place.heading, place.content, peripheral, marked)),
+            weights[container] / best,
+            int(container in titled),
         )
-        for words, linked, place in reader.runs
+        for (words, linked, place), container, peripheral in zip(runs, containers, outside)
     ]
 
 
+def _containers(places: list[_Place]) -> list[int]:
+    """Each block's container. Like siblings in a row with one block each count as paragraphs."""
+    blocks = Counter(place.container for place in places)
+    numbers = [place.container for place in places]
+    for n, (before, place) in enumerate(pairwise(places)):
+        if before.kind == place.kind and blocks[before.container] == blocks[place.container] == 1:
+            numbers[n + 1] = numbers[n]
+    return numbers
+
+
 class _Reader(HTMLParser):
     """Gathers ``runs`` of words, with the share of them that is linked and their place."""
 
@@ -151,14 +173,15 @@ class _Reader(HTMLParser):
         is_header = (tag == "header" or "header" in names) and not outer.content
         is_peripheral = tag in _PERIPHERAL or is_header or bool(names & _PERIPHERAL_NAMES)
         self._containers += 1
+        own_container = self._containers, (outer.container, tag, attrs.get("class"))
         return _Place(
             tag,
-            outer.container if tag in _INLINE or tag in _PARTS_OF_TEXT else self._containers,
+            *((outer.container, outer.kind) if tag in _WITHIN_CONTAINER else own_container),
             outer.unseen or tag in _UNSEEN or bool(hidden),
             outer.link or (tag == "a" and "href" in attrs),
-            outer.heading or tag in _HEADINGS,
-            outer.content or is_article or bool(names & _CONTENT_NAMES),
-            (outer.periphery or is_peripheral) and tag != "main",
+            int(tag[1]) if tag in _HEADINGS else outer.heading,
+            outer.content or (not is_peripheral and (is_article or bool(names & _CONTENT_NAMES))),
+            outer.periphery + is_peripheral,
         )
 
     def _end_block(self) -> None:

@@ -21,7 +21,7 @@ _MARKS = {
 _SEMANTIC, _NAMED, _PLAIN = range(3)
 
 
-def example_pages(count: int = 240, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 300, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, a block per line."""
     lots = random.Random(seed)
     return [_Page(lots, number % 3).labelled() for number in range(count)]
@@ -32,42 +32,55 @@ class _Page:
         self._lots, self._style, self._main = lots, style, []
 
     def labelled(self) -> tuple[str, str]:
-        comment = lambda: f"<div><b>{self._words(1, 2)}</b><p>{self._words(3, 45)}</p></div>"
         before = {
-            "header": f"<div>{self._words(1, 8)}</div>",
+            "header": self._lots.choice(["<h1>{}</h1>", "{}"]).format(self._words(1, 6)),
             "menu": self._links(1, 2),
-            "notice": f"<p>{self._words(10, 30)} {self._link(1, 2)}</p>",
+            "notice": f"<p>{self._words(10, 45)} {self._link(1, 2)}</p>",
             "advert": self._words(3, 25),
         }
         after = {
             "links": f"<h3>{self._words(1, 3)}</h3>{self._links(3, 9)}",
-            "comments": "".join(comment() for _ in range(self._lots.randint(1, 4))),
-            "sidebar": f"<h3>{self._words(1, 3)}</h3><p>{self._words(5, 30)}</p>{self._links(1, 4)}",
-            "footer": f"<p>{self._words(3, 20)} {self._link(1, 2)}</p>",
+            "comments": self._comments(),
+            "sidebar": f"<p>{self._words(5, 70)}</p>{self._links(1, 4)}",
+            "footer": f"<p>{self._words(3, 50)} {self._link(1, 2)}</p>",
         }
         body = self._some(before) + self._part("article", self._article()) + self._some(after)
         return f"<html><body>{body}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
-        blocks = [self._block("h1", 1, 12)]
-        # Without any marks, only an article of some length stands out from its surroundings.
-        for _ in range(self._lots.randint(4 if self._style == _PLAIN else 1, 10)):
-            lot = self._lots.random()
-            if lot < 0.1:
+        lots, is_marked = self._lots, self._style != _PLAIN
+        paragraph = lots.choice(["p", "p", "p", "div"])
+        blocks = [lots.choice(["{}", "{}", "<div>{}</div>"]).format(self._block("h1", 1, 12))]
+        if lots.random() < 0.2:
+            blocks, self._main = [], []
+        for _ in range(lots.randint(0 if is_marked and blocks else 2, 8)):
+            blocks.append(self._block(paragraph, 10, lots.choice([40, 90, 90, 250])))
+            lot = lots.random()
+            if lot < 0.2:
+                blocks.append(self._block(paragraph, 1, 9))
+            elif lot < 0.3 and paragraph == "p":
                 blocks.append(self._block("h2", 1, 8))
-            elif lot < 0.18:
+            elif lot < 0.36 and paragraph == "p":
                 blocks.append(f"<ul>{''.join(self._block('li', 1, 14) for _ in range(3))}</ul>")
-            elif lot < 0.36:
-                blocks.append(self._block("p", 1, 9))
-            elif lot < 0.42:
-                blocks.append(self._part("links", self._links(1, 8), marked=lot < 0.39))
-            elif lot < 0.48:
+            elif lot < 0.42 and paragraph == "p":
+                blocks.append(lots.choice([self._links(1, 8), self._part("links", self._link(2, 9))]))
+            elif lot < 0.5 and (is_marked or paragraph == "p"):
                 blocks.append(self._part("advert", self._words(3, 20)))
-            elif lot < 0.54 and self._style != _PLAIN:
+            elif 0.5 <= lot < 0.54:
+                blocks.append(f'<p class="promo">{self._words(3, 40)}</p>')
+            elif 0.54 <= lot < 0.62 and is_marked:
                 blocks.append(f"<section>{self._block('p', 1, 60)}</section>")
-            blocks.append(self._block("p", 10, 90))
+        if is_marked and lots.random() < 0.3:
+            blocks.append(self._part("comments", self._comments()))
         return "".join(blocks)
 
+    def _comments(self) -> str:
+        longest = self._lots.choice([25, 25, 50, 50, 160])
+        return "".join(
+            f"<div><b>{self._words(1, 2)}</b><p>{self._words(3, longest)}</p></div>"
+            for _ in range(self._lots.randint(1, 4))
+        )
+
     def _block(self, tag: str, least: int, most: int) -> str:
         words = self._words(least, most).split()
         self._main.append(" ".join(words))
@@ -77,7 +90,8 @@ class _Page:
         return f"<{tag}>{' '.join(words)}</{tag}>"
 
     def _some(self, parts: dict[str, str]) -> str:
-        present = [name for name in parts if self._lots.random() < 0.7]
+        fullness = self._lots.choice([0.0, 0.4, 0.8, 1.0])
+        present = [name for name in parts if self._lots.random() < fullness]
         # Even sites that mark their article leave some of its surroundings unmarked.
         return "".join(self._part(name, parts[name], self._lots.random() < 0.7) for name in present)
 

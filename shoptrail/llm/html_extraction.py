@@ -25,6 +25,10 @@ FEATURES = [(field, 0) for field in Block._fields[1:]] + [
     (field, step) for step in (-1, 1) for field in ("words", "link_density")
 ]
 
+# A split must leave this many blocks on either side and lower the summed impurity by this much.
+# Smaller ones only learn the accidents of single pages.
+_LEAF_BLOCKS, _LEAST_GAIN = 8, 3.0
+
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64()}
 _BLOCKS = pa.list_(pa.struct({n: _ARROW_TYPES[kind] for n, kind in Block.__annotations__.items()}))
 
@@ -97,10 +101,10 @@ def _decision(node: Split | bool, values: Mapping[tuple[str, int], Column]) -> C
     return F.when(low, _decision(node.at_most, values)).otherwise(_decision(node.above, values))
 
 
-def _grow(features: np.ndarray, labels: np.ndarray, depth: int, leaf_size: int = 5) -> Split | bool:
+def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
     """Split greedily where the Gini impurity falls most."""
     majority = bool(2 * labels.sum() >= len(labels))
-    if depth == 0 or len(labels) < 2 * leaf_size or labels.min() == labels.max():
+    if depth == 0 or len(labels) < 2 * _LEAF_BLOCKS or labels.min() == labels.max():
         return majority
     order = features.argsort(axis=0, kind="stable")
     values = np.take_along_axis(features, order, axis=0)
@@ -109,7 +113,8 @@ def _grow(features: np.ndarray, labels: np.ndarray, depth: int, leaf_size: int =
     low_hits = labels[order].cumsum(axis=0)[:-1]
     high_hits = labels.sum() - low_hits
     impurity = low_hits * (1 - low_hits / low) + high_hits * (1 - high_hits / high)
-    allowed = (values[1:] > values[:-1]) & (np.minimum(low, high) >= leaf_size)
+    allowed = (values[1:] > values[:-1]) & (np.minimum(low, high) >= _LEAF_BLOCKS)
+    allowed &= impurity <= labels.sum() * (1 - labels.mean()) - _LEAST_GAIN
     if not allowed.any():
         return majority
     row, column = np.unravel_index(np.where(allowed, impurity, np.inf).argmin(), impurity.shape)
