@@ -5,6 +5,7 @@ The folder holds ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``l
 """
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,11 @@ RECIPE = Recipe(weights=(5, 2, 1), scale=1.5, epochs=2)
 SHARDS = 24
 CONTEXT_TOKENS = 2048
 
+# For the DuckDB statements: the smallest id that `links`, given both ways, lead to from each `a`.
+_COMPONENTS_SQL = """
+reach AS (FROM links UNION SELECT reach.a, links.b FROM reach JOIN links ON reach.b = links.a),
+roots AS (SELECT a, min(b) AS root FROM reach GROUP BY a)"""
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the folder, with all the columns that it has."""
@@ -49,6 +55,20 @@ def embedding_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return embedding_duplicate_groups(vectors, CosineSearch(threshold=0.98))
 
 
+EMBEDDING_NEAR_DUPLICATES_SQL = f"""
+WITH RECURSIVE usable AS (
+    SELECT vec_id, label, CAST(embedding AS DOUBLE[]) AS v FROM embeddings
+    WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
+      AND list_bool_or(list_transform(embedding, lambda x: x <> 0))),
+links AS (
+    SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
+    WHERE a <> b AND CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) END >= 0.98),
+{_COMPONENTS_SQL}
+SELECT vec_id, (SELECT count(*) FROM links WHERE links.a = vec_id) AS n_links,
+       coalesce(root, vec_id) AS component_id, component_id = vec_id AS kept
+FROM embeddings LEFT JOIN roots ON roots.a = vec_id"""
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles those labelled as good than the corpus as a whole."""
     docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
@@ -75,6 +95,25 @@ def text_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(docs, Similarity(shingle_words=3, threshold=0.85))
 
 
+TEXT_NEAR_DUPLICATES_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(text, '{ascii_uppercase}', '{ascii_lowercase}'), '[^\x20\x09-\x0D]+') AS w
+    FROM documents),
+shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(generate_series(1, greatest(len(w) - 2, 1)),
+                                   lambda i: concat_ws(' ', w[i], w[i + 1], w[i + 2]))) AS shingle
+    FROM split WHERE len(w) > 0),
+sized AS (SELECT *, count(*) OVER (PARTITION BY doc_id) AS n FROM shingles),
+links AS (
+    SELECT x.doc_id AS a, y.doc_id AS b FROM sized x JOIN sized y USING (shingle) WHERE a <> b
+    GROUP BY a, b, x.n, y.n HAVING 100 * count(*) >= 85 * (x.n + y.n - count(*))),
+{_COMPONENTS_SQL}
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = d.doc_id) AS n_shingles,
+       coalesce(root, doc_id) AS component_id, component_id = doc_id AS kept
+FROM documents d LEFT JOIN roots ON a = doc_id"""
+
+
 def document_languages(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
