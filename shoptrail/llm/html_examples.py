@@ -63,7 +63,8 @@ class _Page:
             elif lot < 0.36 and paragraph == "p":
                 blocks.append(f"<ul>{''.join(self._block('li', 1, 14) for _ in range(3))}</ul>")
             elif lot < 0.42 and paragraph == "p":
-                blocks.append(lots.choice([self._links(1, 8), self._part("links", self._link(2, 9))]))
+                teaser = self._part("links", self._link(2, 9))
+                blocks.append(lots.choice([self._links(1, 8), teaser]))
             elif lot < 0.5 and (is_marked or paragraph == "p"):
                 blocks.append(self._part("advert", self._words(3, 20)))
             elif 0.5 <= lot < 0.54:

@@ -62,7 +62,7 @@ WITH RECURSIVE usable AS (
       AND list_bool_or(list_transform(embedding, lambda x: x <> 0))),
 links AS (
     SELECT x.vec_id AS a, y.vec_id AS b FROM usable x JOIN usable y USING (label)
-    WHERE a <> b AND CASE WHEN len(x.v) = len(y.v) THEN list_cosine_similarity(x.v, y.v) END >= 0.98),
+    WHERE a <> b AND if(len(x.v) = len(y.v), list_cosine_similarity(x.v, y.v), 0) >= 0.98),
 {_COMPONENTS_SQL}
 SELECT vec_id, (SELECT count(*) FROM links WHERE links.a = vec_id) AS n_links,
        coalesce(root, vec_id) AS component_id, component_id = vec_id AS kept

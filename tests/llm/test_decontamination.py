@@ -50,7 +50,8 @@ def test_overlaps_are_those_of_trying_every_offset(spark):
         parts = words(rng.choice([0, 3, 40]), seed)
         for item in rng.sample(items, rng.choice([1, 1, 2])):
             share = rng.choice([0, 0.1, 0.25])
-            parts += ["other" if rng.random() < share else word for word in item[rng.choice([0, 0, 4]) :]]
+            quoted = item[rng.choice([0, 0, 4]) :]
+            parts += ["other" if rng.random() < share else word for word in quoted]
         texts.append(" ".join(parts + words(rng.choice([0, 25]), -seed)))
     items = [" ".join(item) for item in items]
 
@@ -65,7 +66,8 @@ def test_overlaps_are_those_of_trying_every_offset(spark):
 
 def test_odd_rows_are_each_judged_by_their_own_text(spark):
     item, nameless = prose(20, 1), prose(20, 2)
-    benchmark = frame(spark, [(9, item), (4, item), (None, nameless), (5, None), (6, "")], BENCHMARK)
+    items = [(9, item), (4, item), (None, nameless), (5, None), (6, "")]
+    benchmark = frame(spark, items, BENCHMARK)
     disguised = "“" + ",\n".join(item.upper().split()) + "”"
     halves = " ".join(item.split()[:10]), " ".join(item.split()[10:])
     clean = [(1, None), (2, ""), (3, halves[0]), (3, halves[1]), (None, "clean")]

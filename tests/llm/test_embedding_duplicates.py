@@ -11,7 +11,7 @@ from tests.llm.corpus import components, with_clashing_columns
 
 
 def vectors(spark, rows, component=pa.float32()):
-    schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(component), "label": pa.int32()})
+    schema = pa.schema(dict(vec_id=pa.int64(), embedding=pa.list_(component), label=pa.int32()))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
     return spark.createDataFrame(table).coalesce(3)
 
@@ -28,7 +28,8 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
     matrix = np.float32(np.vstack([cloud, cloud[[0] * 30], 3 * cloud[300:310]]))
     labels, ids = (rng.random(len(matrix)) < 0.2).astype(int), rng.permutation(len(matrix))
 
-    linked = (units(np.float64(matrix)) @ units(np.float64(matrix)).T >= 0.98) & (labels[:, None] == labels)
+    exact = units(np.float64(matrix))
+    linked = (exact @ exact.T >= 0.98) & (labels[:, None] == labels)
     roots = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
     counts = (linked.sum(axis=1) - 1).tolist()
     expected = [(n, count, roots[n], n == roots[n]) for n, count in zip(ids.tolist(), counts)]
@@ -65,6 +66,7 @@ def test_estimates_are_unbiased_and_stay_within_their_margins(cosine):
 
 
 def test_the_bounds_rule_out_unrelated_vectors():
-    codes = binary_codes.Encoder(64, 0).encode(units(np.random.default_rng(2).normal(size=(500, 64))))
+    unrelated = units(np.random.default_rng(2).normal(size=(500, 64)))
+    codes = binary_codes.Encoder(64, 0).encode(unrelated)
     highest = binary_codes.estimates(codes, codes) + binary_codes.margins(codes, codes, 0.98, 6)
     assert ((highest >= 0.98) == np.eye(500)).all()

@@ -42,7 +42,7 @@ def test_the_article_is_found_in_any_style_of_markup(spark, extractor):
     pages = [
         f"<header>Site</header><nav>{MENU}</nav><article>{BODY}</article><footer>{TALK}</footer>",
         f'<main><article>{BODY}<form>{TALK}</form></article><div id="comments">{TALK * 3}</div>',
-        f'<div class="cookieNotice">{TALK}</div><div class="post">{BODY}<p class="ad">Buy</p></div>',
+        f'<div id="cookieNotice">{TALK}</div><div class="post">{BODY}<p class="ad">Buy</p></div>',
         f"<div>{MENU}</div><div>{BODY}</div><div><p>{prose(12, 5)}</p>{MENU}</div>",
         f"<table><tr><td>{MENU}<td>{BODY}<tr><td>{prose(8, 6)}</table>",
         f'<form id="page"><div class="content has-sidebar">{BODY}</div>{MENU}</form>',
@@ -62,7 +62,8 @@ def test_a_tree_fitted_on_a_table_is_right_on_held_out_pages(spark):
 def test_odd_pages_have_a_defined_text(spark, extractor):
     long_page = f"<article>{BODY * 2000}</article>"
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (None, long_page), (4, BODY), (4, BODY)]
-    pages = with_clashing_columns(frame(spark, [*rows, (5, "<div>" * 20_000 + BODY)], PAGES), "text")
+    rows += [(5, "<div>" * 20_000 + BODY)]
+    pages = with_clashing_columns(frame(spark, rows, PAGES), "text")
     story, found = "\n".join(STORY), extractor.extract(pages)
     expected = [(1, ""), (2, ""), (3, ""), (None, "\n".join(STORY * 2000))]
     assert_rows(found.select("page_id", "text"), [*expected, (4, story), (4, story), (5, story)])

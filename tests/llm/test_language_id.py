@@ -46,7 +46,7 @@ def test_a_training_sweep_weighs_each_segmentation_by_its_probability(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(n, prose(40, n, letters), name) for name, letters in ALPHABETS.items() for n in range(30)]
+    rows = [(n, prose(40, n, ALPHABETS[name]), name) for name in ALPHABETS for n in range(30)]
     odd = [(1, None, "xa"), (2, "abc", None), (3, "", "xb")]
     return LanguageModel.fit(documents(spark, rows + odd), VOCABULARY, texts_per_language=15)
 
@@ -54,7 +54,8 @@ def model(spark):
 def test_unseen_texts_and_odd_rows(spark, model):
     # The long text changes its language after its start, and one word is longer than any lattice.
     turning = f"{prose(2000, 1, 'abcde')} {prose(30_000, 2, 'cdefg')}"
-    texts = {None: "und", "": "und", "12 + 3 🙂": "und", "ΑΒΓ": "xc", turning: "xb", "ab" * 5000: "xa"}
+    texts = {None: "und", "": "und", "12 + 3 🙂": "und"}
+    texts |= {"ΑΒΓ": "xc", turning: "xb", "ab" * 5000: "xa"}
     rows = [(None, text, "wrong label") for text in texts] * 2
     docs = with_clashing_columns(documents(spark, rows), "score")
     found = model.identify(docs)

@@ -50,7 +50,8 @@ def brute_force(rows, target, settings):
 def test_scores_are_those_of_plain_models(spark, order):
     target = [prose(300, seed, "ab") for seed in range(8)] + [None, "Éa, éa; ÉA!"]
     rows = [(n, prose(10 + 7 * n, 50 + n, "ab" if n % 2 else "abc")) for n in range(40)]
-    rows += [(50, None), (51, ""), (52, "?!"), (None, "“Éa” aab"), rows[3], (53, prose(5000, 9, "ab"))]
+    rows += [(50, None), (51, ""), (52, "?!"), (None, "“Éa” aab"), rows[3]]
+    rows += [(53, prose(5000, 9, "ab"))]
     settings = NgramSettings(order, least_share=1e-3, chunk_bytes=4000, shard_words=1500)
     docs = with_clashing_columns(documents(spark, rows), "score")
     scores = cross_entropy_difference(docs, documents(spark, enumerate(target)), settings)

@@ -44,7 +44,8 @@ def test_each_source_comes_near_its_target(plan):
     assert_rows([row[:2] for row in plan], [(row[0], len(row[1].split())) for row in ROWS])
     for source, target in shared_out(sizes, RECIPE).items():
         rows = by_source[source]
-        assert all((r.source_size, r.target) == (sizes[source], pytest.approx(target)) for r in rows)
+        stated = {(row.source_size, row.target) for row in rows}
+        assert list(stated) == [(sizes[source], pytest.approx(target))]
         assert sum(row.taken for row in rows) == pytest.approx(target, abs=2 * LONGEST)
         repeats = {row.taken / row.size for row in rows}
         assert repeats <= {0, 1} or repeats <= {1, 2}
@@ -56,7 +57,8 @@ def test_the_mix_follows_the_plan_and_is_fair_at_every_point(spark, plan):
     mixed = mix(docs, RECIPE)
     assert mixed.dtypes == docs.dtypes
     rows, targets = mixed.collect(), {row.source: row.target for row in plan}
-    assert Counter(row.doc_id for row in rows) == +Counter({r.doc_id: r.taken // r.size for r in plan})
+    planned = Counter({row.doc_id: row.taken // row.size for row in plan})
+    assert Counter(row.doc_id for row in rows) == planned
     served = Counter()
     for row in rows:
         served[row.source] += len(row.text.split())

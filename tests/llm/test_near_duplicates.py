@@ -42,7 +42,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     # Texts that share a long passage without being alike, and 17 and 16 of 20 shingles.
     texts += [f"{prose(60, 4)} {prose(12, seed)}" for seed in range(100, 150)]
     texts += [" ".join(edge), " ".join(edge[:19]), " ".join(edge[4:])]
-    texts += [None, "", " \t\n", "One", "one\x0b", "one two", "ONE\r\nTWO", "É", "é", "a\xa0b", "a b"]
+    texts += [None, "", " \t\n", "One", "one\x0b", "one two", "ONE\r\nTWO"]
+    texts += ["É", "é", "a\xa0b", "a b"]
     texts += ["a a a", "a a a a a", prose(30_000, 5), prose(30_000, 5) + " more"] + [texts[0]] * 40
     rng.shuffle(texts)
     numbered = dict(enumerate(texts, start=-20))

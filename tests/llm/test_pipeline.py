@@ -15,8 +15,10 @@ def write_tables(docs, items, folder):
 
 def test_every_stage_takes_effect(spark, tmp_path):
     item, languages = prose(30, 1, "abcde"), [("abcde", "xa"), ("vwxyz", "xb")]
-    clean = [(n, prose(100, 10 + n, languages[n % 2][0]), languages[n % 2][1], "web") for n in range(60)]
-    clean += [(60, prose(100, 2, "abcde"), None, "books"), (None, prose(100, 3, "abcde"), "xa", None)]
+    spoken = enumerate(languages * 30)
+    clean = [(n, prose(100, 10 + n, letters), lang, "web") for n, (letters, lang) in spoken]
+    clean += [(60, prose(100, 2, "abcde"), None, "books")]
+    clean += [(None, prose(100, 3, "abcde"), "xa", None)]
     planted = [
         (70, None, "xa", "web"),
         (71, "1234 5678", "xa", "web"),

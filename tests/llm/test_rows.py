@@ -11,7 +11,8 @@ from tests.llm.corpus import documents, plan_of
 @pytest.mark.parametrize(("limit", "join"), [(2, "BroadcastHashJoin"), (1, "ShuffledHashJoin")])
 def test_results_are_broadcast_only_up_to_a_counted_size(spark, monkeypatch, limit, join):
     monkeypatch.setattr(rows, "BROADCAST_ROWS", limit)
-    docs, key = documents(spark, [(1, "a"), (1, "bb"), (None, "a"), (None, None)]), rows.row_key("text")
+    docs = documents(spark, [(1, "a"), (1, "bb"), (None, "a"), (None, None)])
+    key = rows.row_key("text")
     results = docs.where("text = 'a'").select(key.alias("key"), F.lit("yes").alias("lang"))
     joined = rows.attach(docs, key, results, {"lang": F.lit("no")}).drop("source")
     assert join in plan_of(joined)

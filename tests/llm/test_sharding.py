@@ -40,7 +40,8 @@ def assert_gapless(rows):
 def test_only_files_that_lose_rows_are_rewritten(spark, tmp_path):
     folder, counts = tmp_path / "old shards", {"a": 40_000, "b": 5_000, "c": 15_000}
     for name, count in counts.items():
-        write_table(folder, name, [(n, name * 2) for n in range(count)], "doc_id BIGINT, text STRING")
+        own = [(number, name * 2) for number in range(count)]
+        write_table(folder, name, own, "doc_id BIGINT, text STRING")
     old = Shards.of_table(spark, str(folder), at_most=4)
     new = old.reshard(4, str(tmp_path / "four"))
     assert old.files[0][0] not in sum(new.files, [])
