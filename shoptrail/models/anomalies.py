@@ -15,61 +15,67 @@ from shoptrail.plans.ordered import with_following
 from shoptrail.storage.scratch import materialize, materialize_with
 
 # Each signal is a mean over a session's moves:
-#   pace       the logarithm of the seconds to the next action
+#   pace       the logarithm of the seconds to the next action, where both times are valid
 #   route      how surprising the next page is, in nats
 #   clicking   whether the action is a click
 #   switching  whether it and the next one are clicks on different categories
 SIGNALS = ("pace", "route", "clicking", "switching")
+_MOVES = {name: "timed_moves" if name == "pace" else "moves" for name in SIGNALS}
 
 # Means are padded with this many ordinary moves, so that a short session cannot stand out by luck.
 _PRIOR_MOVES = 10
 
 
 def _signal_sums(actions: DataFrame) -> DataFrame:
-    """Per session: its ``action_count``, its ``moves``, and each signal summed over them."""
-    order, pair = ["second", "page_id", "click_category_id"], ["page_id", "next_page_id"]
+    """Per session: its ``action_count``, its moves, and each signal summed over them."""
+    order, pair = ["action_time", "page_id", "click_category_id"], ["page_id", "next_page_id"]
     following = F.col("next_1")
     next_category = following["click_category_id"]
     switches = (next_category != NO_ID) & (next_category != F.col("click_category_id"))
-    pause = F.coalesce(following["second"] - F.col("second"), F.lit(0))
+    next_time = following["action_time"]
+    pause = F.when(
+        is_valid_time() & is_valid_time(next_time), epoch_seconds(next_time) - epoch_seconds()
+    )
 
     def sum_by_move(steps: DataFrame) -> DataFrame:
-        return steps.groupBy(*SESSION, "page_id", following["page_id"].alias("next_page_id")).agg(
+        timed = steps.withColumn("pause", pause)
+        return timed.groupBy(*SESSION, "page_id", following["page_id"].alias("next_page_id")).agg(
             F.count("*").alias("action_count"),
             F.count(following).alias("moves"),
-            F.sum(F.log1p(pause)).alias("pace"),
+            F.count("pause").alias("timed_moves"),
+            F.coalesce(F.sum(F.log1p("pause")), F.lit(0.0)).alias("pace"),
             F.count_if(is_click() & following.isNotNull()).alias("clicking"),
             F.count_if(is_click() & switches).alias("switching"),
         )
 
-    timed = actions.withColumn("second", epoch_seconds())
     by_move = materialize(
-        with_following(
-            timed, SESSION, order, F.struct(*order), where=is_valid_time(), per_key=sum_by_move
-        )
+        with_following(actions, SESSION, order, F.struct(*order), per_key=sum_by_move)
     )
     sessions_per_move = by_move.where(F.col("moves") > 0).groupBy(pair).count()
     rarity = F.log(F.sum("count").over(Window.partitionBy("page_id")) / F.col("count"))
     surprises = sessions_per_move.select(*pair, rarity.alias("nats"))
+    totals = ("action_count", "moves", "timed_moves", *SIGNALS)
     return (
         skew_join(by_move, materialize(surprises), pair, "left")
         .withColumn("route", F.coalesce(F.col("moves") * F.col("nats"), F.lit(0.0)))
         .groupBy("session_id")
-        .agg(*[F.sum(name).alias(name) for name in ("action_count", "moves", *SIGNALS)])
+        .agg(*[F.sum(name).alias(name) for name in totals])
     )
 
 
 def score_sessions(actions: DataFrame) -> DataFrame:
-    """Every session with a valid time, with a z-score per signal and their combined ``score``.
+    """Every session, with a z-score per signal and their combined ``score``.
 
     ``score`` is the length of the vector of z-scores, and ``reason`` names the largest of them.
+    Actions are ordered by their time as text, so those with an invalid time count for all signals
+    but the pace.
     """
-    means = F.struct(*[F.avg(F.try_divide(name, "moves")) for name in SIGNALS])
+    means = F.struct(*[F.avg(F.try_divide(name, _MOVES[name])) for name in SIGNALS])
     sums, usual = materialize_with(_signal_sums(actions), means)
     offsets = sums.withColumns(
         {
-            name: (F.col(name) - (mean or 0.0) * F.col("moves")) / (F.col("moves") + _PRIOR_MOVES)
-            for name, mean in zip(SIGNALS, usual)
+            name: (F.col(name) - (mean or 0.0) * F.col(moves)) / (F.col(moves) + _PRIOR_MOVES)
+            for (name, moves), mean in zip(_MOVES.items(), usual)
         }
     )
     spreads = offsets.where(F.col("moves") > 0).agg(*map(F.stddev_pop, SIGNALS)).first()

@@ -1,14 +1,15 @@
 """Each category's daily clicks in the coming week.
 
 A forecast is the category's usual level times the shop's weekday pattern. The level is the
-trimean of its recent days once that pattern is taken out, so a short promotion hardly moves it.
+trimean of all its days once that pattern is taken out, so a short promotion hardly moves it. Recent
+days weigh more than old ones.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from statistics import median
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,16 +19,19 @@ from shoptrail.operators.categories import daily_clicks
 from shoptrail.storage.scratch import materialize
 
 _WEEK_DAYS = 7
-_HISTORY_DAYS = 8 * _WEEK_DAYS
+
+# The weight of the newest day. Weights are whole numbers, and no day has less than 1.
+_FULL_WEIGHT = 2**20
 
 
 def _weekday_value(values: list[float]) -> Column:
     return F.lit(values)[F.pmod("day", F.lit(_WEEK_DAYS))]
 
 
-def _every_day(categories: DataFrame, days: list[int], clicks: DataFrame) -> DataFrame:
-    """The ``click_count`` of each category on each of the days, with 0 where it had none."""
-    grid = categories.withColumn("day", F.explode(F.lit(days).cast("array<int>")))
+def _every_day(categories: DataFrame, weights: dict[int, int], clicks: DataFrame) -> DataFrame:
+    """The ``click_count`` of each category on each day, or 0, and the day's ``weight``."""
+    days = F.map_from_arrays(F.lit(list(weights)), F.lit(list(weights.values())))
+    grid = categories.select("*", F.explode(days).alias("day", "weight"))
     return grid.join(clicks, ["category_id", "day"], "left").fillna(0, ["click_count"])
 
 
@@ -39,23 +43,31 @@ class ClickForecast:
     shares: DataFrame
 
     @classmethod
-    def fit(cls, clicks: DataFrame, today: int) -> ClickForecast:
-        """Learn from each category's ``click_count`` on each numbered ``day`` before ``today``."""
+    def fit(cls, clicks: DataFrame, today: int, half_life: float = 28) -> ClickForecast:
+        """Learn from each category's ``click_count`` on every numbered ``day`` before ``today``.
+
+        A day's weight halves with each ``half_life`` days that it lies before the newest one.
+        """
         past = clicks.where(F.col("day") < today)
-        recent = past.where(F.col("day") >= today - _HISTORY_DAYS)
-        totals = dict(recent.groupBy("day").agg(F.sum("click_count")).collect())
-        typical = median(totals.values() or [1])
-        weekdays = [
-            [n for day, n in totals.items() if day % _WEEK_DAYS == weekday]
+        # Days on which the whole shop logged nothing are outages and say nothing about a category.
+        totals = dict(past.groupBy("day").agg(F.sum("click_count")).collect()) or {today - 1: 1}
+        newest = max(totals)
+        weights = {
+            day: max(1, round(_FULL_WEIGHT * 0.5 ** ((newest - day) / half_life))) for day in totals
+        }
+
+        def median_clicks(days: list[int]) -> float:
+            counts, own = [totals[day] for day in days], [weights[day] for day in days]
+            return float(np.quantile(counts, 0.5, weights=own, method="inverted_cdf"))
+
+        weekday_clicks = [
+            median_clicks([day for day in totals if day % _WEEK_DAYS == weekday] or list(totals))
             for weekday in range(_WEEK_DAYS)
         ]
-        weekday_clicks = [float(median(counts or [typical])) for counts in weekdays]
-        # Days on which the whole shop logged nothing are outages and say nothing about a category.
-        days = sorted(totals) or [today - 1]
         share = F.col("click_count") / _weekday_value(weekday_clicks)
-        quartiles = F.percentile(share, [0.25, 0.5, 0.75])
+        quartiles = F.percentile(share, [0.25, 0.5, 0.75], F.col("weight"))
         shares = (
-            _every_day(past.select("category_id").distinct(), days, recent)
+            _every_day(past.select("category_id").distinct(), weights, past)
             .groupBy("category_id")
             .agg(((quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4).alias("share"))
         )

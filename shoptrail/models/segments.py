@@ -5,8 +5,6 @@ only offers random starts. This one gives the same segments on every run, number
 of their favourite, and can only improve on the obvious grouping.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +33,17 @@ def interest_profiles(actions: DataFrame, categories: int = 20) -> tuple[DataFra
 
 
 def _nearest(centres: dict[int, list[float]], columns: list[str]) -> Column:
-    """The segment whose centre is nearest to a profile."""
-    numbers = np.array(sorted(centres))
-    means = np.array([centres[number] for number in numbers])
+    """The segment whose centre is nearest to a profile, the smallest on a tie."""
 
-    @F.pandas_udf("int")
-    def nearest(profiles: pd.DataFrame) -> pd.Series:
-        distances = np.square(profiles.to_numpy()[:, None] - means).sum(axis=2)
-        return pd.Series(numbers[distances.argmin(axis=1)])
+    def option(segment: int) -> str:
+        # The profile's own squared length is the same for every centre and is left out.
+        centre = centres[segment]
+        products = " + ".join(f"{name} * {2 * value!r}D" for name, value in zip(columns, centre))
+        length = sum(value * value for value in centre)
+        return f"named_struct('distance', {length!r}D - ({products}), 'segment', {segment})"
 
-    return nearest(F.struct(*columns))
+    options = [F.expr(option(segment)) for segment in centres]
+    return F.array_min(F.array(*options))["segment"] if options else F.lit(0)
 
 
 def _with_distance(

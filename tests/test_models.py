@@ -6,11 +6,20 @@ from datetime import date
 import numpy as np
 import pytest
 
-from shoptrail.models import forecast, keywords, next_page, payment, recommendations, returning
+from shoptrail.models import (
+    forecast,
+    keywords,
+    next_page,
+    payment,
+    product_graph,
+    recommendations,
+    returning,
+)
 from shoptrail.models.anomalies import score_sessions
 from shoptrail.models.holdout import Cutoff
 from shoptrail.models.store import load_model, save_model
 from shoptrail.plans.hot_keys import HOT_KEY_ROWS
+from shoptrail.plans.nearest import nearest_neighbours
 from shoptrail.queries import predictions
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.live import STREAM_ROBOT_ALERTS_SQL
@@ -269,12 +278,17 @@ def test_segments_are_settled_and_no_worse_than_favourite_categories(spark, requ
 def test_anomaly_scores_find_robots_and_a_script_under_the_speed_limit(spark, medium_tables):
     # A made-up click script that takes a person's time over each page.
     script = walk("script", [3, 27] * 20, step=20, click_category_id=9, click_product_id=9)
-    actions = read_actions(spark, medium_tables).union(frame(spark, script))
+    untimed = [
+        row | {"session_id": "untimed", "action_time": row["action_time"].replace("-", "/")}
+        for row in script
+    ]
+    actions = read_actions(spark, medium_tables).union(frame(spark, script + untimed))
     result = score_sessions(actions).toPandas()
+    assert_rows(zip(result.session_id, result.action_count), actions.groupBy("session_id").count())
     robots = {row[0] for row in run_sql(medium_tables, STREAM_ROBOT_ALERTS_SQL)}
     assert result.session_id.is_unique and np.isfinite(result.score).all()
     assert area_under_roc(result.session_id.isin(robots), result.score) > 0.98
-    assert "script" in set(result.nlargest(len(result) // 100, "score").session_id)
+    assert {"script", "untimed"} <= set(result.nlargest(len(result) // 100, "score").session_id)
 
 
 def test_communities_recover_the_categories_that_they_were_not_told(
@@ -290,6 +304,53 @@ def test_communities_recover_the_categories_that_they_were_not_told(
     assert sum(majorities) > 0.6 * len(result)
     assert len(members) < len(result) / 3
 
+    links = product_graph.co_click_links(read_actions(spark, medium_tables)).collect()
+    home, weight = ({row.product_id: row[i] for row in result} for i in (1, 3))
+    totals, ties = Counter(), Counter()
+    for product, neighbour, sessions in links:
+        totals[home[product]] += sessions
+        ties[product, home[neighbour]] += sessions
+
+    def gain(product, community):
+        others = totals[community] - weight[product] * (community == home[product])
+        return ties[product, community] * totals.total() - weight[product] * others
+
+    assert all(gain(product, other) <= gain(product, home[product]) for product, other in ties)
+
+
+def test_communities_are_the_planted_groups(spark):
+    def browsing(name, products):
+        clicks = enumerate(products)
+        return [action(name, 1, n, click_category_id=1, click_product_id=p) for n, p in clicks]
+
+    rng = np.random.default_rng(1)
+    sessions = [(10 * (n % 3) + rng.permutation(6)).tolist() for n in range(60)] + [[0, 10, 20, 1]]
+    rows = [row for n, products in enumerate(sessions) for row in browsing(str(n), products)]
+    result = product_graph.product_communities(frame(spark, rows)).collect()
+    found = grouped((row.community_id, row.product_id) for row in result).values()
+    assert sorted(map(sorted, found)) == [list(range(first, first + 6)) for first in (0, 10, 20)]
+
+
+def test_similar_products_are_the_nearest_of_all_vectors(spark, medium_tables):
+    links = product_graph.co_click_links(read_actions(spark, medium_tables), reach=2)
+    vectors, size = product_graph.product_vectors(links)
+    ids, matrix = map(np.array, zip(*vectors.collect()))
+    cosines = matrix @ matrix.T - 3 * np.eye(size)
+    tenth = dict(zip(ids, np.sort(cosines)[:, -10]))
+    found = nearest_neighbours(vectors.toDF("id", "vector"), size, 10, cell_size=32).collect()
+    assert len({(row.id, row.neighbour) for row in found}) == 10 * size
+    assert np.mean([row.similarity >= tenth[row.id] - 1e-4 for row in found]) > 0.99
+
+
+def test_old_history_still_gives_a_forecast_and_recent_days_weigh_more(spark):
+    def clicks(category, days, count):
+        return [action(time=day * 86400, click_category_id=category) for day in days] * count
+
+    rows = clicks(1, range(100), 2) + clicks(2, range(60), 1) + clicks(3, range(60, 100), 1)
+    result = forecast.backtest(frame(spark, rows), Cutoff(date(2026, 6, 1))).collect()
+    level = {row.category_id: row.forecast for row in result}
+    assert level[1] == pytest.approx(2) and 0 < level[2] < level[3]
+
 
 def test_similar_products_share_a_category_more_often_than_lower_ranks(
     spark, medium_tables, product_categories
