@@ -1,78 +1,95 @@
 """A quick estimate of conversion rates from a sample of whole sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.text import arrow_text
-from shoptrail.operators.conversion import count_flows, expected_pages
+from shoptrail.operators.conversion import starts_flow
 from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
 from shoptrail.operators.page_path import PagePath
+from shoptrail.operators.sketches import MERGE_GROUPS, top_k
 from shoptrail.storage.scratch import materialize, materialize_with
 
-# The share of the sample that goes to the largest sessions, and the most there may be of them.
+# The largest sessions may add this share to the size of the sample.
 _CERTAIN_SHARE = 0.2
-_MAX_CERTAIN = 100_000
 
 _HASH_RANGE = 2**32
 
 
-def sampled_conversion(actions: DataFrame, path: PagePath, fraction: float = 0.1) -> DataFrame:
+def sampled_conversion(
+    actions: DataFrame, path: PagePath, fraction: float = 0.1, one_in: int = 1000
+) -> DataFrame:
     """Estimate the path's conversion rates from about ``fraction`` of the sessions.
 
-    A plain sample would be far off whenever it missed, or caught and scaled up, a session that
-    dominates a page. So the sample has two strata: the sessions with the largest share of any
-    page of the path are all taken, and the others by a hash of their id, which makes reruns
-    agree. Only the sampled sessions are shuffled and put in order.
+    Sessions are drawn at the scan by a hash of their id, so reruns agree and only the sample is
+    shuffled. A plain sample would be far off whenever it missed, or caught and scaled up, a session
+    that dominates a page. So those with at least one in ``one_in`` of a page's actions are taken
+    for certain, largest first, as long as they add at most a fifth to the sample.
     """
-    pages = list(path.next_pages)
-    if not pages:
+    flows = path.flows
+    if not flows:
         raise ValueError("the path has no flow to estimate")
-    sizes = actions.groupBy("session_id").agg(
-        *[F.count_if(F.col("page_id") == page).alias(f"on_{page}") for page in pages]
+    if not 0 < fraction <= 1:
+        raise ValueError("the fraction must lie in (0, 1]")
+    pages, page_counts = materialize_with(
+        _page_summaries(actions, path, one_in),
+        F.map_from_entries(F.collect_list(F.struct("page_id", "page_count"))),
     )
-    sizes, (sessions, *totals) = materialize_with(
-        sizes, F.struct(F.count("*"), *[F.sum(sizes[f"on_{page}"]) for page in pages])
-    )
-    page_totals = {page: total or 0 for page, total in zip(pages, totals)}
 
-    # At most `_MAX_CERTAIN` sessions per page pass the filter, which bounds the sort and broadcast.
-    shares = [sizes[f"on_{page}"] / max(total, 1) for page, total in page_totals.items()]
-    certain, certain_count = materialize_with(
-        sizes.select("session_id", F.array_max(F.array(*shares)).alias("share"))
-        .where(F.col("share") >= 1 / _MAX_CERTAIN)
-        .orderBy(F.desc("share"), "session_id")
-        .limit(min(_MAX_CERTAIN, 1 + int(_CERTAIN_SHARE * fraction * sessions))),
-        F.count("*"),
+    # At most 2 * one_in sessions per page are listed, which bounds the broadcast and the ranking.
+    listed = pages.select(F.explode("leaders").alias("leader")).distinct()
+    lot = F.xxhash64("session_id")
+    is_drawn = F.pmod(lot, F.lit(_HASH_RANGE)) < fraction * _HASH_RANGE
+    marked = actions.join(F.broadcast(listed), lot == F.col("leader"), "left")
+    taken = marked.where(is_drawn | F.col("leader").isNotNull())
+    moves = page_moves(materialize(taken.select(*MOVE_COLUMNS, "leader")), ties=["leader"])
+
+    def on(page: int) -> Column:
+        return F.col("page_id") == page
+
+    following = F.col("next_page_id")
+    # One row for each listed session, and one for all the others that were drawn.
+    strata = moves.groupBy("leader", is_drawn.alias("drawn")).agg(
+        F.count_if(F.col("step_no") == 1).alias("sessions"),
+        F.array(*[F.count_if(on(page)) for page, _ in flows]).alias("views"),
+        F.array(*[F.count_if(on(page) & (following == to)) for page, to in flows]).alias("made"),
     )
-    chance = max(fraction - certain_count / max(sessions, 1), fraction * (1 - _CERTAIN_SHARE))
+    shares = [F.col("views")[i] / page_counts.get(page, 1) for i, (page, _) in enumerate(flows)]
+    share = F.when(F.col("leader").isNull(), 0.0).otherwise(F.array_max(F.array(*shares)))
+    largest_first = Window.orderBy(share.desc(), "leader")
+    whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    drawn = F.sum(F.col("sessions") * F.col("drawn").cast("int")).over(whole)
+    has_room = F.row_number().over(largest_first) <= 1 + _CERTAIN_SHARE * drawn
+    weight = F.when((share * one_in >= 1) & has_room, 1.0).when(F.col("drawn"), 1 / fraction)
 
-    def sample(rows: DataFrame) -> DataFrame:
-        draw = F.pmod(F.xxhash64("session_id"), F.lit(_HASH_RANGE)) / _HASH_RANGE
-        return (
-            rows.join(F.broadcast(certain), "session_id", "left")
-            .withColumn("chance", F.when(F.col("share").isNull(), chance).otherwise(1.0))
-            .where(draw < F.col("chance"))
+    def estimate(number: int, page: int, to: int) -> Column:
+        made, views = (F.sum(F.col(name)[number] * F.col("weight")) for name in ("made", "views"))
+        return F.struct(
+            arrow_text(F.lit(page), F.lit(to)).alias("flow"),
+            F.lit(page_counts.get(page, 0)).cast("bigint").alias("page_count"),
+            F.coalesce(F.try_divide(made, views), F.lit(0.0)).alias("approx_rate"),
+            F.coalesce(F.sum("sessions"), F.lit(0)).alias("sampled_sessions"),
         )
 
-    sampled = materialize(sample(actions).select(*MOVE_COLUMNS, "chance"))
-    moves = page_moves(sampled, key=["session_id", "chance"])
-    flows, seen = (F.sum(F.col(name) / F.col("chance")) for name in ("flow_count", "page_count"))
-    strata = count_flows(moves, path, by=["chance"])
-    estimates = strata.groupBy("flow").agg((flows / seen).alias("rate"))
+    sample = strata.withColumn("weight", weight).where(F.col("weight").isNotNull())
+    estimates = F.array(*[estimate(number, *flow) for number, flow in enumerate(flows)])
+    return sample.agg(estimates.alias("all")).select(F.inline("all")).where("page_count > 0")
+
 
-    exact = F.create_map(*[F.lit(n).cast("bigint") for entry in page_totals.items() for n in entry])
+def _page_summaries(actions: DataFrame, path: PagePath, one_in: int) -> DataFrame:
+    """Each page's exact ``page_count``, and ``leaders``: hashes of its most frequent sessions.
+
+    They come from a frequent-items sketch that cannot miss a session with one in ``one_in``.
+    """
+    counters = 8 * one_in
     return (
-        sample(sizes)
-        .agg(F.count("*").alias("sampled_sessions"))
-        .select("*", F.explode(exact).alias("page_id", "page_count"))
-        .where(F.col("page_count") > 0)
-        .withColumn("next_page_id", F.explode(expected_pages(path)))
-        .withColumn("flow", arrow_text(F.col("page_id"), F.col("next_page_id")))
-        .join(estimates, "flow", "left")
-        .select(
-            "flow",
-            "page_count",
-            F.coalesce("rate", F.lit(0.0)).alias("approx_rate"),
-            "sampled_sessions",
-        )
+        actions.where(starts_flow(path))
+        .withColumn("lot", F.xxhash64("session_id"))
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("page_id", "group")
+        .agg(top_k("accumulate", "lot", counters).alias("sketch"), F.count("*").alias("n"))
+        .groupBy("page_id")
+        .agg(top_k("combine", "sketch", counters).alias("sketch"), F.sum("n").alias("page_count"))
+        .withColumn("leaders", top_k("estimate", "sketch", 2 * one_in)["item"])
+        .drop("sketch")
     )

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import is_click, is_product_click
 from shoptrail.functions.times import day_number, day_text, format_day, is_valid_time
 from shoptrail.operators.sessions import summarize_sessions
-from shoptrail.plans.ranges import spread
+from shoptrail.plans.hot_keys import shuffle_tasks
 from shoptrail.plans.ranking import RANK, with_rank
+from shoptrail.storage.scratch import materialize, materialize_with
 
 # HyperLogLog with 2^14 registers: 16 KB at most, with a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -15,7 +16,15 @@ _REGISTER_BITS = 14
 ACTIVITY_WINDOWS = (1, 7, 28)
 DAILY_SKETCH_SCHEMA = "day STRING, action_count BIGINT, users BINARY"
 
-_MERGE_GROUPS = 256
+# Sketches of tasks are merged in this many groups first, so that no task receives them all.
+MERGE_GROUPS = 256
+
+_BLOCK_SKETCHES = 64
+
+
+def top_k(step: str, name: str, size: int) -> Column:
+    """A step of Spark's frequent-items sketch: ``accumulate``, ``combine`` or ``estimate``."""
+    return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(size))
 
 
 def _distinct_sketch(name: str, bits: int = _REGISTER_BITS) -> Column:
@@ -41,7 +50,8 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
 
     The result has a row per pair of categories, but users are never paired: the log is reduced
     to one sketch per category, and each result row merges two. The shared users are a difference
-    of three estimates, so these sketches have twice the usual registers.
+    of three estimates, so these sketches have twice the usual registers. They are shuffled in
+    blocks, and the pairs are formed only where two blocks have met.
     """
     sketches = (
         actions.where(is_click())
@@ -49,25 +59,35 @@ def audience_overlap(actions: DataFrame) -> DataFrame:
         .agg(_distinct_sketch("user_id", _REGISTER_BITS + 1).alias("sketch"))
         .withColumn("users", F.hll_sketch_estimate("sketch"))
     )
-    numbered = with_rank(sketches, [], ["click_category_id"])
-    first, second = (
-        numbered.toDF(f"category_{side}", f"sketch_{side}", f"users_{side}", RANK) for side in "ab"
+    block = F.floor((F.col(RANK) - 1) / _BLOCK_SKETCHES).alias("block")
+    member = F.struct(F.col("click_category_id").alias("id"), "sketch", "users")
+    blocks, last = materialize_with(
+        with_rank(materialize(sketches), [], ["click_category_id"])
+        .groupBy(block)
+        .agg(F.collect_list(member).alias("members")),
+        F.coalesce(F.max("block"), F.lit(0)),
     )
-    pairs = (
-        spread(second.where(F.col(RANK) > 1))
-        .withColumn(RANK, F.explode(F.sequence(F.lit(1), F.col(RANK) - 1)))
-        .join(first, RANK)
-    )
-    both_sizes = F.col("users_a") + F.col("users_b")
-    merged = F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b"))
-    union = F.least(F.greatest(merged, "users_a", "users_b"), both_sizes)
-    return pairs.withColumn("approx_union", union).select(
-        "category_a",
-        "category_b",
-        "approx_union",
-        (both_sizes - F.col("approx_union")).alias("approx_shared"),
+    later, earlier = F.sequence("block", F.lit(last)), F.sequence(F.lit(0), "block")
+    key, tasks = ["block_a", "block_b"], shuffle_tasks(actions)
+    first = blocks.select("block", F.explode(later), "members").toDF(*key, "a")
+    second = blocks.select(F.explode(earlier), "block", "members").toDF(*key, "b")
+    paired = first.repartition(tasks, *key).join(
+        second.repartition(tasks, *key).hint("shuffle_hash"), key
     )
 
+    def overlaps(a: Column) -> Column:
+        def with_other(b: Column) -> Column:
+            merged = F.hll_sketch_estimate(F.hll_union(a["sketch"], b["sketch"]))
+            both = a["users"] + b["users"]
+            union = F.least(F.greatest(merged, a["users"], b["users"]), both)
+            return F.struct(a["id"], b["id"], union, both)
+
+        return F.transform(F.filter("b", lambda b: a["id"] < b["id"]), with_other)
+
+    names = ["category_a", "category_b", "approx_union"]
+    pairs = paired.select(F.inline(F.flatten(F.transform("a", overlaps))).alias(*names, "both"))
+    return pairs.select(*names, (F.col("both") - F.col("approx_union")).alias("approx_shared"))
+
 
 def daily_sketches(actions: DataFrame) -> DataFrame:
     """One summary per day: its number of actions and a sketch of its users."""
@@ -121,14 +141,10 @@ def heavy_products(actions: DataFrame, one_in: int = 1000) -> DataFrame:
     missed, and none with under half that share is listed. Every task fills one sketch, and these
     are merged in two levels so that no task receives them all.
     """
-
-    def top_k(step: str, name: str, size: int) -> Column:
-        return F.call_function(f"approx_top_k_{step}", F.col(name), F.lit(size))
-
     counters = 8 * one_in
     merged = (
         actions.where(is_product_click())
-        .withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
         .groupBy("group")
         .agg(
             top_k("accumulate", "click_product_id", counters).alias("sketch"),

@@ -6,11 +6,12 @@ from itertools import combinations
 import pytest
 
 from shoptrail.jobs.active_users import ActiveUsersTable
-from shoptrail.operators.page_path import PagePath
+from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.operators.sampling import sampled_conversion
 from shoptrail.queries import estimates
 from shoptrail.queries import shared_sql as sql
 from shoptrail.queries.visitors import SESSION_SUMMARY_SQL
+from shoptrail.sources.tables import read_actions
 from tests.helpers import action, assert_rows, frame, run_sql, walk
 
 
@@ -118,3 +119,11 @@ def test_a_dominant_session_does_not_spoil_the_sample(spark):
     rows = walk("crawler", [1, 2] * 3000) + [r for n in range(3000) for r in walk(str(n), [1, 9])]
     [row] = sampled_conversion(frame(spark, rows), PagePath.parse("1,2")).collect()
     assert row.approx_rate == pytest.approx(0.5, abs=0.05)
+
+
+def test_a_sample_of_all_sessions_gives_the_exact_rates(spark, odd_tables):
+    exact = f"""SELECT flow, page_count, rate,
+                       (SELECT count(DISTINCT session_id) FROM visit_actions)
+                FROM {sql.flow_counts(sql.MOVES)}"""
+    result = sampled_conversion(read_actions(spark, odd_tables), CHECKOUT_PATH, fraction=1.0)
+    assert_rows(result, run_sql(odd_tables, exact))
