@@ -71,7 +71,7 @@ class PageGraph:
         Let N[a, r] be the expected visits to page r of a walk that starts on a and ends at the
         goal. A walk meets r with the chance (its expected visits to r) / N[r, r], and goes on
         from there to the goal with the chance N[r, goal]. Their product is what r's removal
-        costs, so one solution serves all pages. It has a value per pair of connected pages.
+        costs, so one solution serves all pages. It has a system per page, solved in batches.
         """
         every_page = self.pages.select("page_id", F.col("page_id").alias("system"))
         visits = self._solve(self._steps_until(goal), every_page, systems=self.size)
@@ -125,4 +125,4 @@ class PageGraph:
             F.lit(1.0).alias("value"),
         )
         solution = solve(links, constants, self.size, systems, self.block_size)
-        return solution.withColumnRenamed("node", "page_id")
+        return solution.values.withColumnRenamed("node", "page_id")

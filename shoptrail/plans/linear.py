@@ -1,24 +1,52 @@
 """Sparse linear systems of the form x = b + Ax, as random walks give them.
 
-The method is block Jacobi. Nodes are hashed into blocks of bounded size. In each sweep a join
-carries the current values over the links between blocks, and every block then settles its own
-links exactly in one task. The more links lie within blocks, the fewer sweeps it takes.
+Nodes are hashed into blocks, and right-hand sides into batches. In each sweep, every block settles
+its own links exactly for what flows in from the others, and sends on what flows out. On its own
+that is block Jacobi, which takes hundreds of sweeps. So each sweep starts from the blend of the
+last sweeps that has the least residual (Walker and Ni, "Anderson Acceleration for Fixed-Point
+Iterations", 2011). The blocks exchange the inner products for that blend along with their flows,
+so a sweep is one shuffle and the application sees a single number per sweep.
 """
 
 import math
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import skew_join
-from shoptrail.storage.scratch import materialize_with
+from shoptrail.plans.hot_keys import shuffle_tasks
+from shoptrail.storage.scratch import Sweeps, materialize
 
 BLOCK_SIZE = 1024
 
+_LEAST_BLOCKS = 2
+_BATCH_SIZE = 64
+_REMEMBERED_SWEEPS = 16
 _TOLERANCE = 1e-12
-_MAX_SWEEPS = 10_000
+_MAX_SWEEPS = 1000
+
+_GROUP = ("block", "batch")
+
+# What a block is told, each as the ``ids`` that it is about and flattened ``values``:
+#   links      target and source of the links that touch the block, and their weights
+#   constants  node and system of the block's constants, and their values
+#   systems    the systems of the batch
+#   inflow     what another block sends to some nodes, per system
+#   products   a block's share in the inner products of the newest residual with the earlier ones
+#   memory     the block's own last sweeps; ``ids`` holds how many
+# A block also emits its ``solution`` so far, with the ``change`` that the sweep made to it.
+_MESSAGES = (
+    "block INT, batch INT, kind STRING, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, change DOUBLE"
+)
+
+
+class Solution(NamedTuple):
+    """The non-zero ``value`` of each ``node`` in each ``system``, and the sweeps that it took."""
+
+    values: DataFrame
+    sweeps: int
 
 
 def solve(
@@ -27,59 +55,152 @@ def solve(
     nodes: int,
     systems: int = 1,
     block_size: int = BLOCK_SIZE,
-) -> DataFrame:
+) -> Solution:
     """Solve ``x[node] = b[node] + sum(weight * x[source])`` for one or more right-hand sides.
 
     ``links`` has ``node``, ``source`` and ``weight``. ``constants`` has ``node``, ``system`` and
-    ``value``, and so has the result; zeros are left out of both. Nothing may be negative, and the
-    powers of the link matrix must tend to zero. ``nodes`` and ``systems`` say how many there are.
+    ``value``. Nothing may be negative, and the powers of the link matrix must tend to zero.
+    ``nodes`` and ``systems`` say how many there are. A value that no constant feeds is exactly 0.
     """
-    blocks, batches = (max(1, math.ceil(size / block_size)) for size in (nodes, systems))
+    blocks = max(_LEAST_BLOCKS, math.ceil(nodes / block_size))
+    batches = max(1, math.ceil(systems / _BATCH_SIZE))
+    problem = materialize(_problem(links, constants, blocks, batches))
+    tasks = min(shuffle_tasks(links), 4 * blocks * batches)
+
+    stored, messages = Sweeps(), problem
+    for sweep in range(1, _MAX_SWEEPS + 1):
+        groups = messages.repartition(tasks, *_GROUP).groupBy(*_GROUP)
+        sent, change = stored.keep_with(
+            groups.applyInPandas(_sweep(blocks), _MESSAGES), F.max("change")
+        )
+        is_solution = F.col("kind") == "solution"
+        if (change or 0.0) <= _TOLERANCE:
+            return Solution(_unpacked(sent.where(is_solution)), sweep)
+        messages = problem.unionByName(sent.where(~is_solution).drop("change"))
+    raise RuntimeError(f"the values have not settled after {_MAX_SWEEPS} sweeps")
+
+
+def _problem(links: DataFrame, constants: DataFrame, blocks: int, batches: int) -> DataFrame:
+    """The messages that are the same in every sweep."""
 
     def part(name: str, parts: int) -> Column:
         return F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
 
-    within_block = part("node", blocks) == part("source", blocks)
-    inner = (
-        links.where(within_block)
-        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
-        .select("batch", F.col("node").alias("target"), "source", "weight")
-        .groupBy(part("target", blocks), "batch")
-    )
+    def every(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
 
-    # Defined here so that it is sent to the workers by value and they need not import this package.
-    def settle(inflow: pd.DataFrame, own_links: pd.DataFrame) -> pd.DataFrame:
-        ids = np.unique(np.concatenate([inflow["node"], own_links["target"], own_links["source"]]))
-        system_ids, columns = np.unique(inflow["system"], return_inverse=True)
-        values = np.zeros((len(ids), len(system_ids)))
-        np.add.at(values, (ids.searchsorted(inflow["node"]), columns), inflow["value"])
-        power = np.zeros((len(ids), len(ids)))
-        cells = ids.searchsorted(own_links["target"]), ids.searchsorted(own_links["source"])
-        np.add.at(power, cells, own_links["weight"])
-        # (I + A)(I + A^2)(I + A^4)... only adds non-negative terms, so a zero stays exactly zero.
-        while power.max(initial=0.0) > 1e-20:
-            values += power @ values
-            power = power @ power
-        rows, columns = values.nonzero()
-        return pd.DataFrame(
-            {"node": ids[rows], "system": system_ids[columns], "value": values[rows, columns]}
-        )
+    def packed(rows: DataFrame, key: list[str], kind: str, ids: list, value: str) -> DataFrame:
+        entry = F.struct(F.array(*ids).alias("ids"), F.col(value).alias("value"))
+        gathered = rows.groupBy(key).agg(F.collect_list(entry).alias("entries"))
+        columns = F.lit(kind), F.flatten("entries.ids"), "entries.value"
+        return gathered.select(*key, *columns).toDF(*key, "kind", "ids", "values")
 
-    inflow, previous_total = constants, 0.0
-    for _ in range(_MAX_SWEEPS):
-        settled = (
-            inflow.groupBy(part("node", blocks), part("system", batches))
-            .cogroup(inner)
-            .applyInPandas(settle, "node BIGINT, system BIGINT, value DOUBLE")
+    ends = [part("node", blocks), part("source", blocks)]
+    touching = links.withColumn("block", F.explode(F.array_distinct(F.array(*ends))))
+    placed = constants.withColumns(dict(block=part("node", blocks), batch=part("system", batches)))
+    systems = placed.select("batch", "system", F.lit(0.0).alias("value")).distinct()
+    return (
+        packed(touching, ["block"], "links", ["node", "source", *ends], "weight")
+        .withColumn("batch", every(batches))
+        .unionByName(packed(placed, list(_GROUP), "constants", ["node", "system"], "value"))
+        .unionByName(
+            packed(systems, ["batch"], "systems", ["system"], "value").withColumn(
+                "block", every(blocks)
+            )
         )
-        # Values only grow from sweep to sweep, so the change of their sum is the total change.
-        solution, total = materialize_with(settled, F.coalesce(F.sum("value"), F.lit(0.0)))
-        if blocks == 1 or total - previous_total <= _TOLERANCE * total:
-            return solution
-        carried = skew_join(
-            links.where(~within_block), solution.withColumnRenamed("node", "source"), ["source"]
-        )
-        arriving = F.sum(F.col("weight") * F.col("value")).alias("value")
-        inflow = constants.unionByName(carried.groupBy("node", "system").agg(arriving))
-        previous_total = total
-    raise RuntimeError(f"the values have not settled after {_MAX_SWEEPS} sweeps")
+    )
+
+
+def _unpacked(solutions: DataFrame) -> DataFrame:
+    ids = F.col("ids")
+    cells = F.transform("values", lambda value, i: F.struct(ids[2 * i], ids[2 * i + 1], value))
+    return solutions.select(F.inline(cells).alias("node", "system", "value"))
+
+
+def _sweep(blocks: int):
+    """The work of one block and batch. It is a closure, so workers need not import this package."""
+
+    def settle(own_links: np.ndarray, values: np.ndarray) -> np.ndarray:
+        # (I + A)(I + A^2)(I + A^4)... has no subtraction, so a zero stays exactly zero.
+        while own_links.max(initial=0.0) > 1e-20:
+            values = values + own_links @ values
+            own_links = own_links @ own_links
+        return values
+
+    def blend(products: np.ndarray) -> np.ndarray:
+        """Per system, the weights with sum 1 under which the residuals are shortest."""
+        lengths = np.sqrt(np.einsum("sii->si", products)) + 1e-150
+        scaled = products / lengths[:, :, None] / lengths[:, None, :]
+        scales = lengths.min(axis=1, keepdims=True) / lengths
+        damped = scaled + 1e-13 * np.eye(products.shape[1])
+        weights = np.linalg.solve(damped, scales[:, :, None])[:, :, 0] * scales
+        return weights / weights.sum(axis=1, keepdims=True)
+
+    def work(key: tuple, told: pd.DataFrame) -> pd.DataFrame:
+        block, batch = key
+        sent = []
+
+        def read(kind: str, width: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
+            own = told[told["kind"] == kind]
+            return [(ids.reshape(-1, width).T, v) for ids, v in zip(own["ids"], own["values"])]
+
+        def only(kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
+            return (read(kind, width) or [(np.empty((width, 0), np.int64), np.empty(0))])[0]
+
+        def send(to: int, kind: str, ids: object, *values: np.ndarray, change: float = 0.0) -> None:
+            flat = np.concatenate([part.ravel() for part in values])
+            sent.append((to, batch, kind, np.array(ids, np.int64).ravel(), flat, change))
+
+        (targets, sources, target_blocks, source_blocks), weights = only("links", 4)
+        (fed, fed_systems), amounts = only("constants", 2)
+        systems = np.sort(only("systems", 1)[0][0])
+        arrives, leaves = target_blocks == block, source_blocks == block
+        nodes = np.unique(np.concatenate([fed, targets[arrives], sources[leaves]]))
+        row_of, inner = nodes.searchsorted, arrives & leaves
+
+        own_links = np.zeros((len(nodes), len(nodes)))
+        np.add.at(own_links, (row_of(targets[inner]), row_of(sources[inner])), weights[inner])
+        inflow = np.zeros((len(nodes), len(systems)))
+        np.add.at(inflow, (row_of(fed), systems.searchsorted(fed_systems)), amounts)
+        for (ids,), values in read("inflow"):
+            inflow[row_of(ids)] += values.reshape(len(ids), len(systems))
+        image = settle(own_links, inflow)
+
+        # Each remembered sweep has an offer that was sent out, the image that the offer led to,
+        # and the residual of the blend that the offer came from.
+        if memory := read("memory"):
+            [(((depth,),), values)] = memory
+            arrays, old = np.split(values, [(3 * depth - 1) * image.size])
+            arrays = np.concatenate([arrays.reshape(3 * depth - 1, *image.shape), [image]])
+            residuals, offers, images = arrays.reshape(3, depth, *image.shape)
+            products = np.zeros((len(systems), depth, depth))
+            products[:, :-1, :-1] = old.reshape(len(systems), depth - 1, depth - 1)
+            shares = sorted(read("products"), key=lambda share: share[0][0, 0])
+            newest = sum(values for _, values in shares).reshape(len(systems), depth)
+            products[:, -1] = products[:, :, -1] = newest
+            start, offer = np.einsum("si,kins->kns", blend(products), [offers, images])
+            gap = np.abs(image - offers[-1]).max(axis=0, initial=0.0)
+            change = (gap / (np.abs(image).max(axis=0, initial=0.0) + 1e-300)).max(initial=0.0)
+        else:
+            residuals = offers = images = np.empty((0, *image.shape))
+            products, start, offer, change = np.empty((len(systems), 0, 0)), 0.0, image, 1.0
+
+        kept = slice(1 - _REMEMBERED_SWEEPS, None)
+        residuals = np.concatenate([residuals[kept], [offer - start]])
+        history = residuals, offers[kept], offer, images[kept], products[:, kept, kept]
+        send(block, "memory", [len(residuals)], *history)
+        share = np.einsum("ins,ns->si", residuals, residuals[-1])
+        for other in range(blocks):
+            send(other, "products", [block], share)
+        for other in np.unique(target_blocks[~arrives]):
+            outward = target_blocks == other
+            ids, rows = np.unique(targets[outward], return_inverse=True)
+            outflow = np.zeros((len(ids), len(systems)))
+            np.add.at(outflow, rows, weights[outward, None] * offer[row_of(sources[outward])])
+            send(other, "inflow", ids, outflow)
+        rows, columns = np.nonzero(image > 0)
+        cells = np.column_stack([nodes[rows], systems[columns]])
+        send(block, "solution", cells, image[rows, columns], change=change)
+        return pd.DataFrame(sent, columns=[*_GROUP, "kind", "ids", "values", "change"])
+
+    return work

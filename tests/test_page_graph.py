@@ -21,7 +21,7 @@ PAGES = sorted({row["page_id"] for row in ROWS})
 
 @pytest.fixture(scope="module")
 def graph(spark):
-    return PageGraph.of(frame(spark, ROWS))
+    return PageGraph.of(frame(spark, ROWS), block_size=len(PAGES) // 4)
 
 
 @pytest.fixture(scope="module")
