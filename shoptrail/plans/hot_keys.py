@@ -1,19 +1,27 @@
 """Setting apart the few keys that are too large for one task, such as a crawler's session."""
 
 import math
+import operator
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.plans.joins import skew_join
+from shoptrail.storage.scratch import materialize
+
 Transform = Callable[[DataFrame], DataFrame]
 
 # The session setting that says how many rows a key may have before it counts as hot.
 HOT_KEY_ROWS = "spark.shoptrail.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "50000"
 
-# Any key beyond this many largest ones holds under a ten-thousandth of the rows.
-_LARGEST_KEYS = 10_000
+# A key at the limit has this many rows in the sample, which tells its size to within 5% or so.
+_SAMPLED_ROWS = 400
+
+# Up to this many hot keys are written into a filter. More than that are picked by a join.
+_LISTED_KEYS = 200
 
 
 def by_key_size(
@@ -27,20 +35,33 @@ def by_key_size(
     Both must compute the same thing, so the choice changes the speed and never the result. ``hot``
     is also told how many tasks its rows call for.
 
-    The keys are counted right away, in a pass that reads only their columns. As ``rows`` is read
-    more than once, it should be a scan or a materialized result.
+    The sizes of the keys are estimated right away, from a sample of their columns. As ``rows`` is
+    read more than once, it should be a scan or a materialized result.
     """
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
-    key_hash = F.xxhash64(*key)
-    oversized = rows.groupBy(key_hash).count().where(F.col("count") > limit)
-    sizes = dict(oversized.orderBy(F.desc("count")).take(_LARGEST_KEYS))
-    if not sizes:
+    share = min(1.0, _SAMPLED_ROWS / limit)
+    sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
+    oversized = sizes.where(F.col("_rows") > share * limit)
+    listed = oversized.orderBy(F.desc("_rows")).take(_LISTED_KEYS + 1)
+    if not listed:
         return usual(rows)
-    is_hot = key_hash.isin(list(sizes))
-    tasks = min(math.ceil(sum(sizes.values()) / limit), shuffle_tasks(rows))
+    if len(listed) > _LISTED_KEYS:
+        keys = materialize(oversized.select(*key))
+        others, chosen = (skew_join(rows, keys, key, how) for how in ("anti", "semi"))
+        return usual(others).unionByName(hot(chosen, shuffle_tasks(rows)))
+    tests = [_is_among(name, {row[name] for row in listed}) for name in key]
+    is_hot = reduce(operator.and_, tests)
+    tasks = min(math.ceil(sum(row["_rows"] for row in listed) / share / limit), shuffle_tasks(rows))
     return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot), tasks))
 
 
+def _is_among(name: str, values: set) -> Column:
+    """A test that is never null and that a Parquet scan can skip data by."""
+    column = F.col(name)
+    listed = column.isin(sorted(values - {None}))
+    return column.isNull() | listed if None in values else column.isNotNull() & listed
+
+
 def shuffle_tasks(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -2,7 +2,7 @@
 
 A plain window puts all rows of a key into one task, and one crawler session can hold a third of
 the log. So only keys of ordinary size take a plain window, which costs them a single shuffle.
-The rows of hot keys are sorted across the cluster and worked on in ranges.
+The rows of hot keys are stored, sorted across the cluster and worked on in ranges.
 """
 
 from collections.abc import Sequence
@@ -18,6 +18,7 @@ from shoptrail.plans.ranges import (
     with_running_max,
 )
 from shoptrail.plans.ranking import RANK, with_rank
+from shoptrail.storage.scratch import materialize
 
 TIME = "action_time"
 
@@ -58,7 +59,7 @@ def with_following(
     def in_stretches(part: DataFrame, tasks: int) -> DataFrame:
         stretches, own = overlapping_stretches(F.col(RANK), _ROWS_PER_STRETCH, reach)
         return per_key(
-            with_rank(chosen(part), key, order, tasks)
+            with_rank(materialize(chosen(part)), key, order, tasks)
             .withColumn("_stretch", stretches)
             .repartition(shuffle_tasks(part), "_stretch", *key)
             .withColumns(leads(Window.partitionBy("_stretch", *key).orderBy(RANK)))
@@ -104,7 +105,7 @@ def as_of(
 
     def in_ranges(part: DataFrame, tasks: int) -> DataFrame:
         placed = F.when(event.isNotNull(), F.struct(SERIAL, event))
-        ranged = sort_into_ranges(part, [*key, *order], tasks)
+        ranged = sort_into_ranges(materialize(part), [*key, *order], tasks)
         timeline = with_running_max(ranged, key, SERIAL, "_last", placed)
         return matched(timeline, F.col("_last._event"))
 

@@ -124,9 +124,11 @@ def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     )
 
 
-def test_a_system_in_several_blocks_has_the_exact_solution(spark):
+def test_a_tightly_coupled_system_in_four_blocks_takes_few_sweeps(spark):
+    # A walk that goes on 99 times in 100, mostly to another block: over 2,000 plain Jacobi sweeps.
     rng = np.random.default_rng(6)
-    matrix, constants = rng.random((5, 5)) / 2000 + np.eye(5) / 2, rng.random((5, 3))
+    matrix, constants = rng.random((80, 80)) ** 4, rng.random((80, 70))
+    matrix *= 0.99 / matrix.sum(axis=1, keepdims=True)
 
     def cells(array):
         return [(row, column, value) for (row, column), value in np.ndenumerate(array)]
@@ -134,8 +136,16 @@ def test_a_system_in_several_blocks_has_the_exact_solution(spark):
     solution = solve(
         frame(spark, cells(matrix), "node BIGINT, source BIGINT, weight DOUBLE"),
         frame(spark, cells(constants), "node BIGINT, system BIGINT, value DOUBLE"),
-        nodes=5,
-        systems=3,
-        block_size=2,
+        nodes=80,
+        systems=70,
+        block_size=20,
     )
-    assert_rows(solution, cells(np.linalg.solve(np.eye(5) - matrix, constants)))
+    assert_rows(solution.values, cells(np.linalg.solve(np.eye(80) - matrix, constants)))
+    assert solution.sweeps <= 20
+
+
+def test_more_hot_keys_than_a_filter_can_list_all_take_the_hot_route(spark):
+    rows = spark.range(1000).select((F.col("id") % 700).alias("key"))
+    with settings(spark, {HOT_KEY_ROWS: "1"}):
+        hot = by_key_size(rows, ["key"], lambda part: part.limit(0), lambda part, tasks: part)
+        assert_rows(hot, [(key,) for key in range(300)] * 2)
