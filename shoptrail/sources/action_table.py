@@ -29,6 +29,11 @@ def new_actions(late: DataFrame, stored: DataFrame) -> DataFrame:
     return first.join(suspects.drop("row_hash").distinct(), list(ACTION_COLUMNS), "anti")
 
 
+def _by_day(rows: DataFrame) -> DataFrame:
+    """Add each row's day and bring the days together, so that a day gets few and full files."""
+    return rows.select("*", log_day()).hint("rebalance", LOG_DAY)
+
+
 class ActionTable:
     """Typed actions partitioned by day, with a quarantine for the lines that are none.
 
@@ -58,13 +63,17 @@ class ActionTable:
             F.when(good, _ACTIONS).otherwise(_QUARANTINE).alias("part"),
         )
         with reporting_malformed_lines():
-            return self._loads.publish(load_no, rows.select("*", log_day()))
+            return self._loads.publish(load_no, _by_day(rows))
 
     def load_actions(self, actions: DataFrame, load_no: int = 0) -> bool:
         """Add actions that are already typed, repeats included."""
         blanks = [F.lit(None).cast("string").alias(name) for name in ("log_file", *_REJECT_COLUMNS)]
-        rows = actions.select(*ACTION_COLUMNS, *blanks, F.lit(_ACTIONS).alias("part"), log_day())
-        return self._loads.publish(load_no, rows)
+        rows = actions.select(*ACTION_COLUMNS, *blanks, F.lit(_ACTIONS).alias("part"))
+        return self._loads.publish(load_no, _by_day(rows))
+
+    def append(self, new: DataFrame, delivery_no: int) -> bool:
+        """Add a delivery whose actions are known to be distinct and not yet stored."""
+        return self._deliveries.publish(delivery_no, _by_day(new.select(*ACTION_COLUMNS)))
 
     def merge(self, delivered: DataFrame, delivery_no: int) -> bool:
         """Add each delivered action once, unless it is stored already. Only its days are read."""
@@ -101,7 +110,7 @@ class ActionTable:
 
     def _additions(self, late: DataFrame) -> DataFrame:
         stored = self._stored().where(on_days(late.select(log_day())))
-        return new_actions(late, stored).select("*", log_day()).hint("rebalance", LOG_DAY)
+        return _by_day(new_actions(late, stored))
 
     def _stored(self) -> DataFrame:
         loaded = self._loads.history().where(F.col("part") == _ACTIONS)

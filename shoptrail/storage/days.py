@@ -1,11 +1,9 @@
 """Partitioning stored actions by day, and reading only the days that matter."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import DAY, day_text, format_day, starts_with_day
+from shoptrail.functions.times import day_text, starts_with_day
 
 LOG_DAY = "log_day"
 UNDATED = "undated"
@@ -18,24 +16,11 @@ def log_day(time: Column | str = "action_time") -> Column:
     return F.when(starts_with_day(time), day_text(time)).otherwise(UNDATED).alias(LOG_DAY)
 
 
-def days_between(first_second: Column, last_second: Column) -> Column:
-    """Generator: one row for each day that a span of time touches."""
-    numbers = F.sequence(F.floor(first_second / DAY), F.floor(last_second / DAY))
-    return F.explode(F.transform(numbers, format_day))
-
-
-def any_day(days: DataFrame, test: Callable[[Column], Column]) -> Column:
-    """A partition filter: ``test`` holds for one of the values in the only column of ``days``.
+def on_days(days: DataFrame) -> Column:
+    """A partition filter that keeps at least the rows whose ``log_day`` is among ``days``.
 
     The days are fetched and written into the filter, so that other folders are never opened. If
     there are too many for that to pay, the filter lets everything through.
     """
     listed = [row[0] for row in days.distinct().limit(_MAX_LISTED_DAYS + 1).collect()]
-    if len(listed) > _MAX_LISTED_DAYS:
-        return F.lit(True)
-    return F.exists(F.lit(listed), test) if listed else F.lit(False)
-
-
-def on_days(days: DataFrame) -> Column:
-    """A partition filter that keeps at least the rows whose ``log_day`` is among ``days``."""
-    return any_day(days, lambda day: F.col(LOG_DAY) == day)
+    return F.col(LOG_DAY).isin(listed) if len(listed) <= _MAX_LISTED_DAYS else F.lit(True)

@@ -12,7 +12,7 @@ import json
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,6 +106,8 @@ class VersionedTable:
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest version, or the newest below ``before``; no rows if there is none."""
+        if before is not None and self.has(before - 1):
+            return self.read([before - 1]).drop(VERSION)
         return self.read(self.versions(before)[-1:]).drop(VERSION)
 
     def _stage(self, rows: DataFrame, *outer: str) -> Folder:
@@ -123,8 +125,8 @@ class KeyedTable:
     """A table that is updated by key without being rewritten.
 
     A version holds only the rows that changed, so an update costs as much as the change and not
-    as much as the table. Reading takes the newest row of each key. After every ``compact_every``
-    updates the table is stored whole, and the folders before that are no longer read.
+    as much as the table. Reading takes the newest row of each key. Updates are numbered from 0.
+    After every ``compact_every`` the table is stored whole, and earlier folders are no longer read.
     """
 
     def __init__(
@@ -133,32 +135,29 @@ class KeyedTable:
         location: str,
         schema: str,
         key: Sequence[str],
-        partition_by: Sequence[str] = (),
         compact_every: int = 200,
     ):
         self._compact_every = compact_every
         stored = f"{schema}, {WITHDRAWN} BOOLEAN"
-        self._changes = VersionedTable(spark, f"{location}/changes", stored, partition_by)
-        self._compacted = VersionedTable(spark, f"{location}/compacted", stored, partition_by)
-        self._partition_by = list(partition_by)
-        self._key = list(dict.fromkeys([*key, *partition_by]))
+        self._changes = VersionedTable(spark, f"{location}/changes", stored)
+        self._compacted = VersionedTable(spark, f"{location}/compacted", stored)
+        self._key = list(key)
         self.columns = self._changes.columns[:-1]
 
     def update(self, version: int, changes: DataFrame) -> None:
         """Insert or replace the given rows. Those with a true ``withdrawn`` remove their key."""
         self._publish(self._changes, version, changes)
-        if len(self._live_versions()[1]) >= self._compact_every:
+        if (version + 1) % self._compact_every == 0:
             self._publish(self._compacted, version, self.current(before=version + 1))
 
-    def current(self, partitions: Column | None = None, before: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was before version ``before``.
+    def has(self, version: int) -> bool:
+        """Whether that update has been made."""
+        return self._changes.has(version)
 
-        ``partitions`` is a condition on the partition columns; other folders are not read.
-        """
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was before version ``before``."""
         base, newer = self._live_versions(before)
         rows = self._compacted.read(base).unionByName(self._changes.read(newer))
-        if partitions is not None:
-            rows = rows.where(partitions)
         values = [name for name in self._changes.columns if name not in self._key]
         return (
             rows.groupBy(self._key)
@@ -175,4 +174,4 @@ class KeyedTable:
     def _publish(self, table: VersionedTable, version: int, rows: DataFrame) -> None:
         if WITHDRAWN not in rows.columns:
             rows = rows.withColumn(WITHDRAWN, F.lit(False))
-        table.publish(version, rows.hint("rebalance", *self._partition_by))
+        table.publish(version, rows.hint("rebalance"))

@@ -4,14 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click
-from shoptrail.functions.times import MINUTE, epoch_seconds
-from shoptrail.operators.attribution import purchase_steps, within
+from shoptrail.functions.times import MINUTE, epoch_seconds, floor_to, format_time
+from shoptrail.operators.attribution import purchase_steps
 from shoptrail.operators.robots import HUMAN_ACTIONS_PER_MINUTE, busy_minutes
-from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import as_of
-from shoptrail.storage.days import LOG_DAY, days_between, log_day, on_days
-from shoptrail.storage.scratch import materialize
-from shoptrail.storage.tables import WITHDRAWN, KeyedTable, VersionedTable
+from shoptrail.storage.tables import WITHDRAWN, KeyedTable
 from shoptrail.streaming.job import StreamJob
 
 
@@ -48,47 +44,43 @@ class UnpaidOrders(StreamJob):
     """The orders whose session has not paid for the same products within ``limit`` seconds.
 
     An order is listed as soon as it arrives without its payment, and withdrawn when the payment
-    turns up, however late. Each batch looks only at the stored rows of its own sessions and days.
+    turns up, however late. The streaming state has the distinct orders of each session, product
+    list and time slot, with the payments that can settle them. A batch looks up only the slots
+    that it touches, and reads no other history.
     """
 
-    _KEY = ("session_id", "product_ids")
-
     def __init__(self, spark: SparkSession, location: str, limit: int = 30 * MINUTE):
         super().__init__(spark, location, limit=limit)
         self._limit = limit
-        schema = f"session_id STRING, product_ids STRING, action_time STRING, {LOG_DAY} STRING"
-        self._payments = VersionedTable(spark, f"{location}/payments", schema, [LOG_DAY])
         self.table = KeyedTable(
             spark,
             f"{location}/unpaid",
-            f"{schema}, user_id BIGINT",
-            key=[*self._KEY, "action_time", "user_id"],
-            partition_by=[LOG_DAY],
+            "session_id STRING, user_id BIGINT, order_time STRING, product_ids STRING",
+            key=["session_id", "user_id", "order_time", "product_ids"],
         )
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return purchase_steps(stream).select("*", log_day())
-
-    def store(self, changes: DataFrame, batch_no: int) -> None:
-        new_payments = changes.where(~F.col("is_order")).select(self._payments.columns)
-        self._payments.publish(batch_no, new_payments)
-
-        second = epoch_seconds()
-        days = on_days(changes.select(days_between(second - self._limit, second + self._limit)))
-        touched = changes.select(*self._KEY).distinct()
-        payments = skew_join(self._payments.history().where(days), touched, self._KEY, "semi")
-        listed = skew_join(self.table.current(days, before=batch_no), touched, self._KEY, "semi")
-        arrived = changes.where("is_order").select(self.table.columns).distinct()
-        orders = listed.withColumn("listed", F.lit(True)).unionByName(
-            arrived.withColumn("listed", F.lit(False))
+        """The orders of every slot that has gained a row. Those that are paid are ``withdrawn``."""
+        second, is_order = F.col("second"), F.col("is_order")
+        earliest_order = F.when(is_order, second).otherwise(second - self._limit)
+        slots = [floor_to(time, max(self._limit, 1)) for time in (earliest_order, second)]
+        orders = (
+            purchase_steps(stream)
+            .withColumn("second", epoch_seconds())
+            .withColumn("slot", F.explode(F.array_distinct(F.array(*slots))))
+            .groupBy("session_id", "product_ids", "slot")
+            .agg(
+                F.collect_set(F.when(is_order, F.struct("user_id", second))).alias("orders"),
+                F.collect_set(F.when(~is_order, second)).alias("payments"),
+            )
+            .select("*", F.inline("orders"))
         )
+        is_paid = F.exists("payments", lambda paid: paid.between(second, second + self._limit))
+        listed = orders.withColumns({"order_time": format_time(second), WITHDRAWN: is_paid})
+        return listed.select(*self.table.columns, WITHDRAWN)
 
-        pay_times = payments.select(*self._KEY, "action_time")
-        matched = as_of(materialize(orders), materialize(pay_times), self._KEY, forward=True)
-        settled = within(matched, self._limit).withColumn(WITHDRAWN, F.col("match").isNotNull())
-        # The list changes for a listed order that is now paid, and for a new one that is not.
-        self.table.update(batch_no, settled.where(F.col("listed") == F.col(WITHDRAWN)))
+    def store(self, changes: DataFrame, batch_no: int) -> None:
+        self.table.update(batch_no, changes)
 
     def result(self) -> DataFrame:
-        order_time = F.col("action_time").alias("order_time")
-        return self.table.current().select("session_id", "user_id", order_time, "product_ids")
+        return self.table.current()

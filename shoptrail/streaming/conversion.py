@@ -1,68 +1,112 @@
 """Live conversion rates that stay exact when a session's actions arrive out of order."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.times import day_text
-from shoptrail.operators.conversion import FLOW_COUNTS_SCHEMA, formatted_rates
-from shoptrail.operators.moves import MOVE_COLUMNS
+from shoptrail.operators.conversion import (
+    FLOW_COUNTS_SCHEMA,
+    count_flows,
+    formatted_rates,
+    starts_flow,
+    sum_flow_counts,
+)
+from shoptrail.operators.moves import MOVE_COLUMNS, SESSION_ORDER
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
-from shoptrail.operators.restatement import update_flow_counts
-from shoptrail.plans.joins import skew_join
-from shoptrail.storage.days import LOG_DAY, UNDATED, log_day, on_days
 from shoptrail.storage.tables import VersionedTable
 from shoptrail.streaming.job import StreamJob
 
+# A slot is ten minutes. It is a prefix of the time as text, so invalid times have slots too.
+_SLOT_LENGTH = len("yyyy-MM-dd HH:m")
+
 
 class LiveConversion(StreamJob):
     """Conversion along a page path over all actions so far.
 
-    A late action undoes the move that it lands in, so its neighbours must be found again. All
-    steps are stored by day, and the streaming state is an index of the days on which each session
-    was active. A batch reads only the days that can hold its neighbours, however long the history
-    is, and no session's actions are ever held as one value.
+    A late action undoes the move that it lands in, so its neighbours must be found again. They are
+    in the streaming state, under two kinds of key: a session's slot has its distinct steps, and the
+    session itself has the first and last steps of its slots. A batch counts the moves of the keys
+    that it touches with and without its own steps, and adds the difference to the stored counts.
+    It reads no other history, and no session's actions are ever held as one value.
     """
 
     def __init__(self, spark: SparkSession, location: str, path: PagePath = CHECKOUT_PATH):
-        super().__init__(spark, location, pages=path.pages)
+        super().__init__(spark, location, pages=path.pages, slot=_SLOT_LENGTH)
         self._path = path
-        steps = f"session_id STRING, action_time STRING, page_id BIGINT, {LOG_DAY} STRING"
-        self._steps = VersionedTable(spark, f"{location}/steps", steps, [LOG_DAY])
         self._counts = VersionedTable(spark, f"{location}/counts", FLOW_COUNTS_SCHEMA)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The new steps, and one row with all active ``days`` for each session that they touch."""
-        steps = stream.select(*MOVE_COLUMNS)
-        active = steps.groupBy("session_id").agg(F.collect_set(log_day()).alias("days"))
-        return steps.unionByName(active, allowMissingColumns=True)
+        """The moves that a batch makes, with ``sign`` 1, and those that it undoes, with -1."""
+        slot = F.substring("action_time", 1, _SLOT_LENGTH)
+        steps = stream.select(*MOVE_COLUMNS, slot.alias("slot"))
+        edges = _slot_edges(steps).withColumn("key", F.lit(None).cast("string"))
+        # Spark fixes this time for each micro-batch, and keeps it when a batch is repeated.
+        batch = F.current_timestamp()
+        known = (
+            steps.withColumn("key", F.col("slot"))
+            .unionByName(edges)
+            .withColumn("batch", batch)
+            .groupBy("session_id", "key")
+            .agg(F.collect_set(F.struct(*SESSION_ORDER, "batch")).alias("steps"))
+            .withColumn("batch", batch)
+        )
+        earlier = F.filter("steps", lambda step: step["batch"] != F.col("batch"))
+        sides = F.stack(F.lit(2), F.lit(1), "steps", F.lit(-1), earlier).alias("sign", "steps")
+        corrections = known.select("key", sides).select(F.inline(_corrections()))
+        views = stream.where(starts_flow(self._path)).select("page_id", "page_id", F.lit(1))
+        return corrections.union(views)
+
+    def stage(self, changes: DataFrame) -> DataFrame:
+        return super().stage(count_flows(changes, self._path, by=["sign"]))
 
     def store(self, changes: DataFrame, batch_no: int) -> None:
-        added = changes.where(F.col("days").isNull()).select(*MOVE_COLUMNS)
-        active = changes.where(F.col("days").isNotNull()).select("session_id", "days")
-        needed = _neighbouring_days(added, active)
-        stored = self._steps.history(before=batch_no).where(on_days(needed.select(LOG_DAY)))
-        surrounding = skew_join(stored, needed, ["session_id", LOG_DAY], "semi")
-        counts = self._counts.latest(before=batch_no)
-        self._counts.publish(batch_no, update_flow_counts(counts, surrounding, added, self._path))
-        self._steps.publish(batch_no, added.select("*", log_day()))
+        before = self._counts.latest(before=batch_no).withColumn("sign", F.lit(1))
+        flows = changes.unionByName(before).groupBy("page_id", "flow")
+        self._counts.publish(batch_no, flows.agg(*sum_flow_counts(F.col("sign"))))
 
     def result(self) -> DataFrame:
         return formatted_rates(self._counts.latest())
 
 
-def _neighbouring_days(added: DataFrame, active: DataFrame) -> DataFrame:
-    """Per session: the days that gain a step, the active days next to them, and ``undated``."""
-    own, dated = F.col("own"), F.array_remove("days", UNDATED)
-    nearby = F.array(
-        own,
-        F.array_max(F.filter(dated, lambda day: day < own)),
-        F.array_min(F.filter(dated, lambda day: day > own)),
-        F.lit(UNDATED),
-    )
-    return (
-        added.select("session_id", day_text().alias("own"))
-        .distinct()
-        .join(active, "session_id")
-        .select("session_id", F.explode(F.array_intersect("days", nearby)).alias(LOG_DAY))
-        .distinct()
-    )
+def _slot_edges(steps: DataFrame) -> DataFrame:
+    """Among the steps that one task sees, the first and the last of each session's slot."""
+
+    def edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        kept, slot = [], ["session_id", "slot"]
+        for frame in frames:
+            both = pd.concat([*kept, frame], ignore_index=True).sort_values(list(SESSION_ORDER))
+            kept = [both[~(both.duplicated(slot) & both.duplicated(slot, keep="last"))]]
+        yield from kept
+
+    return steps.mapInPandas(edges, steps.schema)
+
+
+def _move(page: Column, next_page: Column | None, sign: Column | int) -> Column:
+    following = F.lit(next_page).cast("bigint").alias("next_page_id")
+    return F.struct(page.alias("page_id"), following, F.lit(sign).alias("sign"))
+
+
+def _corrections() -> Column:
+    """What a key's ``steps`` correct about where actions lead, each time as two opposite moves.
+
+    Every action is first counted as leading to its own page, which is right if a copy follows it.
+    Its slot then sends the last copy to the next step, or nowhere. The session finally sends the
+    last step of each slot to the first of the next.
+    """
+    sign = F.col("sign")
+
+    def slot(step: Column) -> Column:
+        return F.substring(step["action_time"], 1, _SLOT_LENGTH)
+
+    def corrected(step: Column, following: Column) -> Column:
+        page, in_slot = step["page_id"], F.col("key").isNotNull()
+        pair = _move(page, following["page_id"], sign), _move(page, F.when(in_slot, page), -sign)
+        is_copy = (step["action_time"] == following["action_time"]) & (page == following["page_id"])
+        leaves_slot = slot(step) != slot(following)
+        applies = F.when(in_slot, ~is_copy.eqNullSafe(True)).otherwise(leaves_slot)
+        return F.when(applies, F.array(*pair)).otherwise(F.array())
+
+    ordered = F.sort_array("steps")
+    return F.flatten(F.zip_with(ordered, F.slice(ordered, 2, F.array_size("steps")), corrected))

@@ -1,6 +1,7 @@
 """Filling the action table continuously."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_COLUMNS
@@ -8,20 +9,20 @@ from shoptrail.streaming.job import StreamJob
 
 
 class _ActionTableFeed(StreamJob):
-    """A stream that ends in the action table and keeps no state of its own."""
+    """A stream that ends in the action table."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.table = ActionTable(spark, location)
 
-    def stage(self, changes: DataFrame) -> DataFrame:
-        """The batch as it is: reading its files again is cheaper than writing it out."""
-        return changes
-
 
 class LogIngest(_ActionTableFeed):
     """Loads a stream of raw lines: actions into the table, malformed lines into its quarantine."""
 
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """The batch as it is: it has no state and is read only once."""
+        return changes
+
     def store(self, changes: DataFrame, batch_no: int) -> None:
         self.table.load_lines(changes, batch_no)
 
@@ -32,13 +33,22 @@ class LogIngest(_ActionTableFeed):
 class DistinctActions(_ActionTableFeed):
     """Appends each action when it is first seen, however long after it its copies arrive.
 
-    The output itself is the memory of what has been seen, and a batch is checked only against the
-    days that it touches. ``dropDuplicates`` would hold a second copy of the whole log as state,
-    and would send all copies of an action to one task.
+    The streaming state counts the copies of each action under a digest of its fields. An action is
+    new if all its copies are in the batch, so a batch reads no other history. ``dropDuplicates``
+    would hold the whole log as state a second time, and send all copies of an action to one task.
     """
 
+    def changes(self, stream: DataFrame) -> DataFrame:
+        """The batch's actions, and a row for each of their digests with its ``count`` so far."""
+        fields = F.to_json(F.struct(*ACTION_COLUMNS))
+        actions = stream.select(*ACTION_COLUMNS, F.unhex(F.sha2(fields, 224)).alias("digest"))
+        return actions.unionByName(actions.groupBy("digest").count(), allowMissingColumns=True)
+
     def store(self, changes: DataFrame, batch_no: int) -> None:
-        self.table.merge(changes, batch_no)
+        is_total = F.col("count").isNotNull()
+        copies = changes.where(~is_total).groupBy("digest", *ACTION_COLUMNS).count()
+        new = copies.join(changes.where(is_total), ["digest", "count"], "semi")
+        self.table.append(new, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.actions().select(*ACTION_COLUMNS)

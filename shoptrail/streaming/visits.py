@@ -1,99 +1,89 @@
 """Visits: a user's actions up to the next long pause, whatever their session ids."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState
 
 from shoptrail.functions.actions import is_click
-from shoptrail.functions.times import (
-    MINUTE,
-    day_text,
-    epoch_seconds,
-    floor_to,
-    format_time,
-    is_valid_time,
-)
-from shoptrail.plans.joins import skew_join
-from shoptrail.storage.days import any_day, days_between
-from shoptrail.storage.scratch import materialize
+from shoptrail.functions.times import MINUTE, epoch_seconds, format_time, is_valid_time
 from shoptrail.storage.tables import WITHDRAWN, KeyedTable
 from shoptrail.streaming.job import StreamJob
 
-_VISIT_COLUMNS = ("user_id", "start", "end", "action_count", "click_count")
+_COLUMNS = ["user_id", "start", "end", "action_count", "click_count"]
+_SCHEMA = ", ".join(f"{name} BIGINT" for name in _COLUMNS)
 
 
 class UserVisits(StreamJob):
     """Every user's visits so far. A pause of more than ``gap`` seconds ends a visit.
 
-    A late action can lengthen a stored visit or join two, which are then replaced. Spark's session
-    windows are not used: without a watermark they emit all visits again in every batch, and they
-    send all actions of a user to one task.
+    A late action can lengthen a stored visit or join two, which are then replaced. Each task first
+    merges its own actions into pieces of visits, so even the busiest user is left with a few rows.
+    These meet the user's visits in the streaming state, and a batch reads no other history.
+
+    Spark's session windows are not used: without a watermark they emit all visits again in every
+    batch, and they send all actions of a user to one task.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: int = 30 * MINUTE):
         super().__init__(spark, location, gap=gap)
         self._gap = gap
-        numbers = ", ".join(f"{name} BIGINT" for name in _VISIT_COLUMNS)
-        # A visit that changes gains actions, so it never has the key of one that it replaces.
-        self.table = KeyedTable(
-            spark,
-            f"{location}/visits",
-            f"{numbers}, start_day STRING, end_day STRING",
-            key=["user_id", "start", "action_count"],
-            partition_by=["start_day", "end_day"],
-        )
+        self.table = KeyedTable(spark, f"{location}/visits", _SCHEMA, key=["user_id", "start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return stream.where(is_valid_time()).select(
-            "user_id", epoch_seconds().alias("second"), is_click().alias("is_click")
-        )
+        """The visits that are new or have grown, and those ``withdrawn`` because they merged."""
+        gap = self._gap
 
-    def stage(self, changes: DataFrame) -> DataFrame:
-        """The batch as pieces of visits.
-
-        Actions in one slot of ``gap`` seconds are always of one visit, so they are counted first
-        and even the busiest user is left with one row per slot.
-        """
-        second = F.col("second")
-        pieces = changes.groupBy("user_id", floor_to(second, max(self._gap, 1))).agg(
-            F.min(second).alias("start"),
-            F.max(second).alias("end"),
-            F.count("*").alias("action_count"),
-            F.count_if("is_click").alias("click_count"),
-        )
-        return materialize(pieces.select(*_VISIT_COLUMNS))
+        def merged(pieces: np.ndarray) -> np.ndarray:
+            """Join the pieces of each user that no long pause separates."""
+            pieces = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))]
+            # Sorted on their own, the ends too come visit by visit.
+            users, starts = pieces[:, 0], pieces[:, 1]
+            ends = pieces[np.lexsort((pieces[:, 2], users)), 2]
+            apart = (users[1:] != users[:-1]) | (starts[1:] - ends[:-1] > gap)
+            firsts = np.flatnonzero(np.append(True, apart))
+            latest = np.maximum.reduceat(ends, firsts)
+            counts = np.add.reduceat(pieces[:, 3:], firsts)
+            return np.column_stack([pieces[firsts, :2], latest, counts])
 
-    def store(self, changes: DataFrame, batch_no: int) -> None:
-        nearby = any_day(
-            changes.select(days_between(F.col("start") - self._gap, F.col("end") + self._gap)),
-            lambda day: day.between(F.col("start_day"), F.col("end_day")),
-        )
-        users = changes.select("user_id").distinct()
-        stored = skew_join(self.table.current(nearby, before=batch_no), users, ["user_id"], "semi")
-        pieces = self._number_visits(
-            stored.select(*_VISIT_COLUMNS, F.lit(False).alias("is_new")).union(
-                changes.select(*_VISIT_COLUMNS, F.lit(True))
+        def within_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in filter(len, frames):
+                pieces = merged(frame.to_numpy())
+                users, firsts = np.unique(pieces[:, 0], return_index=True)
+                packed = [own.tobytes() for own in np.split(pieces, firsts[1:])]
+                yield pd.DataFrame({"user_id": users, "pieces": packed})
+
+        def update(_: tuple, frames: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
+            stored = bytes(state.get[0]) if state.exists else b""
+            arrived = b"".join(packed for frame in frames for packed in frame["pieces"])
+            visits = merged(np.frombuffer(stored + arrived, np.int64).reshape(-1, len(_COLUMNS)))
+            state.update((visits.tobytes(),))
+            before = np.frombuffer(stored, np.int64).reshape(-1, len(_COLUMNS))
+            old, new = ({row[1]: row for row in side.tolist()} for side in (before, visits))
+            changed = [[*row, 0] for start, row in new.items() if old.get(start) != row]
+            gone = [[*row, 1] for start, row in old.items() if start not in new]
+            yield pd.DataFrame({"visit": changed + gone})
+
+        second = epoch_seconds()
+        counts = F.lit(1).cast("bigint"), is_click().cast("bigint")
+        actions = stream.where(is_valid_time()).select("user_id", second, second, *counts)
+        updates = (
+            actions.toDF(*_COLUMNS)
+            .mapInPandas(within_task, "user_id BIGINT, pieces BINARY")
+            .groupBy("user_id")
+            .applyInPandasWithState(
+                update, "visit ARRAY<BIGINT>", "visits BINARY", "update", "NoTimeout"
             )
         )
+        fields = [F.col("visit")[i].alias(name) for i, name in enumerate(_COLUMNS)]
+        return updates.select(*fields, (F.col("visit")[len(_COLUMNS)] == 1).alias(WITHDRAWN))
 
-        visit = ["user_id", "visit_no"]
-        grown = F.bool_or("is_new").over(Window.partitionBy(visit))
-        touched = pieces.withColumn("grown", grown).where("grown")
-        replaced = touched.where("NOT is_new").select(*_VISIT_COLUMNS, F.lit(True).alias(WITHDRAWN))
-        merged = touched.groupBy(visit).agg(
-            F.min("start"), F.max("end"), F.sum("action_count"), F.sum("click_count"), F.lit(False)
-        )
-        updates = replaced.union(merged.drop("visit_no")).withColumns(
-            {f"{edge}_day": day_text(format_time(F.col(edge))) for edge in ("start", "end")}
-        )
-        self.table.update(batch_no, updates)
+    def store(self, changes: DataFrame, batch_no: int) -> None:
+        self.table.update(batch_no, changes)
 
     def result(self) -> DataFrame:
         times = [format_time(F.col(edge)).alias(f"{edge}_time") for edge in ("start", "end")]
         return self.table.current().select("user_id", *times, "action_count", "click_count")
-
-    def _number_visits(self, pieces: DataFrame) -> DataFrame:
-        """Give the same ``visit_no`` to a user's time spans that no long pause separates."""
-        in_order = Window.partitionBy("user_id").orderBy("start")
-        latest_end = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-        marked = pieces.withColumn("after_pause", F.col("start") - latest_end > self._gap)
-        return marked.withColumn("visit_no", F.count_if("after_pause").over(in_order))

@@ -7,15 +7,17 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoptrail.operators.page_path import PagePath
 from shoptrail.queries import live
 from shoptrail.sources.streams import watch_actions, watch_log_files
+from shoptrail.storage.folder import Folder
 from shoptrail.storage.tables import VersionedTable
 from shoptrail.streaming.alerts import RobotAlerts, UnpaidOrders
 from shoptrail.streaming.boards import CategoryBoard, SessionBoard, SlidingCategoryBoard
 from shoptrail.streaming.conversion import LiveConversion
 from shoptrail.streaming.ingest import DistinctActions, LogIngest
 from shoptrail.streaming.visits import UserVisits
-from tests.helpers import action, assert_rows, at, log_line, run_sql, walk, write_table
+from tests.helpers import action, assert_rows, at, log_line, run_sql, settings, walk, write_table
 
 DAY = 86400
 
@@ -134,3 +136,46 @@ def test_a_late_payment_withdraws_an_order_of_the_day_before(spark, tmp_path, de
     assert job.catch_up(deliver([order("a"), order("b"), payment("c", 1800)])).count() == 2
     result = job.catch_up(deliver([payment("a", 1800), payment("b", 1801), order("c")]))
     assert_rows(result, [("b", 1, at(DAY - 1), "8")])
+
+
+def test_a_path_that_stays_on_a_page_counts_repeated_rows(spark, tmp_path, deliver):
+    job = LiveConversion(spark, str(tmp_path / "job"), PagePath.parse("1,1,2"))
+    job.catch_up(deliver(walk("s", [1, 2], step=DAY) * 2))
+    result = job.catch_up(deliver(walk("s", [1, 1], step=5)))
+    assert_rows(result.select("flow", "flow_count", "page_count"), [("1->1", 3, 4), ("1->2", 1, 4)])
+
+
+@pytest.mark.parametrize(
+    ("job_type", "statement"),
+    [
+        pytest.param(LiveConversion, live.STREAM_PAGE_CONVERSION_SQL, id="conversion"),
+        pytest.param(UserVisits, live.STREAM_USER_VISITS_SQL, id="visits"),
+        pytest.param(UnpaidOrders, live.STREAM_UNPAID_ORDERS_SQL, id="unpaid"),
+        pytest.param(DistinctActions, "SELECT DISTINCT * FROM visit_actions", id="distinct"),
+    ],
+)
+def test_the_cost_of_a_batch_stays_level(spark, tmp_path, monkeypatch, job_type, statement):
+    def batch(number):
+        order = dict(order_category_ids="1", order_product_ids="8")
+        payment = dict(pay_category_ids="1", pay_product_ids="8")
+        rows = walk("crawler", [1, 2, 3], number * DAY, **order)
+        late = walk("crawler", [4], number // 2 * DAY + 1, **payment)
+        return [*rows, *late, action("crawler", number % 3, "null"), action(str(number), 1, "")]
+
+    for number in range(20):
+        write_table(tmp_path / "inbox", f"part{number}", batch(number))
+        os.utime(tmp_path / "inbox" / f"part{number}.parquet", (DAY + number, DAY + number))
+    write_table(tmp_path / "all", "visit_actions", [row for n in range(20) for row in batch(n)])
+
+    # Stored history is reached only by listing a folder or by reading versions of a table.
+    opened, read, names = [], VersionedTable.read, Folder.names
+    job = job_type(spark, str(tmp_path / "job"))
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        patch.setattr(VersionedTable, "read", lambda t, v: opened.extend(v) or read(t, v))
+        patch.setattr(Folder, "names", lambda f: opened.extend(names(f)) or names(f))
+        query = job.start(watch_actions(spark, str(tmp_path / "inbox"), batch_bytes=1))
+        query.awaitTermination()
+
+    touched = [progress.stateOperators[0].numRowsUpdated for progress in query.recentProgress]
+    assert len(touched) == 20 and max(touched[10:]) <= max(touched[:10]) and len(opened) < 20
+    assert_rows(job.result(), run_sql(tmp_path / "all", statement))
