@@ -19,6 +19,7 @@ from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.streams import watch_actions, watch_log_files
 from shoptrail.sources.textlog import MalformedLineError, read_numbered_lines, scan_lines
+from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import save
 from shoptrail.streaming.alerts import RobotAlerts, UnpaidOrders
 from shoptrail.streaming.boards import CategoryBoard, SessionBoard, SlidingCategoryBoard
@@ -40,6 +41,7 @@ _STREAM_JOBS = {
 
 _QUERY_OPTIONS = ("path", "cutoff", "category_id", "strict")
 
+# Stored results are only previewed. A report's size follows from its options, so it is shown whole.
 _SHOWN_ROWS = 100
 
 
@@ -47,15 +49,17 @@ def _show(rows: DataFrame) -> None:
     rows.show(_SHOWN_ROWS, truncate=False)
 
 
-def _show_all(results: dict[str, DataFrame]) -> None:
+def _show_all(results: dict[str, DataFrame], whole: bool = False) -> None:
     for name, result in results.items():
         print(name)
-        _show(result.orderBy(result.columns[:2]))
+        shown = materialize(result) if whole else result
+        rows = shown.count() if whole else _SHOWN_ROWS
+        shown.orderBy(shown.columns[:2]).show(rows, truncate=False)
 
 
 def _show_report(report: Report) -> None:
     print(f"read {report.line_count} lines, skipped {report.skipped_count} malformed")
-    _show_all(report.results)
+    _show_all(report.results, whole=True)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -67,7 +71,11 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _conversion(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the conversion rates along a page path for a text log."""
-    _show_report(analyse_log(spark, args.log, args.path, ["conversion"], args.strict))
+    options = (args.path, ["conversion"], args.strict)
+    if args.output:
+        _show_report(run_report(spark, args.log, args.output, *options))
+    else:
+        _show_report(analyse_log(spark, args.log, *options))
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -145,6 +153,7 @@ def _parser() -> argparse.ArgumentParser:
         )
     for sub in (load, merge):
         sub.add_argument("--number", type=int, required=True, help="each number is applied once")
+    conversion.add_argument("--output", metavar="LOCATION", help="folder to store the rates in")
     report.add_argument("--analyses", nargs="+", choices=ANALYSES, default=ANALYSES)
     report.add_argument("--top", type=int, default=10, help="length of the top lists")
     stream.add_argument("job", choices=_STREAM_JOBS)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from shoptrail.operators.categories import (
     CATEGORY_COLUMNS,
     TOP_CATEGORIES_SCHEMA,
-    clicked,
     hot_category_clicks,
+    hottest_first,
     top_categories,
 )
 from shoptrail.operators.conversion import RATES_SCHEMA, conversion_rates
 from shoptrail.operators.moves import MOVE_COLUMNS
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.operators.top_sessions import TOP_SESSIONS_SCHEMA, top_sessions
-from shoptrail.sources.textlog import read_log
+from shoptrail.plans.ranking import top
+from shoptrail.sources.textlog import count_categories, read_log
 from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import VersionedTable
 
@@ -100,10 +101,15 @@ def analyse_log(
 ) -> Report:
     """Run the chosen analyses, with top lists of ``n``, on the text files at ``log_location``.
 
-    The text is parsed once, and only the columns that these analyses need are kept.
+    The text is parsed once, and only the columns that these analyses need are kept. For the
+    categories alone it is counted as it is parsed. The sessions are those of the hot ids read as
+    integers, so ``07`` stands for 7 and an id that is no integer fails the job.
     """
     if not analyses or not set(analyses) <= set(ANALYSES):
         raise ValueError(f"choose one or more of the analyses {ANALYSES}, not {tuple(analyses)}")
+    if set(analyses) == {"categories"}:
+        counts, *tally = count_categories(spark, log_location, strict)
+        return Report({"categories": top(counts, hottest_first(), n)}, *tally)
     columns = dict.fromkeys(column for name in analyses for column in _ANALYSES[name].reads)
     log = read_log(spark, log_location, list(columns), strict)
 
@@ -112,7 +118,7 @@ def analyse_log(
         results["categories"] = top_categories(log.actions, n)
     if "sessions" in analyses:
         results["categories"] = materialize(results["categories"])
-        clicks = hot_category_clicks(log.actions, clicked(results["categories"]), n)
+        clicks = hot_category_clicks(log.actions, results["categories"], n)
         results["sessions"] = top_sessions(clicks, n)
     if "conversion" in analyses:
         results["conversion"] = conversion_rates(log.actions, path)

@@ -109,7 +109,7 @@ def clickstream_report(
 
 
 CLICKSTREAM_REPORT_SQL = f"""
-WITH parsed AS {sql.PARSED}, hot AS {sql.hot_ids("parsed", "click_count > 0")}
+WITH parsed AS {sql.PARSED}, hot AS {sql.hot_ids("parsed")}
 SELECT 'categories' AS section, category_id AS subject, rk, CAST(NULL AS VARCHAR) AS session_id,
        click_count AS n1, order_count AS n2, pay_count AS n3, CAST(NULL AS DOUBLE) AS rate
 FROM {sql.ranked_categories("parsed")} WHERE rk <= 10

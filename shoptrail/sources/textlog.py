@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
+from shoptrail.functions.actions import action_kind, category_entries, count_kinds
 from shoptrail.functions.text import strict_integer
 from shoptrail.plans.ranges import RANGE, SERIAL, number_rows
 from shoptrail.sources.schema import ACTION_COLUMNS, FIELD_SEPARATOR, NUMBER_COLUMNS
-from shoptrail.storage.scratch import materialize
+from shoptrail.storage.scratch import materialize, materialize_with
 
 logger = logging.getLogger(__name__)
 
@@ -160,7 +161,35 @@ def read_log(
     )
     with reporting_malformed_lines():
         actions = materialize(parsed.where(is_well_formed()).select(*columns))
-    log = ParsedLog(actions, tally.get["lines"], tally.get["skipped"])
-    level = logging.WARNING if log.skipped_count else logging.INFO
-    logger.log(level, "skipped %d of %d lines in %s", log.skipped_count, log.line_count, location)
-    return log
+    _log_tally(location, tally.get["lines"], tally.get["skipped"])
+    return ParsedLog(actions, tally.get["lines"], tally.get["skipped"])
+
+
+def count_categories(
+    spark: SparkSession, location: str, strict: bool = False
+) -> tuple[DataFrame, int, int]:
+    """Each category's clicks, orders and payments in the text files, and lines read and skipped.
+
+    All come from one aggregate over the lines, so no copy of the log is written.
+    """
+    entries = F.posexplode_outer(F.when(is_well_formed(), category_entries()))
+    counts = (
+        parse_lines(scan_lines(spark.read, location), strict)
+        .select("reason", action_kind().alias("action"), entries.alias("entry_no", "category_id"))
+        .groupBy("category_id")
+        .agg(
+            *count_kinds(F.col("action")),
+            F.count_if(F.coalesce("entry_no", F.lit(0)) == 0).alias("lines"),
+            F.count("reason").alias("skipped"),
+        )
+    )
+    tally = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("lines", "skipped")]
+    with reporting_malformed_lines():
+        counts, (lines, skipped) = materialize_with(counts, F.struct(*tally))
+    _log_tally(location, lines, skipped)
+    return counts.dropna(subset="category_id").drop("lines", "skipped"), lines, skipped
+
+
+def _log_tally(location: str, lines: int, skipped: int) -> None:
+    level = logging.WARNING if skipped else logging.INFO
+    logger.log(level, "skipped %d of %d lines in %s", skipped, lines, location)

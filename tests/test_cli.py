@@ -53,6 +53,15 @@ def test_conversion_prints_the_rates(log, capsys):
     assert "50.00%" in capsys.readouterr().out
 
 
+def test_conversion_prints_and_stores_every_flow_of_a_long_path(spark, tmp_path, capsys):
+    log, output, pages = tmp_path / "long.log", tmp_path / "rates", range(1, 151)
+    log.write_text("\n".join(map(log_line, walk("s", pages))))
+    path = ",".join(map(str, pages))
+    assert run("conversion", "--log", log, "--path", path, "--output", output) == 0
+    assert capsys.readouterr().out.count("100.00%") == 149
+    assert read_result(spark, output, "conversion").count() == 149
+
+
 def test_rejects_name_the_file_and_line(spark, log, tmp_path):
     assert run("rejects", "--log", log, "--output", tmp_path / "rejects") == 0
     [row] = spark.read.parquet(str(tmp_path / "rejects")).collect()
