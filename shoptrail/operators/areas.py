@@ -9,6 +9,9 @@ from shoptrail.plans.ranking import RANK, best_of, top_per_group
 
 UNKNOWN_AREA = "unknown"
 
+_DIMENSIONS = ("date", "area", "action")
+_VISITOR = ("session_id", "user_id")
+
 
 def with_area(rows: DataFrame, cities: DataFrame) -> DataFrame:
     """Add the sales ``area`` of each row's city."""
@@ -39,6 +42,23 @@ def top_products_by_area(
     )
 
 
+def visitor_cells(actions: DataFrame, cities: DataFrame) -> DataFrame:
+    """The actions of each session, and of each user, per cell, with each one's cells in one task.
+
+    Sessions and users are counted apart first, so a session that strangers share has one row per
+    cell like any other.
+    """
+    session_or_user = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), "user_id")
+    return (
+        with_area(actions, cities)
+        .withColumn("action", F.coalesce(action_kind(), F.lit("other")))
+        .select(*_DIMENSIONS, session_or_user.alias(*_VISITOR))
+        .groupBy(*_DIMENSIONS, *_VISITOR)
+        .count()
+        .repartition(*_VISITOR)
+    )
+
+
 def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Actions, sessions and users for every subset of date, area and kind of action.
 
@@ -46,22 +66,13 @@ def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     in. Here the few cells of a session, or of a user, are brought together first, and its totals
     are formed and made distinct on the spot.
     """
-    dimensions, visitor = ["date", "area", "action"], ["session_id", "user_id"]
-    cells = (
-        with_area(actions, cities)
-        .withColumn("action", F.coalesce(action_kind(), F.lit("other")))
-        .groupBy(*dimensions, *visitor)
-        .count()
-    )
-    session_or_user = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), "user_id")
-    cells = cells.select(*dimensions, "count", session_or_user.alias(*visitor))
-    cells = cells.repartition(*visitor)
-    for name in dimensions:
+    cells = visitor_cells(actions, cities)
+    for name in _DIMENSIONS:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     return (
-        cells.groupBy(*visitor, *dimensions)
+        cells.groupBy(*_VISITOR, *_DIMENSIONS)
         .agg(F.sum("count").alias("count"))
-        .groupBy(dimensions)
+        .groupBy(*_DIMENSIONS)
         .agg(
             F.sum(F.when(F.col("user_id").isNull(), F.col("count"))).alias("action_count"),
             F.count("session_id").alias("session_count"),

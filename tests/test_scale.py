@@ -5,13 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.report import analyse_log
+from shoptrail.operators.areas import visitor_cells
 from shoptrail.operators.moves import page_moves
+from shoptrail.plans.hot_keys import HOT_KEY_ROWS
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranges import RANGE, sort_into_ranges
 from shoptrail.queries import QUERIES
+from shoptrail.sources.action_table import ActionTable
 from shoptrail.storage.days import LOG_DAY, log_day, on_days
+from shoptrail.storage.scratch import ScratchFolder
 from shoptrail.storage.tables import VersionedTable
-from tests.helpers import frame, settings, walk
+from tests.helpers import action, assert_rows, frame, log_line, settings, walk
 
 
 def plan_of(rows):
@@ -96,3 +101,49 @@ def test_only_the_wanted_days_are_opened(spark, tmp_path):
         other_day.write_text("made unreadable for the test")
     wanted = on_days(actions.where("page_id = 1").select(LOG_DAY))
     assert [row.page_id for row in table.history().where(wanted).collect()] == [1]
+
+
+def test_a_session_shared_by_many_users_is_one_row_per_cell(spark):
+    view = {name: F.lit(value) for name, value in action("", city_id=2**40).items()}
+    strangers = spark.range(100_000).withColumns(view | {"user_id": F.col("id")})
+    cells = visitor_cells(strangers, frame(spark, [], "city_id BIGINT, area STRING"))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_even_shares(cells.groupBy(F.spark_partition_id()).count(), 100_001)
+
+
+def test_sketches_are_not_shuffled_once_they_are_paired(query_plan):
+    above_the_join, _, _ = query_plan("category_audience_overlap_approx").partition("Join")
+    assert "hll_union" in above_the_join and "Exchange" not in above_the_join
+
+
+def test_segments_need_no_python(query_plan):
+    assert not re.search("Python|Arrow", query_plan("user_segments"))
+
+
+def test_a_hot_session_costs_three_scans_of_the_log(spark):
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = frame(spark, walk("crawler", [1, 2] * 50) + walk("person", [1, 2]))
+    with settings(spark, {HOT_KEY_ROWS: 20}):
+        assert len(page_moves(rows.mapInArrow(counted, rows.schema)).collect()) == 102
+    assert scanned.value == 3 * 102
+
+
+def test_the_top_categories_are_counted_without_a_copy_of_the_log(spark, tmp_path):
+    rows = walk("s", [1] * 500, click_category_id=4)
+    (tmp_path / "log").write_text("\n".join(map(log_line, rows)))
+    with ScratchFolder(spark) as scratch:
+        report = analyse_log(spark, str(tmp_path), analyses=["categories"])
+        assert spark.read.parquet(scratch.location, recursiveFileLookup=True).count() == 1
+        assert_rows(report.results["categories"], [(1, "4", 500, 0, 0)])
+
+
+def test_a_load_writes_one_file_per_day_however_its_rows_are_ordered(spark, tmp_path):
+    rows = frame(spark, walk("s", [1] * 72, step=3600)).repartition(8)
+    ActionTable(spark, str(tmp_path)).load_actions(rows)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
