@@ -1,11 +1,13 @@
 """What visitors search for, and what they do next."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import is_click, is_search
 from shoptrail.operators.moves import SESSION
+from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ordered import as_of, with_following
+from shoptrail.plans.ranges import spread
 from shoptrail.plans.ranking import best_of, top_per_group
 from shoptrail.storage.scratch import materialize
 
@@ -60,3 +62,73 @@ def keyword_refinements(actions: DataFrame, n: int = 3) -> DataFrame:
     )
     counts = per_session.groupBy("keyword", "next_keyword").agg(F.count("*").alias("session_count"))
     return top_per_group(counts, ["keyword"], [F.desc("session_count"), "next_keyword"], n)
+
+
+def keyword_suggestions(actions: DataFrame, n: int = 5, least_users: int = 2) -> DataFrame:
+    """For every start of a keyword, the ``n`` keywords with that start that most users search.
+
+    A keyword needs ``least_users``, so that nobody is offered what one person alone has typed.
+    """
+    keywords = (
+        actions.where(is_search())
+        .groupBy(_keyword().alias("keyword"))
+        .agg(F.count_distinct("user_id").alias("user_count"))
+        .where((F.col("user_count") >= least_users) & (F.col("keyword") != ""))
+    )
+    typed = F.explode(F.sequence(F.lit(1), F.length("keyword")))
+    lengths = spread(keywords).withColumn("typed", typed)
+    starts = lengths.select(F.left("keyword", "typed").alias("typed_text"), *keywords.columns)
+    return top_per_group(starts, ["typed_text"], [F.desc("user_count"), "keyword"], n)
+
+
+def _word_set(name: str) -> Column:
+    words = F.regexp_extract_all(F.lower(name), F.lit(r"[\p{L}\p{M}\p{N}]++"), 0)
+    return F.sort_array(F.array_distinct(words))
+
+
+def catalog_gaps(actions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each searched set of words with its demand, and how well the products' names answer it.
+
+    A common word may be in a large part of the catalog, so a search is never joined with the
+    products through its commonest word. A product that has only that word matches once, and the
+    word's own figures cover those. Any better match is found through one of the rarer words.
+    """
+    terms, words = "search_terms", F.split("search_terms", " ")
+    searches = materialize(
+        actions.where(is_search())
+        .groupBy(F.array_join(_word_set("search_keyword"), " ").alias(terms))
+        .agg(F.count("*").alias("search_count"), F.count_distinct("user_id").alias("user_count"))
+        .where(F.col(terms) != "")
+    )
+    names = products.select("product_id", _word_set("product_name").alias("name")).distinct()
+    postings = materialize(names).withColumn("word", F.explode("name"))
+    known = postings.groupBy("word").agg(
+        F.count("*").alias("uses"), F.min("product_id").alias("first")
+    )
+    asked = searches.select(terms, F.explode(words).alias("word"))
+    asked = skew_join(asked, known, ["word"], "left")
+    commonest_first = Window.partitionBy(terms).orderBy(F.desc("uses"), "word")
+    asked = materialize(asked.withColumn("commonest", F.row_number().over(commonest_first) == 1))
+
+    shared = F.size(F.array_intersect(words, "name"))
+    by_rarer_words = skew_join(asked.where("NOT commonest"), postings, ["word"]).select(
+        terms,
+        shared.alias("shared"),
+        "product_id",
+        F.lit(1).alias("uses"),
+        F.lit(0).alias("unknown"),
+    )
+    by_each_word = asked.select(terms, F.lit(1), "first", "uses", F.isnull("uses").cast("int"))
+    closeness = F.when(F.isnotnull("product_id"), F.struct(-F.col("shared"), "product_id"))
+    complete = F.sum(F.when(F.col("shared") == F.size(words), F.col("uses")))
+    # A product with all the words is met once through each of the rarer ones.
+    product_count = F.coalesce(complete / F.greatest(F.size(words) - 1, F.lit(1)), F.lit(0))
+    matches = by_rarer_words.union(by_each_word).groupBy(terms)
+    return searches.join(
+        matches.agg(
+            product_count.cast("bigint").alias("product_count"),
+            F.sum("unknown").alias("unknown_word_count"),
+            F.min(closeness)["product_id"].alias("closest_product_id"),
+        ),
+        terms,
+    )

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import moves, pages
+from shoptrail.operators import incidents, moves, pages
 from shoptrail.operators.page_graph import PageGraph
 from shoptrail.operators.page_path import HOME_PAGE, PAYMENT_PAGE
 from shoptrail.queries import shared_sql as sql
@@ -93,3 +93,34 @@ SELECT page_id, depth, (
     WHERE l.next_page_id = d.page_id AND nearer.depth = d.depth - 1
     ORDER BY n DESC, l.page_id LIMIT 1) AS via_page_id
 FROM depths d"""
+
+
+def page_traffic_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours in which a page drew far fewer or far more sessions than usual."""
+    return incidents.traffic_incidents(read_actions(spark, data_dir))
+
+
+PAGE_TRAFFIC_INCIDENTS_SQL = f"""
+WITH hourly AS (
+    SELECT page_id, CAST(floor(sec / 3600) AS BIGINT) AS h, count(DISTINCT session_id) AS n
+    FROM {sql.TIMED} GROUP BY ALL),
+judged AS (
+    SELECT unnest(range(24 * d, 24 * d + 24)) AS now
+    FROM (SELECT CAST(floor(h / 24) AS BIGINT) + age AS d FROM hourly, range(1, 8) ages(age)
+          GROUP BY d HAVING count(DISTINCT age) = 7)),
+grid AS (
+    SELECT page_id, now, age, now - 24 * age AS h
+    FROM (SELECT DISTINCT page_id FROM hourly), judged, range(8) ages(age)
+    WHERE now <= (SELECT max(h) FROM hourly)),
+unusual AS (
+    SELECT page_id, now, max(coalesce(n, 0)) FILTER (age = 0) AS t,
+           quantile_disc(coalesce(n, 0), 0.5) FILTER (age > 0) AS u
+    FROM grid LEFT JOIN hourly USING (page_id, h)
+    GROUP BY ALL HAVING (t - u) * (t - u) > 9 * (u + 1))
+SELECT page_id, CAST(TIMESTAMP '1970-01-01' + to_hours(min(now)) AS VARCHAR) AS start_time,
+       direction, count(*) AS hour_count, CAST(sum(t) AS BIGINT) AS traffic,
+       CAST(sum(u) AS BIGINT) AS usual_traffic
+FROM (SELECT *, if(t > u, 'surge', 'drop') AS direction,
+             now - row_number() OVER (PARTITION BY page_id, t > u ORDER BY now) AS run
+      FROM unusual)
+GROUP BY page_id, direction, run"""

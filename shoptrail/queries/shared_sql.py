@@ -9,6 +9,7 @@ ACTION_LIST = ", ".join(ACTION_COLUMNS)
 
 IS_CLICK = "click_category_id <> -1"
 IS_PRODUCT_CLICK = "click_category_id <> -1 AND click_product_id <> -1"
+IS_SEARCH = "click_category_id = -1 AND search_keyword <> 'null'"
 KIND = """
     CASE WHEN click_category_id <> -1 THEN 'click'
          WHEN order_category_ids <> 'null' THEN 'order'
@@ -21,11 +22,16 @@ HOTTEST = "click_count DESC, order_count DESC, pay_count DESC"
 ON_PATH = "page_id BETWEEN 1 AND 6"
 RATE_TEXT = "regexp_replace(printf('%.2f%%', 100 * rate), '^0', '')"
 
-# The actions with a valid time, which is added as the timestamp `ts` and in seconds as `sec`.
-TIMED = """(
-    SELECT *, CAST(epoch(ts) AS BIGINT) AS sec
-    FROM (SELECT *, TRY_CAST(action_time AS TIMESTAMP) AS ts FROM visit_actions)
-    WHERE length(action_time) = 19 AND CAST(ts AS VARCHAR) = action_time)"""
+
+def timed(actions: str) -> str:
+    """The actions with a valid time, added as the timestamp ``ts`` and in seconds as ``sec``."""
+    return f"""(
+        SELECT *, CAST(epoch(ts) AS BIGINT) AS sec
+        FROM (SELECT *, TRY_CAST(action_time AS TIMESTAMP) AS ts FROM {actions})
+        WHERE length(action_time) = 19 AND CAST(ts AS VARCHAR) = action_time)"""
+
+
+TIMED = timed("visit_actions")
 
 # The actions of the sessions that never act faster than a person can.
 PEOPLE = f"""(
@@ -125,3 +131,13 @@ def conversion(actions: str) -> str:
     return f"""(
         SELECT *, {RATE_TEXT} AS rate_text
         FROM {flow_counts(moves(actions))} WHERE flow_count > 0)"""
+
+
+def word_set(text: str) -> str:
+    """The distinct lower-cased words of a text, in order."""
+    return rf"list_sort(list_distinct(regexp_extract_all(lower({text}), '[\pL\pM\pN]+')))"
+
+
+def grade(value: str) -> str:
+    """1, plus 1 for every fifth of all rows that has a smaller value."""
+    return f"CAST(1 + 5 * (rank() OVER (ORDER BY {value}) - 1) // count(*) OVER () AS INTEGER)"

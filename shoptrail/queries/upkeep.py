@@ -1,8 +1,13 @@
 """Queries that check the stored log and keep stored tables current."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.jobs.city_history import CityHistory
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable, each_delivery
+from shoptrail.jobs.retention import RetentionArchive
+from shoptrail.jobs.sales import SalesTable
 from shoptrail.operators import quality
 from shoptrail.operators.page_path import CHECKOUT_PATH, PagePath
 from shoptrail.queries import shared_sql as sql
@@ -10,6 +15,8 @@ from shoptrail.sources.action_table import ActionTable, new_actions
 from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import scratch_location
 
+EXPIRIES = (date(2025, 5, 12), date(2025, 5, 19))
+
 
 def visit_log_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's daily health: repeats, bad times, lost sessions, mixed actions and odd lists."""
@@ -105,3 +112,81 @@ SELECT n.*, coalesce(o.flow_count, 0) AS old_flow_count,
        coalesce(o.page_count, 0) AS old_page_count, o.rate AS old_rate
 FROM {sql.flow_counts(sql.moves("merged"))} n LEFT JOIN {sql.flow_counts(sql.MOVES)} o USING (flow)
 WHERE n.flow_count > 0 OR o.flow_count > 0"""
+
+
+def order_lines_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the sales table, a line per ordered or paid product, and set broken baskets aside."""
+    table = SalesTable(spark, scratch_location(spark))
+    lookups = [read_table(spark, data_dir, name) for name in ("products", "categories", "cities")]
+    table.load(read_actions(spark, data_dir), *lookups)
+    return table.lines()
+
+
+ORDER_LINES_LOAD_SQL = f"""
+WITH RECURSIVE departments AS (
+    SELECT category_id, category_id AS department_id FROM categories WHERE parent_id IS NULL
+    UNION
+    SELECT c.category_id, department_id FROM categories c JOIN departments d
+      ON c.parent_id = d.category_id),
+baskets AS (
+    SELECT DISTINCT *, {sql.KIND} AS kind,
+           {sql.entries("if(kind = 'order', order_category_ids, pay_category_ids)")} AS cs,
+           {sql.entries("if(kind = 'order', order_product_ids, pay_product_ids)")} AS ps
+    FROM visit_actions WHERE kind <> 'click'),
+lines AS (
+    SELECT kind, user_id, session_id, action_time, city_id,
+           TRY_CAST(unnest(cs) AS BIGINT) AS category_id,
+           TRY_CAST(unnest(ps) AS BIGINT) AS product_id
+    FROM baskets
+    WHERE len(cs) = len(ps) AND list_bool_and(list_transform(cs || ps, lambda e:
+          regexp_full_match(e, '0|[1-9][0-9]*') AND TRY_CAST(e AS BIGINT) IS NOT NULL)))
+SELECT l.*, product_name, department_id, area
+FROM (SELECT *, count(*) AS quantity FROM lines GROUP BY ALL) l
+LEFT JOIN (SELECT DISTINCT product_id, product_name FROM products) USING (product_id)
+LEFT JOIN departments USING (category_id) LEFT JOIN cities USING (city_id)"""
+
+
+def user_city_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store which city each user was in and when, and revise that for each late delivery."""
+    history = CityHistory(spark, scratch_location(spark))
+    history.apply(read_actions(spark, data_dir), 0)
+    deliveries = each_delivery(read_table(spark, data_dir, "late_actions"))
+    for number, (_, delivered) in enumerate(deliveries, start=1):
+        history.apply(delivered, number)
+    return history.current()
+
+
+USER_CITY_HISTORY_SQL = f"""
+WITH sightings AS (
+    SELECT user_id, action_time, min(city_id) AS city_id
+    FROM {sql.timed("(FROM visit_actions UNION ALL BY NAME FROM late_actions)")}
+    WHERE city_id <> -1 GROUP BY ALL),
+numbered AS (
+    SELECT *, count(*) FILTER (moved) OVER (PARTITION BY user_id ORDER BY action_time) AS version_no
+    FROM (SELECT *, city_id IS DISTINCT FROM
+                    lag(city_id) OVER (PARTITION BY user_id ORDER BY action_time) AS moved
+          FROM sightings))
+SELECT *, lead(valid_from) OVER (PARTITION BY user_id ORDER BY version_no) AS valid_to
+FROM (SELECT user_id, version_no, city_id, min(action_time) AS valid_from,
+             max(action_time) AS last_seen
+      FROM numbered GROUP BY ALL)"""
+
+
+def log_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log, then expire its first two weeks into anonymous all-time counts."""
+    archive = RetentionArchive(spark, scratch_location(spark))
+    archive.initialize(read_actions(spark, data_dir))
+    for cutoff in EXPIRIES:
+        archive.expire(cutoff)
+    return archive.totals()
+
+
+LOG_RETENTION_ARCHIVE_SQL = f"""
+SELECT measure, subject, count(*) FILTER (action_time < '{EXPIRIES[-1]}') AS archived_count,
+       count(*) FILTER (action_time >= '{EXPIRIES[-1]}') AS kept_count
+FROM (SELECT action AS measure, category_id AS subject, action_time
+      FROM {sql.events("visit_actions")}
+      UNION ALL SELECT 'page', CAST(page_id AS VARCHAR), action_time FROM visit_actions
+      UNION ALL SELECT 'flow', concat(page_id, '->', next_page_id), action_time
+      FROM {sql.MOVES} WHERE next_page_id IS NOT NULL)
+GROUP BY ALL"""

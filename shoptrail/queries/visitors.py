@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.operators import areas, searches, sessions, users
+from shoptrail.operators import areas, buyers, searches, sessions, users
 from shoptrail.queries import shared_sql as sql
 from shoptrail.sources.tables import read_actions, read_table
 from shoptrail.storage.scratch import scratch_location
@@ -135,3 +135,58 @@ SELECT keyword,
 FROM (SELECT keyword, next_keyword, count(DISTINCT session_id) AS session_count
       FROM steps WHERE keyword <> next_keyword GROUP BY ALL)
 QUALIFY rk <= 3"""
+
+
+def search_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the search box's completions: five keywords for whatever has been typed."""
+    suggestions = searches.keyword_suggestions(read_actions(spark, data_dir))
+    return save(suggestions, f"{scratch_location(spark)}/completions")
+
+
+SEARCH_SUGGESTIONS_SQL = f"""
+SELECT keyword[:n] AS typed_text,
+       row_number() OVER (PARTITION BY typed_text ORDER BY user_count DESC, keyword) AS rk,
+       keyword, user_count
+FROM (SELECT *, unnest(generate_series(1, length(keyword))) AS n
+      FROM (SELECT lower(trim(search_keyword, ' ')) AS keyword,
+                   count(DISTINCT user_id) AS user_count
+            FROM visit_actions WHERE {sql.IS_SEARCH} GROUP BY ALL HAVING user_count >= 2))
+QUALIFY rk <= 5"""
+
+
+def search_catalog_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every search beside the products whose names answer it, to find demand that is not met."""
+    catalog = read_table(spark, data_dir, "products")
+    return searches.catalog_gaps(read_actions(spark, data_dir), catalog)
+
+
+SEARCH_CATALOG_GAPS_SQL = f"""
+WITH asked AS (
+    SELECT {sql.word_set("search_keyword")} AS words, count(*) AS search_count,
+           count(DISTINCT user_id) AS user_count
+    FROM visit_actions WHERE {sql.IS_SEARCH} GROUP BY ALL),
+named AS (SELECT DISTINCT product_id, unnest({sql.word_set("product_name")}) AS word FROM products),
+met AS (FROM (SELECT words, unnest(words) AS word FROM asked) LEFT JOIN named USING (word)),
+shared AS (SELECT words, product_id, count(*) AS n FROM met GROUP BY ALL)
+SELECT array_to_string(words, ' ') AS search_terms, search_count, user_count,
+       count(product_id) FILTER (n = len(words)) AS product_count,
+       coalesce(max(n) FILTER (product_id IS NULL), 0) AS unknown_word_count,
+       first(product_id ORDER BY n DESC, product_id) FILTER (product_id IS NOT NULL)
+           AS closest_product_id
+FROM asked JOIN shared USING (words) GROUP BY words, search_count, user_count"""
+
+
+def buyer_value_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the customer table, with grades for recency, frequency and volume."""
+    scores = buyers.buyer_scores(read_actions(spark, data_dir))
+    return save(scores, f"{scratch_location(spark)}/customers")
+
+
+BUYER_VALUE_SCORES_SQL = f"""
+SELECT *, {sql.grade("last_pay_time")} AS recency_score,
+       {sql.grade("pay_count")} AS frequency_score, {sql.grade("item_count")} AS volume_score
+FROM (SELECT user_id, max(action_time) AS last_pay_time, count(*) AS pay_count,
+             CAST(sum(if(pay_product_ids = 'null', 0,
+                         len(regexp_extract_all(pay_product_ids, '[^,]+')))) AS BIGINT)
+                 AS item_count
+      FROM (SELECT DISTINCT * FROM {sql.TIMED} WHERE {sql.KIND} = 'pay') GROUP BY user_id)"""

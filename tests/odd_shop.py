@@ -92,6 +92,12 @@ def _scripted_actions():
     return rows + walk("island", [40, 41, 40], 500)
 
 
+def _incidents():
+    """Regulars who stay away after a week, and a rush that lasts over midnight."""
+    rows = [row for n in range(10) for row in walk(f"regular{n}", [60] * 4, 3 * 86400, 86400)]
+    return rows + [row for n in range(4) for row in walk(f"rush{n}", [61, 61], 9 * 86400 - 1)]
+
+
 def _lines(rng):
     lines = [log_line(row) for row in actions(seed=3, sessions=30)]
     good = action("by hand", 2, 5, click_category_id=3)
@@ -109,7 +115,7 @@ def write_tables(folder):
     """Write all of the shop's tables into ``folder`` and return its path."""
     rng = random.Random(2)
     rows = actions()
-    stored = rows[150:] + _scripted_actions()
+    stored = rows[150:] + _scripted_actions() + _incidents()
     missing = rows[:150] + list(_session(rng, "wholly late", 20))
     late = [row | {"delivery_no": rng.choice([1, 2, 10])} for row in missing * 2 + stored[:30]]
     products = [(n, rng.choice([1, 2, 3, None]), rng.choice([" x", "y", None])) for n in range(13)]

@@ -1,20 +1,30 @@
 """Stored tables under reruns and stops."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from shoptrail.jobs.city_history import CityHistory
 from shoptrail.jobs.deliveries import CategoryCountsTable, ConversionTable
+from shoptrail.jobs.retention import RetentionArchive
+from shoptrail.jobs.sales import SalesTable
 from shoptrail.operators.page_path import CHECKOUT_PATH
 from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_SCHEMA
 from shoptrail.sources.textlog import MalformedLineError
 from shoptrail.storage.folder import Folder
-from shoptrail.storage.scratch import ScratchFolder, materialize, shared_location
+from shoptrail.storage.scratch import (
+    ScratchFolder,
+    Sweeps,
+    materialize,
+    result_only,
+    shared_location,
+)
 from shoptrail.storage.tables import KeyedTable, VersionedTable
-from tests.helpers import action, assert_rows, frame, log_line, walk
+from tests.helpers import action, assert_rows, at, frame, log_line, walk
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
@@ -28,6 +38,30 @@ def test_scratch_lies_in_the_shared_folder_and_only_it_is_removed(spark):
     assert shared.exists() and not folder.exists()
 
 
+def test_an_iteration_stores_two_sweeps_at_most_and_leaves_only_its_result(spark, monkeypatch):
+    keep, alive = ScratchFolder.keep, []
+
+    def stored_tables():
+        return len({file.parent for file in root.rglob("*.parquet")})
+
+    def keep_and_count(folder, rows):
+        stored = keep(folder, rows)
+        alive.append(stored_tables())
+        return stored
+
+    def iterate():
+        sweeps, rows = Sweeps(), spark.range(1)
+        for _ in range(4):
+            rows = sweeps.keep(rows.select((F.col("id") + 1).alias("id")))
+        return rows
+
+    monkeypatch.setattr(ScratchFolder, "keep", keep_and_count)
+    with ScratchFolder(spark) as scratch:
+        root = Path(scratch.location.removeprefix("file:"))
+        assert_rows(result_only(spark, iterate), [(4,)])
+        assert alive == [1, 2, 2, 2, 2] and stored_tables() == 1
+
+
 def test_a_failed_write_is_invisible_and_a_version_is_written_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id BIGINT")
     failing = F.when(F.col("id") < 7, F.col("id")).otherwise(F.raise_error("made-up failure"))
@@ -82,15 +116,7 @@ def test_a_backlog_that_was_stopped_midway_can_be_merged_again(spark, tmp_path,
     sent = [(10, 2), (10, 3), (2, 1), (2, 2), (11, 3), (12, 4)]
     rows = [action(page=page, delivery_no=number) for number, page in sent]
     late = frame(spark, rows, f"{ACTION_SCHEMA}, delivery_no INT")
-    rename = Folder.rename_to
-
-    def rename_and_fail(*args):
-        rename(*args)
-        raise OSError("made-up crash")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
-        patch.setattr(Folder, "rename_to", rename_and_fail)
-        table.merge_backlog(late)
+    stop_after_first_write(monkeypatch, lambda: table.merge_backlog(late))
     assert_rows(table.actions().select("page_id", "delivery_no"), [(1, None), (2, 2)])
     for _ in range(2):
         table.merge_backlog(late)
@@ -118,3 +144,52 @@ def test_restating_can_lower_a_flow_count(spark, tmp_path):
     assert_rows(
         table.corrections(), [("1->2", 0, 1, 0.0, 1, 1, 1.0), ("3->4", 1, 1, 1.0, 0, 0, None)]
     )
+
+
+def stop_after_first_write(monkeypatch, run):
+    rename = Folder.rename_to
+
+    def rename_and_fail(*args):
+        rename(*args)
+        raise OSError("made-up crash")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up crash"):
+        patch.setattr(Folder, "rename_to", rename_and_fail)
+        run()
+
+
+def test_an_expiry_that_was_stopped_can_be_repeated(spark, tmp_path, monkeypatch):
+    archive, cutoff = RetentionArchive(spark, str(tmp_path)), date(2025, 6, 2)
+    archive.initialize(frame(spark, walk("s", [1, 2, 1], step=86400)))
+    stop_after_first_write(monkeypatch, lambda: archive.expire(cutoff))
+    for _ in range(2):
+        archive.expire(cutoff)
+    pages = [("page", "1", 1, 1), ("page", "2", 0, 1)]
+    assert_rows(archive.totals(), [*pages, ("flow", "1->2", 1, 0), ("flow", "2->1", 0, 1)])
+    assert_rows(archive.actions().select("date"), [("2025-06-02",), ("2025-06-03",)])
+
+
+def test_a_late_sighting_joins_periods_also_after_a_stop(spark, tmp_path, monkeypatch):
+    history = CityHistory(spark, str(tmp_path))
+    trip = [action(time=second, city_id=city) for second, city in enumerate([1, 2, 1])]
+    history.apply(frame(spark, trip), 0)
+    late = frame(spark, [action(time=1, city_id=1)])
+    stop_after_first_write(monkeypatch, lambda: history.apply(late, 1))
+    for _ in range(2):
+        history.apply(late, 1)
+    assert_rows(history.current(), [(1, 1, 1, at(0), at(2), None)])
+
+
+def test_unsound_baskets_are_quarantined_once_with_their_reason(spark, tmp_path):
+    lists = [("1,1", "5,5"), ("1,1", "5,5"), ("1", "5,6"), (",", ","), ("01", "5"), ("1", "-5")]
+    actions = frame(spark, [action(pay_category_ids=c, pay_product_ids=p) for c, p in lists])
+    lookups = (
+        frame(spark, [(5, "Lamp")] * 2, "product_id BIGINT, product_name STRING"),
+        frame(spark, [(1, None)], "category_id BIGINT, parent_id BIGINT"),
+        frame(spark, [], "city_id BIGINT, area STRING"),
+    )
+    table = SalesTable(spark, str(tmp_path))
+    assert [table.load(actions, *lookups) for _ in range(2)] == [(1, 1, 4)] * 2
+    assert_rows(table.lines(), [("pay", 1, "s", at(0), 1, 1, 5, 2, "Lamp", 1, None)])
+    reasons = ["unequal lists", "empty lists", "bad category id", "bad product id"]
+    assert_rows(table.quarantine().select("reason"), zip(reasons))
