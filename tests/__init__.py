@@ -1,3 +1,3 @@
 import pytest
 
-pytest.register_assert_rewrite("tests.helpers")
+pytest.register_assert_rewrite("tests.columns", "tests.helpers")

@@ -4,6 +4,7 @@ import pytest
 
 from shoptrail.plans.hot_keys import HOT_KEY_ROWS
 from shoptrail.queries import QUERIES, statement
+from tests.columns import assert_columns
 from tests.helpers import assert_rows, run_sql, settings
 
 STATED = [name for name in QUERIES if statement(name)]
@@ -15,7 +16,9 @@ def test_query_matches_its_statement_on_odd_rows(spark, odd_tables, name):
     assert expected
     # At this limit the odd shop's long sessions are hot and its short ones are not.
     with settings(spark, {HOT_KEY_ROWS: 20}):
-        assert_rows(QUERIES[name](spark, odd_tables), expected)
+        result = QUERIES[name](spark, odd_tables)
+        assert_columns(name, result)
+        assert_rows(result, expected)
 
 
 @pytest.mark.parametrize("name", ["visit_log_load", "clickstream_report", "multi_path_conversion"])
