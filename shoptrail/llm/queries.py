@@ -158,7 +158,7 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "doc_id",
             stored_size(F.col("text")).alias("size"),
-            F.crc32("text").alias("text_crc32"),
+            F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
             F.lit("bytes").alias("law"),
             "shard",
             "slot",
