@@ -4,8 +4,12 @@ Equal vectors are worked on once. The others are bucketed by a few signs of thei
 tables as it takes to bring near duplicates together. Only codes travel to those buckets. Full
 vectors are fetched for the rows whose confidence bounds leave a pair undecided, and only such
 pairs are recomputed. Tasks emit counts and spanning forests, never all pairs.
+
+A crowd of near copies would still fill its buckets with pairs. But vectors within half the
+threshold's angle of one centre are all linked with each other, so they are counted, not compared.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,7 +23,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import binary_codes
 from shoptrail.llm.arrays import bounded_slices, byte_matrix, scramble
 from shoptrail.llm.binary_codes import Codes, Encoder
-from shoptrail.llm.tiles import BLOCK, Tiles, into_tiles, map_tiles, merge_groups, with_block_count
+from shoptrail.llm.tiles import Tiles, into_tiles, map_tiles, merge_groups, plan_blocks
 from shoptrail.plans.graphs import connected_components
 from shoptrail.plans.joins import skew_join
 from shoptrail.storage.scratch import materialize, result_only
@@ -28,6 +32,10 @@ _GROUP = ("label", "dimensions")
 _VECTOR = ("label", "digest")
 _BUCKET = (*_GROUP, "table", "cell")
 
+# Centres are sought in this many of the fullest buckets, from about this many vectors of each.
+# Crowds without a centre are compared pair by pair, with the same result.
+_CENTRES, _CENTRE_SAMPLE = 64, 64
+
 _CODE_TYPE = pa.struct(
     {
         "digest": pa.binary(),
@@ -97,9 +105,10 @@ def _groups(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     plans = materialize(owners.groupBy(*_GROUP).agg(key_bits.cast("int").alias("key_bits")))
     codes = nodes.select(*_GROUP, "node", "signs", "factor", "levels", "step")
     members = materialize(_in_buckets(skew_join(codes, plans, _GROUP), search))
-    sized = with_block_count(members, _BUCKET, F.lit(1), search.block_rows)
-    blocked = sized.withColumn(BLOCK, F.pmod(F.xxhash64("node"), "blocks"))
-    tiled = into_tiles(blocked, F.col("blocks"))
+    cliques = _cliques(nodes, _crowd_centres(members, nodes, search), search)
+    members = members.join(cliques.select("node", "group"), "node")
+    blocks = materialize(plan_blocks(members, _BUCKET, F.lit(1), search.block_rows))
+    tiled = into_tiles(members, blocks, _BUCKET)
 
     suspects = map_tiles(tiled, _BUCKET, lambda tiles: [_suspects(tiles, search)], tiled.schema)
     full = nodes.select("node", "owner", "copies", "embedding")
@@ -111,12 +120,11 @@ def _groups(vectors: DataFrame, search: CosineSearch) -> DataFrame:
             "node BIGINT, n_links BIGINT, a BIGINT, b BIGINT",
         )
     )
-    counts = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    degrees = owners.join(counts, "node", "left").select(
-        *_VECTOR, "owner", (F.col("copies") - 1 + F.coalesce("n_links", F.lit(0))).alias("n_links")
-    )
+    found = links.select("node", "n_links").unionByName(cliques, allowMissingColumns=True)
+    totals = found.groupBy("node").agg(F.sum("n_links"), F.min("leader"))
+    degrees = owners.select("node", *_VECTOR).join(totals.toDF("node", "n_links", "leader"), "node")
     rows = materialize(skew_join(coded.select("vec_id", *_VECTOR), degrees, _VECTOR, "left"))
-    edges = links.select("a", "b").union(rows.select("vec_id", "owner"))
+    edges = links.select("a", "b").union(rows.select("vec_id", "leader"))
     roots = connected_components(edges).toDF("vec_id", "root")
     component = F.coalesce("root", "vec_id")
     return skew_join(rows, roots, ["vec_id"], "left").select(
@@ -138,6 +146,11 @@ def _in_range(matrix: np.ndarray) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _units(matrix: np.ndarray) -> np.ndarray:
+    scaled = _in_range(matrix)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _encoded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
     """The rows with their codes, and a ``digest`` of the vector unless it links with nothing."""
 
@@ -154,7 +167,7 @@ def _encoded(vectors: DataFrame, search: CosineSearch) -> DataFrame:
                 matrix = _matrix(embeddings.take(rows))
                 usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
                 matrix = _in_range(matrix[usable])
-                codes = encoders[length].encode(matrix / np.linalg.norm(matrix, axis=1)[:, None])
+                codes = encoders[length].encode(_units(matrix))
                 for row, vector, signs, factor, levels, step in zip(rows[usable], matrix, *codes):
                     digest = xxhash.xxh3_128_digest(vector.tobytes())
                     results[row] = digest, signs.tobytes(), factor, levels.tobytes(), step
@@ -192,6 +205,49 @@ def _in_buckets(codes: DataFrame, search: CosineSearch) -> DataFrame:
     return codes.select("*", F.posexplode(cells("signs", "key_bits")).alias("table", "cell"))
 
 
+def _crowd_centres(members: DataFrame, nodes: DataFrame, search: CosineSearch) -> list[np.ndarray]:
+    """For the most overfull buckets of the first table, the median direction of their vectors."""
+    first = members.where(F.col("table") == 0).select(*_BUCKET, "node")
+    overfull = first.groupBy(*_BUCKET).count().where(F.col("count") > 2 * search.block_rows)
+    fullest = F.broadcast(overfull.orderBy(F.desc("count")).limit(_CENTRES))
+    is_drawn = F.pmod(F.xxhash64("node"), "count") < _CENTRE_SAMPLE
+    drawn = F.broadcast(first.join(fullest, list(_BUCKET)).where(is_drawn))
+    samples = nodes.select("node", "embedding").join(drawn, "node").groupBy(*_BUCKET)
+    rows = samples.agg(F.collect_list("embedding").alias("vectors")).collect()
+    medians = [np.median(_units(np.array(row.vectors)), axis=0, keepdims=True) for row in rows]
+    return [_units(median)[0] for median in medians if median.any()]
+
+
+def _cliques(nodes: DataFrame, centres: list[np.ndarray], search: CosineSearch) -> DataFrame:
+    """Each node's ``group`` of rows that are linked for sure, and its ``n_links`` within it.
+
+    A group is all that lies close to one centre, or else a node's copies. ``leader`` is its
+    smallest id.
+    """
+    least_cosine = math.sqrt((1 + search.threshold) / 2) + 1e-9
+
+    @F.arrow_udf("INT")
+    def first_close_centre(embeddings: pa.Array) -> pa.Array:
+        lengths = pc.list_value_length(embeddings).fill_null(0).to_numpy()
+        found = np.full(len(embeddings), -1, np.int32)
+        for length in {len(centre) for centre in centres} & set(lengths.tolist()):
+            rows = np.flatnonzero(lengths == length)
+            fitting = np.array([centre for centre in centres if len(centre) == length])
+            close = _units(_matrix(embeddings.take(rows))) @ fitting.T >= least_cosine
+            found[rows] = np.where(close.any(axis=1), close.argmax(axis=1), -1)
+        return pa.array(found, mask=found < 0)
+
+    names = ("node", "group", "leader", "n_links")
+    alone = F.col("node"), F.col("owner"), F.col("copies") - 1
+    if not centres:
+        return materialize(nodes.select("node", *alone).toDF(*names))
+    clique, centre = [*_GROUP, "centre"], first_close_centre("embedding").alias("centre")
+    placed = materialize(nodes.select("node", "owner", "copies", *_GROUP, centre))
+    totals = placed.dropna().groupBy(clique).agg(F.min("node"), F.min("owner"), F.sum("copies") - 1)
+    joined = skew_join(placed, materialize(totals.toDF(*clique, *names[1:])), clique, "left")
+    return materialize(joined.select("node", *map(F.coalesce, names[1:], alone)).toDF(*names))
+
+
 def _undecided(tiles: Tiles, search: CosineSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each tile, the row numbers of its pairs whose bounds leave the threshold open."""
 
@@ -200,12 +256,14 @@ def _undecided(tiles: Tiles, search: CosineSearch) -> Iterator[tuple[np.ndarray,
         signs, levels = byte_matrix(rows["signs"]), byte_matrix(rows["levels"])
         return Codes(signs, rows["factor"].to_numpy(), levels, rows["step"].to_numpy())
 
+    groups = tiles.rows["group"].to_numpy()
     for first, second in tiles.sides():
         if second.stop - first.start < 2:
             continue
         ours, theirs = codes(first), codes(second)
         margins = binary_codes.margins(ours, theirs, search.threshold, search.sigmas)
         is_open = binary_codes.estimates(ours, theirs) + margins >= search.threshold
+        is_open &= groups[first, None] != groups[second]
         left, right = np.nonzero(np.triu(is_open, 1) if first == second else is_open)
         if not len(left):
             continue

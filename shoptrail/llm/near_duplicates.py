@@ -5,7 +5,8 @@
 3. Each set is compared within a block of its own neighbourhood. That ties even a huge group of
    near copies together with work in proportion to its size.
 4. Buckets that still hold more than one group are compared in full, across groups only. So no
-   link is lost that the bands bring together, and no bucket is capped.
+   link is lost that the bands bring together, and no bucket is capped. Where a common passage
+   crowds a bucket, the sets with too many shingles of their own are first ruled out by counting.
 
 Each comparison first tests the sketches' likelihood, and fetches texts only where that leaves the
 threshold open. Tasks emit spanning forests, never all pairs.
@@ -25,15 +26,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import setsketch
 from shoptrail.llm.arrays import Words, byte_matrix, scramble, text_slices
 from shoptrail.llm.rows import as_lookup, row_key, unused_name
-from shoptrail.llm.tiles import (
-    BLOCK,
-    TILE,
-    Tiles,
-    into_tiles,
-    map_tiles,
-    merge_groups,
-    with_block_count,
-)
+from shoptrail.llm.tiles import BLOCK, TILE, Tiles, into_tiles, map_tiles, merge_groups, plan_blocks
 from shoptrail.plans.graphs import connected_components
 from shoptrail.plans.joins import skew_join
 from shoptrail.storage.scratch import materialize, materialize_with, result_only
@@ -41,6 +34,9 @@ from shoptrail.storage.scratch import materialize, materialize_with, result_only
 # What a set weighs in a block at least, in shingles. It bounds the number of pairs in a tile.
 _LEAST_WEIGHT = 2048
 
+# Beyond this many blocks, counting a bucket's shingles costs less than comparing its sketches.
+_CROWDED_BLOCKS = 4
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -165,37 +161,55 @@ class _Search:
 
         A neighbourhood of many blocks is dealt out twice, so that its blocks overlap.
         """
-        members = nodes.withColumnRenamed("pivot", "bucket")
-        sized = with_block_count(members, ["bucket"], _weight(), self._similarity.block_shingles)
+        blocks = F.ceil(F.sum(self._weight()) / self._similarity.block_shingles).alias("blocks")
+        large = materialize(nodes.groupBy("pivot").agg(blocks).where(F.col("blocks") > 1))
+        sized = skew_join(nodes, large, ["pivot"], "left").fillna({"blocks": 1})
         deals = [F.pmod(F.xxhash64(F.lit(deal), "node"), "blocks") for deal in (1, 2)]
         blocked = sized.withColumn(BLOCK, F.explode(F.array_distinct(F.array(*deals))))
-        return blocked.withColumns({"band": F.lit(-1), **dict.fromkeys(TILE, F.col(BLOCK))})
+        tile = dict.fromkeys(TILE, F.col(BLOCK))
+        return blocked.withColumns({"bucket": F.col("pivot"), "band": F.lit(-1), **tile})
 
     def _open_tiles(self, nodes: DataFrame) -> DataFrame:
-        """Tiles in which all members of a bucket meet, except those of its heaviest group."""
+        """Tiles in which the members of every bucket meet those of its other groups."""
         nodes = materialize(nodes.select("node", "group", "n_shingles", "registers"))
-        members = self._members.select("bucket", "node").join(nodes.drop("registers"), "node")
-        capacity = self._similarity.block_shingles
-        weight, heaviest = F.col("weight"), F.max("weight")
-        open_buckets = materialize(
-            members.groupBy("bucket", "group")
-            .agg(F.sum(F.least(_weight(), F.lit(capacity))).alias("weight"))
-            .groupBy("bucket")
-            .agg(
-                F.max_by("group", weight).alias("main_group"),
-                F.ceil(heaviest / capacity).alias("main_blocks"),
-                F.ceil((F.sum(weight) - heaviest) / capacity).alias("other_blocks"),
-            )
-            .where(F.col("other_blocks") > 0)
-        )
-        in_main, others = F.col("group") == F.col("main_group"), F.col("other_blocks")
-        lot = F.xxhash64("node")
-        block = F.when(in_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others))
-        blocked = skew_join(members, open_buckets, ["bucket"]).withColumns(
-            {BLOCK: block, "band": F.pmod("bucket", F.lit(setsketch.REGISTERS))}
-        )
-        partners = others + F.when(in_main, 0).otherwise(F.col("main_blocks"))
-        return into_tiles(blocked.join(nodes.select("node", "registers"), "node"), partners)
+        members = self._members.select("bucket", "node").join(nodes, "node")
+        layout = ["bucket"], self._weight(), self._similarity.block_shingles
+        is_crowded = F.col("other_blocks") > _CROWDED_BLOCKS
+        plans, crowds = materialize_with(plan_blocks(members, *layout), F.count_if(is_crowded))
+        if crowds:
+            crowded = plans.where(is_crowded).select("bucket")
+            crowd, rest = (skew_join(members, crowded, ["bucket"], how) for how in ("semi", "anti"))
+            members = rest.unionByName(crowd.join(self._with_enough_shared(crowd), "node", "semi"))
+            plans = materialize(plan_blocks(members, *layout))
+        band = F.pmod("bucket", F.lit(setsketch.REGISTERS))
+        return into_tiles(members, plans, ["bucket"]).withColumn("band", band)
+
+    def _with_enough_shared(self, crowd: DataFrame) -> DataFrame:
+        """The nodes that may have a near duplicate in another group of the crowd.
+
+        A set's similarity to any other is at most the share of its shingles that others have too.
+        """
+        similarity = self._similarity
+
+        def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for part in text_slices(batch["text"]):
+                    sets = [own.view(np.int64) for own in similarity.sets(batch["text"][part])]
+                    yield batch[part].drop_columns("text").append_column("set", pa.array(sets))
+
+        texts = crowd.select("node", "group").distinct().join(self._texts, "node")
+        sets = texts.mapInArrow(listed, "node BIGINT, group BIGINT, set ARRAY<BIGINT>")
+        sized = materialize(sets.withColumn("size", F.size("set")))
+        shingles = sized.withColumn("shingle", F.explode("set"))
+        in_two_groups = (F.min("group") < F.max("group")).alias("is_shared")
+        shared = materialize(shingles.groupBy("shingle").agg(in_two_groups).where("is_shared"))
+        counts = skew_join(shingles, as_lookup(shared), ["shingle"]).groupBy("node", "size").count()
+        return materialize(counts.where(F.col("count") / F.col("size") >= similarity.threshold))
+
+    def _weight(self) -> Column:
+        """What a set fills of a block."""
+        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+        return F.least(weight, F.lit(self._similarity.block_shingles))
 
     def _links(self, tiled: DataFrame) -> DataFrame:
         """Links ``a`` to ``b`` that connect all groups with near duplicates in a common tile."""
@@ -209,10 +223,6 @@ class _Search:
         )
 
 
-def _weight() -> Column:
-    return F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
-
-
 def _regrouped(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Replace each ``group`` by the root of its component."""
     joined = skew_join(rows, components.toDF("group", "root"), ["group"], "left")

@@ -1,8 +1,8 @@
 """Comparing the members of buckets with each other, when a bucket may be of any size.
 
 A large bucket is cut into blocks of bounded weight. A tile holds one block, to be compared with
-itself, or two blocks, to be compared with each other. Every pair of members thus meets in exactly
-one tile, inside a task, and no pair ever becomes a row.
+itself, or two blocks, to be compared with each other. Members of different groups thus meet in
+exactly one tile, inside a task, and no pair ever becomes a row.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -17,27 +17,49 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import bounded_slices, ranks_within
 from shoptrail.plans.hot_keys import shuffle_tasks
 from shoptrail.plans.joins import skew_join
-from shoptrail.storage.scratch import materialize
 
 # The two blocks of a tile, and the block of a row in it.
 TILE = ("first_block", "second_block")
 BLOCK = "block"
 
 
-def with_block_count(
+def plan_blocks(
     members: DataFrame, bucket: Sequence[str], weight: Column, capacity: int
 ) -> DataFrame:
-    """Add ``blocks``: how many blocks of ``capacity`` the weights of the row's bucket fill."""
-    blocks = F.least(F.ceil(F.sum(weight) / capacity), F.count("*")).alias("blocks")
-    large = materialize(members.groupBy(*bucket).agg(blocks).where(F.col("blocks") > 1))
-    return skew_join(members, large, bucket, "left").fillna({"blocks": 1})
+    """How to cut each bucket that has more than one ``group`` into blocks of ``capacity``.
 
-
-def into_tiles(blocked: DataFrame, partners: Column) -> DataFrame:
-    """Copy each row to the tiles that pair its ``BLOCK`` with the first ``partners`` blocks."""
-    copies = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-    ends = F.least(BLOCK, "other"), F.greatest(BLOCK, "other")
-    return copies.withColumns(dict(zip(TILE, ends))).drop("other")
+    Members of one group need not meet. So if a bucket's heaviest group fills more than a block,
+    it is the ``main_group`` and gets ``main_blocks`` of its own beside the ``other_blocks``.
+    """
+    heaviest = F.max("weight")
+    main_weight = F.when(heaviest > capacity, heaviest).otherwise(0)
+    return (
+        members.groupBy(*bucket, "group")
+        .agg(F.sum(F.least(weight, F.lit(capacity))).alias("weight"))
+        .groupBy(*bucket)
+        .agg(
+            F.count("*").alias("groups"),
+            F.when(main_weight > 0, F.max_by("group", "weight")).alias("main_group"),
+            F.ceil(main_weight / capacity).alias("main_blocks"),
+            F.ceil((F.sum("weight") - main_weight) / capacity).alias("other_blocks"),
+        )
+        .where(F.col("groups") > 1)
+    )
+
+
+def into_tiles(members: DataFrame, plans: DataFrame, bucket: Sequence[str]) -> DataFrame:
+    """Deal members to blocks by their ``node``, and copy each to all tiles of its block."""
+    in_main, others = F.col("group") == F.col("main_group"), F.col("other_blocks")
+    lot = F.xxhash64("node")
+    block = F.when(in_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others))
+    partners = others + F.when(in_main, 0).otherwise(F.col("main_blocks"))
+    return (
+        skew_join(members, plans, bucket)
+        .withColumn(BLOCK, block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
+        .withColumns(dict(zip(TILE, (F.least(BLOCK, "other"), F.greatest(BLOCK, "other")))))
+        .select(*members.columns, *TILE, BLOCK)
+    )
 
 
 class Tiles(NamedTuple):

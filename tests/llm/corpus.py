@@ -49,3 +49,15 @@ def components(ids, links):
             both = groups[a] | groups[b]
             groups.update(dict.fromkeys(both, both))
     return {number: min(group) for number, group in groups.items()}
+
+
+def count_tiled_rows(monkeypatch, module):
+    """A list that gains the number of rows each time that ``module`` works through tiles."""
+    counts, original = [], module.map_tiles
+
+    def counting(tiled, *arguments):
+        counts.append(tiled.count())
+        return original(tiled, *arguments)
+
+    monkeypatch.setattr(module, "map_tiles", counting)
+    return counts

@@ -4,10 +4,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from shoptrail.llm import binary_codes
+from shoptrail.llm import binary_codes, embedding_duplicates
 from shoptrail.llm.embedding_duplicates import CosineSearch, embedding_duplicate_groups
 from tests.helpers import assert_rows
-from tests.llm.corpus import components, with_clashing_columns
+from tests.llm.corpus import components, count_tiled_rows, with_clashing_columns
 
 
 def vectors(spark, rows, component=pa.float32()):
@@ -38,6 +38,16 @@ def test_links_and_groups_are_those_of_comparing_all_pairs(spark):
     assert_rows(embedding_duplicate_groups(rows, CosineSearch(block_rows=64)), expected)
 
 
+def test_a_tight_crowd_is_counted_without_pairing_its_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    crowd = 1 + 0.01 * rng.standard_normal((3000, 16))
+    rows = [(n, vector, 0) for n, vector in enumerate(np.float32([*crowd, -crowd[0]]))]
+    compared = count_tiled_rows(monkeypatch, embedding_duplicates)
+    result = embedding_duplicate_groups(vectors(spark, rows), CosineSearch(block_rows=32))
+    assert_rows(result, [(n, 2999, 0, n == 0) for n in range(3000)] + [(3000, 0, 3000, True)])
+    assert sum(compared) < len(rows)
+
+
 def test_odd_vectors_link_with_nothing_and_repeated_rows_with_each_other(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     rows = [(number, vector, 1) for number, vector in enumerate(unusable * 2)]

@@ -7,10 +7,17 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from shoptrail.llm import setsketch
+from shoptrail.llm import near_duplicates, setsketch
 from shoptrail.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.helpers import assert_rows
-from tests.llm.corpus import components, documents, prose, with_clashing_columns, words
+from tests.llm.corpus import (
+    components,
+    count_tiled_rows,
+    documents,
+    prose,
+    with_clashing_columns,
+    words,
+)
 
 
 def shingles(text, size):
@@ -53,6 +60,19 @@ def test_groups_are_those_of_comparing_all_pairs(spark):
     assert_rows(near_duplicate_groups(docs, small_blocks), brute_force(numbered, 3, 85))
 
 
+def test_crowds_of_near_copies_and_of_a_shared_passage_take_linear_work(spark, monkeypatch):
+    copies = [f"{prose(100, 1)} copy{n}" for n in range(1500)]
+    quoting = [f"{prose(80, 2)} {prose(20, -n)}" for n in range(10, 1510)]
+    texts = [*copies, *quoting, f"{quoting[0]} more"]
+    compared = count_tiled_rows(monkeypatch, near_duplicates)
+    sixteen_per_block = Similarity(shingle_words=3, threshold=0.85, block_shingles=32_768)
+    result = near_duplicate_groups(documents(spark, enumerate(texts)), sixteen_per_block)
+    expected = [0] * 1500 + list(range(1500, 3000)) + [1500]
+    assert_rows(result.select("doc_id", "component_id"), enumerate(expected))
+    # Under one row per text and band. Pairing the crowded buckets' blocks would take a million.
+    assert sum(compared) < len(texts) * setsketch.REGISTERS // sixteen_per_block.band_width
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     rows = [(5, text), (3, f"{text} end"), (3, f"{text} end"), (7, other), (8, None), (9, None)]
