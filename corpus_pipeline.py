@@ -47,9 +47,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mix(docs, RECIPE)
 
 
-def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def cut_into_shards(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, destination: str | None = None
+) -> DataFrame:
     """Store all rows in shards of near-equal bytes, and return them with ``shard`` and ``slot``."""
-    return write_shards(docs, SHARDS, scratch_location(spark)).read()
+    return write_shards(docs, SHARDS, destination or scratch_location(spark)).read()
 
 
 STAGES = [
@@ -61,10 +63,13 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    results = Sweeps()
-    for _, stage in STAGES:
+def run(spark: SparkSession, sf_dir: str, destination: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read.
+
+    The shards go to the unused folder ``destination``, or else to scratch space.
+    """
+    *preparation, (_, sharding) = STAGES
+    docs, results = read_corpus_table(spark, sf_dir, "documents"), Sweeps()
+    for _, stage in preparation:
         docs = results.keep_only(spark, partial(stage, spark, docs, sf_dir))
-    return docs
+    return sharding(spark, docs, sf_dir, destination)
