@@ -9,6 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shoptrail.llm import queries
+from shoptrail.llm.__main__ import main
 from tests.helpers import area_under_roc, assert_rows, grouped, run_sql
 
 
@@ -104,3 +105,12 @@ def test_shards_hold_every_text_and_have_near_equal_bytes(spark, medium_tables,
     assert_rows([r[:3] for r in rows], [(n, len(d) + 8, zlib.crc32(d)) for n, d in data.items()])
     sizes = [sum(own) for own in grouped((row.shard, row.size) for row in rows).values()]
     assert sizes == pytest.approx([sum(sizes) / 24] * 24, abs=max(row.size for row in rows))
+
+
+def test_the_command_line_stores_a_result(spark, small_tables, tmp_path, capsys):
+    main(["document_licenses", "--tables", small_tables, "--output", str(tmp_path / "found")])
+    stored = spark.read.parquet(str(tmp_path / "found")).select("doc_id")
+    assert_rows(stored, run_sql(small_tables, "SELECT doc_id FROM documents"))
+    with pytest.raises(SystemExit):
+        main(["--help"])
+    assert "text_near_duplicates" in capsys.readouterr().out
