@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from shoptrail.operators.moves import move_counts
 from shoptrail.plans.graphs import hop_depths
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.linear import BLOCK_SIZE, solve
+from shoptrail.plans.ranking import RANK, with_rank
 from shoptrail.storage.scratch import materialize, materialize_with
 
 
@@ -45,23 +47,18 @@ class PageGraph:
         A jump, also the one from a dead end, lands on every page alike. So it is enough to feed
         each page the same amount, follow the moves, and scale the result to sum to 1.
         """
-        links = skew_join(self.moves, self.pages, ["page_id"]).select(
-            F.col("next_page_id").alias("node"),
-            F.col("page_id").alias("source"),
-            (damping * F.col("move_count") / F.col("outgoing_moves")).alias("weight"),
-        )
-        mass = self._solve(links, self.pages.withColumn("system", F.lit(0)))
-        score = F.col("value") / mass.select(F.sum("value")).scalar()
-        return self.pages.join(mass, "page_id").select(
-            "page_id", score.alias("score"), "incoming_moves"
-        )
+        weight = damping * F.col("move_count") / F.col("outgoing_moves")
+        links = self._links.select("next_node", "node", weight).toDF("node", "source", "weight")
+        mass = self._solve(links, self._nodes.withColumn("system", F.lit(0)))
+        score = (F.col("value") / mass.select(F.sum("value")).scalar()).alias("score")
+        return self._nodes.join(mass, "node").select("page_id", score, "incoming_moves")
 
     def goal_probability(self, goal: int) -> DataFrame:
         """For every page, the chance that a visitor on it ever reaches the ``goal`` page."""
-        goals = self.pages.where(F.col("page_id") == goal).withColumn("system", F.lit(0))
+        goals = self._nodes.where(F.col("page_id") == goal).withColumn("system", F.lit(0))
         chances = self._solve(self._steps_until(goal), goals)
         chance = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
-        return self.pages.join(chances, "page_id", "left").select(
+        return self._nodes.join(chances, "node", "left").select(
             "page_id", "page_count", chance.alias("goal_probability")
         )
 
@@ -73,30 +70,30 @@ class PageGraph:
         from there to the goal with the chance N[r, goal]. Their product is what r's removal
         costs, so one solution serves all pages. It has a system per page, solved in batches.
         """
-        every_page = self.pages.select("page_id", F.col("page_id").alias("system"))
+        every_page = self._nodes.withColumn("system", F.col("node"))
         visits = self._solve(self._steps_until(goal), every_page, systems=self.size)
 
         entries = F.col("page_count") - F.col("incoming_moves")
         sessions = self.pages.select(F.sum(entries)).scalar()
-        returns = F.max(F.when(F.col("page_id") == F.col("system"), F.col("value")))
-        starts = self.pages.select("page_id", (entries / sessions).alias("start"))
-        meeting = materialize(
-            visits.join(starts, "page_id")
+        is_own = F.col("node") == F.col("system")
+        returns = F.max(F.when(is_own, F.col("value")))
+        starts = self._nodes.select("node", "page_id", (entries / sessions).alias("start"))
+        meeting, at_goal = materialize_with(
+            visits.join(starts, "node")
             .groupBy("system")
-            .agg(F.sum(F.col("start") * F.col("value")) / returns)
-            .toDF("page_id", "met")
-        )
-        onward = visits.where(F.col("system") == goal).select("page_id", "value")
-        base = F.coalesce(
-            meeting.where(F.col("page_id") == goal).select("met").scalar(), F.lit(0.0)
+            .agg(F.max_by("page_id", is_own), F.sum(F.col("start") * F.col("value")) / returns)
+            .toDF("node", "page_id", "met"),
+            F.max(F.when(F.col("page_id") == goal, F.struct("node", "met"))),
         )
+        goal_node, base = at_goal or (None, 0.0)
+        onward = visits.where(F.col("system") == goal_node).select("node", "value")
         lost = F.coalesce(F.col("met") * F.col("value"), F.lit(0.0))
         return (
             meeting.where(F.col("page_id") != goal)
-            .join(onward, "page_id", "left")
+            .join(onward, "node", "left")
             .select(
                 "page_id",
-                base.alias("base_probability"),
+                F.lit(base).alias("base_probability"),
                 F.greatest(base - lost, F.lit(0.0)).alias("probability_without"),
             )
         )
@@ -108,21 +105,26 @@ class PageGraph:
         depths = hop_depths(links, starts).toDF("page_id", "depth", "via_page_id")
         return self.pages.select("page_id").join(depths, "page_id", "left")
 
+    @cached_property
+    def _nodes(self) -> DataFrame:
+        """The pages with their ``node`` number. Walks stay mostly among the first, the busiest."""
+        ranked = with_rank(self.pages, [], [F.desc("page_count"), "page_id"])
+        return materialize(ranked.withColumn("node", F.col(RANK) - 1))
+
+    @cached_property
+    def _links(self) -> DataFrame:
+        """The moves from ``node`` to ``next_node``, with the totals of the page that they leave."""
+        arrivals = self._nodes.select("page_id", "node").toDF("next_page_id", "next_node")
+        numbered = skew_join(self.moves, self._nodes, ["page_id"])
+        return skew_join(numbered, arrivals, ["next_page_id"])
+
     def _steps_until(self, goal: int) -> DataFrame:
         """The chance of each move for a walker who stops at the goal or where sessions end."""
-        moves = self.moves.where(F.col("page_id") != goal)
-        return skew_join(moves, self.pages, ["page_id"]).select(
-            F.col("page_id").alias("node"),
-            F.col("next_page_id").alias("source"),
-            (F.col("move_count") / F.col("page_count")).alias("weight"),
-        )
+        moves = self._links.where(F.col("page_id") != goal)
+        steps = moves.select("node", "next_node", F.col("move_count") / F.col("page_count"))
+        return steps.toDF("node", "source", "weight")
 
     def _solve(self, links: DataFrame, ones: DataFrame, systems: int = 1) -> DataFrame:
-        """Solve with a constant of 1 at each ``page_id`` and ``system`` in ``ones``."""
-        constants = ones.select(
-            F.col("page_id").alias("node"),
-            F.col("system").cast("bigint"),
-            F.lit(1.0).alias("value"),
-        )
-        solution = solve(links, constants, self.size, systems, self.block_size)
-        return solution.values.withColumnRenamed("node", "page_id")
+        """Solve with a constant of 1 at each ``node`` and ``system`` in ``ones``."""
+        constants = ones.select("node", F.col("system").cast("bigint"), F.lit(1.0).alias("value"))
+        return solve(links, constants, self.size, systems, self.block_size).values

@@ -1,14 +1,15 @@
 """Sparse linear systems of the form x = b + Ax, as random walks give them.
 
-Nodes are hashed into blocks, and right-hand sides into batches. In each sweep, every block settles
-its own links exactly for what flows in from the others, and sends on what flows out. On its own
-that is block Jacobi, which takes hundreds of sweeps. So each sweep starts from the blend of the
+Nodes are cut into blocks, and right-hand sides into batches. In each sweep, every block settles
+its own links exactly for what flows in from the others, and offers the result to them. On its own
+that is block Jacobi, which takes hundreds of sweeps. So each offer is made from the blend of the
 last sweeps that has the least residual (Walker and Ni, "Anderson Acceleration for Fixed-Point
 Iterations", 2011). The blocks exchange the inner products for that blend along with their flows,
 so a sweep is one shuffle and the application sees a single number per sweep.
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -22,24 +23,30 @@ from shoptrail.storage.scratch import Sweeps, materialize
 BLOCK_SIZE = 1024
 
 _LEAST_BLOCKS = 2
-_BATCH_SIZE = 64
+_BATCH_SIZE = 128
 _REMEMBERED_SWEEPS = 16
 _TOLERANCE = 1e-12
 _MAX_SWEEPS = 1000
 
 _GROUP = ("block", "batch")
 
-# What a block is told, each as the ``ids`` that it is about and flattened ``values``:
-#   links      target and source of the links that touch the block, and their weights
-#   constants  node and system of the block's constants, and their values
-#   systems    the systems of the batch
-#   inflow     what another block sends to some nodes, per system
+# What a block and batch is told. The first three kinds are sparse, the others are raw doubles.
+#   links      the cells of A that touch the block
+#   constants  its cells of b
+#   solution   its cells of x, once its ``change`` is within the tolerance
+#   inflow     what another block's offer sends to the nodes in ``rows``
 #   products   a block's share in the inner products of the newest residual with the earlier ones
-#   memory     the block's own last sweeps; ``ids`` holds how many
-# A block also emits its ``solution`` so far, with the ``change`` that the sweep made to it.
-_MESSAGES = (
-    "block INT, batch INT, kind STRING, ids ARRAY<BIGINT>, values ARRAY<DOUBLE>, change DOUBLE"
-)
+#   memory     the block's own last sweeps
+_MESSAGE = {
+    "block": "INT",
+    "batch": "INT",
+    "kind": "STRING",
+    "rows": "ARRAY<BIGINT>",
+    "columns": "ARRAY<BIGINT>",
+    "values": "ARRAY<DOUBLE>",
+    "doubles": "BINARY",
+    "change": "DOUBLE",
+}
 
 
 class Solution(NamedTuple):
@@ -59,70 +66,63 @@ def solve(
     """Solve ``x[node] = b[node] + sum(weight * x[source])`` for one or more right-hand sides.
 
     ``links`` has ``node``, ``source`` and ``weight``. ``constants`` has ``node``, ``system`` and
-    ``value``. Nothing may be negative, and the powers of the link matrix must tend to zero.
-    ``nodes`` and ``systems`` say how many there are. A value that no constant feeds is exactly 0.
+    ``value``. Nothing may be negative, and the powers of the link matrix must tend to zero. A
+    value that no constant feeds is exactly 0.
+
+    There are ``nodes`` nodes and ``systems`` systems, numbered from 0. Blocks hold consecutive
+    nodes, so it saves sweeps to give the busiest ones neighbouring numbers.
     """
     blocks = max(_LEAST_BLOCKS, math.ceil(nodes / block_size))
     batches = max(1, math.ceil(systems / _BATCH_SIZE))
-    problem = materialize(_problem(links, constants, blocks, batches))
-    tasks = min(shuffle_tasks(links), 4 * blocks * batches)
+    height, width = max(1, math.ceil(nodes / blocks)), max(1, math.ceil(systems / batches))
+    problem = materialize(_problem(links, constants, height, width, batches))
+    tasks, task = min(shuffle_tasks(links), blocks * batches), F.expr(f"block * {batches} + batch")
+    work, schema = _sweep(blocks, height, width), ", ".join(map(" ".join, _MESSAGE.items()))
 
     stored, messages = Sweeps(), problem
     for sweep in range(1, _MAX_SWEEPS + 1):
-        groups = messages.repartition(tasks, *_GROUP).groupBy(*_GROUP)
-        sent, change = stored.keep_with(
-            groups.applyInPandas(_sweep(blocks), _MESSAGES), F.max("change")
-        )
+        dealt = messages.withColumn("task", task).repartitionById(tasks, "task")
+        sent = dealt.groupBy("task", *_GROUP).applyInPandas(work, schema)
+        sent, change = stored.keep_with(sent, F.max("change"))
         is_solution = F.col("kind") == "solution"
         if (change or 0.0) <= _TOLERANCE:
-            return Solution(_unpacked(sent.where(is_solution)), sweep)
+            cells = F.inline(F.arrays_zip("rows", "columns", "values"))
+            values = sent.where(is_solution).select(cells.alias("node", "system", "value"))
+            return Solution(values, sweep)
         messages = problem.unionByName(sent.where(~is_solution).drop("change"))
     raise RuntimeError(f"the values have not settled after {_MAX_SWEEPS} sweeps")
 
 
-def _problem(links: DataFrame, constants: DataFrame, blocks: int, batches: int) -> DataFrame:
+def _problem(
+    links: DataFrame, constants: DataFrame, height: int, width: int, batches: int
+) -> DataFrame:
     """The messages that are the same in every sweep."""
 
-    def part(name: str, parts: int) -> Column:
-        return F.pmod(F.xxhash64(name), F.lit(parts)).cast("int")
-
-    def every(parts: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(parts - 1)))
+    def part(name: str, size: int) -> Column:
+        return F.floor(F.col(name) / size).cast("int")
 
-    def packed(rows: DataFrame, key: list[str], kind: str, ids: list, value: str) -> DataFrame:
-        entry = F.struct(F.array(*ids).alias("ids"), F.col(value).alias("value"))
-        gathered = rows.groupBy(key).agg(F.collect_list(entry).alias("entries"))
-        columns = F.lit(kind), F.flatten("entries.ids"), "entries.value"
-        return gathered.select(*key, *columns).toDF(*key, "kind", "ids", "values")
+    def packed(cells: DataFrame, key: list[str], kind: str, *names: str) -> DataFrame:
+        gathered = cells.groupBy(key).agg(F.collect_list(F.struct(*names)).alias("cells"))
+        arrays = [F.col("cells")[name] for name in names]
+        message = gathered.select(*key, F.lit(kind), *arrays, F.lit(b""))
+        return message.toDF(*key, "kind", "rows", "columns", "values", "doubles")
 
-    ends = [part("node", blocks), part("source", blocks)]
-    touching = links.withColumn("block", F.explode(F.array_distinct(F.array(*ends))))
-    placed = constants.withColumns(dict(block=part("node", blocks), batch=part("system", batches)))
-    systems = placed.select("batch", "system", F.lit(0.0).alias("value")).distinct()
+    ends = F.array_distinct(F.array(part("node", height), part("source", height)))
+    touching = links.withColumn("block", F.explode(ends))
+    placed = constants.withColumns({"block": part("node", height), "batch": part("system", width)})
     return (
-        packed(touching, ["block"], "links", ["node", "source", *ends], "weight")
-        .withColumn("batch", every(batches))
-        .unionByName(packed(placed, list(_GROUP), "constants", ["node", "system"], "value"))
-        .unionByName(
-            packed(systems, ["batch"], "systems", ["system"], "value").withColumn(
-                "block", every(blocks)
-            )
-        )
+        packed(touching, ["block"], "links", "node", "source", "weight")
+        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(batches - 1))))
+        .unionByName(packed(placed, list(_GROUP), "constants", "node", "system", "value"))
     )
 
 
-def _unpacked(solutions: DataFrame) -> DataFrame:
-    ids = F.col("ids")
-    cells = F.transform("values", lambda value, i: F.struct(ids[2 * i], ids[2 * i + 1], value))
-    return solutions.select(F.inline(cells).alias("node", "system", "value"))
-
-
-def _sweep(blocks: int):
+def _sweep(blocks: int, height: int, width: int) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
     """The work of one block and batch. It is a closure, so workers need not import this package."""
 
     def settle(own_links: np.ndarray, values: np.ndarray) -> np.ndarray:
         # (I + A)(I + A^2)(I + A^4)... has no subtraction, so a zero stays exactly zero.
-        while own_links.max(initial=0.0) > 1e-20:
+        while own_links.max() > 1e-20:
             values = values + own_links @ values
             own_links = own_links @ own_links
         return values
@@ -136,71 +136,68 @@ def _sweep(blocks: int):
         weights = np.linalg.solve(damped, scales[:, :, None])[:, :, 0] * scales
         return weights / weights.sum(axis=1, keepdims=True)
 
+    def advance(image: np.ndarray, memory: np.ndarray, newest: np.ndarray) -> tuple:
+        """The next offer, the residuals so far, the rest of the memory, and the change."""
+        # A sweep has an offer, the image that it led to, and the residual that it came from.
+        depth = newest.shape[1]
+        arrays, earlier = np.split(memory, [(3 * depth - 1) * image.size])
+        residuals, offers, images = np.append(arrays, image).reshape(3, depth, height, width)
+        products = np.zeros((width, depth, depth))
+        products[:, :-1, :-1] = earlier.reshape(width, depth - 1, depth - 1)
+        products[:, -1] = products[:, :, -1] = newest
+        start, offer = np.einsum("si,kins->kns", blend(products), [offers, images])
+        change = np.abs(image - offers[-1]).max(axis=0) / (np.abs(image).max(axis=0) + 1e-300)
+        kept = slice(1 - _REMEMBERED_SWEEPS, None)
+        rest = offers[kept], offer, images[kept], products[:, kept, kept]
+        return offer, np.concatenate([residuals[kept], [offer - start]]), rest, change.max()
+
     def work(key: tuple, told: pd.DataFrame) -> pd.DataFrame:
-        block, batch = key
-        sent = []
-
-        def read(kind: str, width: int = 1) -> list[tuple[np.ndarray, np.ndarray]]:
-            own = told[told["kind"] == kind]
-            return [(ids.reshape(-1, width).T, v) for ids, v in zip(own["ids"], own["values"])]
-
-        def only(kind: str, width: int) -> tuple[np.ndarray, np.ndarray]:
-            return (read(kind, width) or [(np.empty((width, 0), np.int64), np.empty(0))])[0]
-
-        def send(to: int, kind: str, ids: object, *values: np.ndarray, change: float = 0.0) -> None:
-            flat = np.concatenate([part.ravel() for part in values])
-            sent.append((to, batch, kind, np.array(ids, np.int64).ravel(), flat, change))
-
-        (targets, sources, target_blocks, source_blocks), weights = only("links", 4)
-        (fed, fed_systems), amounts = only("constants", 2)
-        systems = np.sort(only("systems", 1)[0][0])
-        arrives, leaves = target_blocks == block, source_blocks == block
-        nodes = np.unique(np.concatenate([fed, targets[arrives], sources[leaves]]))
-        row_of, inner = nodes.searchsorted, arrives & leaves
-
-        own_links = np.zeros((len(nodes), len(nodes)))
-        np.add.at(own_links, (row_of(targets[inner]), row_of(sources[inner])), weights[inner])
-        inflow = np.zeros((len(nodes), len(systems)))
-        np.add.at(inflow, (row_of(fed), systems.searchsorted(fed_systems)), amounts)
-        for (ids,), values in read("inflow"):
-            inflow[row_of(ids)] += values.reshape(len(ids), len(systems))
+        _, block, batch = key
+        nothing = np.empty(0, np.int64)
+        targets, sources, weights = nothing, nothing, np.empty(0)
+        inflow, memory, shares = np.zeros((height, width)), None, {}
+        for kind, rows, columns, values, doubles in told[list(_MESSAGE)[2:-1]].to_numpy():
+            if kind == "links":
+                targets, sources, weights = rows, columns, values
+            elif kind == "constants":
+                np.add.at(inflow, (rows % height, columns % width), values)
+            elif kind == "inflow":
+                inflow[rows % height] += np.frombuffer(doubles).reshape(-1, width)
+            elif kind == "products":
+                shares[rows[0]] = np.frombuffer(doubles).reshape(width, -1)
+            else:
+                memory = np.frombuffer(doubles)
+
+        inner = (targets // height == block) & (sources // height == block)
+        own_links = np.zeros((height, height))
+        np.add.at(own_links, (targets[inner] % height, sources[inner] % height), weights[inner])
         image = settle(own_links, inflow)
-
-        # Each remembered sweep has an offer that was sent out, the image that the offer led to,
-        # and the residual of the blend that the offer came from.
-        if memory := read("memory"):
-            [(((depth,),), values)] = memory
-            arrays, old = np.split(values, [(3 * depth - 1) * image.size])
-            arrays = np.concatenate([arrays.reshape(3 * depth - 1, *image.shape), [image]])
-            residuals, offers, images = arrays.reshape(3, depth, *image.shape)
-            products = np.zeros((len(systems), depth, depth))
-            products[:, :-1, :-1] = old.reshape(len(systems), depth - 1, depth - 1)
-            shares = sorted(read("products"), key=lambda share: share[0][0, 0])
-            newest = sum(values for _, values in shares).reshape(len(systems), depth)
-            products[:, -1] = products[:, :, -1] = newest
-            start, offer = np.einsum("si,kins->kns", blend(products), [offers, images])
-            gap = np.abs(image - offers[-1]).max(axis=0, initial=0.0)
-            change = (gap / (np.abs(image).max(axis=0, initial=0.0) + 1e-300)).max(initial=0.0)
+        if not shares:
+            offer, residuals, rest, change = image, image[None], [image], 1.0
+        elif memory is None:
+            return pd.DataFrame()  # The block has neither links nor constants.
         else:
-            residuals = offers = images = np.empty((0, *image.shape))
-            products, start, offer, change = np.empty((len(systems), 0, 0)), 0.0, image, 1.0
+            # All blocks must add the shares in one order, to arrive at the very same blend.
+            newest = sum(shares[sender] for sender in sorted(shares))
+            offer, residuals, rest, change = advance(image, memory, newest)
+
+        def message(to: int, kind: str, rows: np.ndarray, *arrays: np.ndarray) -> tuple:
+            doubles = b"".join(array.tobytes() for array in arrays)
+            return to, batch, kind, rows, nothing, np.empty(0), doubles, change
 
-        kept = slice(1 - _REMEMBERED_SWEEPS, None)
-        residuals = np.concatenate([residuals[kept], [offer - start]])
-        history = residuals, offers[kept], offer, images[kept], products[:, kept, kept]
-        send(block, "memory", [len(residuals)], *history)
         share = np.einsum("ins,ns->si", residuals, residuals[-1])
-        for other in range(blocks):
-            send(other, "products", [block], share)
-        for other in np.unique(target_blocks[~arrives]):
-            outward = target_blocks == other
-            ids, rows = np.unique(targets[outward], return_inverse=True)
-            outflow = np.zeros((len(ids), len(systems)))
-            np.add.at(outflow, rows, weights[outward, None] * offer[row_of(sources[outward])])
-            send(other, "inflow", ids, outflow)
-        rows, columns = np.nonzero(image > 0)
-        cells = np.column_stack([nodes[rows], systems[columns]])
-        send(block, "solution", cells, image[rows, columns], change=change)
-        return pd.DataFrame(sent, columns=[*_GROUP, "kind", "ids", "values", "change"])
+        sent = [message(other, "products", np.int64([block]), share) for other in range(blocks)]
+        sent.append(message(block, "memory", nothing, residuals, *rest))
+        for other in set((targets // height).tolist()) - {block}:
+            outward = targets // height == other
+            rows, places = np.unique(targets[outward], return_inverse=True)
+            between = np.zeros((len(rows), height))
+            np.add.at(between, (places, sources[outward] % height), weights[outward])
+            sent.append(message(other, "inflow", rows, between @ offer))
+        if change <= _TOLERANCE:
+            rows, columns = np.nonzero(image > 0)
+            cells = rows + block * height, columns + batch * width, image[rows, columns]
+            sent.append((block, batch, "solution", *cells, b"", change))
+        return pd.DataFrame(sent, columns=list(_MESSAGE))
 
     return work

@@ -127,7 +127,7 @@ def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
 def test_a_tightly_coupled_system_in_four_blocks_takes_few_sweeps(spark):
     # A walk that goes on 99 times in 100, mostly to another block: over 2,000 plain Jacobi sweeps.
     rng = np.random.default_rng(6)
-    matrix, constants = rng.random((80, 80)) ** 4, rng.random((80, 70))
+    matrix, constants = rng.random((80, 80)) ** 4, rng.random((80, 130))
     matrix *= 0.99 / matrix.sum(axis=1, keepdims=True)
 
     def cells(array):
@@ -137,7 +137,7 @@ def test_a_tightly_coupled_system_in_four_blocks_takes_few_sweeps(spark):
         frame(spark, cells(matrix), "node BIGINT, source BIGINT, weight DOUBLE"),
         frame(spark, cells(constants), "node BIGINT, system BIGINT, value DOUBLE"),
         nodes=80,
-        systems=70,
+        systems=130,
         block_size=20,
     )
     assert_rows(solution.values, cells(np.linalg.solve(np.eye(80) - matrix, constants)))
