@@ -32,6 +32,10 @@ _PERIPHERAL_NAMES = frozenset(
 )
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PARTS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_TAG_START = re.compile("<[a-zA-Z/!?]")
+
+# A number far beyond any character, which Python may refuse to convert.
+_ABSURD_REFERENCE = re.compile("&#[0-9]{99,};?")
 
 
 class Block(NamedTuple):
@@ -74,9 +78,8 @@ def text_blocks(html: str) -> list[Block]:
     """
     reader = _Reader()
     # A page that was cut off inside a tag or comment has no text from there on.
-    opened = html.rfind("<")
-    cut_off = opened > html.rfind(">") and re.match("<[a-zA-Z/!]", html[opened : opened + 2])
-    reader.feed(html[:opened] if cut_off else html)
+    cut = _TAG_START.search(html, html.rfind(">") + 1)
+    reader.feed(_ABSURD_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html[: cut and cut.start()]))
     reader.close()
 
     runs, containers = reader.runs, _containers([place for _, _, place in reader.runs])

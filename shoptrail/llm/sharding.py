@@ -64,8 +64,11 @@ class Shards:
 
     @classmethod
     def of_table(cls, spark: SparkSession, location: str, at_most: int) -> Shards:
-        """Take a table's files as its shards. More than ``at_most`` files are dealt out in turn."""
-        table = spark.read.option("recursiveFileLookup", True).parquet(location)
+        """Take a table's files as its shards. More than ``at_most`` files are dealt out in turn.
+
+        Only the columns inside the files count, not any that the names of their folders give.
+        """
+        table = spark.read.parquet(location, recursiveFileLookup=True)
         files = sorted(table.inputFiles())
         shards = min(at_most, len(files))
         return cls(spark, table.schema, [files[shard::shards] for shard in range(shards)])

@@ -31,6 +31,7 @@ def extractor():
         ("<p><b>a<br>b<br> <br>c<p>d", ["a b", "c", "d"]),
         ('a<div hidden><p>b</p></div><span style="display: none">c</span>', ["a"]),
         ("</div></p>a < b<![odd]><p>c<a href", ["a < b", "c"]),
+        pytest.param(f"&#{'9' * 5000};{'<a ' * 50_000}", ["\ufffd"], id="hostile"),
         ("a<!-- never closed <p>b", ["a"]),
     ],
 )
