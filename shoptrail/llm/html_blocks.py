@@ -17,12 +17,14 @@ _UNSEEN = frozenset(
     "textarea title video".split()
 )
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_WITHIN_CONTAINER = _INLINE | _HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+_PARAGRAPHS = frozenset("blockquote dd dl dt li ol p pre ul".split())
+_NO_CONTAINERS = _INLINE | _HEADINGS | _PARAGRAPHS | {"html", "body"}
 _CLOSED_BY_THEIR_LIKE = frozenset("a dd dt li p td th tr".split())
 _PERIPHERAL = frozenset("aside dialog footer form menu nav".split())
 
 # Words that sites commonly put in the class, id or role of their article and of what surrounds it.
-_CONTENT_NAMES = frozenset("article content entry main post story".split())
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = frozenset("content main".split())
 _PERIPHERAL_NAMES = frozenset(
     "ad ads adsense advert advertisement advertising alert aside banner breadcrumb breadcrumbs "
     "comment comments complementary consent contentinfo cookie cookies copyright dialog discussion "
@@ -46,11 +48,12 @@ class Block(NamedTuple):
     link_density: float
     # The level of the heading that it is, or 0.
     heading: int
-    # Whether it lies in an element that is marked as the article, or as something around it.
+    # 2 in an element marked as an article, 1 in one marked as the main region, or else 0.
     in_content: int
+    # The highest such value on the page.
+    page_content: int
+    # Whether it lies in an element that is marked as something around the article.
     in_periphery: int
-    # Whether the page marks an article at all.
-    page_has_content: int
     # The unlinked words beside it in its container, against those of the page's best container.
     container_share: float
     # Whether its container has a top-level heading, or the first text after one.
@@ -67,7 +70,7 @@ class _Place(NamedTuple):
     unseen: bool = False
     link: bool = False
     heading: int = 0
-    content: bool = False
+    content: int = 0
     periphery: int = 0
 
 
@@ -86,23 +89,27 @@ def text_blocks(html: str) -> list[Block]:
     # Some sites wrap the whole page in a form or the like. What is around the article too is moot.
     wrappers = min((place.periphery for _, _, place in runs if place.content), default=0)
     outside = [place.periphery > wrappers for _, _, place in runs]
-    marked = any(place.content for _, _, place in runs)
+    marked = max((place.content for _, _, place in runs), default=0)
     weights, titled = Counter(), set()
     for n, (words, linked, place) in enumerate(runs):
         if not outside[n]:
             weights[containers[n]] += len(words) * (1 - linked)
-            titled.update(containers[n : n + 2] if place.heading == 1 else ())
+            if place.heading == 1:
+                titled.update(containers[n : n + 2])
     best = max(weights.values(), default=0) or 1
     return [
         Block(
-            " ".join(words),
-            len(words),
-            linked,
-            *map(int, (place.heading, place.content, peripheral, marked)),
-            weights[container] / best,
-            int(container in titled),
+            text=" ".join(words),
+            words=len(words),
+            link_density=linked,
+            heading=place.heading,
+            in_content=place.content,
+            page_content=marked,
+            in_periphery=int(outside[n]),
+            container_share=weights[containers[n]] / best,
+            under_title=int(containers[n] in titled),
         )
-        for (words, linked, place), container, peripheral in zip(runs, containers, outside)
+        for n, (words, linked, place) in enumerate(runs)
     ]
 
 
@@ -172,18 +179,19 @@ class _Reader(HTMLParser):
             own = (label for label in labels if not re.match("(has|no|with)[-_]", label))
             names = {part.lower() for label in own for part in _NAME_PARTS.findall(label)}
         hidden = "hidden" in attrs or _HIDING_STYLE.search(attrs.get("style") or "")
-        is_article = tag in ("article", "main")
-        is_header = (tag == "header" or "header" in names) and not outer.content
+        marks = names | {tag}
+        content = 2 if marks & _ARTICLE_NAMES else int(bool(marks & _CONTENT_NAMES))
+        is_header = "header" in marks and not (outer.content or content == 2)
         is_peripheral = tag in _PERIPHERAL or is_header or bool(names & _PERIPHERAL_NAMES)
         self._containers += 1
         own_container = self._containers, (outer.container, tag, attrs.get("class"))
         return _Place(
             tag,
-            *((outer.container, outer.kind) if tag in _WITHIN_CONTAINER else own_container),
+            *((outer.container, outer.kind) if tag in _NO_CONTAINERS else own_container),
             outer.unseen or tag in _UNSEEN or bool(hidden),
             outer.link or (tag == "a" and "href" in attrs),
             int(tag[1]) if tag in _HEADINGS else outer.heading,
-            outer.content or (not is_peripheral and (is_article or bool(names & _CONTENT_NAMES))),
+            max(outer.content, 0 if is_peripheral else content),
             outer.periphery + is_peripheral,
         )
 

@@ -21,7 +21,7 @@ _MARKS = {
 _SEMANTIC, _NAMED, _PLAIN = range(3)
 
 
-def example_pages(count: int = 300, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, a block per line."""
     lots = random.Random(seed)
     return [_Page(lots, number % 3).labelled() for number in range(count)]
@@ -33,22 +33,24 @@ class _Page:
 
     def labelled(self) -> tuple[str, str]:
         before = {
-            "header": self._lots.choice(["<h1>{}</h1>", "{}"]).format(self._words(1, 6)),
+            "header": self._lots.choice(["<h1>{}</h1>", "{}", "{}"]).format(self._words(1, 6)),
             "menu": self._links(1, 2),
             "notice": f"<p>{self._words(10, 45)} {self._link(1, 2)}</p>",
             "advert": self._words(3, 25),
         }
         after = {
-            "links": f"<h3>{self._words(1, 3)}</h3>{self._links(3, 9)}",
+            "links": self._lots.choice([f"<h3>{self._words(1, 3)}</h3>", ""]) + self._links(1, 7),
             "comments": self._comments(),
             "sidebar": f"<p>{self._words(5, 70)}</p>{self._links(1, 4)}",
             "footer": f"<p>{self._words(3, 50)} {self._link(1, 2)}</p>",
         }
-        body = self._some(before) + self._part("article", self._article()) + self._some(after)
-        return f"<html><body>{body}</body></html>", "\n".join(self._main)
+        region = self._part("article", self._article()) + self._some(after)
+        if self._lots.random() < 0.3:
+            region = f"<main>{region}</main>"
+        return f"<html><body>{self._some(before)}{region}</body></html>", "\n".join(self._main)
 
     def _article(self) -> str:
-        lots, is_marked = self._lots, self._style != _PLAIN
+        lots, is_marked = self._lots, self._style in (_SEMANTIC, _NAMED)
         paragraph = lots.choice(["p", "p", "p", "div"])
         blocks = [lots.choice(["{}", "{}", "<div>{}</div>"]).format(self._block("h1", 1, 12))]
         if lots.random() < 0.2:
@@ -63,9 +65,9 @@ class _Page:
             elif lot < 0.36 and paragraph == "p":
                 blocks.append(f"<ul>{''.join(self._block('li', 1, 14) for _ in range(3))}</ul>")
             elif lot < 0.42 and paragraph == "p":
-                teaser = self._part("links", self._link(2, 9))
+                teaser = self._part("links", f"<p>{self._link(2, 9)}</p>", lots.random() < 0.5)
                 blocks.append(lots.choice([self._links(1, 8), teaser]))
-            elif lot < 0.5 and (is_marked or paragraph == "p"):
+            elif lot < 0.5 and (is_marked or (paragraph, self._style) == ("p", _PLAIN)):
                 blocks.append(self._part("advert", self._words(3, 20)))
             elif 0.5 <= lot < 0.54:
                 blocks.append(f'<p class="promo">{self._words(3, 40)}</p>')

@@ -18,7 +18,7 @@ REGISTERS = 256
 BASE = 1.15
 _RATE = 20.0
 
-# Points thrown per round. Hitting every register takes about six per register.
+# Points thrown at a time. Hitting every register takes about six per register.
 _POINTS = 8 * REGISTERS
 
 
