@@ -101,9 +101,12 @@ def map_tiles(
     key = [*bucket, *TILE]
 
     def cut(rows: pa.RecordBatch, starts: np.ndarray) -> Tiles:
-        in_first = pc.not_equal(rows[BLOCK], rows[TILE[1]]).to_numpy(zero_copy_only=False)
-        splits = starts + np.add.reduceat(in_first, starts, dtype=np.int64)
-        return Tiles(rows, starts, splits, np.append(starts[1:], len(rows)))
+        first, second, block = (rows[name].to_numpy() for name in (*TILE, BLOCK))
+        ends = np.append(starts[1:], len(rows))
+        splits = starts + np.add.reduceat(block != second, starts, dtype=np.int64)
+        # If the first of two blocks is empty, the second must not pass for a tile of its own.
+        is_half = (splits == starts) & (first != second)[starts]
+        return Tiles(rows, starts, np.where(is_half, ends, splits), ends)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
