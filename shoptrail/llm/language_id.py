@@ -33,6 +33,10 @@ _WORD_BYTES = 30
 # which is spread evenly. A piece that a language was never seen with then costs all the same.
 _SHARED, _EVEN = 0.01, 0.1
 
+# Beside the languages stands the hypothesis that a text is in none of them. It has this prior, and
+# makes every piece this many times as likely as the languages make a piece that they never saw.
+_FOREIGN_PRIOR, _FOREIGN_LIFT = 0.001, 4
+
 # Words times languages in one lattice, so that its arrays stay in the processor's cache.
 _LATTICE_CELLS = 1 << 15
 
@@ -202,18 +206,22 @@ class LanguageModel:
         """A struct of ``lang_pred``, the most probable language, and ``score``, its probability.
 
         Ties go to the language that sorts first. A text that is null or has no letter gets
-        ``und`` and 0, and so does every text if the model knows no language.
+        ``und`` and 0, and so does every text if the model knows no language. A text in a script
+        that no language was seen with scores near 0.
         """
         if not self.languages:
             return F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-        vocabulary, chances = self.vocabulary, self.chances
-        languages, priors = self.languages, np.log(self.priors)
+        vocabulary, languages = self.vocabulary, self.languages
+        foreign = np.full(len(self.chances), _FOREIGN_LIFT * _SHARED * _EVEN / len(self.chances))
+        chances = np.column_stack([self.chances, foreign])
+        priors = np.log([*self.priors, _FOREIGN_PRIOR])
 
         @F.arrow_udf("lang_pred STRING, score DOUBLE")
         def predict(texts: pa.Array, has_letter: pa.Array) -> pa.Array:
             joint = log_likelihoods(vocabulary, chances, texts) + priors
-            scores = 1 / np.exp(joint - joint.max(axis=1, keepdims=True)).sum(axis=1)
-            best = pa.array(languages).take(joint.argmax(axis=1))
+            odds = np.exp(joint - joint.max(axis=1, keepdims=True))
+            scores = odds[:, :-1].max(axis=1) / odds.sum(axis=1)
+            best = pa.array(languages).take(joint[:, :-1].argmax(axis=1))
             fields = pc.if_else(has_letter, best, UNDETERMINED), pc.if_else(has_letter, scores, 0.0)
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score"])
 

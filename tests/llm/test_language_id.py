@@ -70,6 +70,13 @@ def test_texts_without_a_clear_language_are_rejected(spark, model):
     assert_rows(model.recognised(docs).select("doc_id"), [(3,)])
 
 
+def test_a_foreign_script_does_not_pass_for_the_commonest_language(spark):
+    labelled = documents(spark, [(1, prose(200, 1, "abc"), "xa")])
+    only = LanguageModel.fit(labelled, VOCABULARY, sweeps=1)
+    docs = documents(spark, enumerate([prose(20, 2, "茶葉語"), prose(20, 3, "abc")]))
+    assert_rows(only.recognised(docs).select("doc_id"), [(1,)])
+
+
 def test_a_model_without_labels_knows_no_language(spark, model):
     docs = documents(spark, [(1, "abc"), (2, None)])
     blank = LanguageModel.fit(docs, VOCABULARY)
