@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import GOLDEN, Words, scramble, text_slices, without_punctuation
@@ -65,7 +65,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The verdict for the ``key`` of each contaminated row."""
+    """What was found for the ``key`` of each contaminated row."""
 
     def search() -> DataFrame:
         items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), "text")

@@ -61,7 +61,7 @@ def scan_licenses(
             ),
         )
 
-    def verdict(matches: Column) -> Column:
+    def summary(matches: Column) -> Column:
         best = F.array_min(matches)
         return F.struct(
             best["license"].alias("license"),
@@ -70,7 +70,7 @@ def scan_licenses(
         )
 
     matches = F.transform(_passages(F.coalesce("text", F.lit(""))), match)
-    return with_fields(docs, _let(F.filter(matches, lambda m: -m["rank"] >= threshold), verdict))
+    return with_fields(docs, _let(F.filter(matches, lambda m: -m["rank"] >= threshold), summary))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
