@@ -128,7 +128,8 @@ def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """The bytes and tokens of each document, and whether it overflows a model's context."""
-    counter = TokenCounter.from_file(_tokenizer_file("word_bpe_49k.json", tokenizer_dir))
+    vocabulary = _tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    counter = TokenCounter.from_file(vocabulary, drops_white_space=True)
     return counter.count(read_corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),

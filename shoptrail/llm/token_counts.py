@@ -9,6 +9,7 @@ with a seam that has none is cut again with wider overlaps.
 """
 
 import os
+import string
 import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -16,13 +17,14 @@ from functools import reduce
 from itertools import groupby, pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Encoding, Tokenizer
 
-from shoptrail.llm.arrays import text_slices
+from shoptrail.llm.arrays import Words, text_slices
 from shoptrail.llm.rows import attach, row_key
 from shoptrail.plans.ranges import spread
 from shoptrail.storage.scratch import materialize, materialize_with, result_only
@@ -30,6 +32,9 @@ from shoptrail.storage.scratch import materialize, materialize_with, result_only
 # The text encoded at once. Its encodings take about a hundred times as much memory.
 _SLICE_BYTES = 1 << 18
 
+# The text whose distinct words are encoded together.
+_WORD_SLICE_BYTES = 16 << 20
+
 _WIDENING = 8
 
 
@@ -39,20 +44,27 @@ class TokenCounter:
 
     No special token is added, and there is no truncation or padding. Texts of more than
     ``chunk_chars`` are cut into chunks of that length, which reach ``overlap_chars`` into the next.
+
+    ``drops_white_space`` says that the tokenizer ends a word at white space and gives that no
+    token. Texts of a single chunk then have each distinct word encoded only once per slice.
     """
 
     definition: str
     chunk_chars: int = 32_768
     overlap_chars: int = 512
+    drops_white_space: bool = False
 
     def __post_init__(self) -> None:
         if not 0 < self.overlap_chars <= self.chunk_chars:
             raise ValueError("the overlap must be positive and no longer than a chunk")
+        blank = pa.array([string.whitespace])
+        if self.drops_white_space and _counts(_tokenizer(self.definition), blank).any():
+            raise ValueError("this tokenizer does not drop white space")
 
     @classmethod
-    def from_file(cls, path: str, **sizes: int) -> "TokenCounter":
+    def from_file(cls, path: str, **options: int) -> "TokenCounter":
         """Read the definition here and now, so that executors need no copy of the file."""
-        return cls(Path(path).read_text(encoding="utf-8"), **sizes)
+        return cls(Path(path).read_text(encoding="utf-8"), **options)
 
     def count(self, docs: DataFrame) -> DataFrame:
         """Add ``n_tokens`` to every row of ``docs``, in place of any column of that name.
@@ -70,16 +82,13 @@ class TokenCounter:
     def _whole(self, text: Column) -> Column:
         """The count for a text that is a single chunk: it has no seam and needs no offsets."""
         definition = self.definition
+        counts = _counts_by_word if self.drops_white_space else _counts
 
         @F.arrow_udf("BIGINT")
         def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            encode = _tokenizer(definition).encode_batch_fast
+            tokenizer = _tokenizer(definition)
             for texts in batches:
-                counts = []
-                for part in text_slices(texts, _SLICE_BYTES):
-                    strings = texts[part].fill_null("").to_pylist()
-                    counts += map(len, encode(strings, add_special_tokens=False))
-                yield pa.array(counts, pa.int64())
+                yield pa.array(counts(tokenizer, texts))
 
         return count(text)
 
@@ -134,6 +143,24 @@ def _tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+def _counts(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    counts = np.zeros(len(texts), np.int64)
+    for part in text_slices(texts, _SLICE_BYTES):
+        strings = texts[part].fill_null("").to_numpy(zero_copy_only=False).tolist()
+        encodings = tokenizer.encode_batch_fast(strings, add_special_tokens=False)
+        counts[part] = list(map(len, encodings))
+    return counts
+
+
+def _counts_by_word(tokenizer: Tokenizer, texts: pa.Array) -> np.ndarray:
+    counts = np.zeros(len(texts), np.int64)
+    for part in text_slices(texts, _WORD_SLICE_BYTES):
+        words = Words.of(texts[part])
+        per_word = _counts(tokenizer, words.distinct).take(words.indices)
+        counts[part] = np.bincount(words.owners(), per_word, len(words.counts))
+    return counts
+
+
 def _chunks(texts: DataFrame, length: int, overlap: int) -> DataFrame:
     """Cut texts into a ``body`` per ``chunk``, with the start of the next body as its ``tail``.
 

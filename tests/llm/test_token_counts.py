@@ -21,10 +21,14 @@ def tokenizer_file(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
-@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_counts_do_not_depend_on_the_chunks(spark, name):
+@pytest.mark.parametrize(
+    ("name", "by_word"),
+    [("word_bpe_49k.json", True), ("word_bpe_49k.json", False), ("byte_bpe_50k.json", False)],
+)
+def test_counts_do_not_depend_on_the_chunks(spark, name, by_word):
     rng = random.Random(1)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(600))) for _ in range(80)]
+    texts += ["".join(rng.choices([*FRAGMENTS, *"\t\v\f\x1c\0\u0301"], k=12)) for _ in range(500)]
     texts += [prose(200, 2)[:length] for length in (199, 200, 201, 320, 321, 400, 401)]
     # No overlap has a boundary in these, until it is wider than the word or the blank.
     texts += [f"{prose(90, 3)} {'ab' * 300} {prose(900, 4)}", "x" * 3000, f"a{' ' * 900}b"]
@@ -33,12 +37,18 @@ def test_counts_do_not_depend_on_the_chunks(spark, name):
 
     whole = Tokenizer.from_file(tokenizer_file(name))
     expected = [(n, len(whole.encode(text or "", add_special_tokens=False))) for n, text in rows]
-    counter = TokenCounter.from_file(tokenizer_file(name), chunk_chars=200, overlap_chars=120)
+    options = dict(chunk_chars=200, overlap_chars=120, drops_white_space=by_word)
+    counter = TokenCounter.from_file(tokenizer_file(name), **options)
     counted = counter.count(docs)
     assert counted.columns == docs.columns
     assert_rows(counted.select("doc_id", "n_tokens"), expected)
 
 
+def test_words_are_not_counted_apart_where_white_space_has_tokens():
+    with pytest.raises(ValueError, match="white space"):
+        TokenCounter.from_file(tokenizer_file("byte_bpe_50k.json"), drops_white_space=True)
+
+
 def test_an_empty_table_stays_empty(spark):
     counter = TokenCounter.from_file(tokenizer_file("word_bpe_49k.json"))
     assert_rows(counter.count(documents(spark, [])), [])
