@@ -233,7 +233,8 @@ def _answers(messages: DataFrame) -> DataFrame:
                 else:
                     shard.add(ngrams, _unpack(row["counts"]), row["is_target"])
 
-    dealt = messages.repartition(shuffle_tasks(messages), "shard")
+    # Shards are dealt out in turn. Hashing them would give some tasks four and others none.
+    dealt = messages.repartitionById(shuffle_tasks(messages), F.col("shard").cast("int"))
     ordered = dealt.sortWithinPartitions("shard", "asks")
     return ordered.mapInArrow(answer, "chunk BIGINT, shard BIGINT, counts BINARY")
 
@@ -244,7 +245,7 @@ def _losses(
     """The mean loss of each text of a chunk under both models."""
     lengths = chunk["lengths"][0].values.to_numpy()
     ngrams = _ngrams(_unpack(chunk["digits"][0].as_py()), lengths, settings.order)
-    places, distinct = pd.factorize(ngrams.ravel(), sort=True)
+    places, distinct = pd.factorize(ngrams.ravel(), sort=True, size_hint=1 << 16)
     counts = np.zeros((2, len(distinct)))
     if len(distinct):
         packed = replies.sort_by("shard")["counts"].to_pylist()
