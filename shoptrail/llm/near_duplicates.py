@@ -32,7 +32,7 @@ from shoptrail.plans.joins import skew_join
 from shoptrail.storage.scratch import materialize, materialize_with, result_only
 
 # What a set weighs in a block at least, in shingles. It bounds the number of pairs in a tile.
-_LEAST_WEIGHT = 2048
+_LEAST_WEIGHT = 4096
 
 # Beyond this many blocks, counting a bucket's shingles costs less than comparing its sketches.
 _CROWDED_BLOCKS = 4
@@ -159,9 +159,11 @@ class _Search:
     def _neighbourhood_tiles(self, nodes: DataFrame) -> DataFrame:
         """Blocks of the sets whose buckets have the same smallest member.
 
-        A neighbourhood of many blocks is dealt out twice, so that its blocks overlap.
+        A neighbourhood of many blocks is dealt out twice, half a block at a time, so that its
+        blocks overlap.
         """
-        blocks = F.ceil(F.sum(self._weight()) / self._similarity.block_shingles).alias("blocks")
+        half_a_block = self._similarity.block_shingles / 2
+        blocks = F.ceil(F.sum(self._weight()) / half_a_block).alias("blocks")
         large = materialize(nodes.groupBy("pivot").agg(blocks).where(F.col("blocks") > 1))
         sized = skew_join(nodes, large, ["pivot"], "left").fillna({"blocks": 1})
         deals = [F.pmod(F.xxhash64(F.lit(deal), "node"), "blocks") for deal in (1, 2)]
