@@ -1,20 +1,21 @@
 """A quick estimate of conversion rates from a sample of whole sessions."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.text import arrow_text
 from shoptrail.operators.conversion import starts_flow
-from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
+from shoptrail.operators.moves import MOVE_COLUMNS, SESSION_ORDER
 from shoptrail.operators.page_path import PagePath
 from shoptrail.operators.sketches import MERGE_GROUPS, top_k
-from shoptrail.storage.scratch import materialize, materialize_with
 
 # The largest sessions may add this share to the size of the sample.
 _CERTAIN_SHARE = 0.2
 
 _HASH_RANGE = 2**32
 
+# Sessions are put in order ten minutes at a time.
+_SLOT_LENGTH = len("yyyy-MM-dd HH:m")
+
 
 def sampled_conversion(
     actions: DataFrame, path: PagePath, fraction: float = 0.1, one_in: int = 1000
@@ -26,63 +27,55 @@ def sampled_conversion(
     that dominates a page. So those with at least one in ``one_in`` of a page's actions are taken
     for certain, largest first, as long as they add at most a fifth to the sample.
     """
-    flows = path.flows
-    if not flows:
+    if not path.flows:
         raise ValueError("the path has no flow to estimate")
     if not 0 < fraction <= 1:
         raise ValueError("the fraction must lie in (0, 1]")
-    pages, page_counts = materialize_with(
-        _page_summaries(actions, path, one_in),
-        F.map_from_entries(F.collect_list(F.struct("page_id", "page_count"))),
-    )
+    page_counts, leaders = _page_summaries(actions, path, one_in)
+    flows = [(n, f"{a}->{b}", page_counts.get(a, 0)) for n, (a, b) in enumerate(path.flows)]
 
-    # At most 2 * one_in sessions per page are listed, which bounds the broadcast and the ranking.
-    listed = pages.select(F.explode("leaders").alias("leader")).distinct()
     lot = F.xxhash64("session_id")
     is_drawn = F.pmod(lot, F.lit(_HASH_RANGE)) < fraction * _HASH_RANGE
-    marked = actions.join(F.broadcast(listed), lot == F.col("leader"), "left")
-    taken = marked.where(is_drawn | F.col("leader").isNotNull())
-    moves = page_moves(materialize(taken.select(*MOVE_COLUMNS, "leader")), ties=["leader"])
-
-    def on(page: int) -> Column:
-        return F.col("page_id") == page
-
-    following = F.col("next_page_id")
-    # One row for each listed session, and one for all the others that were drawn.
-    strata = moves.groupBy("leader", is_drawn.alias("drawn")).agg(
-        F.count_if(F.col("step_no") == 1).alias("sessions"),
-        F.array(*[F.count_if(on(page)) for page, _ in flows]).alias("views"),
-        F.array(*[F.count_if(on(page) & (following == to)) for page, to in flows]).alias("made"),
+    is_leader = F.expr(f"xxhash64(session_id) IN ({', '.join(map(str, leaders)) or 'NULL'})")
+    # One row for each leading session, and one for all the others that were drawn.
+    slots = _slot_counts(actions.where(is_drawn | is_leader), path)
+    strata = slots.groupBy(F.when(is_leader, lot).alias("leader"), is_drawn.alias("drawn")).agg(
+        *[F.expr(f"sum({name}) AS {name}") for name in slots.columns[1:]]
     )
-    shares = [F.col("views")[i] / page_counts.get(page, 1) for i, (page, _) in enumerate(flows)]
-    share = F.when(F.col("leader").isNull(), 0.0).otherwise(F.array_max(F.array(*shares)))
+
+    shares = ", ".join(f"views_{n} / {max(total, 1)}" for n, _, total in flows)
+    share = F.expr(f"if(leader IS NULL, 0, greatest(0, {shares}))")
     largest_first = Window.orderBy(share.desc(), "leader")
     whole = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     drawn = F.sum(F.col("sessions") * F.col("drawn").cast("int")).over(whole)
     has_room = F.row_number().over(largest_first) <= 1 + _CERTAIN_SHARE * drawn
     weight = F.when((share * one_in >= 1) & has_room, 1.0).when(F.col("drawn"), 1 / fraction)
 
-    def estimate(number: int, page: int, to: int) -> Column:
-        made, views = (F.sum(F.col(name)[number] * F.col("weight")) for name in ("made", "views"))
-        return F.struct(
-            arrow_text(F.lit(page), F.lit(to)).alias("flow"),
-            F.lit(page_counts.get(page, 0)).cast("bigint").alias("page_count"),
-            F.coalesce(F.try_divide(made, views), F.lit(0.0)).alias("approx_rate"),
-            F.coalesce(F.sum("sessions"), F.lit(0)).alias("sampled_sessions"),
-        )
-
-    sample = strata.withColumn("weight", weight).where(F.col("weight").isNotNull())
-    estimates = F.array(*[estimate(number, *flow) for number, flow in enumerate(flows)])
-    return sample.agg(estimates.alias("all")).select(F.inline("all")).where("page_count > 0")
+    estimates = ", ".join(
+        f"""struct('{flow}' AS flow, {total}L AS page_count,
+                   coalesce(try_divide(sum(made_{n} * weight), sum(views_{n} * weight)), 0)
+                       AS approx_rate,
+                   coalesce(sum(sessions), 0) AS sampled_sessions)"""
+        for n, flow, total in flows
+    )
+    sample = strata.withColumn("weight", weight).where("weight IS NOT NULL")
+    return sample.selectExpr(f"inline(array({estimates}))").where("page_count > 0")
 
 
-def _page_summaries(actions: DataFrame, path: PagePath, one_in: int) -> DataFrame:
-    """Each page's exact ``page_count``, and ``leaders``: hashes of its most frequent sessions.
+def _page_summaries(
+    actions: DataFrame, path: PagePath, one_in: int
+) -> tuple[dict[int, int], set[int]]:
+    """Each page's exact number of actions, and the hashes of the sessions that may dominate one.
 
-    They come from a frequent-items sketch that cannot miss a session with one in ``one_in``.
+    These come from a frequent-items sketch, which lists at most ``2 * one_in`` per page and cannot
+    miss a session with one in ``one_in`` of its actions.
     """
-    counters = 8 * one_in
-    return (
+    counters = 4 * one_in
+    leaders = F.filter(
+        top_k("estimate", "sketch", 2 * one_in),
+        lambda entry: entry["count"] * one_in >= F.col("page_count"),
+    )
+    pages = (
         actions.where(starts_flow(path))
         .withColumn("lot", F.xxhash64("session_id"))
         .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
@@ -90,6 +83,32 @@ def _page_summaries(actions: DataFrame, path: PagePath, one_in: int) -> DataFram
         .agg(top_k("accumulate", "lot", counters).alias("sketch"), F.count("*").alias("n"))
         .groupBy("page_id")
         .agg(top_k("combine", "sketch", counters).alias("sketch"), F.sum("n").alias("page_count"))
-        .withColumn("leaders", top_k("estimate", "sketch", 2 * one_in)["item"])
-        .drop("sketch")
+        .select("page_id", "page_count", leaders["item"])
+        .collect()
+    )
+    return {page: count for page, count, _ in pages}, {lot for *_, lots in pages for lot in lots}
+
+
+def _slot_counts(actions: DataFrame, path: PagePath) -> DataFrame:
+    """Per session and time slot: each flow's ``views`` and ``made``, and 1 for the session's last.
+
+    A slot has a bounded number of distinct steps, and a session has one row per slot. So even a
+    crawler is spread over all tasks, with no pass to find it first.
+    """
+    in_slot = Window.partitionBy("session_id", "slot").orderBy(*SESSION_ORDER)
+    steps = (
+        actions.groupBy(*MOVE_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("slot", F.substring("action_time", 1, _SLOT_LENGTH))
+        .withColumns({"next": F.lead("page_id").over(in_slot), "no": F.row_number().over(in_slot)})
     )
+    within = ["min_by(page_id, no) AS entry", "max_by(page_id, no) AS exit"]
+    across = ["if(onward IS NULL, 1, 0) AS sessions"]
+    for n, (page, to) in enumerate(path.flows):
+        repeats = "copies - 1" if page == to else "0"
+        within.append(f"sum(if(page_id = {page}, copies, 0)) AS views_{n}")
+        within.append(f"sum(if(page_id = {page}, if(next = {to}, 1, 0) + {repeats}, 0)) AS own_{n}")
+        across += [f"views_{n}", f"own_{n} + if(exit = {page} AND onward = {to}, 1, 0) AS made_{n}"]
+    slots = steps.groupBy("session_id", "slot").agg(*map(F.expr, within))
+    onward = F.lead("entry").over(Window.partitionBy("session_id").orderBy("slot"))
+    return slots.withColumn("onward", onward).selectExpr("session_id", *across)

@@ -127,3 +127,9 @@ def test_a_sample_of_all_sessions_gives_the_exact_rates(spark, odd_tables):
                 FROM {sql.flow_counts(sql.MOVES)}"""
     result = sampled_conversion(read_actions(spark, odd_tables), CHECKOUT_PATH, fraction=1.0)
     assert_rows(result, run_sql(odd_tables, exact))
+
+
+def test_the_sample_counts_repeated_rows_and_moves_between_time_slots(spark):
+    rows = frame(spark, walk("s", [1, 1, 2], step=3600) * 2)
+    result = sampled_conversion(rows, PagePath.parse("1,1,2,9,1"), fraction=1.0)
+    assert_rows(result, [("1->1", 4, 0.75, 1), ("1->2", 4, 0.25, 1), ("2->9", 2, 0.0, 1)])
