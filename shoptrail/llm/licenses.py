@@ -1,14 +1,18 @@
 """Recognising licence texts and notices by the Dice coefficient over word bigrams.
 
-A licence may be a whole text, a paragraph of it or a single line, so each of these passages is
-compared with the templates. A coefficient of t needs the smaller set of bigrams to have at least
-t / (2 - t) of the size of the larger, which rules out most templates before anything is compared.
+A licence may be a whole text, a paragraph, a line, a sentence, or a stretch of sentences in the
+midst of other text, so each of these passages is compared with the templates. A coefficient of t
+needs two sets of bigrams to have t / (2 - t) of the larger in common. That prunes twice, without
+losing a match: a passage meets only the templates of about its size, and a text is cut into
+passages only if it has one of a template's longest bigrams, as no match can lack all of those.
 
 The scan is one projection of built-in functions: no shuffle, no join and no Python.
 """
 
 import json
+import math
 from collections.abc import Callable, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +22,10 @@ from shoptrail.llm.rows import with_fields
 
 _TEMPLATE = "STRUCT<license: STRING, size: INT, bigrams: ARRAY<BIGINT>>"
 
+# A line without a letter or digit, such as a bare comment sign, parts paragraphs.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
+_SENTENCE_END = rf"[.!?]\s|{_PARAGRAPH_END}"
+
 
 def scan_licenses(
     docs: DataFrame, templates: Sequence[tuple[str, str]] = TEMPLATES, threshold: float = 0.8
@@ -38,7 +46,11 @@ def scan_licenses(
     known = _prepared(docs.sparkSession, templates)
     ratio = threshold / (2 - threshold) - 1e-12
     table = F.from_json(F.lit(json.dumps(known)), f"ARRAY<{_TEMPLATE}>")
-    telling = {bigram for template in known for bigram in template["bigrams"]}
+    familiar = {bigram for template in known for bigram in template["bigrams"]}
+    telling = {bigram for template in known for bigram in _signature(template["bigrams"], ratio)}
+
+    def may_match(bigrams: Column) -> Column:
+        return F.exists(bigrams, lambda bigram: bigram.isin(telling))
 
     def best_match(bigrams: Column) -> Column:
         size = F.array_size(bigrams)
@@ -52,13 +64,9 @@ def scan_licenses(
         return F.array_min(F.transform(candidates, scored))
 
     def match(passage: Column) -> Column:
-        # Most passages share no bigram with any template and need not be made into a set.
         return _let(
             _bigrams(passage),
-            lambda bigrams: F.when(
-                F.exists(bigrams, lambda bigram: bigram.isin(telling)),
-                _let(F.array_distinct(bigrams), best_match),
-            ),
+            lambda bigrams: F.when(may_match(bigrams), _let(F.array_distinct(bigrams), best_match)),
         )
 
     def summary(matches: Column) -> Column:
@@ -69,7 +77,9 @@ def scan_licenses(
             F.sort_array(F.array_distinct(matches["license"])).alias("licenses"),
         )
 
-    matches = F.transform(_passages(F.coalesce("text", F.lit(""))), match)
+    text = F.coalesce("text", F.lit(""))
+    passages = F.when(may_match(_bigrams(text)), _passages(text, familiar)).otherwise(F.array())
+    matches = F.transform(passages, match)
     return with_fields(docs, _let(F.filter(matches, lambda m: -m["rank"] >= threshold), summary))
 
 
@@ -78,21 +88,29 @@ def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def _passages(text: Column) -> Column:
-    """The words of each line, and of each paragraph and the whole text if they have several."""
+def _signature(bigrams: list[int], ratio: float) -> list[int]:
+    """So many leading bigrams that any share ``ratio`` of the list includes one of them."""
+    return bigrams[: len(bigrams) - math.ceil(len(bigrams) * ratio) + 1]
+
+
+def _passages(text: Column, familiar: set[int]) -> Column:
+    """The text, its paragraphs, lines and sentences, and its stretches of legal wording.
+
+    Such a stretch goes on as long as half of each sentence's bigrams are ``familiar``.
+    """
 
-    def with_whole(parts: Column, inner: Column) -> Column:
-        whole = F.array(F.flatten(parts))
-        return F.when(F.array_size(parts) > 1, F.concat(inner, whole)).otherwise(inner)
+    def is_legal(bigrams: Column) -> Column:
+        known = F.filter(bigrams, lambda bigram: bigram.isin(familiar))
+        return 2 * F.array_size(known) >= F.array_size(bigrams)
 
-    def of_paragraphs(paragraphs: Column) -> Column:
-        inner = F.flatten(F.transform(paragraphs, lambda lines: with_whole(lines, lines)))
-        return with_whole(F.transform(paragraphs, lambda lines: F.flatten(lines)), inner)
+    def continued_or_ended(sentence: Column) -> Column:
+        in_one_line = F.translate(sentence, "\n", " ")
+        return F.when(_let(_bigrams(sentence), is_legal), in_one_line).otherwise("\n")
 
-    # A line without a letter or digit, such as a bare comment sign, parts paragraphs.
-    paragraphs = F.split(text, r"\n[^\p{L}\p{N}\n]*+\n")
-    words = F.transform(paragraphs, lambda part: F.transform(F.split(part, "\n"), _words))
-    return _let(words, of_paragraphs)
+    paragraphs, lines = F.split(text, _PARAGRAPH_END), F.split(text, "\n")
+    sentences = F.split(text, _SENTENCE_END)
+    stretches = F.split(F.array_join(F.transform(sentences, continued_or_ended), " "), "\n")
+    return F.array_distinct(F.concat(F.array(text), paragraphs, lines, sentences, stretches))
 
 
 def _words(text: Column) -> Column:
@@ -100,17 +118,26 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(spelled, F.lit(r"[\p{L}\p{N}]++"), 0)
 
 
-def _bigrams(words: Column) -> Column:
+def _bigrams(text: Column) -> Column:
     """A 64-bit hash of each word together with the next."""
-    leading = F.slice(words, 1, F.greatest(F.array_size(words) - 1, F.lit(0)))
-    return F.transform(leading, lambda word, position: F.xxhash64(word, words[position + 1]))
+
+    def of_words(words: Column) -> Column:
+        leading = F.slice(words, 1, F.greatest(F.array_size(words) - 1, F.lit(0)))
+        return F.transform(leading, lambda word, position: F.xxhash64(word, words[position + 1]))
+
+    return _let(_words(text), of_words)
 
 
 def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list[dict]:
-    """The templates' sets of bigrams, made by the same expressions as those of the passages."""
+    """The templates' sets of bigrams, made by the same expressions as those of the passages.
+
+    Long bigrams come first, because they are the rarest in other texts.
+    """
     wordings = F.lit([wording for _, wording in templates]).cast("array<string>")
-    sets = F.transform(wordings, lambda text: F.array_distinct(_let(_words(text), _bigrams)))
-    return [
-        {"license": license_id, "size": len(bigrams), "bigrams": bigrams}
-        for (license_id, _), bigrams in zip(templates, spark.range(1).select(sets).first()[0])
-    ]
+    split = F.transform(wordings, lambda text: F.struct(_words(text), _bigrams(text)))
+    prepared = []
+    for (license_id, _), (words, hashes) in zip(templates, spark.range(1).select(split).first()[0]):
+        lengths = {bigram: len(a + b) for bigram, (a, b) in zip(hashes, pairwise(words))}
+        bigrams = sorted(lengths, key=lengths.get, reverse=True)
+        prepared.append({"license": license_id, "size": len(bigrams), "bigrams": bigrams})
+    return prepared

@@ -3,7 +3,7 @@
 import random
 import re
 import textwrap
-from itertools import pairwise
+from itertools import groupby, pairwise
 
 from shoptrail.llm.license_templates import TEMPLATES
 from shoptrail.llm.licenses import scan_licenses
@@ -13,13 +13,26 @@ from tests.llm.corpus import documents, plan_of, prose, with_clashing_columns
 RESULT = ("doc_id", "license", "dice", "licenses")
 
 
-def bigrams(text):
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+def word_pairs(text):
+    return list(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))))
+
+
+def all_passages(text, familiar):
+    paragraph_end = r"\n[^\w\n]*\n"
+    sentences = re.split(rf"[.!?]\s|{paragraph_end}", text)
+
+    def is_legal(sentence):
+        pairs = word_pairs(sentence)
+        return 2 * sum(pair in familiar for pair in pairs) >= len(pairs)
+
+    stretches = [" ".join(run) for legal, run in groupby(sentences, is_legal) if legal]
+    return [text, *re.split(paragraph_end, text), *text.split("\n"), *sentences, *stretches]
 
 
 def brute_force(text, threshold):
-    known = [(name, bigrams(wording)) for name, wording in TEMPLATES]
-    passages = map(bigrams, [text, *re.split(r"\n[^\w\n]*\n", text), *text.split("\n")])
+    known = [(name, set(word_pairs(wording))) for name, wording in TEMPLATES]
+    familiar = {pair for _, pairs in known for pair in pairs}
+    passages = [set(word_pairs(passage)) for passage in all_passages(text, familiar)]
     best = [min((-2 * len(p & t) / (len(p) + len(t)), name) for name, t in known) for p in passages]
     matches = sorted(match for match in best if -match[0] >= threshold)
     if not matches:
@@ -51,6 +64,27 @@ def test_notices_are_found_anywhere_and_odd_rows_have_none(spark):
     assert not re.search("Exchange|Join|Python|Arrow", plan_of(found))
 
 
+def test_licences_are_found_inside_a_line_and_across_paragraphs(spark):
+    bsd = next(wording for name, wording in TEMPLATES if name == "BSD-2-Clause")
+    before, after = prose(400, 1), prose(400, 2)
+    texts = [
+        f"{before}. Copyright 2020 Somebody. All rights reserved. {after}",
+        f"{before}. {bsd} {after}",
+        "\n\n".join([before, *bsd.split(". "), after]),
+        f"{before} were all rights reserved for {after}",
+    ]
+    found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "license", "dice")
+    expected = [(0, "LicenseRef-All-Rights-Reserved", 1.0), (3, None, None)]
+    assert_rows(found, [*expected, (1, "BSD-2-Clause", 1.0), (2, "BSD-2-Clause", 1.0)])
+
+
+def test_a_match_at_the_threshold_may_lack_the_longest_bigrams(spark):
+    templates = [("Made-Up", "a b c d e lengthy lengthier")]
+    docs = documents(spark, [(1, "a b c d e"), (2, "a b c d")])
+    found = scan_licenses(docs, templates).select(*RESULT)
+    assert_rows(found, [(1, "Made-Up", 0.8, ["Made-Up"]), (2, None, None, [])])
+
+
 def test_without_documents_or_templates_nothing_is_found(spark):
     assert_rows(scan_licenses(documents(spark, [])), [])
     docs = documents(spark, [(1, "All rights reserved.")])
