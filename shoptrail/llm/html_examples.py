@@ -1,7 +1,8 @@
 """A small labelled table for the HTML classifier, for users who have not labelled pages yet.
 
 The pages are made up. Each puts an article between some of the usual surroundings, in one of
-three styles of markup: semantic elements, named ``div``s, or ``div``s that say nothing.
+four styles of markup: semantic elements, named ``div``s, ``div``s that say nothing, or no
+containers at all. In the last, only the words and links of a block and its neighbours tell.
 """
 
 import random
@@ -18,13 +19,13 @@ _MARKS = {
     "comments": ("aside", "comments"),
     "footer": ("footer", "footer"),
 }
-_SEMANTIC, _NAMED, _PLAIN = range(3)
+_SEMANTIC, _NAMED, _PLAIN, _FLAT = range(4)
 
 
-def example_pages(count: int = 600, seed: int = 0) -> list[tuple[str, str]]:
+def example_pages(count: int = 800, seed: int = 0) -> list[tuple[str, str]]:
     """Pairs of a page's HTML and its main text, a block per line."""
     lots = random.Random(seed)
-    return [_Page(lots, number % 3).labelled() for number in range(count)]
+    return [_Page(lots, number % 4).labelled() for number in range(count)]
 
 
 class _Page:
@@ -32,6 +33,21 @@ class _Page:
         self._lots, self._style, self._main = lots, style, []
 
     def labelled(self) -> tuple[str, str]:
+        body = self._flat_body() if self._style == _FLAT else self._nested_body()
+        return f"<html><body>{body}</body></html>", "\n".join(self._main)
+
+    def _flat_body(self) -> str:
+        lots = self._lots
+        article = [self._block("h1", 1, 12)] if lots.random() < 0.8 else []
+        for _ in range(lots.randint(2, 10)):
+            article.append(self._block("p", 1, lots.choice([3, 9, 40, 90, 250])))
+            if lots.random() < 0.1:
+                article.append(self._block("h2", 1, 8))
+        top = f"<p>{self._words(1, 8)}</p>{self._links(1, 4)}"
+        bottom = f"{self._links(1, 7)}<p>{self._words(2, 14)}</p>"
+        return lots.choice([top, top, ""]) + "".join(article) + lots.choice([bottom, bottom, ""])
+
+    def _nested_body(self) -> str:
         before = {
             "header": self._lots.choice(["<h1>{}</h1>", "{}", "{}"]).format(self._words(1, 6)),
             "menu": self._links(1, 2),
@@ -47,7 +63,7 @@ class _Page:
         region = self._part("article", self._article()) + self._some(after)
         if self._lots.random() < 0.3:
             region = f"<main>{region}</main>"
-        return f"<html><body>{self._some(before)}{region}</body></html>", "\n".join(self._main)
+        return self._some(before) + region
 
     def _article(self) -> str:
         lots, is_marked = self._lots, self._style in (_SEMANTIC, _NAMED)

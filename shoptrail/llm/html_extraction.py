@@ -29,6 +29,9 @@ FEATURES = [(field, 0) for field in Block._fields[1:]] + [
 # Smaller ones only learn the accidents of single pages.
 _LEAF_BLOCKS, _LEAST_GAIN = 8, 3.0
 
+# The tree first asks whether a block lies in a marked article, and whether its page has one.
+_FIRST_QUESTIONS = [(("in_content", 0), 1.5), (("page_content", 0), 1.5)]
+
 _ARROW_TYPES = {str: pa.string(), int: pa.int32(), float: pa.float64()}
 _BLOCKS = pa.list_(pa.struct({n: _ARROW_TYPES[kind] for n, kind in Block.__annotations__.items()}))
 
@@ -66,7 +69,7 @@ class MainTextExtractor:
                 labels.append(block.text in wanted)
         if not labels:
             raise ValueError("the labelled pages have no text to learn from")
-        return cls(_grow(np.array(features), np.array(labels), depth))
+        return cls(_grow_below(_FIRST_QUESTIONS, np.array(features), np.array(labels), depth))
 
     def extract(self, pages: DataFrame) -> DataFrame:
         """Add ``text``, the main blocks of ``html`` joined by line feeds, in place of any ``text``.
@@ -101,6 +104,23 @@ def _decision(node: Split | bool, values: Mapping[tuple[str, int], Column]) -> C
     return F.when(low, _decision(node.at_most, values)).otherwise(_decision(node.above, values))
 
 
+def _grow_below(
+    questions: list[tuple], features: np.ndarray, labels: np.ndarray, depth: int
+) -> Split | bool:
+    """Grow a tree for each answer to the ``questions``, which are features with thresholds.
+
+    A wholly greedy tree would let what it learns about unmarked pages cut into marked articles.
+    """
+    if not questions:
+        return _grow(features, labels, depth)
+    (feature, threshold), *later = questions
+    is_low = features[:, FEATURES.index(feature)] <= threshold
+    if min(is_low.sum(), (~is_low).sum()) < _LEAF_BLOCKS:
+        return _grow_below(later, features, labels, depth)
+    sides = [(features[side], labels[side]) for side in (is_low, ~is_low)]
+    return Split(feature, threshold, *[_grow_below(later, *side, depth) for side in sides])
+
+
 def _grow(features: np.ndarray, labels: np.ndarray, depth: int) -> Split | bool:
     """Split greedily where the Gini impurity falls most."""
     majority = bool(2 * labels.sum() >= len(labels))

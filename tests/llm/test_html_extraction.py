@@ -53,6 +53,19 @@ def test_the_article_is_found_in_any_style_of_markup(spark, extractor):
     assert "Exchange" not in plan_of(found)
 
 
+def test_neighbours_tell_the_article_of_a_page_without_containers(spark, extractor):
+    pages = [f"<p>Our site</p>{MENU}{BODY}{MENU}<p>Made by us</p>", f"{MENU}{BODY}{MENU}"]
+    found = extractor.extract(frame(spark, enumerate(pages), PAGES))
+    assert_rows(found.select("page_id", "text"), enumerate(["\n".join(STORY)] * len(pages)))
+
+
+def test_a_marked_article_of_one_block_is_kept_beside_a_menu(spark, extractor):
+    note = "<article><p>Closed today.</p></article>"
+    pages = [f"{MENU}{note}", f"{note}{MENU}", f"{MENU}{note}<div>{TALK}</div>"]
+    found = extractor.extract(frame(spark, enumerate(pages), PAGES))
+    assert_rows(found.select("page_id", "text"), enumerate(["Closed today."] * len(pages)))
+
+
 def test_a_tree_fitted_on_a_table_is_right_on_held_out_pages(spark):
     fitted = MainTextExtractor.fit(frame(spark, [*example_pages(), (None, None)], LABELLED), 200)
     found = fitted.extract(frame(spark, example_pages(90, seed=1), LABELLED)).collect()
