@@ -20,8 +20,22 @@ def skew_join(
     Pass a materialized ``lookup`` when ``rows`` is large: its size is then known up front, and
     ``rows`` is not shuffled at all if it is small.
     """
+    types = rows.select(*on).dtypes
+    if types != lookup.select(*on).dtypes:
+        raise TypeError(f"the join keys {list(on)} must have the same types on both sides")
+    if [kind for _, kind in types] == ["bigint"] and how in ("inner", "left", "semi", "anti"):
+        return _join_on_number(rows, lookup, on[0], how)
     key_hash = F.xxhash64(*on)
     left, right = rows.withColumn("_key_hash", key_hash), lookup.withColumn("_key_hash", key_hash)
-    if left.select(*on).dtypes != right.select(*on).dtypes:
-        raise TypeError(f"the join keys {list(on)} must have the same types on both sides")
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
+
+
+def _join_on_number(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
+    """Join on the key's complement alone, which gives the join shuffles of its own just as well.
+
+    A broadcast table keyed by one number is compact. With any wider key it takes a whole memory
+    page on every executor, up to 64 MB, however few rows it has.
+    """
+    left, right = (side.withColumn("_key", F.bitwise_not(key)) for side in (rows, lookup))
+    joined = left.join(right.drop(key), "_key", how)
+    return joined.withColumn("_key", F.col(key)).drop(key).withColumnRenamed("_key", key)

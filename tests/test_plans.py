@@ -114,6 +114,16 @@ def test_skew_join_refuses_keys_that_would_hash_differently(spark):
         skew_join(frame(spark, [(1,)], "k INT"), frame(spark, [(1,)], "k BIGINT"), ["k"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti", "full"])
+def test_skew_join_on_a_number_equals_the_plain_join(spark, how):
+    keys = [None, 0, -1, 2**63 - 1, -(2**63), 7, 7]
+    rows = frame(spark, enumerate(keys), "position INT, key BIGINT")
+    lookup = frame(spark, zip([None, -1, -(2**63), 7, 7, 8], "abcdef"), "key BIGINT, name STRING")
+    joined, plain = skew_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how)
+    assert joined.dtypes == plain.dtypes
+    assert_rows(joined, map(tuple, plain.collect()))
+
+
 def test_components_of_a_shuffled_chain_a_star_and_a_ring(spark):
     chain = random.Random(5).sample(range(100, 140), 40)
     links = [*zip(chain, chain[1:]), *[(9, n) for n in range(3, 10)], (20, 21), (21, 22), (22, 20)]
