@@ -7,7 +7,8 @@ and one vocabulary, taken from the target texts.
 The counts cover all texts and grow with them, so they are never broadcast. They lie in shards, by
 a hash of the n-gram. Texts are worked on in chunks: each chunk asks every shard for its distinct
 n-grams and is joined with the answers. An n-gram thus travels once per chunk, however frequent it
-is, and in packed arrays rather than as a row.
+is, and in packed arrays rather than as a row. The vocabulary grows with the target, so it lies in
+shards too, which the chunks first ask for the numbers of their distinct words.
 """
 
 import math
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import Words, ranks_within, scramble, text_slices, without_punctuation
 from shoptrail.plans.hot_keys import shuffle_tasks
-from shoptrail.storage.scratch import materialize_with, result_only
+from shoptrail.storage.scratch import ScratchFolder, materialize, materialize_with, result_only
 
-# An n-gram is one number with a digit of 21 bits per word. Three digits are no words: any word at
-# all, which counts a history, the start of a text, and a word outside the vocabulary.
-_DIGIT_BITS = 21
+# An n-gram is one number with a digit per word, in a base that fits the vocabulary. Three digits
+# are no words: any word at all, which counts a history, the start of a text, and an unknown word.
 _ANY, _START, _UNKNOWN = 1, 2, 3
 
+# The target's words that occur only once teach its model how likely an unknown word is.
+_LEAST_COUNT = 2
+
+_TEXTS = "ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>"
+_QUESTIONS = "shard BIGINT, chunk BIGINT, gaps BINARY"
 _SCORES = "doc_id BIGINT, n_words BIGINT, target_loss DOUBLE, background_loss DOUBLE"
 
 
@@ -38,23 +43,22 @@ _SCORES = "doc_id BIGINT, n_words BIGINT, target_loss DOUBLE, background_loss DO
 class NgramSettings:
     """What both models have in common.
 
-    The vocabulary has the words that occur at least twice in the target texts and make up at least
-    ``least_share`` of them, so it has at most ``1 / least_share`` words. All others count as one
-    unknown word. At each order up to ``order``, the relative frequency after a known history gets
-    the weight ``trust`` and the next lower order the rest, down to an even distribution.
+    The vocabulary has all words that occur at least twice in the target texts, however many they
+    are. The others count as one unknown word. At each order up to ``order``, the relative frequency
+    after a known history gets the weight ``trust`` and the next lower order the rest, down to an
+    even distribution.
 
     ``chunk_bytes`` of text are worked on at once, and there is a shard per ``shard_words`` words.
     """
 
     order: int = 2
     trust: float = 0.7
-    least_share: float = 1e-6
     chunk_bytes: int = 4 << 20
     shard_words: int = 4 << 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.order <= 3 and 0 < self.trust < 1 and self.least_share >= 5e-7):
-            raise ValueError("need an order of 1 to 3, a trust in (0, 1) and a share from 5e-7")
+        if not (1 <= self.order <= 3 and 0 < self.trust < 1):
+            raise ValueError("need an order of 1 to 3 and a trust in (0, 1)")
 
 
 def cross_entropy_difference(
@@ -72,20 +76,19 @@ def cross_entropy_difference(
     """
 
     def score() -> DataFrame:
-        vocabulary = _vocabulary(target, settings)
-        chunks, words = _chunks(docs, vocabulary, settings)
-        examples, more = _chunks(target.withColumn("doc_id", F.lit(0)), vocabulary, settings)
-        shards = max(shuffle_tasks(docs), math.ceil((words + more) / settings.shard_words))
-        answers = _answers(
-            _messages(examples, settings.order, shards, is_target=True).union(
-                _messages(chunks, settings.order, shards, is_target=False)
-            )
-        )
+        home = ScratchFolder(docs.sparkSession)
+        with ScratchFolder(docs.sparkSession):
+            spelled, words = _chunks(docs, target, settings)
+            shards = max(shuffle_tasks(docs), math.ceil(words / settings.shard_words))
+            vocabulary, size, longest = _vocabulary(spelled.where("is_target"), shards)
+            chunks = home.keep(_in_digits(spelled, _word_digits(spelled, vocabulary, shards)))
+        base = _UNKNOWN + 1 + longest * shards
+        answers = _answers(_messages(chunks, settings.order, base, shards))
 
         def losses(chunk: pa.Table, replies: pa.Table) -> pa.Table:
-            return _losses(chunk, replies, len(vocabulary) + 1, shards, settings)
+            return _losses(chunk, replies, size + 1, base, shards, settings)
 
-        scored = chunks.groupBy("chunk").cogroup(answers.groupBy("chunk"))
+        scored = chunks.where("NOT is_target").groupBy("chunk").cogroup(answers.groupBy("chunk"))
         difference = F.col("target_loss") - F.col("background_loss")
         return scored.applyInArrow(losses, _SCORES).withColumn("score", difference)
 
@@ -103,53 +106,121 @@ def _unpack(packed: bytes) -> np.ndarray:
     return planes.T.copy().view("<i8").ravel()
 
 
-def _vocabulary(target: DataFrame, settings: NgramSettings) -> pd.Index:
-    """The hashes of the vocabulary's words."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch["text"], settings.chunk_bytes):
-                words = Words.of(without_punctuation(batch["text"][part]))
-                hashes = words.distinct_hashes().view(np.int64)
-                yield pa.record_batch({"word": hashes, "n": np.bincount(words.indices)})
-
-    partial = target.select("text").mapInArrow(count, "word BIGINT, n BIGINT")
-    summed = partial.groupBy("word").agg(F.sum("n").alias("n"))
-    counts, total = materialize_with(summed, F.sum("n"))
-    frequent = counts.where(F.col("n") >= max(2, (total or 0) * settings.least_share))
-    return pd.Index(np.sort(frequent.select("word").toArrow()["word"].to_numpy()))
-
+def _chunks(docs: DataFrame, target: DataFrame, settings: NgramSettings) -> tuple[DataFrame, int]:
+    """Store the texts of both sides, a row per ``chunk``, and count their words.
 
-def _chunks(
-    docs: DataFrame, vocabulary: pd.Index, settings: NgramSettings
-) -> tuple[DataFrame, int]:
-    """Store the texts as digits, a row per ``chunk``, and count their words."""
+    A chunk has the sorted hashes of its distinct ``words``, and its texts as ``places`` among them.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch["text"], settings.chunk_bytes):
                 words = Words.of(without_punctuation(batch["text"][part]))
-                numbers = vocabulary.get_indexer(words.distinct_hashes().view(np.int64))
-                digits = _pack((numbers + 1 + _UNKNOWN).take(words.indices))
+                hashes, places = np.unique(words.distinct_hashes(), return_inverse=True)
                 ids = pa.ListArray.from_arrays([0, len(words.counts)], batch["doc_id"][part])
-                yield pa.record_batch({"ids": ids, "lengths": [words.counts], "digits": [digits]})
+                yield pa.record_batch(
+                    {
+                        "ids": ids,
+                        "lengths": [words.counts],
+                        "words": [_pack(hashes.view(np.int64))],
+                        "places": [_pack(places.take(words.indices))],
+                    }
+                )
 
-    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
-    chunks = texts.mapInArrow(encode, "ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>, digits BINARY")
+    def side(rows: DataFrame, is_target: bool) -> DataFrame:
+        texts = rows.select(F.col("doc_id").cast("bigint"), "text")
+        chunks = texts.mapInArrow(encode, f"{_TEXTS}, words BINARY, places BINARY")
+        return chunks.withColumn("is_target", F.lit(is_target))
+
+    both = side(docs, False).union(side(target.withColumn("doc_id", F.lit(0)), True))
     words = F.sum(F.aggregate("lengths", F.lit(0).cast("bigint"), lambda total, n: total + n))
-    numbered = chunks.withColumn("chunk", F.monotonically_increasing_id())
+    numbered = both.withColumn("chunk", F.monotonically_increasing_id())
     return materialize_with(numbered, F.coalesce(words, F.lit(0)))
 
 
-def _ngrams(digits: np.ndarray, lengths: np.ndarray, order: int) -> np.ndarray:
-    """For each order, the n-gram that ends with each word and its history: orders x 2 x words."""
+def _word_shards(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """Each shard has a range of hashes, so sorted words are in the order of their shards."""
+    return ((hashes.view(np.uint64) >> 32) * shards >> 32).view(np.int64)
+
+
+def _vocabulary(examples: DataFrame, shards: int) -> tuple[DataFrame, int, int]:
+    """Store each shard's ``known`` words, frequent ones first. Count all, and the longest list."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words, counts = _unpack(row["words"]), np.bincount(_unpack(row["places"]))
+            homes = _word_shards(words, shards)
+            yield pa.record_batch({"shard": homes, "word": words, "n": counts})
+
+    schema = "shard BIGINT, word BIGINT, n BIGINT"
+    partial = examples.select("words", "places").mapInArrow(count, schema)
+    summed = partial.groupBy("shard", "word").agg(F.sum("n").alias("n"))
+    ranked = F.sort_array(F.collect_list(F.struct("n", "word")), asc=False)["word"]
+    lists = summed.where(F.col("n") >= _LEAST_COUNT).groupBy("shard").agg(ranked.alias("known"))
+    stored, length = materialize(lists), F.array_size("known")
+    size, longest = stored.agg(F.sum(length), F.max(length)).first()
+    return stored, size or 0, longest or 0
+
+
+def _word_digits(chunks: DataFrame, vocabulary: DataFrame, shards: int) -> DataFrame:
+    """The ``digits`` that each shard of the vocabulary gives to each chunk's distinct words."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            words = _unpack(row["words"])
+            used, starts = np.unique(_word_shards(words, shards), return_index=True)
+            if len(used):
+                gaps = [_pack(np.diff(part, prepend=0)) for part in np.split(words, starts[1:])]
+                chunk = np.full(len(used), row["chunk"])
+                yield pa.record_batch({"shard": used, "chunk": chunk, "gaps": gaps})
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in groupby(_rows(batches), lambda row: row["shard"]):
+            known = pd.Index([], np.int64)
+            for row in rows:
+                if row["chunk"] is None:
+                    known = pd.Index(row["known"], np.int64)
+                    continue
+                ranks = known.get_indexer(_unpack(row["gaps"]).cumsum())
+                digits = np.where(ranks < 0, _UNKNOWN, _UNKNOWN + 1 + ranks * shards + number)
+                reply = [row["chunk"]], [number], [_pack(digits)]
+                yield pa.record_batch(dict(zip(("chunk", "shard", "digits"), reply)))
+
+    asked = chunks.select("chunk", "words").mapInArrow(ask, _QUESTIONS)
+    dealt = _dealt(asked.unionByName(vocabulary, allowMissingColumns=True))
+    ordered = dealt.sortWithinPartitions("shard", F.asc_nulls_first("chunk"))
+    return ordered.mapInArrow(answer, "chunk BIGINT, shard BIGINT, digits BINARY")
+
+
+def _in_digits(chunks: DataFrame, word_digits: DataFrame) -> DataFrame:
+    """The chunks with their texts as ``digits``, which are the same for a word in all of them."""
+
+    def translate(chunk: pa.Table, replies: pa.Table) -> pa.Table:
+        parts = map(_unpack, replies.sort_by("shard")["digits"].to_pylist())
+        distinct = np.concatenate([np.empty(0, np.int64), *parts])
+        digits = _pack(distinct.take(_unpack(chunk["places"][0].as_py())))
+        return chunk.drop_columns("places").append_column("digits", pa.array([digits]))
+
+    paired = chunks.drop("words").groupBy("chunk").cogroup(word_digits.groupBy("chunk"))
+    schema = f"{_TEXTS}, is_target BOOLEAN, chunk BIGINT, digits BINARY"
+    return paired.applyInArrow(translate, schema)
+
+
+def _ngrams(digits: np.ndarray, lengths: np.ndarray, order: int, base: int) -> np.ndarray:
+    """For each order, the n-gram that ends with each word and its history: orders x 2 x words.
+
+    An n-gram whose digits do not fit in one number is known by a 64-bit hash, as the words are.
+    """
     positions = ranks_within(lengths)
     ngrams = np.empty((order, 2, len(digits)), np.int64)
     history = np.zeros_like(digits)
     for back in range(order):
         if back:
             earlier = np.where(positions >= back, np.roll(digits, back), _START)
-            history += earlier << (_DIGIT_BITS * back)
+            if base ** (back + 1) <= 1 << 63:
+                history += earlier * base**back
+            else:
+                history = scramble((history + earlier).view(np.uint64)).view(np.int64)
         ngrams[back] = history + digits, history + _ANY
     return ngrams
 
@@ -167,12 +238,17 @@ def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
             yield from batch[start : start + 16].to_pylist()
 
 
-def _messages(chunks: DataFrame, order: int, shards: int, is_target: bool) -> DataFrame:
-    """What each chunk tells each shard: its counts and, for the background, what it ``asks``."""
+def _dealt(messages: DataFrame) -> DataFrame:
+    """Deal the shards out in turn. Hashing them would give some tasks four and others none."""
+    return messages.repartitionById(shuffle_tasks(messages), F.col("shard").cast("int"))
+
+
+def _messages(chunks: DataFrame, order: int, base: int, shards: int) -> DataFrame:
+    """What each chunk tells each shard: its n-grams and their counts."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
-            all_ngrams = _ngrams(_unpack(row["digits"]), np.array(row["lengths"]), order)
+            all_ngrams = _ngrams(_unpack(row["digits"]), np.array(row["lengths"]), order, base)
             ngrams, counts = np.unique(all_ngrams, return_counts=True)
             places, homes = _by_shard(ngrams, shards)
             used, starts = np.unique(homes, return_index=True)
@@ -184,14 +260,11 @@ def _messages(chunks: DataFrame, order: int, shards: int, is_target: bool) -> Da
                         "chunk": np.full(len(used), row["chunk"]),
                         "gaps": [_pack(np.diff(ngrams[part], prepend=0)) for part in parts],
                         "counts": [_pack(counts[part]) for part in parts],
+                        "is_target": np.full(len(used), row["is_target"]),
                     }
                 )
 
-    schema = "shard BIGINT, chunk BIGINT, gaps BINARY, counts BINARY"
-    sent = chunks.drop("ids").mapInArrow(send, schema)
-    both = sent.withColumn("asks", F.explode(F.lit([False] if is_target else [False, True])))
-    counts = F.when(~F.col("asks"), F.col("counts"))
-    return both.withColumns({"counts": counts, "is_target": F.lit(is_target)})
+    return chunks.drop("ids").mapInArrow(send, f"{_QUESTIONS}, counts BINARY, is_target BOOLEAN")
 
 
 class _Shard:
@@ -220,31 +293,34 @@ class _Shard:
 
 
 def _answers(messages: DataFrame) -> DataFrame:
-    """Each shard sums the counts that it is sent, and then answers one chunk after the other."""
+    """Each shard sums the counts that it is sent, and then answers the background's chunks."""
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, rows in groupby(_rows(batches), lambda row: row["shard"]):
-            shard = _Shard()
+            shard, asked = _Shard(), []
             for row in rows:
-                ngrams = _unpack(row["gaps"]).cumsum()
-                if row["asks"]:
-                    reply = [row["chunk"]], [number], [_pack(shard.look_up(ngrams))]
-                    yield pa.record_batch(dict(zip(("chunk", "shard", "counts"), reply)))
-                else:
-                    shard.add(ngrams, _unpack(row["counts"]), row["is_target"])
-
-    # Shards are dealt out in turn. Hashing them would give some tasks four and others none.
-    dealt = messages.repartitionById(shuffle_tasks(messages), F.col("shard").cast("int"))
-    ordered = dealt.sortWithinPartitions("shard", "asks")
+                shard.add(_unpack(row["gaps"]).cumsum(), _unpack(row["counts"]), row["is_target"])
+                if not row["is_target"]:
+                    asked.append((row["chunk"], row["gaps"]))
+            for chunk, gaps in asked:
+                reply = [chunk], [number], [_pack(shard.look_up(_unpack(gaps).cumsum()))]
+                yield pa.record_batch(dict(zip(("chunk", "shard", "counts"), reply)))
+
+    ordered = _dealt(messages).sortWithinPartitions("shard")
     return ordered.mapInArrow(answer, "chunk BIGINT, shard BIGINT, counts BINARY")
 
 
 def _losses(
-    chunk: pa.Table, replies: pa.Table, symbols: int, shards: int, settings: NgramSettings
+    chunk: pa.Table,
+    replies: pa.Table,
+    symbols: int,
+    base: int,
+    shards: int,
+    settings: NgramSettings,
 ) -> pa.Table:
     """The mean loss of each text of a chunk under both models."""
     lengths = chunk["lengths"][0].values.to_numpy()
-    ngrams = _ngrams(_unpack(chunk["digits"][0].as_py()), lengths, settings.order)
+    ngrams = _ngrams(_unpack(chunk["digits"][0].as_py()), lengths, settings.order, base)
     places, distinct = pd.factorize(ngrams.ravel(), sort=True, size_hint=1 << 16)
     counts = np.zeros((2, len(distinct)))
     if len(distinct):

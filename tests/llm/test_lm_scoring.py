@@ -3,10 +3,12 @@
 import math
 import re
 from collections import Counter
+from itertools import product
 
+import numpy as np
 import pytest
 
-from shoptrail.llm.lm_scoring import NgramSettings, cross_entropy_difference
+from shoptrail.llm.lm_scoring import NgramSettings, _ngrams, cross_entropy_difference
 from tests.helpers import assert_rows
 from tests.llm.corpus import documents, prose, with_clashing_columns
 
@@ -16,7 +18,7 @@ def brute_force(rows, target, settings):
         return re.findall(r"[^\W_]+", (text or "").lower())
 
     seen = Counter(word for text in target for word in split(text))
-    known = {w for w, n in seen.items() if n >= max(2, settings.least_share * seen.total())}
+    known = {w for w, n in seen.items() if n >= 2}
 
     def events(text):
         padded = ["<s>"] * 2 + [word if word in known else "<unk>" for word in split(text)]
@@ -52,12 +54,28 @@ def test_scores_are_those_of_plain_models(spark, order):
     rows = [(n, prose(10 + 7 * n, 50 + n, "ab" if n % 2 else "abc")) for n in range(40)]
     rows += [(50, None), (51, ""), (52, "?!"), (None, "“Éa” aab"), rows[3]]
     rows += [(53, prose(5000, 9, "ab"))]
-    settings = NgramSettings(order, least_share=1e-3, chunk_bytes=4000, shard_words=1500)
+    settings = NgramSettings(order, chunk_bytes=4000, shard_words=1500)
     docs = with_clashing_columns(documents(spark, rows), "score")
     scores = cross_entropy_difference(docs, documents(spark, enumerate(target)), settings)
     assert_rows(scores, brute_force(rows, target, settings))
 
 
+def test_a_word_seen_twice_is_known_however_large_the_target(spark):
+    target = documents(spark, enumerate(["a " * 100_000] * 30 + ["twice twice once"]))
+    docs = documents(spark, [(1, "twice"), (2, "once")])
+    scores = cross_entropy_difference(docs, target, NgramSettings(order=1))
+    twice, unknown = (-math.log2(0.7 * count / 3_000_003 + 0.3 / 3) for count in (2, 1))
+    losses = dict(scores.select("doc_id", "target_loss").collect())
+    assert losses == pytest.approx({1: twice, 2: unknown}, rel=1e-12)
+
+
+@pytest.mark.parametrize("base", [1 << 21, 1 << 22, 1 << 40])
+def test_ngrams_stay_apart_in_a_vocabulary_of_any_size(base):
+    texts = np.array(list(product([4, 5, 4 + base // 2, base - 1], repeat=3)))
+    ngrams = _ngrams(texts.ravel(), np.full(len(texts), 3), 3, base)
+    assert len(np.unique(ngrams[:, 0, 2::3])) == 4 + 4**2 + 4**3
+
+
 def test_no_target_gives_no_preference_and_no_documents_give_no_rows(spark):
     some, none = documents(spark, [(1, "a b"), (2, None)]), documents(spark, [])
     expected = [(1, 2, 0.0, 0.0, 0.0), (2, 0, None, None, None)]
