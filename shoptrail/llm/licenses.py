@@ -6,6 +6,9 @@ needs two sets of bigrams to have t / (2 - t) of the larger in common. That prun
 losing a match: a passage meets only the templates of about its size, and a text is cut into
 passages only if it has one of a template's longest bigrams, as no match can lack all of those.
 
+A notice may also share its sentence with other words, so each template is compared with the windows
+of its own length too. Only those are cut out that hold enough of its bigrams, by the same bound.
+
 The scan is one projection of built-in functions: no shuffle, no join and no Python.
 """
 
@@ -20,7 +23,11 @@ from pyspark.sql import functions as F
 from shoptrail.llm.license_templates import TEMPLATES
 from shoptrail.llm.rows import with_fields
 
-_TEMPLATE = "STRUCT<license: STRING, size: INT, bigrams: ARRAY<BIGINT>>"
+_TEMPLATE = "STRUCT<license: STRING, size: INT, length: INT, bigrams: ARRAY<BIGINT>>"
+
+# A window is as long as its template, or has room for up to this many words put in between. It is
+# never shorter, since it could then leave out the very words that name another licence.
+_INSERTED_WORDS = 2
 
 # A line without a letter or digit, such as a bare comment sign, parts paragraphs.
 _PARAGRAPH_END = r"\n[^\p{L}\p{N}\n]*+\n"
@@ -34,8 +41,10 @@ def scan_licenses(
 
     ``templates`` pairs a licence's id with a wording of it. Case, punctuation and the British
     spelling of "licence" are ignored. A passage matches the template with its highest coefficient,
-    if that is ``threshold`` or more. ``licenses`` lists the ids of all matches in order, and
-    ``license`` and ``dice`` give the best one. Ties go to the smaller id.
+    if that is ``threshold`` or more. Any run of words as long as a template, or up to two words
+    longer, matches it likewise, unless a better match has taken its words. ``licenses`` lists the
+    ids of all matches in order, and ``license`` and ``dice`` give the best one. Ties go to the
+    smaller id.
 
     A text without a match, also a null or empty one, gets two nulls and an empty list. Texts of any
     length are scanned in full. Every row stands alone, so repeated rows and null ids do not
@@ -55,13 +64,7 @@ def scan_licenses(
     def best_match(bigrams: Column) -> Column:
         size = F.array_size(bigrams)
         candidates = F.filter(table, lambda t: t["size"].between(size * ratio, size / ratio))
-
-        def scored(template: Column) -> Column:
-            common = F.array_size(F.array_intersect(bigrams, template["bigrams"]))
-            dice = 2 * common / (size + template["size"])
-            return F.struct((-dice).alias("rank"), template["license"].alias("license"))
-
-        return F.array_min(F.transform(candidates, scored))
+        return F.array_min(F.transform(candidates, lambda template: _scored(bigrams, template)))
 
     def match(passage: Column) -> Column:
         return _let(
@@ -69,6 +72,14 @@ def scan_licenses(
             lambda bigrams: F.when(may_match(bigrams), _let(F.array_distinct(bigrams), best_match)),
         )
 
+    def all_matches(text: Column, bigrams: Column) -> Column:
+        passages = F.transform(_passages(text, familiar), match)
+        windows = _windows(bigrams, table, familiar, ratio)
+        matching = F.filter(passages, lambda m: -m["rank"] >= threshold)
+        inside = _best_apart(F.filter(windows, lambda w: -w["match"]["rank"] >= threshold))
+        both = _let(matching, lambda whole: F.concat(whole, _unexplained(inside["match"], whole)))
+        return F.when(may_match(bigrams), both).otherwise(F.array())
+
     def summary(matches: Column) -> Column:
         best = F.array_min(matches)
         return F.struct(
@@ -78,9 +89,8 @@ def scan_licenses(
         )
 
     text = F.coalesce("text", F.lit(""))
-    passages = F.when(may_match(_bigrams(text)), _passages(text, familiar)).otherwise(F.array())
-    matches = F.transform(passages, match)
-    return with_fields(docs, _let(F.filter(matches, lambda m: -m["rank"] >= threshold), summary))
+    matches = _let(_bigrams(text), lambda bigrams: all_matches(text, bigrams))
+    return with_fields(docs, _let(matches, summary))
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -93,6 +103,77 @@ def _signature(bigrams: list[int], ratio: float) -> list[int]:
     return bigrams[: len(bigrams) - math.ceil(len(bigrams) * ratio) + 1]
 
 
+def _scored(bigrams: Column, template: Column) -> Column:
+    """How distinct bigrams match a template. The ``rank`` is the coefficient, negated."""
+
+    def with_common(common: Column) -> Column:
+        dice = 2 * F.array_size(common) / (F.array_size(bigrams) + template["size"])
+        license_id = template["license"].alias("license")
+        return F.struct((-dice).alias("rank"), license_id, common.alias("common"))
+
+    return _let(F.array_intersect(bigrams, template["bigrams"]), with_common)
+
+
+def _windows(bigrams: Column, table: Column, familiar: set[int], ratio: float) -> Column:
+    """The ``match``, ``start`` and ``stop`` of each window with a share ``ratio`` of a template."""
+
+    def of_template(template: Column, hits: Column) -> Column:
+        needed = F.greatest(F.ceil(template["size"] * ratio), F.lit(1)).cast("int")
+
+        def of_width(width: Column) -> Column:
+            def starts_around(hit: Column, number: Column) -> Column:
+                final_hit = F.get(hits, number + needed - 1)
+                first = F.greatest(final_hit - width + 1, F.lit(0))
+                last = F.least(hit, F.array_size(bigrams) - width)
+                fits = final_hit.isNotNull() & (first <= last)
+                return F.when(fits, F.sequence(first, last)).otherwise(F.array())
+
+            def window(start: Column) -> Column:
+                held = F.array_distinct(F.slice(bigrams, start + 1, width))
+                match = _let(held, lambda distinct: _scored(distinct, template)).alias("match")
+                return F.struct(match, start.alias("start"), (start + width).alias("stop"))
+
+            starts = F.array_distinct(F.flatten(F.transform(hits, starts_around)))
+            return F.transform(starts, window)
+
+        widths = F.sequence(template["length"], template["length"] + _INSERTED_WORDS)
+        windows = F.flatten(F.transform(widths, of_width))
+        return F.when(F.array_size(hits) >= needed, windows).otherwise(F.array())
+
+    def of_all(places: Column) -> Column:
+        def of_one(template: Column) -> Column:
+            own = F.filter(places, lambda at: F.array_contains(template["bigrams"], bigrams[at]))
+            return _let(own, lambda hits: of_template(template, hits))
+
+        return F.flatten(F.transform(table, of_one))
+
+    marked = F.transform(bigrams, lambda bigram, at: F.when(bigram.isin(familiar), at))
+    return _let(F.filter(marked, lambda at: at.isNotNull()), of_all)
+
+
+def _best_apart(windows: Column) -> Column:
+    """The windows from the best on, without those that overlap one taken before them."""
+
+    def take(taken: Column, new: Column) -> Column:
+        clash = F.exists(taken, lambda w: (w["start"] < new["stop"]) & (new["start"] < w["stop"]))
+        return F.when(clash, taken).otherwise(F.concat(taken, F.array(new)))
+
+    def choose(ranked: Column) -> Column:
+        return F.aggregate(ranked, F.slice(ranked, 1, 0), take)
+
+    return _let(F.sort_array(windows), choose)
+
+
+def _unexplained(matches: Column, others: Column) -> Column:
+    """The matches, without those whose common bigrams all belong to a better one of ``others``."""
+
+    def explains(other: Column, match: Column) -> Column:
+        rest = F.array_except(match["common"], other["common"])
+        return (other["rank"] < match["rank"]) & (F.array_size(rest) == 0)
+
+    return F.filter(matches, lambda match: ~F.exists(others, lambda other: explains(other, match)))
+
+
 def _passages(text: Column, familiar: set[int]) -> Column:
     """The text, its paragraphs, lines and sentences, and its stretches of legal wording.
 
@@ -139,5 +220,7 @@ def _prepared(spark: SparkSession, templates: Sequence[tuple[str, str]]) -> list
     for (license_id, _), (words, hashes) in zip(templates, spark.range(1).select(split).first()[0]):
         lengths = {bigram: len(a + b) for bigram, (a, b) in zip(hashes, pairwise(words))}
         bigrams = sorted(lengths, key=lengths.get, reverse=True)
-        prepared.append({"license": license_id, "size": len(bigrams), "bigrams": bigrams})
+        prepared.append(
+            {"license": license_id, "size": len(bigrams), "length": len(hashes), "bigrams": bigrams}
+        )
     return prepared

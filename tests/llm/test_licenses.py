@@ -29,12 +29,37 @@ def all_passages(text, familiar):
     return [text, *re.split(paragraph_end, text), *text.split("\n"), *sentences, *stretches]
 
 
+def scored(pairs, name, template):
+    return -2 * len(pairs & template) / (len(pairs) + len(template)), name, pairs & template
+
+
+def best_windows(text, threshold):
+    pairs, windows, taken = word_pairs(text), [], set()
+    for name, wording in TEMPLATES:
+        template = word_pairs(wording)
+        for width in range(len(template), len(template) + 3):
+            for start in range(len(pairs) - width + 1):
+                match = scored(set(pairs[start : start + width]), name, set(template))
+                if -match[0] >= threshold:
+                    windows.append((match, range(start, start + width)))
+    for match, places in sorted(windows, key=lambda window: window[0][:2]):
+        if taken.isdisjoint(places):
+            taken.update(places)
+            yield match
+
+
 def brute_force(text, threshold):
     known = [(name, set(word_pairs(wording))) for name, wording in TEMPLATES]
     familiar = {pair for _, pairs in known for pair in pairs}
     passages = [set(word_pairs(passage)) for passage in all_passages(text, familiar)]
-    best = [min((-2 * len(p & t) / (len(p) + len(t)), name) for name, t in known) for p in passages]
-    matches = sorted(match for match in best if -match[0] >= threshold)
+    best = [min(scored(p, name, t) for name, t in known) for p in passages]
+    whole = [match for match in best if -match[0] >= threshold]
+    inside = [
+        (rank, name, common)
+        for rank, name, common in best_windows(text, threshold)
+        if not any(other < rank and common <= more for other, _, more in whole)
+    ]
+    matches = sorted(match[:2] for match in whole + inside)
     if not matches:
         return None, None, []
     return matches[0][1], -matches[0][0], sorted({name for _, name in matches})
@@ -74,10 +99,26 @@ def test_licences_are_found_inside_a_line_and_across_paragraphs(spark):
         f"{before} were all rights reserved for {after}",
     ]
     found = scan_licenses(documents(spark, enumerate(texts))).select("doc_id", "license", "dice")
-    expected = [(0, "LicenseRef-All-Rights-Reserved", 1.0), (3, None, None)]
+    expected = [(number, "LicenseRef-All-Rights-Reserved", 1.0) for number in (0, 3)]
     assert_rows(found, [*expected, (1, "BSD-2-Clause", 1.0), (2, "BSD-2-Clause", 1.0)])
 
 
+def test_notices_are_found_among_the_other_words_of_a_sentence(spark):
+    reserved = "LicenseRef-All-Rights-Reserved"
+    # These notices are made up for the test.
+    cases = {
+        "This project is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved.": [reserved],
+        "Code released under the ISC licence, for the logo all rights reserved": ["ISC", reserved],
+        "This work is licensed under the GNU General Public License (GPL), version 3": ["GPL-3.0"],
+        "We hear that this work is licensed under the terms of a private deal": [],
+        "Not all rights were reserved for the owner": [],
+    }
+    cases |= {f"{prose(9, 1)} {text.rstrip('.')} {prose(9, 2)}": [name] for name, text in TEMPLATES}
+    found = scan_licenses(documents(spark, enumerate(cases))).select("text", "licenses")
+    assert_rows(found, list(cases.items()))
+
+
 def test_a_match_at_the_threshold_may_lack_the_longest_bigrams(spark):
     templates = [("Made-Up", "a b c d e lengthy lengthier")]
     docs = documents(spark, [(1, "a b c d e"), (2, "a b c d")])
