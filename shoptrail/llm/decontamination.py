@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm.arrays import GOLDEN, Words, scramble, text_slices, without_punctuation
 from shoptrail.llm.rows import attach, row_key, unused_name
 from shoptrail.plans.joins import skew_join
-from shoptrail.storage.scratch import materialize_with, result_only
+from shoptrail.storage.scratch import materialize, materialize_with, result_only
 
 WINDOW, MATCHES = 16, 13
 
@@ -41,9 +41,9 @@ _MOST_FILTER_BITS = 22
 def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Add ``contaminated``, ``item_ids`` and ``matched_words`` to every row of ``docs``.
 
-    ``item_ids`` lists the overlapping items of ``benchmark`` in order; a passage that several
-    items share is credited to the smallest id. ``matched_words`` counts the text's words that
-    take part in an overlap. Case and punctuation are ignored, and whole texts are searched.
+    ``item_ids`` lists all overlapping items of ``benchmark`` in order, also where several share a
+    passage. ``matched_words`` counts the text's words that take part in an overlap. Case and
+    punctuation are ignored, and whole texts are searched.
 
     Null and empty texts on either side overlap nothing, and an empty benchmark flags nothing. An
     item without an id flags texts but is not listed. Each row is judged by its own text, also
@@ -54,34 +54,54 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "item_ids": F.array().cast("array<bigint>"),
         "matched_words": F.lit(0).cast("bigint"),
     }
-    return attach(docs, row_key("text"), _overlaps(docs, benchmark), defaults)
+
+    def search() -> DataFrame:
+        items = _item_seeds(benchmark)
+        hits = materialize(_hits(docs, items))
+        return _per_text(hits).join(_item_ids(hits, items), "key", "left")
+
+    return attach(docs, row_key("text"), result_only(docs.sparkSession, search), defaults)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs``, unchanged, that :func:`flag_contamination` does not flag."""
+
+    def search() -> DataFrame:
+        return _hits(docs, _item_seeds(benchmark)).select("key").distinct()
+
     name = unused_name(docs, "contaminated")
-    found = _overlaps(docs, benchmark).select("key", F.col("contaminated").alias(name))
+    found = result_only(docs.sparkSession, search).withColumn(name, F.lit(True))
     return attach(docs, row_key("text"), found, {name: F.lit(False)}).where(~F.col(name)).drop(name)
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """What was found for the ``key`` of each contaminated row."""
+def _item_seeds(benchmark: DataFrame) -> DataFrame:
+    """Store the seeds of all items. Those that match the same texts have the same ``passage``."""
+    items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), "text")
+    needed = F.least("n_words", F.lit(MATCHES))
+    usable = _seeds(items).where(F.col("n_words") >= SHORTEST_ITEM)
+    seeds = usable.select(
+        "seed",
+        F.col("key").alias("item_id"),
+        F.col("context").alias("item_context"),
+        needed.alias("needed"),
+        F.xxhash64("context", needed).alias("passage"),
+    )
+    return materialize(seeds)
 
-    def search() -> DataFrame:
-        items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), "text")
-        needed = F.least("n_words", F.lit(MATCHES)).alias("needed")
-        tests, size = materialize_with(
-            _seeds(items)
-            .where(F.col("n_words") >= SHORTEST_ITEM)
-            .groupBy("seed", F.col("context").alias("item_context"), needed)
-            .agg(F.min("key").alias("item_id")),
-            F.count("*"),
-        )
-        texts = docs.select(row_key("text").alias("key"), "text")
-        hits = skew_join(_seeds(texts, _SeedFilter(tests, size)), tests, ["seed"])
-        return _per_text(_verified(hits))
-
-    return result_only(docs.sparkSession, search)
+
+def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """Where the row with a ``key`` overlaps a ``passage``, once however many items have it."""
+    tests, size = materialize_with(items.drop("item_id").distinct(), F.count("*"))
+    texts = docs.select(row_key("text").alias("key"), "text")
+    hits = skew_join(_seeds(texts, _SeedFilter(tests, size)), tests, ["seed"])
+    return _verified(hits).select("key", "passage", "start", "matched")
+
+
+def _item_ids(hits: DataFrame, items: DataFrame) -> DataFrame:
+    """For each ``key``, all items that have one of its passages."""
+    owners = materialize(items.select("passage", "item_id").distinct())
+    links = skew_join(hits.select("key", "passage").distinct(), owners, ["passage"])
+    return links.groupBy("key").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
 
 
 class _SeedFilter:
@@ -171,12 +191,11 @@ def _per_text(verified: DataFrame) -> DataFrame:
         F.lit(2), stretch, shifted.bitwiseAND(0xFFFFFFFF), stretch + 1, F.shiftright(shifted, 32)
     )
     stretches = (
-        verified.select("key", "item_id", halves.alias("stretch", "bits"))
+        verified.select("key", halves.alias("stretch", "bits"))
         .groupBy("key", "stretch")
-        .agg(F.bit_or("bits").alias("bits"), F.collect_set("item_id").alias("item_ids"))
+        .agg(F.bit_or("bits").alias("bits"))
     )
     return stretches.groupBy("key").agg(
         F.lit(True).alias("contaminated"),
-        F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids")))).alias("item_ids"),
         F.sum(F.bit_count("bits")).alias("matched_words"),
     )

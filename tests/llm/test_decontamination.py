@@ -75,13 +75,21 @@ def test_odd_rows_are_each_judged_by_their_own_text(spark):
     docs = with_clashing_columns(documents(spark, clean + dirty), "contaminated")
 
     expected = [(number, False, [], 0) for number, _ in clean]
-    expected += [(3, True, [4], 20), (3, True, [4], 20), (None, True, [4], 20), (7, True, [], 20)]
+    expected += [(number, True, [4, 9], 20) for number in (3, 3, None)] + [(7, True, [], 20)]
     assert_rows(flag_contamination(docs, benchmark).select(*RESULT), expected)
     kept = drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
     assert_rows(kept.select("doc_id", "text"), clean)
 
 
+def test_all_items_that_share_a_passage_are_listed(spark):
+    reading = words(80, 1)
+    items = [(number, " ".join(reading + words(10, number))) for number in (7, 3, 5)]
+    benchmark = frame(spark, [*items, (1, prose(30, 2))], BENCHMARK)
+    docs = documents(spark, [(1, " ".join(reading[30:50]))])
+    assert_rows(flag_contamination(docs, benchmark).select(*RESULT), [(1, True, [3, 5, 7], 20)])
+
+
 def test_an_empty_side_flags_nothing(spark):
     docs, items = documents(spark, [(1, prose(20, 1))]), [(1, prose(20, 1))]
     flagged = flag_contamination(docs, frame(spark, [], BENCHMARK))
