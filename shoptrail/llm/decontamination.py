@@ -10,28 +10,36 @@ that pass carry their surroundings along, so the texts are neither shuffled nor
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.llm.arrays import GOLDEN, Words, scramble, text_slices, without_punctuation
 from shoptrail.llm.rows import attach, row_key, unused_name
 from shoptrail.plans.joins import skew_join
-from shoptrail.storage.scratch import materialize, materialize_with, result_only
+from shoptrail.storage.scratch import materialize, result_only
 
 WINDOW, MATCHES = 16, 13
 
 # Wherever three substitutions fall in a window, one of these masks fits in it and avoids them.
 MASKS = ("1111111", "1100101111", "1110011011", "1110010100011")
 
-# An item too short for a window must occur whole. One of fewer words than this is no evidence.
-SHORTEST_ITEM = 8
+# An item of fewer words than the shortest mask has one seed, the hash of all of them.
+_SHORTEST_MASK = min(map(len, MASKS))
+
+# A character, with its marks, of a script that puts no spaces between words. The two code points
+# are the long-vowel signs of kana, which Unicode gives to no script.
+_UNSPACED = (
+    r"[\p{Han}\p{Hiragana}\p{Katakana}\x{30FC}\x{FF70}\p{Bopomofo}\p{Yi}\p{Thai}\p{Lao}\p{Khmer}"
+    r"\p{Myanmar}\p{Tai_Le}\p{New_Tai_Lue}\p{Tai_Tham}\p{Tai_Viet}\p{Javanese}\p{Balinese}]\p{M}*"
+)
 
 # A window that holds a seed begins at most this many words before it.
-_LEAD = WINDOW - min(map(len, MASKS))
+_LEAD = WINDOW - _SHORTEST_MASK
 _CONTEXT = _LEAD + WINDOW
 
 # The Bloom filter has up to 2^22 words of 64 bits, 32 MB. Beyond that it only lets more pass.
@@ -43,9 +51,11 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``item_ids`` lists all overlapping items of ``benchmark`` in order, also where several share a
     passage. ``matched_words`` counts the text's words that take part in an overlap. Case and
-    punctuation are ignored, and whole texts are searched.
+    punctuation are ignored, and whole texts are searched. In scripts without spaces, such as
+    Chinese, Japanese and Thai, each character counts as a word. An item of fewer than 13 words must
+    occur whole, and then overlaps however short it is.
 
-    Null and empty texts on either side overlap nothing, and an empty benchmark flags nothing. An
+    Null or wordless texts on either side overlap nothing, and an empty benchmark flags nothing. An
     item without an id flags texts but is not listed. Each row is judged by its own text, also
     where ``doc_id`` is null or repeated. Columns of the three names are replaced.
     """
@@ -78,8 +88,7 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
     """Store the seeds of all items. Those that match the same texts have the same ``passage``."""
     items = benchmark.select(F.col("item_id").cast("bigint").alias("key"), "text")
     needed = F.least("n_words", F.lit(MATCHES))
-    usable = _seeds(items).where(F.col("n_words") >= SHORTEST_ITEM)
-    seeds = usable.select(
+    seeds = _seeds(items, range(1, _SHORTEST_MASK)).select(
         "seed",
         F.col("key").alias("item_id"),
         F.col("context").alias("item_context"),
@@ -91,9 +100,11 @@ def _item_seeds(benchmark: DataFrame) -> DataFrame:
 
 def _hits(docs: DataFrame, items: DataFrame) -> DataFrame:
     """Where the row with a ``key`` overlaps a ``passage``, once however many items have it."""
-    tests, size = materialize_with(items.drop("item_id").distinct(), F.count("*"))
+    short = F.collect_set(F.when(F.col("needed") < _SHORTEST_MASK, F.col("needed")))
+    tests = materialize(items.drop("item_id").distinct())
+    size, short_lengths = tests.agg(F.count("*"), short).first()
     texts = docs.select(row_key("text").alias("key"), "text")
-    hits = skew_join(_seeds(texts, _SeedFilter(tests, size)), tests, ["seed"])
+    hits = skew_join(_seeds(texts, short_lengths, _SeedFilter(tests, size)), tests, ["seed"])
     return _verified(hits).select("key", "passage", "start", "matched")
 
 
@@ -122,23 +133,33 @@ class _SeedFilter:
         return np.flatnonzero((words >> (seeds & 63)) & (words >> (seeds >> 6 & 63)) & 1)
 
 
-def _seeds(texts: DataFrame, wanted: _SeedFilter | None = None) -> DataFrame:
+def _seeds(
+    texts: DataFrame, short_lengths: Sequence[int], wanted: _SeedFilter | None = None
+) -> DataFrame:
     """The seeds of each text with their ``context``, the word hashes from ``start`` on.
 
-    Positions outside the text hold 0.
+    Positions outside the text hold 0. Runs of ``short_lengths`` words are seeds too: anywhere in a
+    text that is searched for ``wanted`` seeds, but in an item only if they are all of it.
     """
-    factors = scramble(GOLDEN * np.arange(1, len(MASKS) * WINDOW + 1, dtype=np.uint64)) | 1
+    masks = [*MASKS, *("1" * length for length in range(1, _SHORTEST_MASK))]
+    factors = scramble(GOLDEN * np.arange(1, len(masks) * WINDOW + 1, dtype=np.uint64)) | 1
 
     def of_slice(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        words = Words.of(without_punctuation(rows["text"]))
+        plain = without_punctuation(rows["text"])
+        words = Words.of(pc.replace_substring_regex(plain, _UNSPACED, r" \0 "))
         hashes, ends = words.hashes(), np.cumsum(words.counts)
-        for mask, weights in zip(MASKS, factors.reshape(len(MASKS), -1)):
+        for mask, weights in zip(masks, factors.reshape(len(masks), -1)):
+            is_short = len(mask) < _SHORTEST_MASK
+            if is_short and len(mask) not in short_lengths:
+                continue
             seeds = np.zeros(max(len(hashes) - len(mask) + 1, 0), np.uint64)
             for offset in (i for i, bit in enumerate(mask) if bit == "1"):
                 seeds += weights[offset] * hashes[offset : offset + len(seeds)]
             places = wanted.passing(seeds) if wanted else np.arange(len(seeds))
             owners = ends.searchsorted(places, "right")
             fits = places + len(mask) <= ends[owners]
+            if is_short and not wanted:
+                fits &= words.counts[owners] == len(mask)
             places, owners = places[fits], owners[fits]
             lengths, firsts = words.counts[owners], (ends - words.counts)[owners]
             around = places[:, None] + np.arange(-_LEAD, WINDOW)

@@ -7,7 +7,6 @@ from itertools import combinations
 from shoptrail.llm.decontamination import (
     MASKS,
     MATCHES,
-    SHORTEST_ITEM,
     WINDOW,
     drop_contaminated,
     flag_contamination,
@@ -21,8 +20,6 @@ RESULT = ("doc_id", "contaminated", "item_ids", "matched_words")
 
 def matched_positions(text, item):
     ours, theirs = (re.findall(r"[^\W_]+", side.lower()) for side in (text, item))
-    if len(theirs) < SHORTEST_ITEM:
-        return set()
     pairs = ((i - j, i) for i, a in enumerate(ours) for j, b in enumerate(theirs) if a == b)
     windows = (
         [i for i in equal if first <= i < first + WINDOW]
@@ -90,6 +87,27 @@ def test_all_items_that_share_a_passage_are_listed(spark):
     assert_rows(flag_contamination(docs, benchmark).select(*RESULT), [(1, True, [3, 5, 7], 20)])
 
 
+def test_short_items_overlap_where_they_occur_whole(spark):
+    items = {length: words(length, length) for length in range(1, 9)}
+    benchmark = frame(spark, [(n, " ".join(item)) for n, item in items.items()], BENCHMARK)
+    whole = [(n, " ".join([*words(n - 1, 20), *item])) for n, item in items.items()]
+    partly = [(-n, " ".join([*item[:-1], "other"])) for n, item in items.items()]
+    docs = documents(spark, whole + partly)
+    expected = [(n, True, [n], n) for n in items] + [(-n, False, [], 0) for n in items]
+    assert_rows(flag_contamination(docs, benchmark).select(*RESULT), expected)
+    assert_rows(drop_contaminated(docs, benchmark).select("doc_id", "text"), partly)
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # These questions are made up for the test.
+    chinese, japanese = "小明有三个苹果又买了五个苹果现在一共有几个", "コーヒーはいくらですか"
+    benchmark = frame(spark, [(1, f"{chinese}？"), (2, japanese), (3, "ราคาเท่าไร")], BENCHMARK)
+    texts = [f"请问{chinese}呢", chinese.replace("五", "六"), f"この{japanese}と", "ชาราคาเท่าไรนะ"]
+    flagged = flag_contamination(documents(spark, enumerate([*texts, chinese[:12]])), benchmark)
+    expected = [(0, True, [1], 21), (1, True, [1], 20), (2, True, [2], 11), (3, True, [3], 9)]
+    assert_rows(flagged.select(*RESULT), [*expected, (4, False, [], 0)])
+
+
 def test_an_empty_side_flags_nothing(spark):
     docs, items = documents(spark, [(1, prose(20, 1))]), [(1, prose(20, 1))]
     flagged = flag_contamination(docs, frame(spark, [], BENCHMARK))
