@@ -17,6 +17,10 @@ Transform = Callable[[DataFrame], DataFrame]
 HOT_KEY_ROWS = "spark.shoptrail.hotKeyRows"
 _DEFAULT_HOT_KEY_ROWS = "50000"
 
+# The session setting that says about how many rows one task sorts or groups.
+TASK_ROWS = "spark.shoptrail.taskRows"
+_DEFAULT_TASK_ROWS = "250000"
+
 # A key at the limit has this many rows in the sample, which tells its size to within 5% or so.
 _SAMPLED_ROWS = 400
 
@@ -29,11 +33,13 @@ def by_key_size(
     key: Sequence[str],
     usual: Transform,
     hot: Callable[[DataFrame, int], DataFrame],
+    growth: int = 1,
 ) -> DataFrame:
     """Apply ``hot`` to the rows of the hot keys and ``usual`` to all others.
 
     Both must compute the same thing, so the choice changes the speed and never the result. ``hot``
-    is also told how many tasks its rows call for.
+    is also told how many tasks its rows call for. ``usual`` gets its rows :func:`in_tasks`, where
+    each counts as the ``growth`` rows that it turns into.
 
     The sizes of the keys are estimated right away, from a sample of their columns. As ``rows`` is
     read more than once, it should be a scan or a materialized result.
@@ -41,18 +47,60 @@ def by_key_size(
     limit = int(rows.sparkSession.conf.get(HOT_KEY_ROWS, _DEFAULT_HOT_KEY_ROWS))
     share = min(1.0, _SAMPLED_ROWS / limit)
     sizes = rows.select(*key).sample(share, seed=0).groupBy(*key).agg(F.count("*").alias("_rows"))
-    oversized = sizes.where(F.col("_rows") > share * limit)
-    listed = oversized.orderBy(F.desc("_rows")).take(_LISTED_KEYS + 1)
+    is_oversized = F.col("_rows") > share * limit
+    totals = (
+        sizes.groupBy(F.when(is_oversized, F.struct(*key)).alias("hot"))
+        .agg((F.sum("_rows") / share).alias("size"))
+        .orderBy(F.isnotnull("hot"), F.desc("size"))
+        .take(_LISTED_KEYS + 2)
+    )
+    listed = [row for row in totals if row.hot is not None]
+    usual_size = growth * sum(row.size for row in totals if row.hot is None)
+    hot_size = sum(row.size for row in listed)
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return usual(in_tasks(part, key, usual_size))
+
     if not listed:
-        return usual(rows)
+        return ordinary(rows)
+    most_tasks = max(shuffle_tasks(rows), _tasks_for(rows, hot_size))
     if len(listed) > _LISTED_KEYS:
-        keys = materialize(oversized.select(*key))
+        keys = materialize(sizes.where(is_oversized).select(*key))
         others, chosen = (skew_join(rows, keys, key, how) for how in ("anti", "semi"))
-        return usual(others).unionByName(hot(chosen, shuffle_tasks(rows)))
-    tests = [_is_among(name, {row[name] for row in listed}) for name in key]
+        return ordinary(others).unionByName(hot(chosen, most_tasks))
+    tests = [_is_among(name, {row.hot[name] for row in listed}) for name in key]
     is_hot = reduce(operator.and_, tests)
-    tasks = min(math.ceil(sum(row["_rows"] for row in listed) / share / limit), shuffle_tasks(rows))
-    return usual(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot), tasks))
+    tasks = min(math.ceil(hot_size / limit), most_tasks)
+    return ordinary(rows.where(~is_hot)).unionByName(hot(rows.where(is_hot), tasks))
+
+
+def aggregate_by_key(
+    rows: DataFrame, key: Sequence[str], aggregate: Transform, growth: int = 1
+) -> DataFrame:
+    """Apply an ``aggregate`` whose groups each lie within one key, in tasks of a bounded size.
+
+    Spark first aggregates rows in the task that reads them, which must then hold nearly all of them
+    if the groups are small. Here only hot keys take that way; the others are dealt out first.
+    """
+    return by_key_size(rows, key, aggregate, lambda part, _: aggregate(part), growth)
+
+
+def in_tasks(rows: DataFrame, key: Sequence[str], size: float) -> DataFrame:
+    """Deal about ``size`` rows out by key to as many tasks as they call for, if that is several.
+
+    Spark sizes tasks by compressed bytes and makes no more than the session's shuffle partitions,
+    so left to itself a task holds ever more rows as the log grows.
+    """
+    tasks = _tasks_for(rows, size)
+    return rows.repartition(tasks, *key) if tasks > 1 else rows
+
+
+def _tasks_for(rows: DataFrame, size: float) -> int:
+    """The number of tasks for ``size`` rows: one, or the same number for every core."""
+    spark = rows.sparkSession
+    tasks = size / int(spark.conf.get(TASK_ROWS, _DEFAULT_TASK_ROWS))
+    cores = spark.sparkContext.defaultParallelism
+    return cores * math.ceil(tasks / cores) if tasks > 1 else 1
 
 
 def _is_among(name: str, values: set) -> Column:

@@ -61,7 +61,7 @@ def with_following(
         return per_key(
             with_rank(materialize(chosen(part)), key, order, tasks)
             .withColumn("_stretch", stretches)
-            .repartition(shuffle_tasks(part), "_stretch", *key)
+            .repartition(max(tasks, shuffle_tasks(part)), "_stretch", *key)
             .withColumns(leads(Window.partitionBy("_stretch", *key).orderBy(RANK)))
             .where(F.col("_stretch") == own)
             .drop("_stretch")
