@@ -1,10 +1,19 @@
 """Joins whose left side may have a hot key."""
 
+import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A key sets four bits of one 64-bit word, which lets about 3% of all other keys pass.
+_KEYS_PER_WORD = 8
+_BITS_PER_KEY = 4
+
+# The words go to every task, so their number is bounded. Fuller words let more rows pass.
+_MOST_WORDS = 2**22
+
 
 def skew_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
@@ -30,6 +39,25 @@ def skew_join(
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
+def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split ``rows``, without a shuffle, into those that may be among ``keys`` and all others.
+
+    No match is missed, so an exact join need shuffle only the first part. The test is a Bloom
+    filter, which can be broadcast long after the keys cannot. ``keys`` is read twice.
+    """
+    if rows.select(*on).dtypes != keys.select(*on).dtypes:
+        raise TypeError(f"the keys {list(on)} must have the same types on both sides")
+    words = min(max(1, math.ceil(keys.count() / _KEYS_PER_WORD)), _MOST_WORDS)
+    word = F.pmod(F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY), F.lit(words))
+    bits = [F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_BITS_PER_KEY)]
+    mask = reduce(lambda a, b: a.bitwiseOR(b), bits)
+    left, right = (side.withColumn("_hash", F.xxhash64(*on)) for side in (rows, keys))
+    sieve = right.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    tested = left.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    passes = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tested.where(passes).select(rows.columns), tested.where(~passes).select(rows.columns)
+
+
 def _join_on_number(rows: DataFrame, lookup: DataFrame, key: str, how: str) -> DataFrame:
     """Join on the key's complement alone, which gives the join shuffles of its own just as well.
 

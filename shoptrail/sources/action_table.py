@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.plans.joins import skew_join
+from shoptrail.plans.joins import sift
 from shoptrail.sources.schema import ACTION_COLUMNS, ACTION_SCHEMA
 from shoptrail.sources.textlog import is_well_formed, parse_lines, reporting_malformed_lines
 from shoptrail.storage.days import LOG_DAY, log_day, on_days
-from shoptrail.storage.scratch import materialize
 from shoptrail.storage.tables import VERSION, VersionedTable
 
 _ACTIONS, _QUARANTINE = "actions", "quarantine"
@@ -19,14 +18,12 @@ _REJECT_COLUMNS = ("line", "reason", "bad_field")
 def new_actions(late: DataFrame, stored: DataFrame) -> DataFrame:
     """Each ``late`` action that is not ``stored``, once, with its first ``delivery_no``.
 
-    Actions are compared in all 13 fields. The stored log is first narrowed to the rows whose hash
-    was delivered. A small delivery is then broadcast, and the log is scanned but not shuffled.
+    Actions are compared in all 13 fields. The stored log is sifted as it is scanned, and only the
+    rows that may have been delivered are shuffled.
     """
-    row_hash = F.xxhash64(*ACTION_COLUMNS).alias("row_hash")
-    hashes = materialize(late.select(row_hash).distinct())
-    suspects = skew_join(stored.select(*ACTION_COLUMNS, row_hash), hashes, ["row_hash"], "semi")
+    suspects, _ = sift(stored.select(*ACTION_COLUMNS), late, ACTION_COLUMNS)
     first = late.groupBy(*ACTION_COLUMNS).agg(F.min("delivery_no").alias("delivery_no"))
-    return first.join(suspects.drop("row_hash").distinct(), list(ACTION_COLUMNS), "anti")
+    return first.join(suspects.distinct(), list(ACTION_COLUMNS), "anti")
 
 
 def _by_day(rows: DataFrame) -> DataFrame:
