@@ -1,12 +1,20 @@
 """Filling the action table continuously."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.plans.joins import sift
 from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_COLUMNS
 from shoptrail.streaming.job import StreamJob
 
+# An action is staged with only this much of its digest, which is enough to sift it by.
+_TAG_BYTES = 5
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(F.to_json(F.struct(*ACTION_COLUMNS)), 224)).alias("digest")
+
 
 class _ActionTableFeed(StreamJob):
     """A stream that ends in the action table."""
@@ -39,16 +47,23 @@ class DistinctActions(_ActionTableFeed):
     """
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The batch's actions, and a row for each of their digests with its ``count`` so far."""
-        fields = F.to_json(F.struct(*ACTION_COLUMNS))
-        actions = stream.select(*ACTION_COLUMNS, F.unhex(F.sha2(fields, 224)).alias("digest"))
-        return actions.unionByName(actions.groupBy("digest").count(), allowMissingColumns=True)
+        """The batch's actions, and the ``total`` so far of each of their digests that repeats."""
+        actions = stream.select(*ACTION_COLUMNS, _digest())
+        totals = actions.groupBy("digest").count().toDF("digest", "total").where("total > 1")
+        tag = F.substring("digest", 1, _TAG_BYTES).alias("tag")
+        tagged = actions.select(*ACTION_COLUMNS, tag)
+        return tagged.unionByName(totals.select("*", tag), allowMissingColumns=True)
 
     def store(self, changes: DataFrame, batch_no: int) -> None:
-        is_total = F.col("count").isNotNull()
-        copies = changes.where(~is_total).groupBy("digest", *ACTION_COLUMNS).count()
-        new = copies.join(changes.where(is_total), ["digest", "count"], "semi")
-        self.table.append(new, batch_no)
+        """An action without a total is new as it stands, so only the others are compared."""
+        total = F.col("total")
+        totals = changes.where(total.isNotNull()).select("digest", "tag", total)
+        suspects, single = sift(changes.where(total.isNull()), totals, ["tag"])
+        copies = suspects.groupBy(*ACTION_COLUMNS).count().select("*", _digest())
+        all_in_batch = total.isNull() | (total == F.col("count"))
+        new = copies.join(totals, "digest", "left").where(all_in_batch)
+        fields = list(ACTION_COLUMNS)
+        self.table.append(single.select(fields).union(new.select(fields)), batch_no)
 
     def result(self) -> DataFrame:
         return self.table.actions().select(*ACTION_COLUMNS)
