@@ -13,6 +13,7 @@ from shoptrail.functions.actions import is_click
 from shoptrail.functions.text import arrow_text
 from shoptrail.operators.moves import SESSION, SESSION_ORDER
 from shoptrail.operators.support import Support
+from shoptrail.plans.hot_keys import aggregate_by_key, in_tasks
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ordered import as_of, with_following
 from shoptrail.plans.ranges import overlapping_stretches
@@ -42,12 +43,21 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
     def first_pages(count: Column) -> Column:
         return F.call_function("substring_index", F.col("path"), F.lit(","), count)
 
-    levels, followed = [], places
+    def once_per_session(part: DataFrame) -> DataFrame:
+        # Long paths come mostly from sessions that go in circles, and one lap is enough to count.
+        followed = part.select(*SESSION, "path").distinct() if counted else part
+        return (
+            followed.withColumn("length", F.explode(F.sequence(F.lit(counted + 1), path_length)))
+            .select(*SESSION, first_pages(F.col("length")).alias("path"))
+            .distinct()
+        )
+
+    levels = []
     while True:
         counts = (
-            followed.withColumn("length", F.explode(F.sequence(F.lit(counted + 1), path_length)))
-            .groupBy(first_pages(F.col("length")).alias("path"))
-            .agg(F.count_distinct(*SESSION).alias("session_count"))
+            aggregate_by_key(places, SESSION, once_per_session, growth=length - counted)
+            .groupBy("path")
+            .agg(F.count(*SESSION).alias("session_count"))
             .where(F.col("session_count") >= support.min_count(sessions))
         )
         frequent, open_ended = materialize_with(counts, F.count_if(path_length == length))
@@ -55,9 +65,7 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
         if not open_ended:
             break
         starts = skew_join(places, frequent.where(path_length == length), ["path"], "semi")
-        places = materialize(_extend_paths(starts, length))
-        # Long paths come mostly from sessions that go in circles, and one lap is enough to count.
-        followed = places.select(*SESSION, "path").distinct()
+        places = materialize(_extend_paths(starts, length, places.count()))
         counted, length = length, 2 * length
 
     paths = reduce(DataFrame.union, levels)
@@ -70,11 +78,11 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
     )
 
 
-def _extend_paths(starts: DataFrame, extra: int) -> DataFrame:
+def _extend_paths(starts: DataFrame, extra: int, size: int) -> DataFrame:
     """Lengthen each path by the last page of up to ``extra`` paths that start right after it.
 
     A path that none follows is left out. A session is cut into stretches that overlap by ``extra``
-    steps, so a long one is spread out.
+    steps, so a long one is spread out. There are at most ``size`` starts.
     """
     step = F.col("step_no")
     stretches, own = overlapping_stretches(step, max(_STEPS_PER_STRETCH, extra), extra)
@@ -82,7 +90,7 @@ def _extend_paths(starts: DataFrame, extra: int) -> DataFrame:
     ending = F.struct(step, F.substring_index("path", ",", -1).alias("page"))
     unbroken = F.filter("endings", lambda later, i: later.step_no == step + i + 1)
     return (
-        starts.withColumn("stretch", stretches)
+        in_tasks(starts.withColumn("stretch", stretches), [*SESSION, "stretch"], size)
         .withColumn("endings", F.collect_list(ending).over(ahead))
         .where((F.col("stretch") == own) & (F.get("endings", 0).step_no == step + 1))
         .select(*SESSION, step, F.concat_ws(",", "path", unbroken["page"]).alias("path"))
