@@ -11,7 +11,7 @@ from shoptrail.functions.times import hour_text
 from shoptrail.operators.conversion import count_flows, sum_flow_counts
 from shoptrail.operators.moves import MOVE_COLUMNS, page_moves
 from shoptrail.operators.page_path import PagePath
-from shoptrail.plans.joins import skew_join
+from shoptrail.plans.joins import sift, skew_join
 from shoptrail.storage.scratch import materialize
 
 
@@ -23,14 +23,11 @@ def surrounding_actions(actions: DataFrame, added: DataFrame) -> DataFrame:
     """
     hour = hour_text().alias("hour")
     touched = materialize(added.select("session_id", hour).distinct())
-    active = skew_join(
-        actions.select("session_id", hour),
-        touched.select("session_id").distinct(),
-        ["session_id"],
-        "semi",
-    )
+    sessions = materialize(touched.select("session_id").distinct())
+    theirs, _ = sift(actions.select("session_id", hour), sessions, ["session_id"])
+    active = skew_join(theirs.distinct(), sessions, ["session_id"], "semi")
     neighbours = Window.partitionBy("session_id").orderBy("hour").rowsBetween(-1, 1)
-    needed = (
+    needed = materialize(
         active.withColumn("touched", F.lit(False))
         .unionByName(touched.withColumn("touched", F.lit(True)))
         .groupBy("session_id", "hour")
@@ -39,8 +36,8 @@ def surrounding_actions(actions: DataFrame, added: DataFrame) -> DataFrame:
         .where("needed")
         .select("session_id", "hour")
     )
-    steps = actions.select(*MOVE_COLUMNS, hour)
-    return skew_join(steps, materialize(needed), ["session_id", "hour"], "semi").drop("hour")
+    steps, _ = sift(actions.select(*MOVE_COLUMNS, hour), needed, needed.columns)
+    return skew_join(steps, needed, needed.columns, "semi").drop("hour")
 
 
 def update_flow_counts(
