@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_kind, is_product_click
+from shoptrail.plans.hot_keys import in_tasks
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranking import RANK, best_of, top_per_group
 
@@ -64,9 +65,10 @@ def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
 
     A null dimension means "all". ``cube`` would shuffle every visitor once per total that it counts
     in. Here the few cells of a session, or of a user, are brought together first, and its totals
-    are formed and made distinct on the spot.
+    are formed and made distinct on the spot. Every action counts for two visitors, and the
+    number of tasks follows from that.
     """
-    cells = visitor_cells(actions, cities)
+    cells = in_tasks(visitor_cells(actions, cities), _VISITOR, len(_VISITOR) * actions.count())
     for name in _DIMENSIONS:
         cells = cells.withColumn(name, F.explode(F.array(name, F.lit(None))))
     return (
