@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_ID, NO_TEXT, is_click, is_lost_session
 from shoptrail.functions.times import HOUR, MINUTE, day_text, epoch_seconds, is_valid_time
+from shoptrail.operators.moves import MOVE_COLUMNS
+from shoptrail.plans.hot_keys import aggregate_by_key
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranges import with_running_max
 from shoptrail.sources.schema import ACTION_COLUMNS
@@ -35,8 +37,7 @@ def daily_quality(actions: DataFrame) -> DataFrame:
     }
     copies = F.col("count")
     return (
-        actions.groupBy(*ACTION_COLUMNS)
-        .count()
+        aggregate_by_key(actions, MOVE_COLUMNS, lambda part: part.groupBy(*ACTION_COLUMNS).count())
         .groupBy("date")
         .agg(
             F.sum(copies).alias("row_count"),
