@@ -9,11 +9,12 @@ from shoptrail.functions.times import HOUR, epoch_seconds, is_valid_time
 from shoptrail.operators.categories import category_events
 from shoptrail.operators.moves import MOVE_COLUMNS, SESSION, SESSION_ORDER, page_moves
 from shoptrail.operators.page_path import PagePath
+from shoptrail.plans.hot_keys import by_key_size
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ordered import as_of, with_following
 from shoptrail.plans.ranges import overlapping_stretches
 from shoptrail.plans.ranking import top, top_per_group
-from shoptrail.storage.scratch import materialize, materialize_with
+from shoptrail.storage.scratch import materialize
 
 
 def _step_rows(totals: DataFrame, path: PagePath, measures: list[list[Column]]) -> DataFrame:
@@ -132,12 +133,19 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
 def routes_to_order(actions: DataFrame, length: int = 5, n: int = 100) -> DataFrame:
     """The ``n`` commonest routes of up to ``length`` pages that end in a session's first order."""
     place = F.struct(*SESSION_ORDER)
-    first_orders, ordering_sessions = materialize_with(
-        actions.where(is_order()).groupBy("session_id").agg(F.min(place).alias("first_order")),
-        F.count("*"),
-    )
-    ordering = skew_join(actions.select(*MOVE_COLUMNS), first_orders, SESSION)
-    lead_up = materialize(ordering.where(place <= F.col("first_order")).drop("first_order"))
+    first_order = F.min(F.when(F.col("is_order"), place))
+    ordering_sessions = actions.where(is_order()).select(*SESSION).distinct().count()
+
+    def in_place(part: DataFrame) -> DataFrame:
+        return part.withColumn("first_order", first_order.over(Window.partitionBy(*SESSION)))
+
+    def by_join(part: DataFrame, _: int) -> DataFrame:
+        orders = part.where("is_order").groupBy(*SESSION).agg(first_order.alias("first_order"))
+        return skew_join(part, materialize(orders), SESSION)
+
+    steps = actions.select(*MOVE_COLUMNS, is_order().alias("is_order")).dropna(subset=SESSION)
+    marked = by_key_size(steps, SESSION, in_place, by_join)
+    lead_up = materialize(marked.where(place <= F.col("first_order")).select(*MOVE_COLUMNS))
 
     def last_pages(moves: DataFrame) -> DataFrame:
         page_changes = moves.where(~F.col("next_page_id").eqNullSafe(F.col("page_id")))
