@@ -5,24 +5,29 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import KIND_COUNTS, NO_TEXT, action_kind, count_kinds
 from shoptrail.functions.times import day_text, epoch_seconds, format_time, is_valid_time
+from shoptrail.plans.hot_keys import aggregate_by_key
 from shoptrail.plans.ranking import best_of
 
 
 def summarize_sessions(actions: DataFrame) -> DataFrame:
     """One row per session: its counts, and its span and end pages by its valid times."""
     place = F.when(is_valid_time(), F.struct("action_time", "page_id"))
-    totals = (
-        actions.withColumns({"place": place, "kind": action_kind()})
-        .groupBy("session_id")
-        .agg(
-            F.count("*").alias("action_count"),
-            *count_kinds(F.col("kind")),
-            F.count_if(F.col("search_keyword") != NO_TEXT).alias("search_count"),
-            F.count_distinct("user_id").alias("user_count"),
-            F.min("place").alias("first"),
-            F.max("place").alias("last"),
+
+    def add_up(part: DataFrame) -> DataFrame:
+        return (
+            part.withColumns({"place": place, "kind": action_kind()})
+            .groupBy("session_id")
+            .agg(
+                F.count("*").alias("action_count"),
+                *count_kinds(F.col("kind")),
+                F.count_if(F.col("search_keyword") != NO_TEXT).alias("search_count"),
+                F.count_distinct("user_id").alias("user_count"),
+                F.min("place").alias("first"),
+                F.max("place").alias("last"),
+            )
         )
-    )
+
+    totals = aggregate_by_key(actions, ["session_id"], add_up)
     start, end = F.col("first.action_time"), F.col("last.action_time")
     return totals.select(
         "session_id",
