@@ -21,6 +21,12 @@ from shoptrail.streaming.job import StreamJob
 # A slot is ten minutes. It is a prefix of the time as text, so invalid times have slots too.
 _SLOT_LENGTH = len("yyyy-MM-dd HH:m")
 
+# A task thins its steps out to slot edges whenever it has gathered this many.
+_GATHERED_STEPS = 200_000
+
+# A session with more edges than this is held back, as later steps may replace many of them.
+_FEW_EDGES = 64
+
 
 class LiveConversion(StreamJob):
     """Conversion along a page path over all actions so far.
@@ -71,14 +77,30 @@ class LiveConversion(StreamJob):
 
 
 def _slot_edges(steps: DataFrame) -> DataFrame:
-    """Among the steps that one task sees, the first and the last of each session's slot."""
+    """Few of the steps, among them the first and the last of each session's slot.
+
+    Further steps of a slot do no harm, so a task passes edges on as it goes. It holds a bounded
+    number of steps, and sorts each step at most twice on average.
+    """
+    slot = ["session_id", "slot"]
+
+    def thinned(frames: list[pd.DataFrame]) -> pd.DataFrame:
+        rows = pd.concat(frames, ignore_index=True).sort_values(list(SESSION_ORDER))
+        return rows[~(rows.duplicated(slot) & rows.duplicated(slot, keep="last"))]
 
     def edges(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept, slot = [], ["session_id", "slot"]
+        gathered, size = [], 0
         for frame in frames:
-            both = pd.concat([*kept, frame], ignore_index=True).sort_values(list(SESSION_ORDER))
-            kept = [both[~(both.duplicated(slot) & both.duplicated(slot, keep="last"))]]
-        yield from kept
+            gathered.append(frame)
+            size += len(frame)
+            if size >= _GATHERED_STEPS:
+                found = thinned(gathered)
+                held = found.groupby("session_id", dropna=False).transform("size") > _FEW_EDGES
+                held &= held.cumsum() <= _GATHERED_STEPS // 2
+                yield found[~held]
+                gathered, size = [found[held]], held.sum()
+        if gathered:
+            yield thinned(gathered)
 
     return steps.mapInPandas(edges, steps.schema)
 
