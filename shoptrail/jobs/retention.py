@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.text import arrow_text
 from shoptrail.operators.categories import category_events
-from shoptrail.operators.moves import MOVE_COLUMNS, SESSION, SESSION_ORDER, page_moves
-from shoptrail.plans.joins import skew_join
+from shoptrail.operators.moves import page_moves
 from shoptrail.sources.schema import ACTION_SCHEMA
-from shoptrail.storage.scratch import ScratchFolder, materialize, materialize_with
+from shoptrail.storage.scratch import ScratchFolder, materialize_with
 from shoptrail.storage.tables import VersionedTable
 
 _KEY = ("measure", "subject")
@@ -64,11 +63,8 @@ class RetentionArchive:
     def _totals_after(self, cutoff: date) -> DataFrame:
         actions = self.actions()
         expired, kept = actions.where(_expired(cutoff)), actions.where(~_expired(cutoff))
-        # A move is archived with its first action, so each session's first kept step is needed too.
-        onward = skew_join(kept, materialize(expired.select(*SESSION).distinct()), SESSION, "semi")
-        first_kept = onward.groupBy(*SESSION).agg(F.min(F.struct(*SESSION_ORDER)).alias("step"))
-        steps = expired.select(*MOVE_COLUMNS).union(first_kept.select(*SESSION, "step.*"))
-        moves = page_moves(materialize(steps)).where(_expired(cutoff))
+        # A move is archived with its first action, also if it leads to one that is kept.
+        moves = page_moves(actions).where(_expired(cutoff))
 
         count, zero = F.col("count"), F.lit(0)
         entries = (
