@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import NO_ID
 from shoptrail.functions.times import is_valid_time
-from shoptrail.plans.joins import skew_join
-from shoptrail.plans.ordered import with_following
+from shoptrail.plans.joins import sift, skew_join
+from shoptrail.plans.ordered import as_of, with_following
 from shoptrail.plans.ranking import RANK
 from shoptrail.storage.scratch import ScratchFolder, materialize
-from shoptrail.storage.tables import WITHDRAWN, KeyedTable, VersionedTable
+from shoptrail.storage.tables import VERSION, WITHDRAWN, KeyedTable, VersionedTable
 
 _USER = ["user_id"]
 _PERIOD_KEY = ["user_id", "version_no"]
@@ -49,6 +49,27 @@ def city_periods(sightings: DataFrame) -> DataFrame:
     )
 
 
+def _deciding_sightings(stored: DataFrame, periods: DataFrame, delivered: DataFrame) -> DataFrame:
+    """Those ``stored`` sightings that decide what the ``delivered`` ones make of the ``periods``.
+
+    A period's two ends stand for all of it, unless a sighting in another city lands inside. Only
+    from a user's first such period to the last are all sightings needed.
+    """
+    time = F.col("action_time")
+    starts = periods.withColumnRenamed("valid_from", "action_time").drop("version_no", "valid_to")
+    splits = (time <= F.col("match.last_seen")) & (F.col("city_id") != F.col("match.city_id"))
+    spans = materialize(
+        as_of(delivered, starts, _USER)
+        .where(splits)
+        .groupBy(_USER)
+        .agg(F.min("match.action_time").alias("since"), F.max("match.last_seen").alias("until"))
+    )
+    theirs, _ = sift(stored, spans, _USER)
+    inside = skew_join(theirs, spans, _USER).where(time.between(F.col("since"), F.col("until")))
+    ends = periods.withColumn("action_time", F.explode(F.array("valid_from", "last_seen")))
+    return inside.select(delivered.columns).union(ends.select(delivered.columns))
+
+
 class CityHistory:
     """The stored periods, and the sightings that a late one may have to be placed among."""
 
@@ -77,10 +98,15 @@ class CityHistory:
         return self._periods.current()
 
     def _revise(self, number: int) -> None:
-        users = materialize(self._sightings.read([number]).select(_USER).distinct())
-        theirs = skew_join(self._sightings.history(before=number + 1), users, _USER, "semi")
-        new = materialize(city_periods(materialize(_one_city_at_a_time(theirs))))
+        delivered = self._sightings.read([number]).drop(VERSION).dropna(subset=_USER)
+        if not self._sightings.versions(before=number):
+            self._periods.update(number, city_periods(delivered))
+            return
+        users = materialize(delivered.select(_USER).distinct())
         old = materialize(self._periods.current(before=number).join(users, _USER, "semi"))
+        earlier = _deciding_sightings(self._sightings.history(before=number), old, delivered)
+        sightings = materialize(_one_city_at_a_time(earlier.unionByName(delivered)))
+        new = materialize(city_periods(sightings))
         surplus = old.join(new, _PERIOD_KEY, "anti")
         changes = new.subtract(old).withColumn(WITHDRAWN, F.lit(False))
         withdrawn = surplus.withColumn(WITHDRAWN, F.lit(True))
