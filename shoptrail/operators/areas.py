@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import action_kind, is_product_click
-from shoptrail.plans.hot_keys import in_tasks
+from shoptrail.plans.hot_keys import aggregate_by_key, in_tasks
 from shoptrail.plans.joins import skew_join
 from shoptrail.plans.ranking import RANK, best_of, top_per_group
 
@@ -50,14 +50,13 @@ def visitor_cells(actions: DataFrame, cities: DataFrame) -> DataFrame:
     cell like any other.
     """
     session_or_user = F.stack(F.lit(2), "session_id", F.lit(None), F.lit(None), "user_id")
-    return (
-        with_area(actions, cities)
+    visits = (
+        with_area(actions, F.broadcast(cities))
         .withColumn("action", F.coalesce(action_kind(), F.lit("other")))
         .select(*_DIMENSIONS, session_or_user.alias(*_VISITOR))
-        .groupBy(*_DIMENSIONS, *_VISITOR)
-        .count()
-        .repartition(*_VISITOR)
     )
+    cells = aggregate_by_key(visits, _VISITOR, lambda part: part.groupBy(visits.columns).count())
+    return cells.repartition(*_VISITOR)
 
 
 def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
