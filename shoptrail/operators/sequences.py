@@ -22,6 +22,7 @@ from shoptrail.storage.scratch import materialize, materialize_with
 
 _FIRST_PASS_LENGTH = 4
 _STEPS_PER_STRETCH = 1024
+_SALTS = 32
 
 
 def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -> DataFrame:
@@ -54,18 +55,16 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
 
     levels = []
     while True:
-        counts = (
-            aggregate_by_key(places, SESSION, once_per_session, growth=length - counted)
-            .groupBy("path")
-            .agg(F.count(*SESSION).alias("session_count"))
-            .where(F.col("session_count") >= support.min_count(sessions))
-        )
+        size, growth = places.count(), length - counted
+        contained = aggregate_by_key(places, SESSION, once_per_session, growth)
+        is_frequent = F.col("session_count") >= support.min_count(sessions)
+        counts = _count_sessions(contained, size * growth).where(is_frequent)
         frequent, open_ended = materialize_with(counts, F.count_if(path_length == length))
         levels.append(frequent)
         if not open_ended:
             break
         starts = skew_join(places, frequent.where(path_length == length), ["path"], "semi")
-        places = materialize(_extend_paths(starts, length, places.count()))
+        places = materialize(_extend_paths(starts, length, size))
         counted, length = length, 2 * length
 
     paths = reduce(DataFrame.union, levels)
@@ -78,6 +77,15 @@ def frequent_page_paths(actions: DataFrame, support: Support = Support(0.002)) -
     )
 
 
+def _count_sessions(contained: DataFrame, size: int) -> DataFrame:
+    """Each ``path``'s sessions among at most ``size`` rows. A common path is counted in parts."""
+    salt, key = F.pmod(F.xxhash64(*SESSION), F.lit(_SALTS)).alias("salt"), ["path", "salt"]
+    salted = contained.dropna(subset=SESSION).select("path", salt)
+    parts = in_tasks(salted, key, size).groupBy(key).count()
+    by_path = in_tasks(parts, ["path"], size).groupBy("path")
+    return by_path.agg(F.sum("count").alias("session_count"))
+
+
 def _extend_paths(starts: DataFrame, extra: int, size: int) -> DataFrame:
     """Lengthen each path by the last page of up to ``extra`` paths that start right after it.
 
