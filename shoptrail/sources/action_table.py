@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shoptrail.plans.joins import sift
 from shoptrail.sources.schema import ACTION_COLUMNS, ACTION_SCHEMA
 from shoptrail.sources.textlog import is_well_formed, parse_lines, reporting_malformed_lines
-from shoptrail.storage.days import LOG_DAY, log_day, on_days
+from shoptrail.storage.days import LOG_DAY, gather_scattered_days, log_day, on_days
 from shoptrail.storage.tables import VERSION, VersionedTable
 
 _ACTIONS, _QUARANTINE = "actions", "quarantine"
@@ -63,10 +63,15 @@ class ActionTable:
             return self._loads.publish(load_no, _by_day(rows))
 
     def load_actions(self, actions: DataFrame, load_no: int = 0) -> bool:
-        """Add actions that are already typed, repeats included."""
+        """Add actions that are already typed, repeats included.
+
+        As ``actions`` is read more than once, it should be a scan or a materialized result.
+        """
+        if self._loads.has(load_no):
+            return False
         blanks = [F.lit(None).cast("string").alias(name) for name in ("log_file", *_REJECT_COLUMNS)]
         rows = actions.select(*ACTION_COLUMNS, *blanks, F.lit(_ACTIONS).alias("part"))
-        return self._loads.publish(load_no, _by_day(rows))
+        return self._loads.publish(load_no, gather_scattered_days(rows))
 
     def append(self, new: DataFrame, delivery_no: int) -> bool:
         """Add a delivery whose actions are known to be distinct and not yet stored."""

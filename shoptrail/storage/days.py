@@ -10,6 +10,9 @@ UNDATED = "undated"
 
 _MAX_LISTED_DAYS = 2000
 
+# A day counts as scattered if the tasks that hold it have fewer of its rows than this on average.
+_LEAST_FILE_ROWS = 10_000
+
 
 def log_day(time: Column | str = "action_time") -> Column:
     """The partition of an action: the date that its time starts with, or ``undated``."""
@@ -24,3 +27,24 @@ def on_days(days: DataFrame) -> Column:
     """
     listed = [row[0] for row in days.distinct().limit(_MAX_LISTED_DAYS + 1).collect()]
     return F.col(LOG_DAY).isin(listed) if len(listed) <= _MAX_LISTED_DAYS else F.lit(True)
+
+
+def gather_scattered_days(actions: DataFrame) -> DataFrame:
+    """Add each action's day, and bring together only the days that would get small files.
+
+    Any other day stays in the tasks that read it, so a long log is written almost unshuffled. As
+    ``actions`` is read more than once, it should be a scan or a materialized result.
+    """
+    pieces = actions.select(F.spark_partition_id().alias("task"), day_text().alias(LOG_DAY))
+    compact = (
+        pieces.groupBy(LOG_DAY)
+        .agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+        .where(F.col("rows") >= _LEAST_FILE_ROWS * F.col("tasks"))
+        .select(log_day(LOG_DAY), "rows")
+        .orderBy(F.desc("rows"))
+        .take(_MAX_LISTED_DAYS)
+    )
+    listed = [day for day, _ in compact if day != UNDATED]
+    stays = F.coalesce(day_text().isin(listed), F.lit(False))
+    gathered = actions.where(~stays).select("*", log_day()).hint("rebalance", LOG_DAY)
+    return actions.where(stays).withColumn(LOG_DAY, day_text()).union(gathered)

@@ -18,10 +18,14 @@ from pyspark.sql.types import StructType
 
 from shoptrail.storage.folder import Folder
 from shoptrail.storage.scratch import materialize
+from shoptrail.storage.settings import default_settings
 
 VERSION = "version"
 WITHDRAWN = "withdrawn"
 
+# A task writes this many partitions side by side before it resorts to sorting, which may spill.
+_WRITE_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "64"}
+
 
 def save(rows: DataFrame, location: str) -> DataFrame:
     """Write a plain Parquet table into a folder that must be new, and return the stored rows."""
@@ -114,7 +118,8 @@ class VersionedTable:
         """Write the rows to a hidden folder, partitioned first by the ``outer`` columns."""
         staging = self._folder / f"_staging-{uuid.uuid4().hex}"
         writer = rows.select(*self.columns, *outer).write
-        writer.partitionBy([*outer, *self._partition_by]).parquet(staging.location)
+        with default_settings(rows.sparkSession, _WRITE_SETTINGS):
+            writer.partitionBy([*outer, *self._partition_by]).parquet(staging.location)
         return staging
 
     def _version_folder(self, version: int) -> Folder:

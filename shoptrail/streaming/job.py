@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoptrail.storage.scratch import ScratchFolder, materialize
+from shoptrail.storage.settings import default_settings
 from shoptrail.storage.tables import pin_parameters
 
 # Lateness has no bound, so there is no watermark and state is never dropped. It belongs on disk.
@@ -64,7 +63,7 @@ class StreamJob(ABC):
             .foreachBatch(self._take_batch)
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _default_settings(self._spark, _STATE_SETTINGS):
+        with default_settings(self._spark, _STATE_SETTINGS):
             return writer.trigger(**trigger).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
@@ -75,16 +74,3 @@ class StreamJob(ABC):
     def _take_batch(self, changes: DataFrame, batch_no: int) -> None:
         with ScratchFolder(self._spark):
             self.store(self.stage(changes), batch_no)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, for the time of the block, those settings that the session does not set itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
