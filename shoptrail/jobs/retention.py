log_retention_archive: count the log once per expiry

Symptom: Expiring two cutoffs read about 23 rows for every action and put the sessions in order five times.
Evidence: Each cutoff counted the expired and the kept actions apart. On 4 million actions that came to 90.9 million rows read and 52 exchanges.
Fix: expire() takes several cutoffs and counts the stored log once, by the periods between them. Each cutoff is still balanced against the stored totals, archived and removed in turn.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1452 -> 925 s, shuffle 3.16 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 10.00 -> 5.40 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 76 -> 76 MB; at 6 GB of input CPU 5564 -> 3783 s, shuffle 18.85 -> 8.72 GB, spill 0.00 -> 0.00 GB, read 60.17 -> 32.51 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 671 -> 503 MB; with hot keys, at 1 GB of input CPU 1188 -> 939 s, shuffle 3.16 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 9.96 -> 5.37 GB, longest task 15 -> 20 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -1,5 +1,6 @@
 """Expiring old actions into anonymous totals, so that all-time counts and rates stay the same."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +10,7 @@ from shoptrail.functions.text import arrow_text
 from shoptrail.operators.categories import category_events
 from shoptrail.operators.moves import page_moves
 from shoptrail.sources.schema import ACTION_SCHEMA
-from shoptrail.storage.scratch import ScratchFolder, materialize_with
+from shoptrail.storage.scratch import ScratchFolder, materialize, materialize_with
 from shoptrail.storage.tables import VersionedTable
 
 _KEY = ("measure", "subject")
@@ -36,17 +37,23 @@ class RetentionArchive:
             counts = _count(self.actions()).withColumnRenamed("count", "kept_count")
             self._totals.publish(0, counts.withColumn("archived_count", F.lit(0).cast("bigint")))
 
-    def expire(self, cutoff: date) -> None:
-        """Archive and remove the actions whose time, as text, sorts before the day ``cutoff``.
+    def expire(self, *cutoffs: date) -> None:
+        """Archive and remove the actions whose time, as text, sorts before each day in ``cutoffs``.
 
+        The cutoffs are applied one by one, the earliest first, from a single count of the log.
         Nothing is removed unless the archived and the remaining counts add up to those before. A
         cutoff that has been passed changes nothing, except that it finishes a stopped run.
         """
         self._drop_archived()
-        if cutoff.toordinal() > self._totals.versions()[-1]:
-            with ScratchFolder(self._spark):
-                self._totals.publish(cutoff.toordinal(), self._totals_after(cutoff))
-            self._drop_archived()
+        passed = self._totals.versions()[-1]
+        due = sorted({cutoff for cutoff in cutoffs if cutoff.toordinal() > passed})
+        if not due:
+            return
+        with ScratchFolder(self._spark):
+            counts = materialize(_count(self.actions(), due))
+            for period, cutoff in enumerate(due):
+                self._totals.publish(cutoff.toordinal(), self._totals_after(cutoff, counts, period))
+                self._drop_archived()
 
     def actions(self) -> DataFrame:
         """The actions that have not expired."""
@@ -60,18 +67,14 @@ class RetentionArchive:
         if number := self._totals.versions()[-1]:
             self._log.publish(number, self.actions().where(~_expired(date.fromordinal(number))))
 
-    def _totals_after(self, cutoff: date) -> DataFrame:
-        actions = self.actions()
-        expired, kept = actions.where(_expired(cutoff)), actions.where(~_expired(cutoff))
-        # A move is archived with its first action, also if it leads to one that is kept.
-        moves = page_moves(actions).where(_expired(cutoff))
-
-        count, zero = F.col("count"), F.lit(0)
+    def _totals_after(self, cutoff: date, counts: DataFrame, period: int) -> DataFrame:
+        """The totals once the ``period`` of ``counts`` that ends at ``cutoff`` is archived."""
+        expired = F.when(F.col("period") == period, F.col("count")).otherwise(0)
+        kept = F.when(F.col("period") > period, F.col("count")).otherwise(0)
         entries = (
             self.totals()
-            .select(*_KEY, "archived_count", zero, -F.col("kept_count"))
-            .union(_count(expired, moves).select(*_KEY, count, zero, count))
-            .union(_count(kept).select(*_KEY, zero, count, count))
+            .select(*_KEY, "archived_count", F.lit(0), -F.col("kept_count"))
+            .union(counts.select(*_KEY, expired, kept, expired + kept))
             .toDF(*_KEY, *_COUNTS, "balance")
         )
         sums = entries.groupBy(*_KEY).agg(*[F.sum(n).alias(n) for n in (*_COUNTS, "balance")])
@@ -85,12 +88,21 @@ def _expired(cutoff: date) -> Column:
     return F.col("action_time") < cutoff.isoformat()
 
 
-def _count(actions: DataFrame, moves: DataFrame | None = None) -> DataFrame:
-    """The ``count`` of each category's clicks, orders and payments, and of each page and flow."""
+def _count(actions: DataFrame, cutoffs: Sequence[date] = ()) -> DataFrame:
+    """The ``count`` of each category's clicks, orders and payments, and of each page and flow.
+
+    They are counted per ``period``, the number of ``cutoffs`` that an action outlasts. A move lies
+    in the period of its first action. As a cutoff takes only the start of a session, the moves of
+    the later periods are exactly those of the actions that it keeps.
+    """
+    period = sum(((~_expired(cutoff)).cast("int") for cutoff in cutoffs), F.lit(0))
+    moves = page_moves(actions).withColumn("period", period)
+    events = category_events(actions.withColumn("period", period), keep=["period"])
+
     page, following = F.col("page_id"), F.col("next_page_id")
     flow = F.when(following.isNotNull(), arrow_text(page, following))
     both = F.stack(F.lit(2), F.lit("page"), page.cast("string"), F.lit("flow"), flow)
-    pairs = (page_moves(actions) if moves is None else moves).groupBy(page, following).count()
-    categories = category_events(actions).groupBy("action", "category_id").count()
-    counts = pairs.select(both.alias(*_KEY), "count").dropna().union(categories)
-    return counts.groupBy(*_KEY).agg(F.sum("count").alias("count"))
+    pairs = moves.groupBy(page, following, "period").count()
+    categories = events.groupBy("action", "category_id", "period").count()
+    counts = pairs.select(both.alias(*_KEY), "period", "count").dropna().union(categories)
+    return counts.groupBy(*_KEY, "period").agg(F.sum("count").alias("count"))

@@ -176,8 +176,7 @@ def log_retention_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, then expire its first two weeks into anonymous all-time counts."""
     archive = RetentionArchive(spark, scratch_location(spark))
     archive.initialize(read_actions(spark, data_dir))
-    for cutoff in EXPIRIES:
-        archive.expire(cutoff)
+    archive.expire(*EXPIRIES)
     return archive.totals()
 
 

@@ -2,11 +2,20 @@
 
 from datetime import date
 
+import pytest
+
 from shoptrail.jobs.retention import RetentionArchive
-from tests.costs import assert_small_tasks, long_log
+from tests.costs import LOG_ROWS, assert_small_tasks, long_log, shuffled_rows
 
 
 def test_actions_expire_in_tasks_of_bounded_size(spark, tmp_path):
     archive = RetentionArchive(spark, str(tmp_path))
     archive.initialize(long_log(spark))
     assert_small_tasks(spark, lambda: archive.expire(date(2025, 6, 2)))
+
+
+@pytest.mark.parametrize("days", [[2], [2, 3]])
+def test_an_expiry_orders_the_sessions_once(spark, tmp_path, days):
+    archive, cutoffs = RetentionArchive(spark, str(tmp_path)), [date(2025, 6, day) for day in days]
+    archive.initialize(long_log(spark))
+    assert LOG_ROWS <= shuffled_rows(spark, lambda: archive.expire(*cutoffs)) < 1.4 * LOG_ROWS

@@ -169,6 +169,35 @@ def test_an_expiry_that_was_stopped_can_be_repeated(spark, tmp_path, monkeypatch
     assert_rows(archive.actions().select("date"), [("2025-06-02",), ("2025-06-03",)])
 
 
+def test_several_cutoffs_expire_odd_rows_also_after_a_stop(spark, tmp_path, monkeypatch):
+    archive, cutoffs = RetentionArchive(spark, str(tmp_path)), [date(2025, 6, 3), date(2025, 6, 2)]
+    # These rows are made up to be odd: repeated, or without a time, a session or a page.
+    timeless = [action("t", 3, "", click_category_id=7)] * 2 + [action("t", 3, "null")]
+    unknown = walk(None, [4, None, 4], step=86400, order_category_ids=None)
+    archive.initialize(frame(spark, walk("s", [1, 2, 1], step=86400) + timeless + unknown))
+    stop_after_first_write(monkeypatch, lambda: archive.expire(*cutoffs))
+    archive.expire(*cutoffs, *cutoffs)
+    pages = [("page", "1", 1, 1), ("page", "2", 1, 0), ("page", "3", 2, 1), ("page", "4", 1, 1)]
+    flows = [("flow", "1->2", 1, 0), ("flow", "2->1", 1, 0), ("flow", "3->3", 2, 0)]
+    assert_rows(archive.totals(), [*pages, *flows, ("flow", "4", 1, 0), ("click", "7", 2, 0)])
+    assert_rows(archive.actions().select("page_id"), [(1,), (3,), (4,)])
+
+
+def test_nothing_expires_if_an_action_would_be_neither_archived_nor_kept(spark, tmp_path):
+    archive = RetentionArchive(spark, str(tmp_path))
+    archive.initialize(frame(spark, [action(), action(action_time=None)]))
+    with pytest.raises(RuntimeError, match="2 counts would change"):
+        archive.expire(date(2025, 6, 2))
+    assert archive.actions().count() == 2
+
+
+def test_an_empty_log_expires_into_an_empty_archive(spark, tmp_path):
+    archive = RetentionArchive(spark, str(tmp_path))
+    archive.initialize(frame(spark, []))
+    archive.expire(date(2025, 6, 2))
+    assert archive.totals().isEmpty()
+
+
 def test_a_late_sighting_joins_periods_also_after_a_stop(spark, tmp_path, monkeypatch):
     history = CityHistory(spark, str(tmp_path))
     trip = [action(time=second, city_id=city) for second, city in enumerate([1, 2, 1])]
