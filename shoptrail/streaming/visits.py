stream_user_visits: merge visits without a Python call per user

Symptom: Grouping 4 million actions into visits took 1,488 CPU seconds a GB, 1,285 of them in Python.
Evidence: The stage that called Python once for every user took 69 s of task time, against 8 s for reading and thinning the whole log.
Fix: A built-in aggregate keeps the pieces of visits by user and day, and a window joins those near a batch. Visits of over six hours are carried as one row, so a crawler's key stays small. The state has a new layout, so an existing stream needs a new folder.
Effect: at 1 GB of input CPU 1962 -> 867 s, shuffle 0.33 -> 0.46 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.46 GB, longest task 16 -> 25 s, peak JVM execution memory of a task 84 -> 84 MB; at 6 GB of input CPU 14528 -> 2277 s, shuffle 2.02 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 2.82 GB, longest task 75 -> 31 s, peak JVM execution memory of a task 302 -> 302 MB; with hot keys, at 1 GB of input CPU 2728 -> 567 s, shuffle 0.32 -> 0.45 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.45 GB, longest task 27 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB.

@@ -4,86 +4,127 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState
 
 from shoptrail.functions.actions import is_click
-from shoptrail.functions.times import MINUTE, epoch_seconds, format_time, is_valid_time
-from shoptrail.storage.tables import WITHDRAWN, KeyedTable
+from shoptrail.functions.times import DAY, HOUR, MINUTE, epoch_seconds, format_time, is_valid_time
+from shoptrail.storage.scratch import materialize
+from shoptrail.storage.tables import WITHDRAWN, KeyedTable, VersionedTable
 from shoptrail.streaming.job import StreamJob
 
 _COLUMNS = ["user_id", "start", "end", "action_count", "click_count"]
 _SCHEMA = ", ".join(f"{name} BIGINT" for name in _COLUMNS)
 
+# Hardly a person goes on for longer without a pause. The limit changes the cost, never the result.
+_LONG_VISIT = 6 * HOUR
+
 
 class UserVisits(StreamJob):
     """Every user's visits so far. A pause of more than ``gap`` seconds ends a visit.
 
     A late action can lengthen a stored visit or join two, which are then replaced. Each task first
     merges its own actions into pieces of visits, so even the busiest user is left with a few rows.
-    These meet the user's visits in the streaming state, and a batch reads no other history.
+    The streaming state has the pieces by user and day, and a batch looks up only the days around
+    its own. The few visits too long to lie within those, such as a crawler's, are handed from batch
+    to batch as one row each. So neither a key of the state nor a batch grows with a user's history.
 
     Spark's session windows are not used: without a watermark they emit all visits again in every
     batch, and they send all actions of a user to one task.
     """
 
     def __init__(self, spark: SparkSession, location: str, gap: int = 30 * MINUTE):
-        super().__init__(spark, location, gap=gap)
+        super().__init__(spark, location, gap=gap, long_visit=_LONG_VISIT)
         self._gap = gap
+        self._long_visits = VersionedTable(spark, f"{location}/long_visits", _SCHEMA)
         self.table = KeyedTable(spark, f"{location}/visits", _SCHEMA, key=["user_id", "start"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        """The visits that are new or have grown, and those ``withdrawn`` because they merged."""
-        gap = self._gap
-
-        def merged(pieces: np.ndarray) -> np.ndarray:
-            """Join the pieces of each user that no long pause separates."""
-            pieces = pieces[np.lexsort((pieces[:, 1], pieces[:, 0]))]
-            # Sorted on their own, the ends too come visit by visit.
-            users, starts = pieces[:, 0], pieces[:, 1]
-            ends = pieces[np.lexsort((pieces[:, 2], users)), 2]
-            apart = (users[1:] != users[:-1]) | (starts[1:] - ends[:-1] > gap)
-            firsts = np.flatnonzero(np.append(True, apart))
-            latest = np.maximum.reduceat(ends, firsts)
-            counts = np.add.reduceat(pieces[:, 3:], firsts)
-            return np.column_stack([pieces[firsts, :2], latest, counts])
-
-        def within_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in filter(len, frames):
-                pieces = merged(frame.to_numpy())
-                users, firsts = np.unique(pieces[:, 0], return_index=True)
-                packed = [own.tobytes() for own in np.split(pieces, firsts[1:])]
-                yield pd.DataFrame({"user_id": users, "pieces": packed})
-
-        def update(_: tuple, frames: Iterator, state: GroupState) -> Iterator[pd.DataFrame]:
-            stored = bytes(state.get[0]) if state.exists else b""
-            arrived = b"".join(packed for frame in frames for packed in frame["pieces"])
-            visits = merged(np.frombuffer(stored + arrived, np.int64).reshape(-1, len(_COLUMNS)))
-            state.update((visits.tobytes(),))
-            before = np.frombuffer(stored, np.int64).reshape(-1, len(_COLUMNS))
-            old, new = ({row[1]: row for row in side.tolist()} for side in (before, visits))
-            changed = [[*row, 0] for start, row in new.items() if old.get(start) != row]
-            gone = [[*row, 1] for start, row in old.items() if start not in new]
-            yield pd.DataFrame({"visit": changed + gone})
-
-        second = epoch_seconds()
-        counts = F.lit(1).cast("bigint"), is_click().cast("bigint")
-        actions = stream.where(is_valid_time()).select("user_id", second, second, *counts)
-        updates = (
-            actions.toDF(*_COLUMNS)
-            .mapInPandas(within_task, "user_id BIGINT, pieces BINARY")
-            .groupBy("user_id")
-            .applyInPandasWithState(
-                update, "visit ARRAY<BIGINT>", "visits BINARY", "update", "NoTimeout"
-            )
+        """The batch's pieces, marked ``is_new``, and all pieces of the short visits near them."""
+        start, end, reach = F.col("start"), F.col("end"), _LONG_VISIT + self._gap
+        days_near = F.sequence(F.floor((start - reach) / DAY), F.floor((end + reach) / DAY))
+        # A piece is stored under the day it starts on. The other days it merely looks up.
+        piece = F.when(F.col("day") == F.floor(start / DAY), F.struct(*_COLUMNS[1:], "batch"))
+        # Spark fixes this time for each micro-batch, and keeps it when a batch is repeated.
+        batch = F.current_timestamp()
+        return (
+            _pieces(stream, self._gap)
+            .withColumn("day", F.explode(days_near))
+            .withColumn("batch", batch)
+            .groupBy("user_id", "day")
+            .agg(F.collect_list(piece).alias("pieces"))
+            .select("user_id", F.inline("pieces"))
+            .select(*_COLUMNS, (F.col("batch") == batch).alias("is_new"))
         )
-        fields = [F.col("visit")[i].alias(name) for i, name in enumerate(_COLUMNS)]
-        return updates.select(*fields, (F.col("visit")[len(_COLUMNS)] == 1).alias(WITHDRAWN))
 
     def store(self, changes: DataFrame, batch_no: int) -> None:
-        self.table.update(batch_no, changes)
+        """Store the visits that are new or have grown, and withdraw those that they replace."""
+        visits = materialize(_visits(changes, self._long_visits.latest(before=batch_no), self._gap))
+        is_long = F.col("end") - F.col("start") > _LONG_VISIT
+        self._long_visits.publish(batch_no, visits.where(is_long))
+        updates = (
+            visits.where("is_new")
+            .withColumn("key", F.explode("starts"))
+            .withColumns({WITHDRAWN: F.col("key") != F.col("start"), "start": F.col("key")})
+        )
+        self.table.update(batch_no, updates)
 
     def result(self) -> DataFrame:
         times = [format_time(F.col(edge)).alias(f"{edge}_time") for edge in ("start", "end")]
         return self.table.current().select("user_id", *times, "action_count", "click_count")
+
+
+def _pieces(stream: DataFrame, gap: int) -> DataFrame:
+    """The actions with a valid time, merged into pieces of visits in the tasks that read them."""
+
+    def merged(actions: np.ndarray) -> np.ndarray:
+        """Join the actions of each user that no long pause separates."""
+        users, seconds, clicks = actions[np.lexsort((actions[:, 1], actions[:, 0]))].T
+        apart = (users[1:] != users[:-1]) | (np.diff(seconds) > gap)
+        firsts = np.flatnonzero(np.append(True, apart))
+        lasts = np.flatnonzero(np.append(apart, True))
+        counts = lasts - firsts + 1, np.add.reduceat(clicks, firsts)
+        return np.column_stack([users[firsts], seconds[firsts], seconds[lasts], *counts])
+
+    def within_task(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in filter(len, frames):
+            yield pd.DataFrame(merged(frame.astype("int64").to_numpy()), columns=_COLUMNS)
+
+    fields = "user_id", epoch_seconds().alias("second"), is_click().cast("bigint").alias("click")
+    return stream.where(is_valid_time()).select(*fields).mapInPandas(within_task, _SCHEMA)
+
+
+def _visits(pieces: DataFrame, long_visits: DataFrame, gap: int) -> DataFrame:
+    """Join pieces and earlier long visits into visits. One ``is_new`` if it has a new piece.
+
+    ``starts`` has a visit's own start and those of the earlier visits that it takes in.
+    """
+    start, end, is_new, is_long = map(F.col, ("start", "end", "is_new", "is_long"))
+    in_order = Window.partitionBy("user_id").orderBy(start, is_long.desc())
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+
+    def is_apart_from(ends: Column) -> Column:
+        return F.coalesce(start - F.max(ends).over(earlier) > gap, F.lit(True))
+
+    marks = {
+        "opens": is_apart_from(end),
+        "opened_before": ~is_new & is_apart_from(F.when(~is_new, end)),
+        # A long visit stands for all of its earlier pieces, of which only some were looked up.
+        "counts": is_new | is_apart_from(F.when(is_long, end)),
+    }
+    return (
+        pieces.withColumn("is_long", F.lit(False))
+        .unionByName(long_visits.withColumns({"is_new": F.lit(False), "is_long": F.lit(True)}))
+        .withColumns(marks)
+        .where("counts")
+        .withColumn("visit", F.max(F.when(F.col("opens"), start)).over(in_order))
+        .groupBy("user_id", "visit")
+        .agg(
+            F.max(end).alias("end"),
+            F.sum("action_count").alias("action_count"),
+            F.sum("click_count").alias("click_count"),
+            F.bool_or(is_new).alias("is_new"),
+            F.collect_set(F.when(F.col("opens") | F.col("opened_before"), start)).alias("starts"),
+        )
+        .withColumnRenamed("visit", "start")
+    )

@@ -5,7 +5,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import PySparkException, StreamingQueryException
 
 from shoptrail.operators.page_path import PagePath
 from shoptrail.queries import live
@@ -125,6 +125,43 @@ def test_a_late_action_joins_two_visits_across_midnight(spark, tmp_path, deliver
     assert_rows(result, [(1, at(DAY - 1801), at(DAY + 1799), 3, 1)])
 
 
+def test_visits_of_any_length_grow_and_merge_over_many_batches(spark, tmp_path):
+    chance, batches = random.Random(1), [[] for _ in range(4)]
+    for user in range(60):
+        second = chance.randrange(DAY)
+        for _ in range(12):
+            # Each stretch arrives in one batch. It may last for days, or overlap the one before.
+            second += chance.choice([-DAY, 0, 1800, 1800, 1801])
+            steps = chance.choice([0, 1, 11, 12, 13, 100])
+            fields = dict(user_id=user, click_category_id=chance.choice([-1, 1]))
+            chance.choice(batches).extend(walk("s", [1] * (steps + 1), second, 1800, **fields))
+            second += steps * 1800
+    for number, rows in enumerate(batches):
+        write_table(tmp_path / "inbox", f"part{number}", rows)
+    write_table(tmp_path / "all", "visit_actions", [row for rows in batches for row in rows])
+
+    stream = watch_actions(spark, str(tmp_path / "inbox"), batch_bytes=1)
+    result = UserVisits(spark, str(tmp_path / "job")).catch_up(stream)
+    assert_rows(result, run_sql(tmp_path / "all", live.STREAM_USER_VISITS_SQL))
+
+
+def test_visits_count_repeated_rows_and_pass_over_invalid_times(spark, tmp_path, deliver):
+    job = UserVisits(spark, str(tmp_path / "job"))
+    # These times are made up: first invalid ones, then the extremes of the valid ones.
+    invalid = [action(action_time=time) for time in (None, "", "2025-06-01 25:00:00")]
+    assert job.catch_up(deliver(invalid)).isEmpty()
+    user, times = 2**63 - 1, ["0001-01-01 00:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"]
+    result = job.catch_up(deliver([action(time=time, user_id=user) for time in times] * 2))
+    assert_rows(result, [(user, time, time, 2, 0) for time in times])
+
+
+@pytest.mark.parametrize("field", ["user_id", "click_category_id"])
+def test_no_visits_are_reported_from_a_null_id(spark, tmp_path, deliver, field):
+    stream = deliver([action(), action(**{field: None})])
+    with pytest.raises(PySparkException):
+        UserVisits(spark, str(tmp_path / "job")).catch_up(stream).collect()
+
+
 def test_a_late_payment_withdraws_an_order_of_the_day_before(spark, tmp_path, deliver):
     def order(session):
         return action(session, 5, DAY - 1, order_category_ids="1", order_product_ids="8")
