@@ -39,15 +39,20 @@ def skew_join(
     return left.join(right, ["_key_hash", *on], how).drop("_key_hash")
 
 
-def sift(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def sift(
+    rows: DataFrame, keys: DataFrame, on: Sequence[str], key_count: int | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those that may be among ``keys`` and all others.
 
     No match is missed, so an exact join need shuffle only the first part. The test is a Bloom
-    filter, which can be broadcast long after the keys cannot. ``keys`` is read twice.
+    filter, which can be broadcast long after the keys cannot. ``keys`` is read twice, or once if
+    their ``key_count`` is given.
     """
     if rows.select(*on).dtypes != keys.select(*on).dtypes:
         raise TypeError(f"the keys {list(on)} must have the same types on both sides")
-    words = min(max(1, math.ceil(keys.count() / _KEYS_PER_WORD)), _MOST_WORDS)
+    if key_count is None:
+        key_count = keys.count()
+    words = min(max(1, math.ceil(key_count / _KEYS_PER_WORD)), _MOST_WORDS)
     word = F.pmod(F.shiftrightunsigned("_hash", 6 * _BITS_PER_KEY), F.lit(words))
     bits = [F.expr(f"shiftleft(1L, int((_hash >> {6 * n}) & 63))") for n in range(_BITS_PER_KEY)]
     mask = reduce(lambda a, b: a.bitwiseOR(b), bits)

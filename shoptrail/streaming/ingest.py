@@ -1,11 +1,12 @@
 """Filling the action table continuously."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.plans.joins import sift
 from shoptrail.sources.action_table import ActionTable
 from shoptrail.sources.schema import ACTION_COLUMNS
+from shoptrail.storage.scratch import materialize_with
 from shoptrail.streaming.job import StreamJob
 
 # An action is staged with only this much of its digest, which is enough to sift it by.
@@ -54,16 +55,25 @@ class DistinctActions(_ActionTableFeed):
         tagged = actions.select(*ACTION_COLUMNS, tag)
         return tagged.unionByName(totals.select("*", tag), allowMissingColumns=True)
 
+    def stage(self, changes: DataFrame) -> DataFrame:
+        """The batch as it is: :meth:`store` writes it out, and counts its totals on the way."""
+        return changes
+
     def store(self, changes: DataFrame, batch_no: int) -> None:
         """An action without a total is new as it stands, so only the others are compared."""
-        total = F.col("total")
-        totals = changes.where(total.isNotNull()).select("digest", "tag", total)
-        suspects, single = sift(changes.where(total.isNull()), totals, ["tag"])
-        copies = suspects.groupBy(*ACTION_COLUMNS).count().select("*", _digest())
-        all_in_batch = total.isNull() | (total == F.col("count"))
-        new = copies.join(totals, "digest", "left").where(all_in_batch)
-        fields = list(ACTION_COLUMNS)
-        self.table.append(single.select(fields).union(new.select(fields)), batch_no)
+        total, count = F.col("total"), F.col("count")
+        staged, repeated = materialize_with(changes, F.count(total))
+        # The totals pass their own sieve, so one scan finds both them and their actions.
+        suspects, single = sift(staged, staged.where(total.isNotNull()), ["tag"], repeated)
+        same_action = Window.partitionBy(F.coalesce("digest", _digest()))
+        all_in_batch = (
+            suspects.groupBy(*ACTION_COLUMNS, "digest", total)
+            .count()
+            .withColumn("so_far", F.coalesce(F.max(total).over(same_action), count))
+            .where(F.col("so_far") == count)
+        )
+        new = single.unionByName(all_in_batch, allowMissingColumns=True).where(total.isNull())
+        self.table.append(new, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.actions().select(*ACTION_COLUMNS)

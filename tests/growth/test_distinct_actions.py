@@ -1,8 +1,8 @@
-"""What the stream of distinct actions shuffles."""
+"""What the stream of distinct actions reads and shuffles."""
 
 from shoptrail.sources.streams import watch_actions
 from shoptrail.streaming.ingest import DistinctActions
-from tests.costs import LOG_ROWS, long_log, shuffled_rows
+from tests.costs import LOG_ROWS, long_log, shuffled_rows, stages_of
 
 
 def test_an_action_without_copies_is_shuffled_only_to_its_day(spark, tmp_path):
@@ -13,3 +13,11 @@ def test_an_action_without_copies_is_shuffled_only_to_its_day(spark, tmp_path):
     # One more row per action is its digest, on the way to the state.
     assert LOG_ROWS <= shuffled < 2.3 * LOG_ROWS
     assert job.result().count() == job.result().distinct().count() == LOG_ROWS
+
+
+def test_the_totals_are_scanned_on_their_own_only_for_the_sieve(spark, tmp_path):
+    log, inbox = long_log(spark), str(tmp_path / "inbox")
+    log.union(log.where("user_id < 10")).write.parquet(inbox)
+    job = DistinctActions(spark, str(tmp_path / "job"))
+    stages = stages_of(spark, lambda: job.catch_up(watch_actions(spark, inbox)), {})
+    assert sum(0 < stage.inputRecords() < LOG_ROWS for stage in stages) == 1

@@ -93,6 +93,17 @@ def test_each_log_line_is_stored_once_across_a_crash(spark, tmp_path, monkeypatc
     assert_rows(rejects, [("a.log", "broken"), ("b.log", "broken")])
 
 
+def test_actions_that_differ_only_in_nulls_or_blanks_are_each_kept_once(spark, tmp_path, deliver):
+    # These rows are made up to be nearly alike, down to one that is null in every field.
+    rows = [action(search_keyword=text) for text in (None, "", " ", "null", "NULL")]
+    rows += [action(user_id=None), action(city_id=None), dict.fromkeys(action())]
+    rows += [action(order_category_ids=None), action(order_product_ids=None)]
+    job = DistinctActions(spark, str(tmp_path / "job"))
+    assert job.catch_up(deliver([])).isEmpty()
+    job.catch_up(deliver(rows[::2] + rows[:3]))
+    assert_rows(job.catch_up(deliver(rows + rows[5:8])), rows)
+
+
 def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path, deliver):
     job = CategoryBoard(spark, str(tmp_path / "job"))
     job.catch_up(deliver([action(click_category_id=1)]))
